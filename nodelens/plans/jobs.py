@@ -1,0 +1,41 @@
+"""What all batch jobs share: their report, and running independent steps side by side."""
+
+import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+logger = logging.getLogger("nodelens")
+
+
+@dataclass(frozen=True)
+class Report:
+    """What a job counted, and the Parquet folder that lists the lines it had issues with, if any."""
+
+    counts: dict[str, int]
+    issues_path: str | None = None
+
+    def __or__(self, other: "Report") -> "Report":
+        """The report of two steps together."""
+        return Report(self.counts | other.counts, self.issues_path or other.issues_path)
+
+
+def report(issues_path: str | None = None, **counts: int) -> Report:
+    """Log the outcome of a step and return it."""
+    logger.info(", ".join(f"{name}: {count}" for name, count in counts.items()))
+    if issues_path:
+        logger.warning("Lines with issues are listed in %s", issues_path)
+    return Report(counts, issues_path)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run steps at the same time, so that small ones use the cores that large ones leave idle.
+
+    Returns their results in order. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
