@@ -1,7 +1,7 @@
 """Independent statements, in DuckDB SQL, of what the queries return. The tests compare the two.
 
 The statement of a query is ``sql/<function name>.sql`` beside the module that defines it. A line
-``-- uses: a, b`` makes the statements ``a.sql`` and ``b.sql`` available to it as tables.
+``-- uses: a, b as c`` makes the statements ``a.sql`` and ``b.sql`` available as tables ``a`` and ``c``.
 """
 
 import inspect
@@ -18,16 +18,16 @@ def statement_for(query: Callable) -> str | None:
     if not path.exists():
         return None
     parts: dict[str, str] = {}
-    _add_with_dependencies(path, parts)
+    _add_with_dependencies(path, path.stem, parts)
     tables = ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items())
     return f"WITH {tables}\nSELECT * FROM {path.stem}"
 
 
-def _add_with_dependencies(path: Path, parts: dict[str, str]) -> None:
+def _add_with_dependencies(path: Path, alias: str, parts: dict[str, str]) -> None:
     text = path.read_text(encoding="utf-8")
-    for line in _USES.findall(text):
-        for name in line.split(", "):
-            if name not in parts:
-                (dependency,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-                _add_with_dependencies(dependency, parts)
-    parts[path.stem] = text
+    for use in (use for line in _USES.findall(text) for use in line.split(", ")):
+        names = use.split(" as ")
+        if names[-1] not in parts:
+            (dependency,) = Path(__file__).parent.glob(f"*/sql/{names[0]}.sql")
+            _add_with_dependencies(dependency, names[-1], parts)
+    parts[alias] = text
