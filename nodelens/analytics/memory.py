@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nodelens.functions.statistics import slope_over_time
 from nodelens.functions.times import HOUR, MINUTE, period_number, period_start, seconds_between
 from nodelens.operators.ordered import with_lookback, with_previous, with_run_number
 from nodelens.operators.transactions import SNAPSHOT_KEY
@@ -58,7 +59,7 @@ def growth_per_run(series: DataFrame) -> DataFrame:
             F.max("sampled_at").alias("last_sample"),
             F.count("*").alias("samples"),
             F.max("sys_bytes").alias("peak_sys_bytes"),
-            (F.regr_slope("alloc_bytes", F.unix_seconds("sampled_at")) * HOUR).alias("alloc_bytes_per_hour"),
+            (slope_over_time(F.col("alloc_bytes"), F.col("sampled_at")) * HOUR).alias("alloc_bytes_per_hour"),
         )
     )
 

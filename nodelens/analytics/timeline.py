@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nodelens.functions.statistics import correlation
 from nodelens.functions.times import MINUTE, period_number, period_start
 from nodelens.operators.ordered import with_lookback
 from nodelens.operators.traces import timed_events
@@ -50,19 +51,16 @@ def memory_correlations(timeline: DataFrame, max_lag_minutes: int = 5) -> DataFr
     """
     by_minute = Window.partitionBy("node_id", "hour").orderBy("minute")
     loads = F.create_map(*(part for name in LOAD_MEASURES for part in (F.lit(name), F.col(name).cast("double"))))
-    earlier = F.array(*(F.first("loads").over(by_minute.rangeBetween(-lag, -lag)) for lag in range(max_lag_minutes + 1)))
-    paired = F.col("load").isNotNull() & F.col("mean_alloc_bytes").isNotNull()
-    load, memory = F.when(paired, F.col("load")), F.when(paired, F.col("mean_alloc_bytes"))
-    defined = (F.count(load) >= 3) & (F.min(load) < F.max(load)) & (F.min(memory) < F.max(memory))
-    correlation = F.try_divide(F.covar_pop(load, memory), F.stddev_pop(load) * F.stddev_pop(memory))
+    earlier = [F.first("loads").over(by_minute.rangeBetween(-lag, -lag)) for lag in range(max_lag_minutes + 1)]
+    load, memory = F.col("load"), F.col("mean_alloc_bytes")
     return (
         with_lookback(timeline, "minute_start", max_lag_minutes * MINUTE)
         .withColumns({"minute": period_number("minute_start", MINUTE), "loads": loads})
-        .withColumn("earlier", earlier)
+        .withColumn("earlier", F.array(*earlier))
         .where(~F.col("is_copy"))
         .select("node_id", "mean_alloc_bytes", F.posexplode("earlier").alias("lag_minutes", "loads"))
         .withColumn("driver", F.explode(F.lit(list(LOAD_MEASURES))))
         .withColumn("load", F.col("loads")[F.col("driver")])
         .groupBy("node_id", "driver", "lag_minutes")
-        .agg(F.count(load).alias("pairs"), F.when(defined, correlation).alias("correlation"))
+        .agg(F.regr_count(memory, load).alias("pairs"), correlation(load, memory).alias("correlation"))
     )

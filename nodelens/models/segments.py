@@ -34,9 +34,10 @@ def assign_segments(profiles: DataFrame, segments: int = 5, restarts: int = 4) -
     K-means can settle in a poor optimum, so it is started from several seeds and the best fit wins.
     """
     profiles = checkpointed(profiles)
-    if profiles.isEmpty():
+    features = _standardised_features(profiles)
+    if not features:
         return profiles.withColumn("segment", F.lit(0))
-    with persisted(profiles.withColumn("features", _standardised_features(profiles))) as points:
+    with persisted(profiles.withColumn("features", array_to_vector(F.array(*features)))) as points:
         estimators = (
             KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment") for seed in range(restarts)
         )
@@ -44,9 +45,11 @@ def assign_segments(profiles: DataFrame, segments: int = 5, restarts: int = 4) -
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
-def _standardised_features(profiles: DataFrame) -> Column:
-    """The share as it is and the heavy-tailed amounts as logarithms, each scaled to mean 0 and variance 1."""
+def _standardised_features(profiles: DataFrame) -> list[Column]:
+    """The share as it is and the heavy-tailed amounts as logarithms, each scaled to mean 0 and variance 1.
+
+    A feature in which no two senders differ is left out.
+    """
     features = [F.col("set_code_share"), *(F.log1p(name) for name in ("txs", "mean_gas", "mean_calldata_bytes"))]
-    scales = profiles.agg(*(F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
-    scaled = ((feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, scales))
-    return array_to_vector(F.array(*scaled))
+    scales = profiles.agg(*(F.struct(F.min(x) < F.max(x), F.avg(x), F.stddev_pop(x)) for x in features)).first()
+    return [(feature - mean) / spread for feature, (varies, mean, spread) in zip(features, scales) if varies]

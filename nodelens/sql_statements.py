@@ -13,21 +13,23 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def statement_for(query: Callable) -> str | None:
-    """The complete statement for a query function, or None if its result is not fixed exactly."""
+    """The complete statement for a query function, or None if it has none."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
+    return complete(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def complete(statement: str) -> str:
+    """The statement preceded by all that it uses, directly or not."""
     parts: dict[str, str] = {}
-    _add_with_dependencies(path, path.stem, parts)
-    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items())
-    return f"WITH {tables}\nSELECT * FROM {path.stem}"
-
-
-def _add_with_dependencies(path: Path, alias: str, parts: dict[str, str]) -> None:
-    text = path.read_text(encoding="utf-8")
-    for use in (use for line in _USES.findall(text) for use in line.split(", ")):
-        names = use.split(" as ")
-        if names[-1] not in parts:
-            (dependency,) = Path(__file__).parent.glob(f"*/sql/{names[0]}.sql")
-            _add_with_dependencies(dependency, names[-1], parts)
-    parts[alias] = text
+    _add_dependencies(statement, parts)
+    tables = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in {**parts, "answer": statement}.items())
+    return f"WITH {tables}\nSELECT * FROM answer"
+
+
+def _add_dependencies(statement: str, parts: dict[str, str]) -> None:
+    for use in (use for line in _USES.findall(statement) for use in line.split(", ")):
+        name, _, alias = use.partition(" as ")
+        (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+        text = path.read_text(encoding="utf-8")
+        _add_dependencies(text, parts)
+        parts[alias or name] = text

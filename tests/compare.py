@@ -1,12 +1,14 @@
 """Comparing results regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 
-from nodelens.sql_statements import statement_for
+from nodelens.sql_statements import complete, statement_for
 
 
 def rows_of(frame, *columns):
@@ -23,6 +25,18 @@ def run_duckdb(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
+def select_from(used, statement, data_dir):
+    """The sorted rows of a statement that builds on one of the library's SQL statements."""
+    return _sorted_rows(run_duckdb(complete(f"-- uses: {used}\n{statement}"), data_dir))
+
+
+def plan_of(frame):
+    """The physical plan as text; once the frame was collected, the plan that ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_statement(query, spark, data_dir):
     """The query returns the columns and rows that its SQL statement does."""
     expected = run_duckdb(statement_for(query), data_dir)

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from nodelens.session import build_session
+from tests.awkward_feeds import awkward_tables, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,21 @@ def spark(tmp_path_factory):
 def data_dir():
     """A folder of feed tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """A folder of small feed tables full of ties, boundary cases and damage."""
+    return write_feeds(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A folder of feed tables without any row."""
+    return write_feeds(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def feed_dir(request):
+    """Each of the three folders in turn."""
+    return request.getfixturevalue(request.param)
