@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodelens.functions.times import HOUR, MICROS_PER_SECOND, period_number, period_start, seconds_between
-from nodelens.operators.ordered import with_lookback, with_previous, with_run_number
+from nodelens.operators.ordered import with_lookback, with_previous
 from nodelens.operators.percentiles import percentile, with_cumulative_frequency
 from nodelens.operators.sightings import UNKNOWN_TYPE, sightings
 from nodelens.operators.transactions import SNAPSHOT_KEY, reports_a_pool
 from nodelens.schemas import POOL_STATUSES
-from nodelens.storage import checkpointed
 
 # The hash leads, because sorting compares a prefix of the first key and nodes are few.
 _POOLED_KEY = ["tx_hash", "node_id"]
@@ -147,22 +146,29 @@ def churn(transactions: DataFrame, max_pause_seconds: int = 60) -> DataFrame:
 
 
 def stays(transactions: DataFrame) -> DataFrame:
-    """One row per unbroken run of a node's snapshots that hold a hash, which shows evictions and returns."""
-    hour = period_number("snapshot_timestamp", HOUR)
-    seen = sightings(transactions).select(*SNAPSHOT_KEY, "tx_hash")
-    present = seen.distinct().join(checkpointed(_with_next_snapshot(seen)), SNAPSHOT_KEY)
-
-    def was_absent_between(previous: Column, row: Column) -> Column:
-        return previous["next_timestamp"] != row["snapshot_timestamp"]
+    """One row per unbroken run of a node's snapshots that hold a hash, which shows evictions and returns.
 
+    Each sighting learns when the node's next snapshot was, and a run ends where the hash's own next
+    sighting is another. Runs are found within hours; the window that links them has a row per hour.
+    """
+    seen = sightings(transactions).select(*SNAPSHOT_KEY, "tx_hash")
+    sighting = F.struct(F.col("snapshot_timestamp").alias("at"), "next")
+    runs, by_hour = F.col("runs"), Window.partitionBy(*_POOLED_KEY).orderBy("hour")
+    continues = F.lag(F.element_at(runs, -1)["gone_at"]).over(by_hour).eqNullSafe(runs[0]["first_seen"])
     return (
-        with_run_number(present, _POOLED_KEY, ["snapshot_timestamp"], hour, was_absent_between)
-        .groupBy("node_id", "tx_hash", F.col("run_no").cast("int").alias("stay_no"))
+        seen.join(_with_next_snapshot(seen), SNAPSHOT_KEY)
+        .groupBy(*_POOLED_KEY, period_number("snapshot_timestamp", HOUR).alias("hour"))
+        .agg(F.sort_array(F.collect_set(sighting)).alias("seen"))
+        .transform(_with_runs)
+        .withColumn("new_stays", F.size(runs) - continues.cast("int"))
+        .withColumn("first_stay_no", F.sum("new_stays").over(by_hour) - F.size(runs) + 1)
+        .select("*", F.posexplode_outer(runs).alias("index", "run"))
+        .groupBy("node_id", "tx_hash", (F.col("first_stay_no") + F.col("index")).cast("int").alias("stay_no"))
         .agg(
-            F.min("snapshot_timestamp").alias("first_seen"),
-            F.max("snapshot_timestamp").alias("last_seen"),
-            F.count("*").alias("snapshots"),
-            F.max_by("next_timestamp", "snapshot_timestamp").alias("gone_at"),
+            F.min("run.first_seen").alias("first_seen"),
+            F.max("run.last_seen").alias("last_seen"),
+            F.sum("run.snapshots").alias("snapshots"),
+            F.max_by("run.gone_at", "run.last_seen").alias("gone_at"),
         )
     )
 
@@ -205,7 +211,27 @@ def _hourly_sightings(transactions: DataFrame) -> DataFrame:
 
 
 def _with_next_snapshot(seen: DataFrame) -> DataFrame:
-    """Each node's distinct instants with the ``next_timestamp``: the previous one in reverse order."""
+    """Each node's distinct instants with the ``next`` one: the previous one in reverse order."""
     snapshots = seen.select(*SNAPSHOT_KEY).distinct().withColumn("reversed", -F.unix_micros("snapshot_timestamp"))
     linked = with_previous(snapshots, ["node_id"], ["reversed"], -period_number("snapshot_timestamp", HOUR))
-    return linked.select(*SNAPSHOT_KEY, F.col("previous.snapshot_timestamp").alias("next_timestamp"))
+    return linked.select(*SNAPSHOT_KEY, F.col("previous.snapshot_timestamp").alias("next"))
+
+
+def _with_runs(hours: DataFrame) -> DataFrame:
+    """Cut the sorted sightings in ``seen`` into ``runs``."""
+    seen, starts = F.col("seen"), F.col("starts")
+
+    def starts_a_run(index: Column) -> Column:
+        return ~F.get(seen, index - 1)["next"].eqNullSafe(seen[index]["at"])
+
+    def run_from(start: Column, number: Column) -> Column:
+        stop = F.coalesce(F.get(starts, number + 1), F.size(seen))
+        return F.struct(
+            seen[start]["at"].alias("first_seen"),
+            seen[stop - 1]["at"].alias("last_seen"),
+            (stop - start).alias("snapshots"),
+            seen[stop - 1]["next"].alias("gone_at"),
+        )
+
+    hours = hours.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(seen) - 1), starts_a_run))
+    return hours.withColumn("runs", F.transform(starts, run_from))

@@ -78,28 +78,27 @@ def events_per_minute(events: DataFrame, *keys: str) -> DataFrame:
 
 def minute_grid(events: DataFrame) -> DataFrame:
     """All sixty minutes of each hour in which a node has events, with a moving five-minute total."""
-    minute, minutes_per_hour, trailing_minutes = F.col("minute"), HOUR // MINUTE, 4
-    first_minute = F.col("hour") * minutes_per_hour
-    entry = F.struct(period_number("minute_start", MINUTE).alias("minute"), "event_kind", "event_count")
+    minute, first_minute, trailing_minutes = F.col("minute"), F.col("hour") * 60, 4
+    counts = F.struct(
+        F.count("*").alias("all"), *(F.count_if(F.col("event_kind") == kind).alias(kind) for kind in EVENT_PHRASES)
+    )
+    minutes = timed_events(events).groupBy("node_id", period_start("event_time", MINUTE).alias("minute_start"))
+    by_minute = F.map_from_entries(F.collect_list(F.struct(period_number("minute_start", MINUTE), "counts")))
     hours = (
-        with_lookback(events_per_minute(events, "event_kind"), "minute_start", trailing_minutes * MINUTE)
+        with_lookback(minutes.agg(counts.alias("counts")), "minute_start", trailing_minutes * MINUTE)
         .groupBy("node_id", "hour")
-        .agg(F.collect_list(entry).alias("entries"), F.bool_and("is_copy").alias("is_silent"))
+        .agg(by_minute.alias("by_minute"), F.bool_and("is_copy").alias("is_silent"))
         .where(~F.col("is_silent"))
     )
 
-    def total(matches) -> Column:
-        """Sum over the hour's entries, of which there are three per minute at most."""
-        return F.aggregate(F.filter("entries", matches), F.lit(0).cast("bigint"), lambda n, e: n + e["event_count"])
-
-    def of_kind(kind: str) -> Column:
-        return total(lambda e: (e["minute"] == minute) & (e["event_kind"] == kind))
+    def count(kind: str, minutes_ago: int = 0) -> Column:
+        return F.coalesce(F.col("by_minute")[minute - minutes_ago][kind], F.lit(0))
 
-    return hours.withColumn("minute", F.explode(F.sequence(first_minute, first_minute + minutes_per_hour - 1))).select(
+    return hours.withColumn("minute", F.explode(F.sequence(first_minute, first_minute + 59))).select(
         "node_id",
         F.timestamp_seconds(minute * MINUTE).alias("minute_start"),
-        *(of_kind(kind).alias(f"{kind}_events") for kind in EVENT_PHRASES),
-        total(lambda e: e["minute"].between(minute - trailing_minutes, minute)).alias("events_5min"),
+        *(count(kind).alias(f"{kind}_events") for kind in EVENT_PHRASES),
+        sum(count("all", minutes_ago) for minutes_ago in range(trailing_minutes + 1)).alias("events_5min"),
     )
 
 

@@ -9,27 +9,27 @@ from nodelens.sources.feeds import Feeds
 
 def dump_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump lines that cannot be shredded or that record a failed poll."""
-    return dumps.rejected_lines(Feeds(spark, data_dir).raw("pool_dump_lines"))
+    return dumps.rejected_lines(Feeds(spark, data_dir).dump_lines)
 
 
 def dump_size_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dump lines and payloads exceed the size limits, as they are and 8192 times tighter."""
-    return dumps.size_flags(Feeds(spark, data_dir).raw("pool_dump_lines"), divisors=(1, 8192))
+    return dumps.size_flags(Feeds(spark, data_dir).dump_lines, divisors=(1, 8192))
 
 
 def dump_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form that each snapshot's pool came in, what it yields and what is skipped."""
-    return dumps.payload_yields(Feeds(spark, data_dir).raw("pool_dump_lines"))
+    return dumps.payload_yields(Feeds(spark, data_dir).dump_lines)
 
 
 def dump_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump file's date folder and key, and its records that belong to another day."""
-    return dumps.file_routing(Feeds(spark, data_dir).raw("pool_dump_lines"))
+    return dumps.file_routing(Feeds(spark, data_dir).dump_lines)
 
 
 def dump_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that raw transactions carry, to find schema drift."""
-    return dumps.member_census(Feeds(spark, data_dir).raw("pool_dump_lines"))
+    return dumps.member_census(Feeds(spark, data_dir).dump_lines)
 
 
 def hex_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def unlisted_reason_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memstats_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each memory record is kept or dropped."""
-    return polls.memory_record_verdicts(Feeds(spark, data_dir).raw("memstats_files"))
+    return polls.memory_record_verdicts(Feeds(spark, data_dir).memory_files)
 
 
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,8 +91,9 @@ def to_integer(value: Column) -> Column:
 
     A number is cut toward zero, a boolean is 1 or 0, and a string must hold a decimal integer.
     """
-    convertible = F.to_json(value).rlike(r'\A(?:[^"]|"[+-]?[0-9]+"\z)')
-    return F.when(convertible, F.try_variant_get(value, "$", "bigint"))
+    # The cast alone would also accept a string with padding around its digits.
+    is_unpadded = F.try_variant_get(value, "$", "string").rlike(r"\A[!-~]+\z")
+    return F.when(is_unpadded, F.try_variant_get(value, "$", "bigint"))
 
 
 def to_count(value: Column) -> Column:

@@ -19,8 +19,9 @@ def hex_to_long(text: Column) -> Column:
 
 
 def hex_to_int(text: Column) -> Column:
-    """The value of a quantity; null for other text and from 2^31 up."""
-    return hex_to_long(text).try_cast("int")
+    """The value of a quantity; null for other text and from 2^31 up. Quick for a single digit, as in a type."""
+    is_one_digit = (F.octet_length(text) == 3) & text.between("0x0", "0x9")
+    return F.when(is_one_digit, F.substring(text, 3, 1).cast("int")).otherwise(hex_to_long(text).try_cast("int"))
 
 
 def calldata_size(text: Column) -> Column:

@@ -18,6 +18,9 @@ _LIMB_HEX_DIGITS = 8
 _HEX_DIGITS = LIMBS * _LIMB_HEX_DIGITS
 _QUANTITY_WITHIN_256_BITS = rf"\A0x0*[0-9a-fA-F]{{1,{_HEX_DIGITS}}}\z"
 
+# Nearly all real amounts fit this many limbs, and their totals an ordinary decimal.
+_NARROW_LIMBS = 3
+
 # Limb sums of 24 digits have room for 10^14 amounts, whose total has at most 92 decimal digits.
 _LIMB_SUM = "decimal(24, 0)"
 _WIDE = "decimal(38, 0)"
@@ -40,6 +43,14 @@ def limbs(digits: Column) -> list[Column]:
 
 def decimal_text(limb_sums: Sequence[Column]) -> Column:
     """The number with these limbs in decimal, without leading zeros. A limb may exceed 32 bits."""
+    is_narrow = F.greatest(*limb_sums[_NARROW_LIMBS:]) == 0
+    narrow = F.lit(0)
+    for limb in reversed(limb_sums[:_NARROW_LIMBS]):
+        narrow = F.try_add(F.try_multiply(narrow, F.lit(16**_LIMB_HEX_DIGITS)), limb)
+    return F.coalesce(F.when(is_narrow, narrow.cast("string")), _long_multiplication(limb_sums))
+
+
+def _long_multiplication(limb_sums: Sequence[Column]) -> Column:
     groups = [_uncarried_group(limb_sums, group) for group in range(_GROUPS)]
 
     def settle(state: Column, group: Column) -> Column:
@@ -55,7 +66,7 @@ def decimal_text(limb_sums: Sequence[Column]) -> Column:
 
 
 def _uncarried_group(limb_sums: Sequence[Column], group: int) -> Column:
-    """What the limbs add to one group of nine decimal digits: a column of a long multiplication."""
+    """What the limbs add to one group of nine decimal digits."""
     terms = [F.lit(0)]
     for place, limb in enumerate(limb_sums):
         factor = 16 ** (_LIMB_HEX_DIGITS * place) // _GROUP_BASE**group % _GROUP_BASE

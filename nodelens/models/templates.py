@@ -13,6 +13,9 @@ from nodelens.storage import checkpointed
 
 WILDCARD = "<*>"
 
+# Every line gets only this cheap mask. The thorough one below runs once per distinct outcome.
+_NUMBER = r"\d[0-9a-zA-Z.]*"
+
 # A hash, number, duration or the like; or a long run of hex letters that happens to have no digit.
 _PARAMETER = r"(?<![\p{L}\d.])(?:[\p{L}.]*+\d[\p{L}\d.]*|[a-f]{12,}\b)"
 
@@ -30,14 +33,18 @@ def mine_templates(lines: DataFrame, min_variants: int = 12, constant_share: flo
     cover; a frequent template without any is a candidate for a new metric.
     """
     messages = classify(trace_file_lines(lines), rules=()).withColumn("message", F.coalesce("content", "line_text"))
+    lines = messages.select(
+        "node_id",
+        F.regexp_replace("message", _NUMBER, "0").alias("message"),
+        F.lit(1).alias("lines"),
+        F.col("event_kind").isNotNull().cast("int").alias("pool_events"),
+        *(F.col("event_time").alias(name) for name in ("first_seen", "last_seen")),
+    )
     shapes = checkpointed(
-        messages.groupBy(_shape(F.col("message")).alias("shape"), "node_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count("event_kind").alias("pool_events"),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-        )
+        lines.groupBy("message", "node_id")
+        .agg(*_totals())
+        .groupBy(_shape(F.col("message")).alias("shape"), "node_id")
+        .agg(*_totals())
         .withColumn("shape_id", F.unhex(F.sha2("shape", 256)))
     ).where(F.col("shape") != "")
 
@@ -48,16 +55,15 @@ def mine_templates(lines: DataFrame, min_variants: int = 12, constant_share: flo
     return (
         shapes.join(_variable_positions(shapes, min_variants, constant_share), "shape_id", "left")
         .groupBy(F.array_join(F.transform(_tokens(), masked), "").alias("template"))
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.sum("pool_events").alias("pool_events"),
-            F.count_distinct("node_id").alias("nodes"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .agg(*_totals(), F.count_distinct("node_id").alias("nodes"))
     )
 
 
+def _totals() -> list[Column]:
+    aggregates = {"lines": F.sum, "pool_events": F.sum, "first_seen": F.min, "last_seen": F.max}
+    return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+
+
 def _shape(message: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(message, _PARAMETER, WILDCARD), r"[\s\v]+", " "))
 

@@ -28,8 +28,8 @@ from nodelens.functions.json_values import (
 )
 from nodelens.functions.text import strip
 from nodelens.operators.columns import with_computed
-from nodelens.operators.transactions import member_columns, members_type, parse_members
-from nodelens.schemas import LINEAGE_MEMBERS, POOL_STATUSES, TRANSACTION_MEMBERS
+from nodelens.operators.transactions import DECODED_MEMBERS, member_columns, members_type, parse_members
+from nodelens.schemas import LINEAGE_MEMBERS, POOL_STATUSES
 
 # How much of a line is quoted when it is reported.
 EXCERPT_CHARS = 200
@@ -69,7 +69,7 @@ class Detail(NamedTuple):
 
 
 PRESENCE = Detail(ANY_OBJECT, lambda text: parse_partial(text, ANY_OBJECT))
-KNOWN_MEMBERS = Detail(members_type(TRANSACTION_MEMBERS), lambda text: parse_members(text, TRANSACTION_MEMBERS))
+MEMBERS = Detail(members_type(DECODED_MEMBERS), lambda text: parse_members(text, DECODED_MEMBERS))
 JSON_TEXT = Detail("string", lambda text: text)
 
 
@@ -116,13 +116,7 @@ def parse_records(lines: DataFrame, detail: Detail = PRESENCE, limits: SizeLimit
 
 def snapshot_summaries(records: DataFrame) -> DataFrame:
     """One summary per record, whatever its payload holds. A failed poll has the counts 0 and 0."""
-    return records.where("is_record").select(
-        "node_id",
-        "snapshot_timestamp",
-        "pending_count",
-        "queued_count",
-        F.col("file_path").alias("original_source_file"),
-    )
+    return records.where("is_record").withColumnRenamed("file_path", "original_source_file")
 
 
 def line_issues(records: DataFrame) -> DataFrame:
@@ -130,9 +124,9 @@ def line_issues(records: DataFrame) -> DataFrame:
     return records.select("node_id", "file_path", "line_no", F.inline_outer("issues")).dropna(subset=["reason"])
 
 
-def flatten_pools(records: DataFrame) -> DataFrame:
-    """One row per transaction, as ``body``, with its lineage. The sender and nonce keys are dropped."""
-    return _with_entries(records).where(F.col("entry_no").isNotNull()).select("node_id", "body", *_LINEAGE_COLUMNS)
+def flatten_pools(records: DataFrame, *keep: str) -> DataFrame:
+    """One row per transaction: its ``body``, its lineage and the columns to ``keep``, but not its map keys."""
+    return _with_entries(records).where(F.col("entry_no").isNotNull()).select("body", *_LINEAGE_COLUMNS, *keep)
 
 
 def shred_with_headers(lines: DataFrame, limits: SizeLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -141,10 +135,10 @@ def shred_with_headers(lines: DataFrame, limits: SizeLimits = DEFAULT_LIMITS) ->
     The first row of each line carries its ``HEADER_COLUMNS`` in ``header``. A line without
     transactions still gets that row, with a null ``pool_status``.
     """
-    records = parse_records(lines, KNOWN_MEMBERS, limits).withColumn("header", F.struct(*HEADER_COLUMNS))
+    records = parse_records(lines, MEMBERS, limits).withColumn("header", F.struct(*HEADER_COLUMNS))
     return _with_entries(records).select(
         "node_id",
-        *member_columns(F.col("body"), TRANSACTION_MEMBERS),
+        *member_columns(F.col("body"), DECODED_MEMBERS),
         *_LINEAGE_COLUMNS,
         F.when(F.coalesce("entry_no", F.lit(0)) == 0, F.col("header")).alias("header"),
     )

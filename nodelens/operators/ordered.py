@@ -121,9 +121,13 @@ def _as_struct(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Co
 def _in_buckets(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column
 ) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-    """The rows shuffled by bucket, the window within a bucket and the window across bucket summaries."""
+    """The rows shuffled by bucket, the window within a bucket and the window across bucket summaries.
+
+    Rows and summaries read the same shuffle, so the input is computed once. For that the bucket is
+    declared non-null: the join would otherwise push a null filter into just one of the two branches.
+    """
     return (
-        rows.withColumn(_BUCKET, bucket).repartition(*keys, _BUCKET),
+        rows.withColumn(_BUCKET, F.coalesce(bucket, F.lit(0))).repartition(*keys, _BUCKET),
         Window.partitionBy(*keys, _BUCKET).orderBy(*order),
         Window.partitionBy(*keys).orderBy(_BUCKET),
     )

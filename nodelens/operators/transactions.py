@@ -9,10 +9,21 @@ from nodelens.functions.json_values import parse_strict, struct_of
 from nodelens.functions.quantities import calldata_size, hex_to_int, hex_to_long
 from nodelens.functions.times import parse_instant, utc_date
 from nodelens.operators.columns import with_computed
-from nodelens.schemas import AUTHORIZATION_LIST, RAW_AUTHORIZATION_LIST, SET_CODE_TYPE, SNAPSHOTS, TRANSACTIONS
+from nodelens.schemas import (
+    AUTHORIZATION_LIST,
+    RAW_AUTHORIZATION_LIST,
+    SET_CODE_TYPE,
+    SNAPSHOTS,
+    TRANSACTION_MEMBERS,
+    TRANSACTIONS,
+)
 
 SNAPSHOT_KEY = ["node_id", "snapshot_timestamp"]
 
+# The members that decode_transactions has no use for, and those that it needs.
+_UNUSED_MEMBERS = ("blockHash", "blockNumber", "transactionIndex", "accessList", "v", "r", "s", "yParity")
+DECODED_MEMBERS = {name: column for name, column in TRANSACTION_MEMBERS.items() if name not in _UNUSED_MEMBERS}
+
 _LIST_MEMBERS = {"accessList": "array<string>", "authorizationList": RAW_AUTHORIZATION_LIST}
 
 

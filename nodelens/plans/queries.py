@@ -40,7 +40,7 @@ REFRESH_STAGES = (
 def pool_capture_daily_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the captured pool replies to daily logs; one row per logged poll."""
     folder = new_work_folder(spark, "pool-log")
-    capture_logs.append_pool_captures(Feeds(spark, data_dir).raw("pool_captures"), folder)
+    capture_logs.append_pool_captures(Feeds(spark, data_dir).pool_captures, folder)
     return logged_polls(read_lines(spark, folder))
 
 
@@ -131,7 +131,7 @@ def latest_set_code_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def dumps_to_mempool_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three mempool tables from the raw dumps; each snapshot with what is stored for it."""
     base = new_work_folder(spark, "tables")
-    load_dump_lines(Feeds(spark, data_dir).raw("pool_dump_lines"), base)
+    load_dump_lines(Feeds(spark, data_dir).dump_lines, base)
     return inspection.snapshot_contents(spark, base)
 
 
@@ -167,15 +167,14 @@ def metric_range_lookup(
 def memstats_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ``memstats`` table from the memory logs; its rows."""
     base = new_work_folder(spark, "tables")
-    rebuild_samples(Feeds(spark, data_dir).raw("memstats_files"), base)
+    rebuild_samples(Feeds(spark, data_dir).memory_files, base)
     return read_table(spark, base, MEMSTATS)
 
 
 def full_refresh_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all six tables from the three raw feeds; the number of files or rows at each stage."""
-    feeds = Feeds(spark, data_dir)
-    raw = (feeds.raw(name) for name in ("pool_dump_lines", "trace_lines", "memstats_files"))
-    counts = refresh(*raw, new_work_folder(spark, "tables"), feeds.rules).counts
+    feeds, base = Feeds(spark, data_dir), new_work_folder(spark, "tables")
+    counts = refresh(feeds.dump_lines, feeds.raw("trace_lines"), feeds.memory_files, base, feeds.rules).counts
     return literal_rows(spark, [(stage, counts[stage]) for stage in REFRESH_STAGES], "stage string, item_count bigint")
 
 
@@ -186,7 +185,7 @@ def sql_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: convert(feeds.raw("shredded_txs"), feeds.raw("shredded_snapshots"), base),
         lambda: _write_trace_tables(feeds, base),
-        lambda: rebuild_samples(feeds.raw("memstats_files"), base),
+        lambda: rebuild_samples(feeds.memory_files, base),
     )
     return inspection.run_sql(spark, base, inspection.DAILY_OVERVIEW)
 
@@ -194,7 +193,7 @@ def sql_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def _shred(feeds: Feeds) -> tuple[str, str]:
     folder = new_work_folder(feeds.spark, "shredded")
     folders = f"{folder}/transactions", f"{folder}/snapshots"
-    shred_lines(feeds.raw("pool_dump_lines"), *folders)
+    shred_lines(feeds.dump_lines, *folders)
     return folders
 
 

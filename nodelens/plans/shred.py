@@ -14,7 +14,7 @@ from nodelens.operators import dumps
 from nodelens.operators.dumps import DEFAULT_LIMITS, SizeLimits
 from nodelens.plans.jobs import Report, report, side_by_side
 from nodelens.schemas import SUMMARY_MEMBERS
-from nodelens.sinks.lines import replace_lines_by_source
+from nodelens.sinks.lines import SOURCE_FOLDERS, replace_lines_by_source, with_source_folders
 from nodelens.sources.logs import DEFAULT_NODE, Paths, read_lines
 from nodelens.storage import persisted
 
@@ -39,14 +39,15 @@ def shred_lines(
     The transactions are as large as the input, so they are never cached: a light first pass keeps
     one small row per line, and a second one streams the transactions to their files.
     """
+    lines = with_source_folders(lines)
     headers = dumps.parse_records(lines, dumps.PRESENCE, limits).select(
-        *dumps.HEADER_COLUMNS,
+        *dict.fromkeys((*SOURCE_FOLDERS, *dumps.HEADER_COLUMNS)),
         F.col("is_record").cast("int").alias("snapshots"),
         F.size("transactions").alias("transactions"),
     )
     with persisted(headers):
         counts = count_lines(headers, "snapshots", "transactions")
-        transactions = dumps.flatten_pools(dumps.parse_records(lines, dumps.JSON_TEXT, limits))
+        transactions = dumps.flatten_pools(dumps.parse_records(lines, dumps.JSON_TEXT, limits), *SOURCE_FOLDERS)
         transactions = transactions.withColumn("line_text", dumps.json_with_lineage(F.col("body")))
         summary_json = to_json_with_nulls({name: F.col(name) for name in SUMMARY_MEMBERS})
         summaries = dumps.snapshot_summaries(headers).withColumn("line_text", summary_json)
@@ -77,8 +78,7 @@ def save_issues(headers: DataFrame, folder: str) -> str:
 
 
 def _files_without(headers: DataFrame, amount: str) -> DataFrame:
-    per_file = headers.groupBy("node_id", F.col("file_path").alias("original_source_file"))
-    return per_file.agg(F.sum(amount).alias(amount)).where(F.col(amount) == 0).drop(amount)
+    return headers.groupBy(*SOURCE_FOLDERS).agg(F.sum(amount).alias(amount)).where(F.col(amount) == 0).drop(amount)
 
 
 def _write(lines: DataFrame, barren_files: DataFrame, folder: str) -> None:

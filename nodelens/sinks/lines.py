@@ -1,16 +1,18 @@
-"""Writing the column ``line_text`` to text files. All other columns become folders."""
+"""Writing the column ``line_text`` to text files."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nodelens.functions.paths import base_name, folder_date, folder_value, source_key
 
+SOURCE_FOLDERS = ("snapshot_date", "node_id", "source_key")
+
 # File systems allow names of 255 bytes, and a letter may take four.
 _MAX_KEY_CHARS = 50
 
 
 def append_lines(lines: DataFrame, folder: str, file_prefix: str = "part", max_lines_per_file: int = 0) -> int:
-    """Add the lines as new files beside the earlier ones, and return their number."""
+    """Add the lines as new files in folders named by their other columns, and return their number."""
     observation = Observation()
     (
         lines.observe(observation, F.count("*").alias("lines"))
@@ -23,25 +25,26 @@ def append_lines(lines: DataFrame, folder: str, file_prefix: str = "part", max_l
     return observation.get["lines"]
 
 
-def replace_lines_by_source(lines: DataFrame, folder: str) -> None:
-    """Write rows of ``node_id, original_source_file, line_text`` as gzip files, apart for each source file.
+def with_source_folders(lines: DataFrame) -> DataFrame:
+    """Complete the ``SOURCE_FOLDERS`` of rows that have ``node_id`` and ``file_path``.
 
-    The folders are ``snapshot_date=<date>/node_id=<n>/source_key=<key>``, dated like the source file
-    or like the daily log that it is a part of. The key ends in a hash of the whole path, so similar
-    names cannot collide. Only the folders of the given source files are replaced.
+    The date is that of the file's name, or of the daily log that the file is a part of. The key ends
+    in a hash of the whole path, so that files of similar names do not erase each other's output.
     """
-    path = F.col("original_source_file")
+    path = F.col("file_path")
     name = base_name(path)
+    day = folder_date(F.coalesce(folder_value(path, "log_date"), name))
     key = F.concat_ws("-", F.substring(source_key(name), 1, _MAX_KEY_CHARS), F.hex(F.xxhash64(path)))
+    return lines.withColumns({"snapshot_date": day, "source_key": key})
+
+
+def replace_lines_by_source(lines: DataFrame, folder: str) -> None:
+    """Write gzip files into the lines' ``SOURCE_FOLDERS``, and leave those of all other sources as they are."""
     (
-        lines.select(
-            folder_date(F.coalesce(folder_value(path, "log_date"), name)).alias("snapshot_date"),
-            "node_id",
-            key.alias("source_key"),
-            "line_text",
-        )
+        lines.select(*SOURCE_FOLDERS, "line_text")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date", "node_id", "source_key")
+        .option("zlib.compress.level", "BEST_SPEED")
+        .partitionBy(*SOURCE_FOLDERS)
         .text(folder, compression="gzip")
     )

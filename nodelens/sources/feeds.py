@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nodelens.functions.times import HOUR, period_number
 from nodelens.operators import memory, traces, transactions
 from nodelens.rules import Rule, rules_from_table
 
@@ -32,6 +34,21 @@ class Feeds:
         """One of the tables, as it is."""
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
+    @cached_property
+    def pool_captures(self) -> DataFrame:
+        """The captured pool replies."""
+        return _spread(self.raw("pool_captures"), "node_id", period_number("captured_at", HOUR))
+
+    @cached_property
+    def dump_lines(self) -> DataFrame:
+        """The lines of the pool dumps."""
+        return _spread(self.raw("pool_dump_lines"), "node_id", "file_path", F.shiftright("line_no", 6))
+
+    @cached_property
+    def memory_files(self) -> DataFrame:
+        """The whole memory logs."""
+        return _spread(self.raw("memstats_files"), "node_id", "file_name")
+
     @cached_property
     def rules(self) -> tuple[Rule, ...]:
         """The rules that classify invalid transactions."""
@@ -70,4 +87,13 @@ class Feeds:
     @cached_property
     def memory_series(self) -> DataFrame:
         """One memory sample per node and instant."""
-        return memory.memory_series(memory.memory_samples(self.raw("memstats_files")))
+        return memory.memory_series(memory.memory_samples(self.memory_files))
+
+
+def _spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal out a table of JSON texts if its scan would leave most cores idle. A larger one is not shuffled.
+
+    Such texts compress so well that a table of a single split can hold minutes of parsing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() < cores else rows

@@ -30,10 +30,10 @@ def select_from(used, statement, data_dir):
     return _sorted_rows(run_duckdb(complete(f"-- uses: {used}\n{statement}"), data_dir))
 
 
-def plan_of(frame):
+def plan_of(frame, mode="formatted"):
     """The physical plan as text; once the frame was collected, the plan that ran."""
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
+        frame.explain(mode)
     return printed.getvalue()
 
 
