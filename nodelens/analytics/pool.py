@@ -173,6 +173,38 @@ def stays(transactions: DataFrame) -> DataFrame:
     )
 
 
+def propagation(transactions: DataFrame) -> DataFrame:
+    """How far each node lags behind the first node to see a transaction, for set-code and other types.
+
+    Only hashes seen by at least two nodes count. The window holds one row per node that saw the hash.
+    """
+    same_hash, micros, frequency = Window.partitionBy("tx_hash"), F.col("micros"), F.col("frequency")
+    keys = ["node_id", "is_set_code"]
+    frequencies = (
+        sightings(transactions)
+        .groupBy(*_POOLED_KEY)
+        .agg(F.unix_micros(F.min("snapshot_timestamp")).alias("arrival"), F.bool_or("is_eip7702").alias("set_code"))
+        .select(
+            "node_id",
+            F.bool_or("set_code").over(same_hash).eqNullSafe(True).alias("is_set_code"),
+            (F.col("arrival") - F.min("arrival").over(same_hash)).alias("micros"),
+            F.count("*").over(same_hash).alias("nodes"),
+        )
+        .where(F.col("nodes") > 1)
+        .groupBy(*keys, micros)
+        .agg(F.count("*").alias("frequency"))
+    )
+    return (
+        with_cumulative_frequency(frequencies, keys, "micros")
+        .groupBy(*keys)
+        .agg(
+            F.sum(frequency).alias("shared_txs"),
+            F.sum(F.when(micros == 0, frequency).otherwise(0)).alias("seen_first"),
+            *(percentile(micros / MICROS_PER_SECOND, percent).alias(f"lag_seconds_p{percent}") for percent in (50, 95)),
+        )
+    )
+
+
 def hourly_sizes(snapshots: DataFrame) -> DataFrame:
     """Each node's reported pool size and set-code load per hour. Empty snapshots are only counted."""
 

@@ -97,6 +97,11 @@ def pool_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool.stays(Feeds(spark, data_dir).transactions)
 
 
+def propagation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each node sees the transactions that other nodes see too, for set-code and other types."""
+    return pool.propagation(Feeds(spark, data_dir).transactions)
+
+
 def pool_size_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's reported pool size and set-code load by the hour."""
     return pool.hourly_sizes(Feeds(spark, data_dir).snapshots)

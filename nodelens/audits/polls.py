@@ -17,7 +17,7 @@ def memory_record_verdicts(files: DataFrame) -> DataFrame:
     kept = records.where(defect.isNull()).groupBy(*SAMPLE_KEY).agg(F.min(place).alias("kept"))
     verdict = F.coalesce(defect, F.when(place == F.col("kept"), "kept"), F.lit("duplicate"))
     return records.join(kept, SAMPLE_KEY, "left").select(
-        "node_id", *RECORD_ORDER, "timestamp", verdict.alias("verdict")
+        "node_id", "source_file", "record_no", "timestamp", verdict.alias("verdict")
     )
 
 

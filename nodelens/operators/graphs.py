@@ -4,7 +4,7 @@ Each iteration ends in a checkpoint in the shared folder. That keeps plans short
 executor costs one iteration at most.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nodelens.storage import checkpointed, persisted
@@ -65,43 +65,49 @@ def page_rank(
     and only that sum is carried from one iteration to the next. The edges are shuffled once and stay.
     """
     edges = checkpointed(edges)
-    vertices = checkpointed(_vertices(edges, edges_per_shard))
-    vertex_count = max(vertices.count(), 1)
-
-    with (
-        persisted(_sharded(edges, vertices).repartition("vertex", "shard")) as shares,
-        persisted(vertices.select("vertex", _each_shard().alias("shard")).repartition("vertex")) as senders,
-    ):
-        received = vertices.select("vertex", F.lit(0.0).alias("received")).limit(0)
-        score = F.lit(1 / vertex_count)
-        for _ in range(iterations):
-            scores = senders.join(received, "vertex", "left").select("vertex", "shard", score.alias("score"))
-            passed = shares.join(scores, ["vertex", "shard"]).groupBy(F.col("target").alias("vertex"))
-            received = checkpointed(passed.agg(F.sum(F.col("score") * F.col("share")).alias("received")))
-            along_edges = received.agg(F.sum("received")).first()[0] or 0.0
-            score = (1 - damping * along_edges) / vertex_count + damping * F.coalesce("received", F.lit(0.0))
-    return vertices.join(received, "vertex", "left").select("vertex", score.alias("score"), "incoming_weight")
-
-
-def _vertices(edges: DataFrame, edges_per_shard: int) -> DataFrame:
+    vertices = checkpointed(_numbered_vertices(edges, edges_per_shard))
+    vertex_count = vertices.count()
+    received = vertices.select("id", "shards", F.lit(0.0).alias("received")).limit(0)
+    score = F.lit(1 / max(vertex_count, 1))
+    shard_numbers = F.when(F.col("shards") > 0, F.sequence(F.lit(0), F.col("shards") - 1))
+
+    with persisted(_sharded(edges, vertices).repartition("id", "shard").sortWithinPartitions("id", "shard")) as shares:
+        for _ in range(iterations if vertex_count else 0):
+            per_shard = received.select("id", F.explode(shard_numbers).alias("shard"), "received")
+            passed = Observation()
+            received = checkpointed(
+                shares.join(per_shard, ["id", "shard"], "left")
+                .groupBy(F.col("target_id").alias("id"), F.col("target_shards").alias("shards"))
+                .agg(F.sum(score * F.col("share")).alias("received"))
+                .observe(passed, F.sum("received").alias("total"))
+            )
+            score = (1 - damping * passed.get["total"]) / vertex_count + damping * F.coalesce("received", F.lit(0.0))
+    return vertices.join(received, "id", "left").select("vertex", score.alias("score"), "incoming_weight")
+
+
+def _numbered_vertices(edges: DataFrame, edges_per_shard: int) -> DataFrame:
+    """Each vertex with its weights and an ``id`` that is cheap to shuffle. Checkpoint it to fix the ids."""
     ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("end", "vertex"))
     outgoing = F.col("end") == 0
-    return ends.groupBy("vertex").agg(
+    vertices = ends.groupBy("vertex").agg(
         F.sum(F.when(outgoing, F.col("weight"))).alias("outgoing_weight"),
         F.sum(F.when(outgoing, 0).otherwise(F.col("weight"))).alias("incoming_weight"),
         F.ceil(F.count_if(outgoing) / edges_per_shard).alias("shards"),
     )
+    return vertices.withColumn("id", F.monotonically_increasing_id())
 
 
 def _sharded(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Each edge with its share of the source's weight and its shard among the source's edges."""
-    return edges.join(vertices, F.col("source") == F.col("vertex")).select(
-        "vertex",
-        F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"),
-        "target",
-        (F.col("weight") / F.col("outgoing_weight")).alias("share"),
+    """Each edge by ids, with its share of the source's weight and its shard among the source's edges."""
+    targets = vertices.selectExpr("vertex AS target", "id AS target_id", "shards AS target_shards")
+    return (
+        edges.join(vertices.withColumnRenamed("vertex", "source"), "source")
+        .join(targets, "target")
+        .select(
+            "id",
+            F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"),
+            "target_id",
+            "target_shards",
+            (F.col("weight") / F.col("outgoing_weight")).alias("share"),
+        )
     )
-
-
-def _each_shard() -> Column:
-    return F.explode(F.when(F.col("shards") > 0, F.sequence(F.lit(0), F.col("shards") - 1)))

@@ -1,7 +1,8 @@
 """From memory logs to a time series.
 
 A log is a run of records, each a stamp such as ``2025-05-04T10:00:00+00:00`` followed by a JSON
-object that may span lines. Logs come as rows of ``node_id, file_name, file_text``.
+object that may span lines. Logs come as rows of ``node_id, file_name, file_text``; a long one may
+come as several rows, ordered by a further column ``part_no``.
 """
 
 import operator
@@ -21,29 +22,31 @@ MEMORY_FILE_PREFIX = "memstats"
 
 # A sample is identified by its stamp as written, so one instant under two offsets is two samples.
 SAMPLE_KEY = ["node_id", "timestamp"]
-RECORD_ORDER = ["source_file", "record_no"]
+RECORD_ORDER = ["source_file", "part_no", "record_no"]
 
 # The figures that a valid record must hold, each with its column name.
 _REQUIRED_FIGURES = {"Alloc": "alloc_bytes", "Sys": "sys_bytes", "NumGC": "num_gc"}
 
-_STAMP = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}"
+RECORD_STAMP = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}"
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """Cut memory logs at every stamp into ``source_file, record_no, timestamp, body``.
+    """Cut memory logs at every stamp into ``source_file, part_no, record_no, timestamp, body``.
 
     Records are numbered from 1. Text before the first stamp and files of other names are dropped.
     """
     text = F.col("file_text")
-    stamps = F.regexp_extract_all(text, F.lit(_STAMP), 0)
-    bodies = F.filter(F.split(text, _STAMP), lambda _, index: index > 0)
+    part_no = F.col("part_no") if "part_no" in files.columns else F.lit(0)
+    stamps = F.regexp_extract_all(text, F.lit(RECORD_STAMP), 0)
+    bodies = F.filter(F.split(text, RECORD_STAMP), lambda _, index: index > 0)
     records = F.zip_with(stamps, bodies, lambda stamp, body: F.struct(stamp.alias("stamp"), body.alias("body")))
     return (
         files.where(F.col("file_name").startswith(MEMORY_FILE_PREFIX))
-        .select("node_id", "file_name", F.posexplode(records).alias("index", "record"))
+        .select("node_id", "file_name", part_no.alias("part_no"), F.posexplode(records).alias("index", "record"))
         .select(
             "node_id",
             F.col("file_name").alias("source_file"),
+            "part_no",
             (F.col("index") + 1).alias("record_no"),
             F.col("record.stamp").alias("timestamp"),
             strip(F.col("record.body")).alias("body"),

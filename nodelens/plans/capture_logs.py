@@ -9,7 +9,7 @@ from nodelens.sinks.lines import append_lines
 from nodelens.sources.logs import LogFolders
 from nodelens.storage import matching_folders
 
-# A memory log is read whole, so it is rotated after a day's worth of polls.
+# A memory log is cheapest to read in one piece, so it is rotated after a day's worth of polls.
 RECORDS_PER_MEMORY_LOG = 8640
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nodelens.operators.captures import logged_memory_polls, logged_polls
 from nodelens.operators.literals import literal_rows
 from nodelens.plans import capture_logs, inspection
-from nodelens.plans.convert import convert, write_authorizations, write_snapshots, write_transactions
+from nodelens.plans.convert import convert, convert_shredded, write_authorizations, write_snapshots, write_transactions
 from nodelens.plans.jobs import side_by_side
 from nodelens.plans.memory_load import rebuild_samples
 from nodelens.plans.mempool_load import load_dump_lines
@@ -135,6 +135,13 @@ def dumps_to_mempool_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.snapshot_contents(spark, base)
 
 
+def shred_then_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same tables and result as :func:`dumps_to_mempool_tables`, by way of shredded JSON lines."""
+    base = new_work_folder(spark, "tables")
+    convert_shredded(spark, *_shred(Feeds(spark, data_dir)), base)
+    return inspection.snapshot_contents(spark, base)
+
+
 def trace_metrics_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ``geth_metrics`` table from the trace lines; its rows."""
     base = new_work_folder(spark, "tables")

@@ -10,6 +10,7 @@ Bytes that are not UTF-8 are dropped. A damaged archive fails the job.
 
 import posixpath
 from collections.abc import Sequence
+from functools import cache, partial
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,29 +18,27 @@ from pyspark.sql import functions as F
 
 from nodelens.functions.paths import base_name, folder_value, uri_to_path
 from nodelens.functions.text import drop_invalid_utf8
+from nodelens.operators.ordered import with_running_total
 from nodelens.storage import matching_folders
 
 Paths = str | Sequence[str]
 
 DEFAULT_NODE = 0
 
-# A gzip file cannot be split. The lines of a larger one than this are dealt out before parsing.
-LARGE_ARCHIVE_BYTES = 64 * 2**20
+# The most that is left to one task as a gzip file to parse, or as a single text.
+LARGE_FILE_BYTES = 32 * 2**20
+
+# Log text is assumed to shrink this many times when packed.
+_PACKING_RATIO = 8
+
+_RECORDS_PER_PART = 1024
 
 
 def read_lines(
-    spark: SparkSession, paths: Paths, node_id: int = DEFAULT_NODE, large_archive_bytes: int = LARGE_ARCHIVE_BYTES
+    spark: SparkSession, paths: Paths, node_id: int = DEFAULT_NODE, large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
-    """The lines of files, or of all files at any depth of folders; see :func:`as_lines` for the columns.
-
-    Meant for JSON lines, which cost far more to parse than to unpack: one task unpacks a large
-    archive, and the whole cluster parses it. Files are sorted into large archives and others when
-    the scan is planned, so each is read once and the lines of the others are not shuffled.
-    """
-    scan = _scan(spark, paths)
-    large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > large_archive_bytes)
-    dealt_out = as_lines(scan.where(large), node_id).repartition(spark.sparkContext.defaultParallelism)
-    return as_lines(scan.where(~large), node_id).unionByName(dealt_out)
+    """The lines of files, or of all files at any depth of folders; see :func:`as_lines` for the columns."""
+    return _evenly_spread_lines(_scan(spark, paths), node_id, large_file_bytes)
 
 
 class LogFolders:
@@ -48,34 +47,53 @@ class LogFolders:
     A missing folder raises ``FileNotFoundError``; a folder without such files gives no rows.
     """
 
-    def __init__(self, spark: SparkSession, folders: Paths, prefix: str, node_id: int = DEFAULT_NODE):
-        self._spark = spark
-        self._folders = folders
-        self._name_pattern = f"{prefix}*"
+    def __init__(
+        self,
+        spark: SparkSession,
+        folders: Paths,
+        prefix: str,
+        node_id: int = DEFAULT_NODE,
+        large_file_bytes: int = LARGE_FILE_BYTES,
+    ):
         self._node_id = node_id
+        self._large_file_bytes = large_file_bytes
         self._found = {path for folder in _as_list(folders) for path in _existing_folders(spark, folder)}
-        self._line_scan = _scan(spark, folders, pathGlobFilter=self._name_pattern)
-        parents = [posixpath.dirname(unquote(urlparse(uri).path)) for uri in self._line_scan.inputFiles()]
+        self._scan_all = cache(partial(_scan, spark, folders, pathGlobFilter=f"{prefix}*"))
+        uris = self._scan_all(wholetext=False).inputFiles()
+        parents = [posixpath.dirname(unquote(urlparse(uri).path)) for uri in uris]
         self._has_nested_files = not self._found.issuperset(parents)
         self.file_count = sum(parent in self._found for parent in parents)
 
     def lines(self) -> DataFrame:
         """One row per line; see :func:`as_lines` for the columns."""
-        return as_lines(self._without_nested_files(self._line_scan), self._node_id)
+        return _evenly_spread_lines(self._scan(wholetext=False), self._node_id, self._large_file_bytes)
 
     def whole_files(self) -> DataFrame:
         """One row of ``node_id, file_name, file_text`` per file that holds any text."""
-        scan = _scan(self._spark, self._folders, pathGlobFilter=self._name_pattern, wholetext=True)
-        return as_whole_files(self._without_nested_files(scan), self._node_id)
-
-    def _without_nested_files(self, scan: DataFrame) -> DataFrame:
+        return as_whole_files(self._scan(wholetext=True), self._node_id)
+
+    def parts(self, record_start: str) -> DataFrame:
+        """Like :meth:`whole_files`, but a large file, such as one that is never rotated, gives several rows.
+
+        It is cut only before lines that start with the pattern, and ``part_no`` orders the pieces.
+        """
+        unpacked_size = F.col("_metadata.file_size") * F.when(_is_archive(), _PACKING_RATIO).otherwise(1)
+        large = unpacked_size > self._large_file_bytes
+        small_files = as_whole_files(self._scan(wholetext=True).where(~large), self._node_id)
+        large_files = self._scan(wholetext=False).where(large)
+        if large_files.isEmpty():
+            return small_files
+        return _in_parts(large_files, self._node_id, record_start).unionByName(small_files, allowMissingColumns=True)
+
+    def _scan(self, wholetext: bool) -> DataFrame:
+        scan = self._scan_all(wholetext=wholetext)
         if not self._has_nested_files:
             return scan
         parent = F.regexp_extract("_metadata.file_path", r"\A[^:]*:(?://[^/]*)?(.*)/", 1)
         return scan.where(uri_to_path(parent).isin(sorted(self._found)))
 
 
-def as_lines(scan: DataFrame, node_id: int) -> DataFrame:
+def as_lines(scan: DataFrame, node_id: int, *more: Column) -> DataFrame:
     """A text scan as ``node_id, file_uri, file_path, file_name, line_no, line_text``.
 
     ``line_no`` is null, because one split of a file does not know how many lines precede it.
@@ -88,6 +106,7 @@ def as_lines(scan: DataFrame, node_id: int) -> DataFrame:
         uri_to_path(F.when(node.isNull(), uri).otherwise(_below_node_folder(uri))).alias("file_path"),
         F.lit(None).cast("bigint").alias("line_no"),
         drop_invalid_utf8(F.col("value")).alias("line_text"),
+        *more,
     )
     return lines.withColumn("file_name", base_name("file_path"))
 
@@ -98,6 +117,38 @@ def as_whole_files(scan: DataFrame, node_id: int) -> DataFrame:
     return files.select("node_id", "file_name", F.col("line_text").alias("file_text"))
 
 
+def _evenly_spread_lines(scan: DataFrame, node_id: int, large_file_bytes: int) -> DataFrame:
+    """A gzip file cannot be split, so one task unpacks a large one and deals its lines out to all.
+
+    Files are sorted into the two cases when the scan is planned: each is read once, and the lines of
+    all other files are not shuffled.
+    """
+    large = _is_archive() & (F.col("_metadata.file_size") > large_file_bytes)
+    dealt_out = as_lines(scan.where(large), node_id).repartition(scan.sparkSession.sparkContext.defaultParallelism)
+    return as_lines(scan.where(~large), node_id).unionByName(dealt_out)
+
+
+def _in_parts(scan: DataFrame, node_id: int, record_start: str) -> DataFrame:
+    """Count the records along each file, across its splits, and join their lines up again in batches."""
+    file, order = ["node_id", "file_uri", "file_name"], ["split_start", "row_in_task"]
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    lines = as_lines(scan, node_id, F.col("_metadata.file_block_start").alias(order[0]), row_in_task.alias(order[1]))
+    lines = lines.withColumn("records", F.col("line_text").rlike(rf"\A{record_start}").cast("int"))
+    # A split is cut further into stretches of 2^20 lines, of which a task has at most 2^13.
+    stretch = F.shiftleft("split_start", 13) + F.shiftright("row_in_task", 20)
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "line_text")))
+    return (
+        with_running_total(lines, file, order, stretch, "records")
+        .groupBy(*file, F.floor(F.col("running_total") / _RECORDS_PER_PART).alias("part_no"))
+        .agg(F.array_join(in_order["line_text"], "\n").alias("file_text"))
+        .drop("file_uri")
+    )
+
+
+def _is_archive() -> Column:
+    return F.col("_metadata.file_name").endswith(".gz")
+
+
 def _below_node_folder(uri: Column) -> Column:
     from_node_on = F.substring_index(uri, "/node_id=", -1)
     return F.substr(from_node_on, F.instr(from_node_on, "/"))

@@ -1,6 +1,6 @@
 """Streams of the pool feed: the daily logs, the three mempool tables and a registry of transactions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,22 +100,20 @@ def start_registry(transactions: DataFrame, base: str, checkpoint: str, every: s
         F.lit(1).alias("sighting_rows"),
         F.col("pool_status").alias("last_status"),
         F.coalesce("is_eip7702", F.lit(False)).alias("is_set_code"),
-        utc_date("snapshot_timestamp").alias("day"),
     )
 
-    def in_their_folders(changes: DataFrame, stored: DataFrame) -> DataFrame:
-        known = stored.select("tx_hash", F.col("day").alias("stored_day")).join(changes, "tx_hash", "left_semi")
-        return changes.join(known, "tx_hash", "left").withColumn("day", F.coalesce("stored_day", "day"))
-
     def changes_of(batch: DataFrame) -> DataFrame:
-        return in_their_folders(_combine_entries(batch), read_table(batch.sparkSession, base, _REGISTRY_BY_DAY))
+        return _combine_entries(batch, day=utc_date(F.min("first_seen")))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return _combine_entries(rows, day=F.max_by("day", "is_stored"))
 
     return start_merging(
-        entries, base, _REGISTRY_BY_DAY, checkpoint, every, changes_of=changes_of, combine=_combine_entries
+        entries, base, _REGISTRY_BY_DAY, checkpoint, every, changes_of=changes_of, combine=combine, lookup_key="tx_hash"
     )
 
 
-def _combine_entries(entries: DataFrame) -> DataFrame:
+def _combine_entries(entries: DataFrame, day: Column) -> DataFrame:
     status = F.col("last_status")
     latest_then_least = F.struct(-F.unix_micros("last_seen"), status.isNull(), status)
     return entries.groupBy("tx_hash").agg(
@@ -124,5 +122,5 @@ def _combine_entries(entries: DataFrame) -> DataFrame:
         F.sum("sighting_rows").alias("sighting_rows"),
         F.min(latest_then_least)["last_status"].alias("last_status"),
         F.bool_or("is_set_code").alias("is_set_code"),
-        F.min("day").alias("day"),
+        day.alias("day"),
     )

@@ -29,11 +29,13 @@ def start_merging(
     *,
     changes_of: Transform,
     combine: Transform,
+    lookup_key: str | None = None,
 ) -> StreamingQuery:
     """Keep a table that is partitioned by ``day`` current, with no state in the stream and no watermark.
 
-    ``changes_of`` turns a batch into rows of the table. ``combine`` reduces stored and new rows to one
-    per key. Only the days that a batch touches are read and rewritten, however late its rows are.
+    ``changes_of`` turns a batch into rows of the table. ``combine`` reduces stored and new rows, told
+    apart by ``is_stored``, to one per key. Only the days that a batch touches are read and rewritten,
+    however late its rows are. If a key does not imply its day, name it as ``lookup_key``.
 
     The merged days are first saved beside the checkpoint and then copied into the table. A batch that
     is replayed after a failure finds its saved result and only repeats the copy, so it neither counts
@@ -45,8 +47,9 @@ def start_merging(
         spark, result = batch.sparkSession, f"{saved}/batch_id={batch_id}"
         if not (exists(spark, result) and exists(spark, f"{saved}/_SUCCESS")):
             with persisted(changes_of(batch).select(*table.columns)) as changes:
-                stored = read_table(spark, base, table).where(in_partitions("day", distinct_days(changes, "day")))
-                _save(combine(stored.unionByName(changes)).withColumn("batch_id", F.lit(batch_id)), saved)
+                stored = _affected_days(read_table(spark, base, table), changes, lookup_key)
+                rows = stored.withColumn("is_stored", F.lit(True)).union(changes.withColumn("is_stored", F.lit(False)))
+                _save(combine(rows).withColumn("batch_id", F.lit(batch_id)), saved)
         if exists(spark, result):
             replace_partitions(spark.read.schema(table.schema).parquet(result), base, table)
 
@@ -58,6 +61,13 @@ def distinct_days(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def _affected_days(stored: DataFrame, changes: DataFrame, lookup_key: str | None) -> DataFrame:
+    days = distinct_days(changes, "day")
+    if lookup_key:
+        days += distinct_days(stored.join(changes, lookup_key, "left_semi"), "day")
+    return stored.where(in_partitions("day", days))
+
+
 def _save(merged: DataFrame, folder: str) -> None:
     """Replace the saved result of the batch before. The success marker is written last."""
     (

@@ -10,6 +10,7 @@ from nodelens.schemas import TRANSACTIONS
 from nodelens.sources.feeds import Feeds
 from nodelens.sources.tables import read_table
 from tests.compare import plan_of
+from tests.samples import setting
 
 REPORTS = {name: query for name, query in named_queries().items() if ".plans." not in query.__module__}
 
@@ -23,16 +24,10 @@ def executed_plan(frame):
     return plan_of(frame, "simple").split("== Initial Plan ==")[0]
 
 
-@pytest.fixture
-def unabridged(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    yield spark
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
-
-
 @pytest.mark.parametrize("name", REPORTS)
-def test_each_table_is_read_once_and_all_work_stays_in_the_jvm(unabridged, data_dir, name):
-    plan = executed_plan(REPORTS[name](unabridged, data_dir))
+def test_each_table_is_read_once_and_all_work_stays_in_the_jvm(spark, data_dir, name):
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plan = executed_plan(REPORTS[name](spark, data_dir))
     scans = re.findall(r"FileScan parquet .*?(\w+)\.parquet\]", plan, re.DOTALL)
     assert len(scans) == len(set(scans)) + (name in SCANNED_TWICE)
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)

@@ -2,6 +2,7 @@ import gzip
 
 import pytest
 
+from nodelens.operators.memory import RECORD_STAMP, memory_samples
 from nodelens.rules import DEFAULT_RULES, MAX_RULES, rules_from_table
 from nodelens.schemas import TRANSACTIONS
 from nodelens.sources.feeds import Feeds
@@ -9,7 +10,7 @@ from nodelens.sources.logs import LogFolders, read_lines
 from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions
 from nodelens.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import write_files
+from tests.samples import setting, write_files
 
 # Made-up files; the stray bytes are there on purpose.
 SPOOL = {
@@ -60,13 +61,28 @@ def test_a_damaged_archive_fails(spark, tmp_path, read):
 
 def test_large_archives_are_dealt_out_without_loss(spark, tmp_path):
     files = {"large.gz": [str(n // 2) for n in range(400)], "small.gz": ["x"], "deep/plain": ["y" * 500]}
-    lines = read_lines(spark, write_files(tmp_path, files), large_archive_bytes=100)
+    lines = read_lines(spark, write_files(tmp_path, files), large_file_bytes=100)
     expected = [(f"{tmp_path}/{name}", line) for name, content in files.items() for line in content]
     assert_same_rows(rows_of(lines, "file_path", "line_text"), expected)
     tasks = lines.selectExpr("file_name", "spark_partition_id()").distinct()
     assert tasks.where("file_name = 'large.gz'").count() == spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("name", ["memstats.log", "memstats.log.gz"])
+def test_a_long_log_read_in_parts_gives_the_same_samples(spark, tmp_path, name):
+    def record(number):
+        minute, second = divmod(number % 1500, 60)
+        ending = {0: "\r\n", 1: "", 2: "\nstray line\n"}.get(number % 7, "\n")
+        return f'2025-05-04T10:{minute:02}:{second:02}+00:00 {{\n"Alloc": {-number},\n"Sys": 1, "NumGC": 2\n}}{ending}'
+
+    files = {name: "".join(["junk\n", *map(record, range(4000))]).encode(), "memstats.0": [record(4500)]}
+    logs = LogFolders(spark, write_files(tmp_path, files), "memstats", large_file_bytes=1000)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
+        parts = logs.parts(RECORD_STAMP)
+        assert parts.count() == 5
+        assert rows_of(memory_samples(parts)) == rows_of(memory_samples(logs.whole_files()))
+
+
 def test_shredded_transactions_under_the_fixed_schema(spark, tmp_path):
     lines = [
         '{"hash": "0x1", "new": 1, "accessList": [{"a": 1}], "authorizationList": [{"chainId": "0x5"}]}',
