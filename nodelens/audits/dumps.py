@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from nodelens.functions.json_values import parse_partial
 from nodelens.functions.paths import base_name, folder_date, source_key
 from nodelens.functions.times import parse_instant, utc_date
-from nodelens.operators.dumps import DEFAULT_LIMITS, JSON_TEXT, SizeLimits, flatten_pools, line_issues, parse_records
+from nodelens.operators.dump_lines import DEFAULT_LIMITS, DumpLine, SizeLimits
+from nodelens.operators.dumps import LINE_KEY, line_issues, parse_lines, transaction_texts
 from nodelens.operators.transactions import is_set_code
 from nodelens.schemas import POOL_STATUSES, TRANSACTION_MEMBERS
 from nodelens.storage import checkpointed
 
-_LINE_KEY = ("node_id", "file_path", "line_no")
-
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no JSON object or that record a failed poll, with the start of each."""
-    return line_issues(parse_records(lines)).where(F.col("reason").isin("malformed", "not_object", "collector_error"))
+    issues = line_issues(parse_lines(lines, lambda line: {"issues": line.issues}))
+    return issues.where(F.col("reason").isin("malformed", "not_object", "collector_error"))
 
 
 def size_flags(lines: DataFrame, divisors: Sequence[int] = (1,), limits: SizeLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -27,10 +27,10 @@ def size_flags(lines: DataFrame, divisors: Sequence[int] = (1,), limits: SizeLim
     Several divisors show in one pass what tighter limits would do.
     """
     divisor = F.col("divisor")
-    measured = parse_records(lines).where(F.col("line_text") != "")
-    measured = measured.select(*_LINE_KEY, F.length("line_text").cast("bigint").alias("line_chars"), "payload_chars")
+    measured = parse_lines(lines, lambda line: {"line_chars": line.line_chars, "payload_chars": line.payload_chars})
+    measured = measured.where(F.col("line_chars") > 0)
     return measured.withColumn("divisor", F.explode(F.lit(list(divisors)))).select(
-        *_LINE_KEY,
+        *LINE_KEY,
         "divisor",
         "line_chars",
         (F.col("line_chars") * divisor > limits.line_warning).alias("large_line"),
@@ -41,36 +41,32 @@ def size_flags(lines: DataFrame, divisors: Sequence[int] = (1,), limits: SizeLim
 
 def payload_yields(lines: DataFrame) -> DataFrame:
     """For each record: the form of its payload, the transactions it yields, and what is skipped."""
-    pools = F.col("pools")
-
-    def count(values: Column, condition) -> Column:
-        return F.coalesce(F.array_size(F.filter(values, condition)), F.lit(0)).cast("bigint")
-
-    def yielded(status: str) -> Column:
-        return count(F.col("transactions"), lambda entry: entry["pool_status"] == status)
-
-    def skipped(status: str) -> Column:
-        senders = F.map_values(pools[status])
-        entries = F.flatten(F.transform(F.array_compact(senders), lambda nonces: F.map_values(nonces)))
-        return count(senders, lambda nonces: nonces.isNull()) + count(entries, lambda entry: entry.isNull())
-
-    records = parse_records(lines).where("is_record")
-    return records.select(
-        *_LINE_KEY,
-        "payload_form",
-        yielded("pending").alias("pending_txs"),
-        yielded("queued").alias("queued_txs"),
-        (skipped("pending") + skipped("queued")).alias("skipped_entries"),
-        count(F.array_distinct(F.map_keys(pools)), lambda name: ~name.isin(*POOL_STATUSES)).alias("other_pools"),
-    )
+
+    def count(values: Column) -> Column:
+        return F.coalesce(F.array_size(values), F.lit(0)).cast("bigint")
+
+    def non_objects(values: Column) -> Column:
+        return count(F.filter(values, lambda value: value.isNull()))
+
+    def columns_of(line: DumpLine) -> dict[str, Column]:
+        skipped = (non_objects(line.senders(status)) + non_objects(line.entries(status)) for status in POOL_STATUSES)
+        return {
+            "is_record": line.is_record,
+            "payload_form": line.payload_form,
+            **{f"{status}_txs": count(F.array_compact(line.entries(status))) for status in POOL_STATUSES},
+            "skipped_entries": sum(skipped),
+            "other_pools": count(F.array_except(F.map_keys(line.pools), F.lit(list(POOL_STATUSES)))),
+        }
+
+    return parse_lines(lines.select(*LINE_KEY, "line_text"), columns_of).where("is_record").drop("is_record")
 
 
 def file_routing(lines: DataFrame) -> DataFrame:
     """Each file's date folder and output key, and how many of its records belong to another day."""
     day, name = F.col("day"), base_name("file_path")
     named_day = folder_date(name).try_cast("date")
-    record_day = utc_date(parse_instant(F.col("snapshot_timestamp")))
-    per_day = parse_records(lines).groupBy("node_id", "file_path", record_day.alias("day")).count()
+    days = parse_lines(lines, lambda line: {"day": utc_date(parse_instant(line.snapshot_timestamp))})
+    per_day = days.groupBy("node_id", "file_path", day).count()
 
     def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -87,8 +83,7 @@ def file_routing(lines: DataFrame) -> DataFrame:
 def member_census(lines: DataFrame) -> DataFrame:
     """How many raw transactions carry each member, and whether the fixed schema knows it."""
     members, name = F.col("members"), F.col("member_name")
-    objects = flatten_pools(parse_records(lines, JSON_TEXT))
-    objects = objects.select(parse_partial(F.col("body"), "map<string, string>").alias("members"))
+    objects = transaction_texts(lines).select(parse_partial(F.col("body"), "map<string, string>").alias("members"))
     # Every object also counts under a null name, which gives the total without a second parse.
     names = F.array_append(F.array_distinct(F.map_keys(members)), F.lit(None).cast("string"))
     counts = checkpointed(

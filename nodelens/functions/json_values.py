@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nodelens.functions.binding import bind
 from nodelens.functions.quantities import hex_to_long
 
 # A type that any JSON object fits, and that is parsed without keeping its members.
@@ -65,7 +66,7 @@ def _sole_value(text: Column, kind: str) -> Column:
         closed = (F.size(frame) == 2) & frame["_frame_end"].isNotNull()
         return F.when(result["_damaged"].isNull() & closed & (F.size(values) == 1), values)
 
-    return F.transform(F.array(parsed), if_intact)[0]
+    return bind(parsed, if_intact)
 
 
 def nested_objects(text: Column) -> Column:

@@ -15,7 +15,8 @@ from nodelens.functions.json_values import (
 from nodelens.functions.paths import folder_value
 from nodelens.functions.text import strip
 from nodelens.functions.times import format_instant, parse_instant, period_start, utc_date
-from nodelens.operators.dumps import parse_records
+from nodelens.operators.dump_lines import DumpLine
+from nodelens.operators.dumps import parse_lines
 from nodelens.operators.memory import split_records
 from nodelens.schemas import POOL_STATUSES
 
@@ -59,17 +60,20 @@ def pool_log_lines(captures: DataFrame) -> DataFrame:
 
 def logged_polls(lines: DataFrame) -> DataFrame:
     """What the lines of the daily pool logs say about each poll, without the transactions."""
-    succeeded = F.col("error").isNull()
-    return parse_records(lines).select(
-        "node_id",
-        folder_value(F.col("file_path"), "log_date").try_cast("date").alias("log_date"),
-        F.col("snapshot_timestamp").alias("stamp"),
-        (~succeeded).alias("failed"),
-        F.when(succeeded, F.col("pending_count")).alias("pending_count"),
-        F.when(succeeded, F.col("queued_count")).alias("queued_count"),
-        F.array_size(F.array_distinct(F.map_keys(F.col("pools")["pending"]))).alias("pending_senders"),
-        F.col("error").alias("logged_error"),
-    )
+
+    def columns_of(line: DumpLine) -> dict[str, Column]:
+        succeeded = line.error.isNull()
+        return {
+            "stamp": line.snapshot_timestamp,
+            "failed": ~succeeded,
+            "pending_count": F.when(succeeded, line.pending_count),
+            "queued_count": F.when(succeeded, line.queued_count),
+            "pending_senders": F.array_size(F.array_distinct(F.map_keys(line.pools["pending"]))),
+            "logged_error": line.error,
+        }
+
+    log_date = folder_value(F.col("file_path"), "log_date").try_cast("date")
+    return parse_lines(lines.select("node_id", log_date.alias("log_date"), "line_text"), columns_of)
 
 
 def daily_log_totals(polls: DataFrame) -> DataFrame:

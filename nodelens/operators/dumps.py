@@ -1,147 +1,71 @@
-"""Taking pool dumps apart.
-
-A dump line is a JSON object with ``timestamp``, ``pending_count``, ``queued_count`` and
-``snapshot``, or with ``timestamp`` and ``error`` after a failed poll. The snapshot, called the
-payload here, maps pool > sender > nonce to a transaction. It is an object, or a string holding one.
+"""From dump lines to snapshot summaries, shredded transactions and issues.
 
 Lines come as rows of ``node_id, file_path, line_no, line_text``. Everything here works on one line
 at a time: nothing is shuffled, and it applies to streams as it does to batches.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nodelens.functions.json_values import (
-    ANY_OBJECT,
-    is_json,
-    is_string,
-    nested_objects,
-    parse_partial,
-    parse_strict,
-    struct_of,
-    to_integer,
-    to_json_with_nulls,
-)
-from nodelens.functions.text import strip
-from nodelens.operators.columns import with_computed
-from nodelens.operators.transactions import DECODED_MEMBERS, member_columns, members_type, parse_members
-from nodelens.schemas import LINEAGE_MEMBERS, POOL_STATUSES
-
-# How much of a line is quoted when it is reported.
-EXCERPT_CHARS = 200
-
-# What parse_records says about a line as a whole. These columns are small, however long the line.
-HEADER_COLUMNS = (
-    "node_id",
-    "file_path",
-    "line_no",
-    "is_record",
-    "snapshot_timestamp",
-    "pending_count",
-    "queued_count",
-    "issues",
+from nodelens.functions.json_values import to_json_with_nulls
+from nodelens.operators.dump_lines import (
+    DEFAULT_LIMITS,
+    JSON_TEXT,
+    MEMBERS,
+    PRESENCE,
+    Detail,
+    DumpLine,
+    SizeLimits,
+    parse_line,
 )
+from nodelens.operators.transactions import DECODED_MEMBERS, member_columns
+from nodelens.schemas import LINEAGE_MEMBERS
 
-_LINEAGE_COLUMNS = tuple(LINEAGE_MEMBERS.values())
-_HEADER_MEMBERS = {"timestamp": "string", "pending_count": "variant", "queued_count": "variant", "error": "string"}
-
-
-@dataclass(frozen=True)
-class SizeLimits:
-    """In characters: a longer line is reported, and a longer encoded payload is not parsed."""
-
-    line_warning: int = 50 * 2**20
-    encoded_payload: int = 200 * 2**20
-
+LINE_KEY = ("node_id", "file_path", "line_no")
 
-DEFAULT_LIMITS = SizeLimits()
+_HEADER_FIELDS = ("is_record", "snapshot_timestamp", "pending_count", "queued_count", "issues")
 
 
-class Detail(NamedTuple):
-    """How much of each transaction to keep: its type, and how to get that from the object's text."""
+def parse_lines(
+    lines: DataFrame,
+    columns_of: Callable[[DumpLine], Mapping[str, Column]],
+    detail: Detail = PRESENCE,
+    limits: SizeLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Replace ``line_text`` by the columns that ``columns_of`` derives from each parsed line."""
 
-    kind: str
-    from_text: Callable[[Column], Column]
+    def as_struct(line: DumpLine) -> Column:
+        return F.struct(*(value.alias(name) for name, value in columns_of(line).items()))
 
+    parsed = parse_line(F.col("line_text"), as_struct, detail, limits)
+    return lines.select("*", F.inline(F.array(parsed))).drop("line_text")
 
-PRESENCE = Detail(ANY_OBJECT, lambda text: parse_partial(text, ANY_OBJECT))
-MEMBERS = Detail(members_type(DECODED_MEMBERS), lambda text: parse_members(text, DECODED_MEMBERS))
-JSON_TEXT = Detail("string", lambda text: text)
 
-
-def parse_records(lines: DataFrame, detail: Detail = PRESENCE, limits: SizeLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Parse dump lines. Every line keeps its row, with ``line_text`` stripped, and gets:
-
-    - ``is_record``: whether the line is one JSON object;
-    - ``snapshot_timestamp`` and ``error`` as text, and both counts, which are 0 if unreadable;
-    - ``pools``: the payload as nested maps with null for all that is no object, or null;
-    - ``transactions``: the ``pool_status`` and ``body`` of each pending or queued transaction;
-    - ``payload_form`` and, for a payload that is a string, ``payload_chars``;
-    - ``issues``: what there is to report, each as ``reason, line_chars, line_start``.
-
-    A regular line is parsed once, straight into its final type. Only the others are parsed again,
-    level by level if need be, so that a stray value costs nothing but itself.
-    """
-    text, regular, irregular, pools = (F.col(name) for name in ("line_text", "_regular", "_irregular", "pools"))
-    pools_type = f"map<string, map<string, map<string, {detail.kind}>>>"
-    payload = irregular["snapshot"]
-    encoded = _payload_is_string(text, payload)
-    too_large = _longer_than(payload, limits.encoded_payload) & encoded
-    reparsed = F.coalesce(_parse_regular(payload, pools_type, detail), _parse_by_level(payload, detail))
-
-    rows = with_computed(lines, "line_text", strip(text))
-    rows = with_computed(rows, "_regular", _parse_regular(text, _record_type(pools_type), detail))
-    rows = with_computed(rows, "_irregular", F.when(regular.isNull(), parse_strict(text, _record_type("string"))))
-    rows = with_computed(rows, "pools", F.coalesce(regular["snapshot"], F.when(~too_large, reparsed)))
-
-    member = {name: F.coalesce(regular[name], irregular[name]) for name in _HEADER_MEMBERS}
-    rows = rows.withColumns(
-        {
-            "is_record": regular.isNotNull() | irregular.isNotNull(),
-            "snapshot_timestamp": member["timestamp"],
-            "pending_count": F.coalesce(to_integer(member["pending_count"]), F.lit(0)),
-            "queued_count": F.coalesce(to_integer(member["queued_count"]), F.lit(0)),
-            "error": member["error"],
-            "transactions": F.concat(*(_transactions_in(pools, status, detail) for status in POOL_STATUSES)),
-            "payload_form": _payload_form(payload, encoded),
-            "payload_chars": F.when(encoded, F.length(payload)).cast("bigint"),
-        }
-    )
-    return rows.withColumn("issues", _issues(too_large, limits)).drop("_regular", "_irregular")
+def header_of(line: DumpLine) -> dict[str, Column]:
+    """The columns for :func:`snapshot_summaries` and :func:`line_issues`: small, however long the line."""
+    return {name: getattr(line, name) for name in _HEADER_FIELDS}
 
 
-def snapshot_summaries(records: DataFrame) -> DataFrame:
+def snapshot_summaries(headers: DataFrame) -> DataFrame:
     """One summary per record, whatever its payload holds. A failed poll has the counts 0 and 0."""
-    return records.where("is_record").withColumnRenamed("file_path", "original_source_file")
+    return headers.where("is_record").withColumnRenamed("file_path", "original_source_file")
 
 
-def line_issues(records: DataFrame) -> DataFrame:
+def line_issues(headers: DataFrame) -> DataFrame:
     """One row per line and reason to report it, with the line's length and start."""
-    return records.select("node_id", "file_path", "line_no", F.inline_outer("issues")).dropna(subset=["reason"])
+    return headers.select(*LINE_KEY, F.inline("issues"))
 
 
-def flatten_pools(records: DataFrame, *keep: str) -> DataFrame:
-    """One row per transaction: its ``body``, its lineage and the columns to ``keep``, but not its map keys."""
-    return _with_entries(records).where(F.col("entry_no").isNotNull()).select("body", *_LINEAGE_COLUMNS, *keep)
+def transaction_texts(lines: DataFrame, limits: SizeLimits = DEFAULT_LIMITS) -> DataFrame:
+    """One row per transaction, with its JSON text as ``body``, its lineage, and the line's other columns."""
 
+    def columns_of(line: DumpLine) -> dict[str, Column]:
+        return {"snapshot_timestamp": line.snapshot_timestamp, "transactions": line.transactions}
 
-def shred_with_headers(lines: DataFrame, limits: SizeLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Shredded transactions and line headers in one result, for jobs that parse once and need both.
-
-    The first row of each line carries its ``HEADER_COLUMNS`` in ``header``. A line without
-    transactions still gets that row, with a null ``pool_status``.
-    """
-    records = parse_records(lines, MEMBERS, limits).withColumn("header", F.struct(*HEADER_COLUMNS))
-    return _with_entries(records).select(
-        "node_id",
-        *member_columns(F.col("body"), DECODED_MEMBERS),
-        *_LINEAGE_COLUMNS,
-        F.when(F.coalesce("entry_no", F.lit(0)) == 0, F.col("header")).alias("header"),
-    )
+    records = parse_lines(lines, columns_of, JSON_TEXT, limits).withColumnRenamed("file_path", "original_source_file")
+    return records.select("*", F.inline("transactions")).drop("transactions")
 
 
 def json_with_lineage(body: Column) -> Column:
@@ -151,80 +75,19 @@ def json_with_lineage(body: Column) -> Column:
     return F.when(body.contains(":"), spliced).otherwise(lineage)
 
 
-def _with_entries(records: DataFrame) -> DataFrame:
-    entries = records.select("*", F.posexplode_outer("transactions").alias("entry_no", "entry"))
-    return entries.select("*", "entry.*", F.col("file_path").alias("original_source_file"))
-
-
-def _record_type(payload_type: str) -> str:
-    return struct_of({**_HEADER_MEMBERS, "snapshot": payload_type})
-
-
-def _parse_regular(text: Column, kind: str, detail: Detail) -> Column:
-    """Parse in one pass; null if anything is out of place."""
-    parsed = parse_strict(text, kind)
-    if detail is not JSON_TEXT:
-        return parsed
-    # Kept as text, a string that starts with a brace could pass for a transaction.
-    return F.when(~text.contains('"{') & ~text.contains(r'"\u007'), parsed)
-
-
-def _parse_by_level(payload: Column, detail: Detail) -> Column:
-    def parse_nonces(_: Column, sender: Column) -> Column:
-        return F.transform_values(nested_objects(sender), lambda _, body: detail.from_text(body))
-
-    def parse_senders(_: Column, pool: Column) -> Column:
-        return F.transform_values(nested_objects(pool), parse_nonces)
-
-    return F.transform_values(nested_objects(payload), parse_senders)
-
-
-def _transactions_in(pools: Column, status: str, detail: Detail) -> Column:
-    senders = F.array_compact(F.map_values(pools[status]))
-    entries = F.flatten(F.transform(senders, lambda nonces: F.map_values(nonces)))
-    bodies = F.filter(entries, lambda body: body.startswith("{") if detail is JSON_TEXT else body.isNotNull())
-    tagged = F.transform(bodies, lambda body: F.struct(F.lit(status).alias("pool_status"), body.alias("body")))
-    return F.coalesce(tagged, F.array())
-
-
-def _payload_is_string(text: Column, payload: Column) -> Column:
-    """Whether the payload was quoted in the line, which its parsed text no longer shows."""
-    as_object = parse_partial(text, struct_of({"snapshot": ANY_OBJECT}))["snapshot"]
-    as_variant = parse_partial(text, struct_of({"snapshot": "variant"}))["snapshot"]
-    # A variant holds 128 MiB at most. Whatever is larger and no object is taken for a string.
-    return payload.isNotNull() & as_object.isNull() & F.coalesce(is_string(as_variant), F.lit(True))
-
-
-def _payload_form(payload: Column, encoded: Column) -> Column:
-    usable = F.col("pools").isNotNull()
-    return (
-        F.when(encoded, F.when(usable, "encoded").otherwise("bad_string"))
-        .when(usable, "object")
-        .when(payload.isNull(), "missing")
-        .otherwise("other")
-    )
-
-
-def _longer_than(text: Column, chars: int) -> Column:
-    """Counting characters walks the text, so the byte count settles the common case first."""
-    return (F.octet_length(text) > chars) & (F.length(text) > chars)
-
+def shred_with_headers(lines: DataFrame, limits: SizeLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Shredded transactions and line headers in one result, for jobs that parse once and need both.
 
-def _issues(payload_too_large: Column, limits: SizeLimits) -> Column:
-    text = F.col("line_text")
-    problem = (
-        F.when(text == "", None)
-        .when(~F.col("is_record"), F.when(is_json(text), "not_object").otherwise("malformed"))
-        .when(F.col("error").isNotNull(), "collector_error")
-        .when(payload_too_large, "payload_too_large")
-        .when(F.col("pools").isNull(), "bad_payload")
-    )
-    reasons = F.array_compact(F.array(problem, F.when(_longer_than(text, limits.line_warning), "large_line")))
-    return F.transform(
-        reasons,
-        lambda reason: F.struct(
-            reason.alias("reason"),
-            F.length(text).cast("bigint").alias("line_chars"),
-            F.substring(text, 1, EXCERPT_CHARS).alias("line_start"),
-        ),
+    The first row of each line carries the line's key and header in ``header``. A line without
+    transactions still gets that row, with a null ``pool_status``.
+    """
+    records = parse_lines(lines, lambda line: header_of(line) | {"transactions": line.transactions}, MEMBERS, limits)
+    is_first_row = F.coalesce("entry_no", F.lit(0)) == 0
+    return records.select("*", F.posexplode_outer("transactions").alias("entry_no", "entry")).select(
+        "node_id",
+        *member_columns(F.col("entry.body"), DECODED_MEMBERS),
+        "snapshot_timestamp",
+        F.col("file_path").alias("original_source_file"),
+        "entry.pool_status",
+        F.when(is_first_row, F.struct(*LINE_KEY, *_HEADER_FIELDS)).alias("header"),
     )

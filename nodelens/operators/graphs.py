@@ -7,10 +7,11 @@ executor costs one iteration at most.
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from nodelens.session import full_parallelism
 from nodelens.storage import checkpointed, persisted
 
 # A vertex with more outgoing edges than this has them split over several tasks.
-EDGES_PER_SHARD = 100_000
+EDGES_PER_SHARD = 50_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -70,8 +71,10 @@ def page_rank(
     received = vertices.select("id", "shards", F.lit(0.0).alias("received")).limit(0)
     score = F.lit(1 / max(vertex_count, 1))
     shard_numbers = F.when(F.col("shards") > 0, F.sequence(F.lit(0), F.col("shards") - 1))
+    tasks = min(full_parallelism(edges.sparkSession), edges.count() // edges_per_shard + 1)
+    by_shard = _sharded(edges, vertices).repartition(tasks, "id", "shard").sortWithinPartitions("id", "shard")
 
-    with persisted(_sharded(edges, vertices).repartition("id", "shard").sortWithinPartitions("id", "shard")) as shares:
+    with persisted(by_shard) as shares:
         for _ in range(iterations if vertex_count else 0):
             per_shard = received.select("id", F.explode(shard_numbers).alias("shard"), "received")
             passed = Observation()

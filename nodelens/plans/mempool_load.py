@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodelens.operators.dumps import DEFAULT_LIMITS, SizeLimits, shred_with_headers, snapshot_summaries
+from nodelens.operators.dump_lines import DEFAULT_LIMITS, SizeLimits
+from nodelens.operators.dumps import shred_with_headers, snapshot_summaries
 from nodelens.operators.transactions import decode_summaries, decode_transactions
 from nodelens.plans.convert import write_mempool_tables
 from nodelens.plans.jobs import Report, report, side_by_side

@@ -6,12 +6,12 @@ use :mod:`nodelens.plans.mempool_load`, which does without it.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodelens.functions.json_values import to_json_with_nulls
 from nodelens.operators import dumps
-from nodelens.operators.dumps import DEFAULT_LIMITS, SizeLimits
+from nodelens.operators.dump_lines import DEFAULT_LIMITS, DumpLine, SizeLimits
 from nodelens.plans.jobs import Report, report, side_by_side
 from nodelens.schemas import SUMMARY_MEMBERS
 from nodelens.sinks.lines import SOURCE_FOLDERS, replace_lines_by_source, with_source_folders
@@ -39,15 +39,15 @@ def shred_lines(
     The transactions are as large as the input, so they are never cached: a light first pass keeps
     one small row per line, and a second one streams the transactions to their files.
     """
+
+    def header_with_yields(line: DumpLine) -> dict[str, Column]:
+        yields = {"snapshots": line.is_record.cast("int"), "transactions": F.size(line.transactions)}
+        return dumps.header_of(line) | yields
+
     lines = with_source_folders(lines)
-    headers = dumps.parse_records(lines, dumps.PRESENCE, limits).select(
-        *dict.fromkeys((*SOURCE_FOLDERS, *dumps.HEADER_COLUMNS)),
-        F.col("is_record").cast("int").alias("snapshots"),
-        F.size("transactions").alias("transactions"),
-    )
-    with persisted(headers):
+    with persisted(dumps.parse_lines(lines, header_with_yields, limits=limits)) as headers:
         counts = count_lines(headers, "snapshots", "transactions")
-        transactions = dumps.flatten_pools(dumps.parse_records(lines, dumps.JSON_TEXT, limits), *SOURCE_FOLDERS)
+        transactions = dumps.transaction_texts(lines, limits)
         transactions = transactions.withColumn("line_text", dumps.json_with_lineage(F.col("body")))
         summary_json = to_json_with_nulls({name: F.col(name) for name in SUMMARY_MEMBERS})
         summaries = dumps.snapshot_summaries(headers).withColumn("line_text", summary_json)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from nodelens.functions.paths import base_name, folder_value, uri_to_path
 from nodelens.functions.text import drop_invalid_utf8
 from nodelens.operators.ordered import with_running_total
+from nodelens.session import full_parallelism
 from nodelens.storage import matching_folders
 
 Paths = str | Sequence[str]
@@ -124,7 +125,7 @@ def _evenly_spread_lines(scan: DataFrame, node_id: int, large_file_bytes: int) -
     all other files are not shuffled.
     """
     large = _is_archive() & (F.col("_metadata.file_size") > large_file_bytes)
-    dealt_out = as_lines(scan.where(large), node_id).repartition(scan.sparkSession.sparkContext.defaultParallelism)
+    dealt_out = as_lines(scan.where(large), node_id).repartition(full_parallelism(scan.sparkSession))
     return as_lines(scan.where(~large), node_id).unionByName(dealt_out)
 
 

@@ -8,10 +8,14 @@ from nodelens.functions.times import MINUTE, period_number
 from nodelens.operators.keyed import first_per_key
 from nodelens.operators.memory import RECORD_ORDER, SAMPLE_KEY, valid_records, with_sample_time
 from nodelens.schemas import MEMSTATS
+from nodelens.session import setting
 from nodelens.streaming.sinks import start, start_merging
 
 _SAMPLES_BY_DAY = MEMSTATS.with_partition("day", "string")
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_memory_samples(files: DataFrame, base: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep ``memstats`` current as whole memory logs arrive.
@@ -74,6 +78,10 @@ def start_matching(
     every: str | None = None,
     lateness: str | None = None,
 ) -> StreamingQuery:
-    """Append the pairs of :func:`match_readings` to a Parquet folder, whichever side arrives first."""
-    matches = match_readings(summaries, files, lateness=lateness)
-    return start(matches.writeStream.format("parquet").option("path", folder), checkpoint, every)
+    """Append the pairs of :func:`match_readings` to a Parquet folder, whichever side arrives first.
+
+    Unless the session names a state store, the state is kept on disk rather than on the heap.
+    """
+    spark, matches = summaries.sparkSession, match_readings(summaries, files, lateness=lateness)
+    with setting(spark, _STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, None) or _STATE_STORE_ON_DISK):
+        return start(matches.writeStream.format("parquet").option("path", folder), checkpoint, every)

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nodelens.functions.times import utc_date
 from nodelens.operators.captures import pool_log_lines
-from nodelens.operators.dumps import DEFAULT_LIMITS, SizeLimits, line_issues
+from nodelens.operators.dump_lines import DEFAULT_LIMITS, SizeLimits
+from nodelens.operators.dumps import line_issues
 from nodelens.operators.sightings import sightings
 from nodelens.operators.transactions import SNAPSHOT_KEY, decode_authorizations, set_code_counts, with_set_code_counts
 from nodelens.plans.jobs import side_by_side

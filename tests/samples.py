@@ -2,7 +2,6 @@
 
 import gzip
 import json
-from contextlib import contextmanager
 
 FIRST_POOL = {
     "pending": {
@@ -110,16 +109,6 @@ def write_files(folder, files):
     return str(folder)
 
 
-@contextmanager
-def setting(spark, key, value):
-    """Set a Spark setting that is otherwise unset, within a block."""
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
 def lines_frame(spark, texts, path="/logs/geth.log"):
     """Lines of one file of node 0."""
     rows = [(0, path, number, text) for number, text in enumerate(texts, start=1)]

@@ -5,7 +5,8 @@ from datetime import date, datetime, timezone
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from nodelens.operators.dumps import SizeLimits, line_issues, parse_records
+from nodelens.operators.dump_lines import SizeLimits
+from nodelens.operators.dumps import header_of, line_issues, parse_lines
 from nodelens.plans.capture_logs import append_pool_captures
 from nodelens.plans.convert import convert_shredded
 from nodelens.plans.inspection import partition_sizes
@@ -112,15 +113,21 @@ def test_size_limits_skip_only_encoded_payloads(spark):
     as_object = json.loads(dump_line("t", {"hash": "0x1", "input": "0x" + "ab" * 100}))
     encoded = {**as_object, "snapshot": json.dumps(as_object["snapshot"])}
     lines = lines_frame(spark, map(json.dumps, (as_object, encoded)))
-    records = parse_records(lines, limits=SizeLimits(100, len(encoded["snapshot"]) - 1))
-    assert rows_of(records.selectExpr("line_no", "pending_count", "size(transactions)")) == [(1, 1, 1), (2, 1, 0)]
-    assert rows_of(line_issues(records).selectExpr("line_no", "reason", "length(line_start)")) == [
-        (1, "large_line", 200),
-        (2, "large_line", 200),
-        (2, "payload_too_large", 200),
+
+    def outcome(limits):
+        parsed = parse_lines(lines, lambda line: header_of(line) | {"txs": line.transactions}, limits=limits)
+        return rows_of(parsed.selectExpr("line_no", "pending_count", "size(txs)", "issues.reason"))
+
+    assert outcome(SizeLimits(100, len(encoded["snapshot"]) - 1)) == [
+        (1, 1, 1, ["large_line"]),
+        (2, 1, 0, ["payload_too_large", "large_line"]),
     ]
-    at_the_limit = parse_records(lines, limits=SizeLimits(1000, len(encoded["snapshot"])))
-    assert rows_of(at_the_limit.selectExpr("size(transactions)", "size(issues)")) == [(1, 0), (1, 0)]
+    assert outcome(SizeLimits(1000, len(encoded["snapshot"]))) == [(1, 1, 1, []), (2, 1, 1, [])]
+
+
+def test_an_issue_quotes_the_start_of_its_line(spark):
+    issues = line_issues(parse_lines(lines_frame(spark, [" " + "ü" * 300]), header_of))
+    assert rows_of(issues, "reason", "line_chars", "line_start") == [("malformed", 300, "ü" * 200)]
 
 
 def test_an_encoded_payload_beyond_the_parsers_default_limit(spark, tmp_path):

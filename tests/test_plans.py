@@ -7,10 +7,10 @@ import pytest
 from nodelens.cli import named_queries
 from nodelens.plans.convert import write_transactions
 from nodelens.schemas import TRANSACTIONS
+from nodelens.session import setting
 from nodelens.sources.feeds import Feeds
 from nodelens.sources.tables import read_table
 from tests.compare import plan_of
-from tests.samples import setting
 
 REPORTS = {name: query for name, query in named_queries().items() if ".plans." not in query.__module__}
 

@@ -5,12 +5,13 @@ import pytest
 from nodelens.operators.memory import RECORD_STAMP, memory_samples
 from nodelens.rules import DEFAULT_RULES, MAX_RULES, rules_from_table
 from nodelens.schemas import TRANSACTIONS
+from nodelens.session import full_parallelism, setting
 from nodelens.sources.feeds import Feeds
 from nodelens.sources.logs import LogFolders, read_lines
 from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions
 from nodelens.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import setting, write_files
+from tests.samples import write_files
 
 # Made-up files; the stray bytes are there on purpose.
 SPOOL = {
@@ -65,7 +66,7 @@ def test_large_archives_are_dealt_out_without_loss(spark, tmp_path):
     expected = [(f"{tmp_path}/{name}", line) for name, content in files.items() for line in content]
     assert_same_rows(rows_of(lines, "file_path", "line_text"), expected)
     tasks = lines.selectExpr("file_name", "spark_partition_id()").distinct()
-    assert tasks.where("file_name = 'large.gz'").count() == spark.sparkContext.defaultParallelism
+    assert tasks.where("file_name = 'large.gz'").count() == full_parallelism(spark)
 
 
 @pytest.mark.parametrize("name", ["memstats.log", "memstats.log.gz"])
