@@ -198,7 +198,8 @@ def _irregular_payload(line: Column, text: Column, limits: SizeLimits) -> _Irreg
     as_variant = parse_partial(line, struct_of({"snapshot": "variant"}))["snapshot"]
     # A variant holds 128 MiB at most. Whatever is larger and no object is taken for a string.
     quoted = F.when(text.startswith("{"), as_object.isNull()).otherwise(F.coalesce(is_string(as_variant), F.lit(True)))
-    return _IrregularPayload(text, text.isNotNull() & quoted, _longer_than(text, limits.encoded_payload) & quoted)
+    quoted = text.isNotNull() & quoted
+    return _IrregularPayload(text, quoted, _longer_than(text, limits.encoded_payload) & quoted)
 
 
 def _record_type(payload_type: str) -> str:
