@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nodelens.operators.graphs import connected_components, page_rank
+from nodelens.operators.keyed import join_per_key
 from nodelens.operators.sightings import authorization_sightings, sightings
 from nodelens.storage import checkpointed
 
@@ -25,7 +26,7 @@ def clusters_by_delegation(transactions: DataFrame) -> DataFrame:
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.count_if("is_delegate").alias("cluster_delegates")
     )
-    return members.join(sizes, "cluster_id").select(
+    return join_per_key(members, sizes, "cluster_id").select(
         F.col("vertex").alias("address"), "cluster_id", "cluster_size", "cluster_delegates"
     )
 

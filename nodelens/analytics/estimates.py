@@ -27,7 +27,10 @@ _MERGE_GROUPS = 256
 
 def distinct_per_day(transactions: DataFrame) -> DataFrame:
     """Each day's distinct transactions and senders, and the senders of the seven days ending with it."""
-    day, own_day = F.col("snapshot_date"), F.col("days_later") == 0
+    day = F.col("snapshot_date")
+
+    def of_own_day(name: str) -> Column:
+        return F.max(F.when(F.col("days_later") == 0, F.col(name))).alias(name)
 
     def sketch(values: Column) -> Column:
         return F.hll_sketch_agg(values, _HLL_BITS)
@@ -47,7 +50,7 @@ def distinct_per_day(transactions: DataFrame) -> DataFrame:
         daily.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy(F.date_add(day, "days_later").alias("snapshot_date"))
         .agg(
-            *(F.max(F.when(own_day, F.col(name))).alias(name) for name in ("row_count", "txs", "set_code_txs", "senders")),
+            *map(of_own_day, ("row_count", "txs", "set_code_txs", "senders")),
             F.hll_sketch_estimate(F.hll_union_agg("sender_sketch")).alias("senders_7d"),
         )
         .where(F.col("row_count").isNotNull())
@@ -57,7 +60,7 @@ def distinct_per_day(transactions: DataFrame) -> DataFrame:
 def fee_quantiles_per_hour(transactions: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Quantiles of the pending fee caps. Every row counts, so a transaction weighs by its time in the pool.
 
-    The sketch keeps 64-bit values as they are, whereas ``percentile_approx`` rounds them to doubles.
+    The sketch keeps 64-bit values as they are, whereas ``percentile_approx`` turns them into doubles.
     """
     pending = transactions.where((F.col("pool_status") == "pending") & F.col("snapshot_timestamp").isNotNull())
     hourly = (

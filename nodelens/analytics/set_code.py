@@ -80,7 +80,9 @@ def type_profile(transactions: DataFrame) -> DataFrame:
             of("calldata", 100).cast("int").alias("calldata_max"),
         )
     )
-    sizes = distinct.groupBy("tx_type").agg(F.count("*").alias("txs"), F.count_distinct("from_address").alias("senders"))
+    sizes = distinct.groupBy("tx_type").agg(
+        F.count("*").alias("txs"), F.count_distinct("from_address").alias("senders")
+    )
     return sizes.join(percentiles, "tx_type")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nodelens.functions.times import HOUR, period_number, seconds_between
+from nodelens.operators.keyed import join_per_key
 from nodelens.operators.memory import RECORD_ORDER, SAMPLE_KEY, read_figures, split_records
 from nodelens.operators.ordered import with_previous
 from nodelens.operators.transactions import reports_a_pool
@@ -16,7 +17,7 @@ def memory_record_verdicts(files: DataFrame) -> DataFrame:
     records = checkpointed(read_figures(split_records(files)).select(*SAMPLE_KEY, *RECORD_ORDER, defect))
     kept = records.where(defect.isNull()).groupBy(*SAMPLE_KEY).agg(F.min(place).alias("kept"))
     verdict = F.coalesce(defect, F.when(place == F.col("kept"), "kept"), F.lit("duplicate"))
-    return records.join(kept, SAMPLE_KEY, "left").select(
+    return join_per_key(records, kept, SAMPLE_KEY, "left").select(
         "node_id", "source_file", "record_no", "timestamp", verdict.alias("verdict")
     )
 

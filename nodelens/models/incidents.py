@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nodelens.analytics.memory import changes
 from nodelens.analytics.rejections import events_per_minute
 from nodelens.functions.times import HOUR, MINUTE, period_number, period_start, seconds_between
+from nodelens.operators.keyed import join_per_key
 from nodelens.operators.ordered import with_run_number
 from nodelens.operators.transactions import reports_a_pool
 from nodelens.storage import checkpointed
@@ -43,7 +44,11 @@ _MINUTE_KEY = ["node_id", "minute_start"]
 
 
 def detect_incidents(
-    snapshots: DataFrame, events: DataFrame, memory_series: DataFrame, min_score: float = 4.0, max_pause_minutes: int = 2
+    snapshots: DataFrame,
+    events: DataFrame,
+    memory_series: DataFrame,
+    min_score: float = 4.0,
+    max_pause_minutes: int = 2,
 ) -> DataFrame:
     """One row per episode, with its span, the signals involved and its leading symptom.
 
@@ -133,7 +138,7 @@ def _symptoms(readings: DataFrame, min_score: float) -> DataFrame:
     )
     faults = (F.when(signal == name, cause) for name, cause in FAULTS.items())
     return (
-        readings.join(baselines, ["node_id", "signal"], "left")
+        join_per_key(readings, baselines, ["node_id", "signal"], "left")
         .withColumns({"score": F.abs(observed - normal) / F.col("spread"), "is_fault": signal.isin(*FAULTS)})
         .withColumn("likely_cause", F.coalesce(*faults, F.when(F.col("score") >= min_score, F.coalesce(*departures))))
         .where(F.col("likely_cause").isNotNull())

@@ -8,6 +8,7 @@ and first word, a position is variable if many different words occur in it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nodelens.operators.keyed import join_per_key
 from nodelens.operators.traces import classify, trace_file_lines
 from nodelens.storage import checkpointed
 
@@ -87,6 +88,7 @@ def _variable_positions(shapes: DataFrame, min_variants: int, constant_share: fl
         .agg(F.count("*").alias("variants"), F.sum("word_lines").alias("slot_lines"))
         .where(F.col("variants") >= min_variants)
     )
-    rare_words = per_word.join(open_slots, _SLOT).where(F.col("word_lines") < constant_share * F.col("slot_lines"))
+    is_rare = F.col("word_lines") < constant_share * F.col("slot_lines")
+    rare_words = join_per_key(per_word, open_slots, _SLOT).where(is_rare)
     variable = words.join(rare_words, [*_SLOT, "token"], "left_semi")
     return variable.groupBy("shape_id").agg(F.collect_set("position").alias("variable_positions"))

@@ -144,7 +144,8 @@ class DumpLine:
         )
         warning = F.when(_longer_than(self.text, self._limits.line_warning), "large_line")
         excerpt = self.line_chars.alias("line_chars"), F.substring(self.text, 1, EXCERPT_CHARS).alias("line_start")
-        return F.transform(F.array_compact(F.array(problem, warning)), lambda why: F.struct(why.alias("reason"), *excerpt))
+        reasons = F.array_compact(F.array(problem, warning))
+        return F.transform(reasons, lambda reason: F.struct(reason.alias("reason"), *excerpt))
 
     def senders(self, status: str) -> Column:
         """One element per sender of a pool: its transactions by nonce, or null if it is no object."""
@@ -225,7 +226,9 @@ def _map_transactions(
     """Descend through pools, senders and nonces, and convert what lies below."""
     if depth == 0:
         return convert(level)
-    return F.transform_values(members_of(level), lambda _, below: _map_transactions(below, members_of, convert, depth - 1))
+    return F.transform_values(
+        members_of(level), lambda _, below: _map_transactions(below, members_of, convert, depth - 1)
+    )
 
 
 def _longer_than(text: Column, chars: int) -> Column:

@@ -7,6 +7,7 @@ executor costs one iteration at most.
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from nodelens.operators.keyed import join_per_key
 from nodelens.session import full_parallelism
 from nodelens.storage import checkpointed, persisted
 
@@ -38,13 +39,13 @@ def _least_neighbours(edges: DataFrame, vertex: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each vertex's greater neighbours to its least neighbour."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    joined = join_per_key(edges, _least_neighbours(edges, "low"), "low", "left")
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each vertex and its lesser neighbours to the least of them."""
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
+    joined = join_per_key(edges, _least_neighbours(edges, "high"), "high")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low"))
 
@@ -71,7 +72,7 @@ def page_rank(
     received = vertices.select("id", "shards", F.lit(0.0).alias("received")).limit(0)
     score = F.lit(1 / max(vertex_count, 1))
     shard_numbers = F.when(F.col("shards") > 0, F.sequence(F.lit(0), F.col("shards") - 1))
-    tasks = min(full_parallelism(edges.sparkSession), edges.count() // edges_per_shard + 1)
+    tasks = min(full_parallelism(edges.sparkSession), edges.count() // edges_per_shard + 2)
     by_shard = _sharded(edges, vertices).repartition(tasks, "id", "shard").sortWithinPartitions("id", "shard")
 
     with persisted(by_shard) as shares:

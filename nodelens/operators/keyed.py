@@ -1,4 +1,4 @@
-"""Keeping one row per key."""
+"""Grouping and joining by keys of which one may hold a large part of all rows."""
 
 from collections.abc import Sequence
 
@@ -17,6 +17,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first.select(*keys, "first.*").select(*rows.columns)
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by the same keys, such that the rows of a hot key are split over many tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate is partitioned by its keys already and would not, so that small side is dealt out anew.
+    """
+    return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+
+
 def absent_from(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key no stored row has. Keys must not be null."""
     return incoming.join(stored.select(*keys), list(keys), "left_anti").select(*incoming.columns)

@@ -87,7 +87,10 @@ def with_sample_time(rows: DataFrame) -> DataFrame:
 
 
 def memory_series(samples: DataFrame) -> DataFrame:
-    """One sample per node and instant (``sampled_at``); of several spellings the least one counts."""
-    return first_per_key(with_sample_time(samples.drop("source_file")), ["node_id", "sampled_at"], ["timestamp"]).select(
-        "node_id", "sampled_at", *_REQUIRED_FIGURES.values()
-    )
+    """One sample per node and instant (``sampled_at``); of several spellings the least one counts.
+
+    Takes the ``memstats`` table, or the valid records that it would be made of, which saves a shuffle.
+    """
+    order = ["timestamp", *(name for name in RECORD_ORDER if name in samples.columns)]
+    series = first_per_key(with_sample_time(samples), ["sampled_at", "node_id"], order)
+    return series.select("node_id", "sampled_at", *_REQUIRED_FIGURES.values())

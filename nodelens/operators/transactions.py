@@ -9,6 +9,7 @@ from nodelens.functions.json_values import parse_strict, struct_of
 from nodelens.functions.quantities import calldata_size, hex_to_int, hex_to_long
 from nodelens.functions.times import parse_instant, utc_date
 from nodelens.operators.columns import with_computed
+from nodelens.operators.keyed import join_per_key
 from nodelens.schemas import (
     AUTHORIZATION_LIST,
     RAW_AUTHORIZATION_LIST,
@@ -111,7 +112,8 @@ def set_code_counts(transactions: DataFrame) -> DataFrame:
 
 def with_set_code_counts(summaries: DataFrame, counts: DataFrame) -> DataFrame:
     """The ``snapshots`` table: every decoded summary with the count at its node and instant, or 0."""
-    return summaries.join(counts, SNAPSHOT_KEY, "left").fillna(0, ["type4_tx_count"]).select(*SNAPSHOTS.columns)
+    counted = join_per_key(summaries, counts, SNAPSHOT_KEY, "left")
+    return counted.fillna(0, ["type4_tx_count"]).select(*SNAPSHOTS.columns)
 
 
 def _with_snapshot_time(rows: DataFrame) -> DataFrame:

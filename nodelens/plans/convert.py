@@ -20,7 +20,7 @@ from nodelens.schemas import AUTHORIZATIONS, SNAPSHOTS, TRANSACTIONS
 from nodelens.sinks.tables import replace_partitions
 from nodelens.sources.logs import DEFAULT_NODE, Paths
 from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions
-from nodelens.sources.tables import in_partitions, read_table
+from nodelens.sources.tables import read_days
 
 
 def convert_shredded(
@@ -54,10 +54,9 @@ def write_mempool_tables(transactions: DataFrame, summaries: DataFrame, base: st
 def write_transactions(transactions: DataFrame, base: str) -> tuple[Report, DataFrame]:
     """Write the ``transactions`` table. Returns the report and this run's rows as they are stored."""
     # The struct keeps the null date, which collect_set would skip.
-    dates = F.collect_set(F.struct("snapshot_date"))
+    dates = F.collect_set(F.struct(F.col("snapshot_date").cast("string")))
     written = replace_partitions(transactions, base, TRANSACTIONS, set_code=F.count_if("is_eip7702"), dates=dates)
-    this_run = in_partitions("snapshot_date", (row.snapshot_date for row in written["dates"]))
-    stored = read_table(transactions.sparkSession, base, TRANSACTIONS).where(this_run)
+    stored = read_days(transactions.sparkSession, base, TRANSACTIONS, (day for (day,) in written["dates"]))
     return report(transactions=written["rows"], type4_transactions=written["set_code"]), stored
 
 

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nodelens.operators.keyed import join_per_key
 from nodelens.operators.ordered import top_rows
 from nodelens.operators.transactions import SNAPSHOT_KEY
 from nodelens.schemas import (
@@ -17,6 +18,7 @@ from nodelens.schemas import (
     TRANSACTIONS,
 )
 from nodelens.sources.tables import read_table, read_table_files
+from nodelens.storage import exists
 
 DAILY_OVERVIEW = """
 WITH entries AS (
@@ -43,6 +45,8 @@ GROUP BY node_id, day_text
 
 def run_sql(spark: SparkSession, base: str, query: str) -> DataFrame:
     """Run any Spark SQL over the six tables below ``base``, which become temporary views of their names."""
+    if not exists(spark, base):
+        raise FileNotFoundError(f"No such folder of tables: {base}")
     for table in ALL_TABLES:
         read_table(spark, base, table).createOrReplaceTempView(table.name)
     return spark.sql(query)
@@ -90,14 +94,10 @@ def snapshot_contents(spark: SparkSession, base: str) -> DataFrame:
         F.sum("input_data_size_bytes").alias("calldata_bytes"),
         F.max("gas_limit").alias("max_gas_limit"),
     )
-    totals = ["transaction_rows", "authorization_rows", "calldata_bytes"]
-    return (
-        read_table(spark, base, SNAPSHOTS)
-        .join(transaction_totals, SNAPSHOT_KEY, "left")
-        .join(authorizations.agg(F.count("*").alias("authorization_rows")), SNAPSHOT_KEY, "left")
-        .fillna(0, totals)
-        .select(*SNAPSHOTS.columns, *totals, "max_gas_limit")
-    )
+    totals = transaction_totals.join(authorizations.agg(F.count("*").alias("authorization_rows")), SNAPSHOT_KEY, "full")
+    amounts = ["transaction_rows", "authorization_rows", "calldata_bytes"]
+    snapshots = join_per_key(read_table(spark, base, SNAPSHOTS), totals, SNAPSHOT_KEY, "left")
+    return snapshots.fillna(0, amounts).select(*SNAPSHOTS.columns, *amounts, "max_gas_limit")
 
 
 def partition_sizes(spark: SparkSession, base: str) -> DataFrame:

@@ -82,12 +82,12 @@ class Feeds:
     @cached_property
     def metrics_summary(self) -> DataFrame:
         """The rows of the ``geth_metrics_summary`` table."""
-        return traces.summarize_metrics(traces.count_per_minute(self.events))
+        return traces.summarize_metrics(self.events.withColumn("count", F.lit(1)))
 
     @cached_property
     def memory_series(self) -> DataFrame:
         """One memory sample per node and instant."""
-        return memory.memory_series(memory.memory_samples(self.memory_files))
+        return memory.memory_series(memory.valid_records(self.memory_files))
 
 
 def _spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

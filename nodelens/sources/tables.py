@@ -1,33 +1,34 @@
-"""Reading the stored result tables."""
+"""Reading the stored result tables. A table that was never written has no rows."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from nodelens.schemas import Table
 from nodelens.storage import exists
 
-
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Parquet files under a declared schema. A folder that was never written gives no rows."""
-    return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
+# What Spark writes in a folder's name for a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_table(spark: SparkSession, base: str, table: Table) -> DataFrame:
     """A stored table below ``base``. Filters on its partition columns skip whole folders."""
-    return read_parquet(spark, table.path(base), table.schema).select(*table.columns)
+    return _read(spark, table, [table.path(base)])
+
+
+def read_days(spark: SparkSession, base: str, table: Table, days: Iterable[str | None]) -> DataFrame:
+    """Some days, as ``YYYY-MM-DD`` or None, of a table partitioned by day. Other folders are not even listed."""
+    root = table.path(base)
+    folders = {f"{root}/{table.partition_by[0]}={day or _NULL_PARTITION}" for day in days}
+    return _read(spark, table, sorted(folders), basePath=root)
 
 
 def read_table_files(spark: SparkSession, base: str, table: Table) -> DataFrame:
     """All of a table's files, however its folders are named and nested; partition columns are absent."""
-    paths = [table.path(base)] if exists(spark, table.path(base)) else []
-    files = spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
-    return files.drop(*table.partition_by)
+    return _read(spark, table, [table.path(base)], recursiveFileLookup="true").drop(*table.partition_by)
 
 
-def in_partitions(column: str, values: Iterable) -> Column:
-    """A filter for the partitions with these values, of which one may be None."""
-    values = list(values)
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed
+def _read(spark: SparkSession, table: Table, folders: list[str], **options: str) -> DataFrame:
+    found = [folder for folder in folders if exists(spark, folder)]
+    reader = spark.read.options(**options) if found else spark.read
+    return reader.schema(table.schema).parquet(*found).select(*table.columns)

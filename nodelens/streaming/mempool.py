@@ -1,5 +1,7 @@
 """Streams of the pool feed: the daily logs, the three mempool tables and a registry of transactions."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from nodelens.plans.jobs import side_by_side
 from nodelens.plans.mempool_load import DecodedDumps, decode_dumps
 from nodelens.schemas import AUTHORIZATIONS, SNAPSHOTS, TRANSACTIONS, Table
 from nodelens.sinks.tables import replace_partitions
-from nodelens.sources.tables import in_partitions, read_table
+from nodelens.sources.tables import read_days
 from nodelens.storage import persisted
 from nodelens.streaming.sinks import distinct_days, start, start_merging
 
@@ -63,30 +65,34 @@ def start_mempool_tables(
     Transactions and authorizations are only added to. The much smaller ``snapshots`` table is renewed
     for the dates of each batch, because its set-code count covers all lines of a node and instant.
     """
+    store = partial(_store_dumps, base)
+    return start(decode_dumps(lines, limits).writeStream.foreachBatch(store), checkpoint, every)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        def add(rows: DataFrame, table: Table) -> None:
-            replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), base, table)
-
-        def renew_snapshots() -> None:
-            add(with_set_code_counts(decoded.summaries, set_code_counts(decoded.transactions)), _SNAPSHOTS_BY_BATCH)
-            arrived = read_table(spark, base, _SNAPSHOTS_BY_BATCH).where(in_partitions("snapshot_date", dates))
-            per_batch = arrived.select(*SNAPSHOT_KEY, "batch_id", "type4_tx_count").distinct()
-            counts = per_batch.groupBy(*SNAPSHOT_KEY).agg(F.sum("type4_tx_count").alias("type4_tx_count"))
-            replace_partitions(with_set_code_counts(arrived.drop("type4_tx_count"), counts), base, SNAPSHOTS)
-
-        spark, decoded = batch.sparkSession, DecodedDumps(batch)
-        with persisted(batch):
-            dates = distinct_days(decoded.summaries, "snapshot_date")
-            side_by_side(
-                spark,
-                lambda: add(decoded.transactions, _TRANSACTIONS_BY_BATCH),
-                lambda: add(decode_authorizations(decoded.transactions), _AUTHORIZATIONS_BY_BATCH),
-                lambda: add(line_issues(decoded.headers), LINE_ISSUES),
-                renew_snapshots,
-            )
 
-    return start(decode_dumps(lines, limits).writeStream.foreachBatch(store), checkpoint, every)
+def _store_dumps(base: str, batch: DataFrame, batch_id: int) -> None:
+    spark, decoded = batch.sparkSession, DecodedDumps(batch)
+
+    def add(rows: DataFrame, table: Table) -> None:
+        replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), base, table)
+
+    with persisted(batch):
+        days = distinct_days(decoded.summaries, "snapshot_date")
+        snapshots = with_set_code_counts(decoded.summaries, set_code_counts(decoded.transactions))
+        side_by_side(
+            spark,
+            partial(add, decoded.transactions, _TRANSACTIONS_BY_BATCH),
+            partial(add, decode_authorizations(decoded.transactions), _AUTHORIZATIONS_BY_BATCH),
+            partial(add, snapshots, _SNAPSHOTS_BY_BATCH),
+            partial(add, line_issues(decoded.headers), LINE_ISSUES),
+        )
+    replace_partitions(_across_batches(read_days(spark, base, _SNAPSHOTS_BY_BATCH, days)), base, SNAPSHOTS)
+
+
+def _across_batches(snapshots: DataFrame) -> DataFrame:
+    """Replace each batch's own set-code counts by their sums per node and instant."""
+    per_batch = snapshots.select(*SNAPSHOT_KEY, "batch_id", "type4_tx_count").distinct()
+    counts = per_batch.groupBy(*SNAPSHOT_KEY).agg(F.sum("type4_tx_count").alias("type4_tx_count"))
+    return with_set_code_counts(snapshots.drop("type4_tx_count"), counts)
 
 
 def start_registry(transactions: DataFrame, base: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

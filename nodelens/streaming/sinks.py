@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nodelens.schemas import Table
 from nodelens.sinks.tables import replace_partitions
-from nodelens.sources.tables import in_partitions, read_table
+from nodelens.sources.tables import read_days, read_table
 from nodelens.storage import exists, persisted
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -47,7 +47,7 @@ def start_merging(
         spark, result = batch.sparkSession, f"{saved}/batch_id={batch_id}"
         if not (exists(spark, result) and exists(spark, f"{saved}/_SUCCESS")):
             with persisted(changes_of(batch).select(*table.columns)) as changes:
-                stored = _affected_days(read_table(spark, base, table), changes, lookup_key)
+                stored = _affected_days(changes, base, table, lookup_key)
                 rows = stored.withColumn("is_stored", F.lit(True)).union(changes.withColumn("is_stored", F.lit(False)))
                 _save(combine(rows).withColumn("batch_id", F.lit(batch_id)), saved)
         if exists(spark, result):
@@ -56,16 +56,16 @@ def start_merging(
     return start(stream.writeStream.foreachBatch(merge), checkpoint, every)
 
 
-def distinct_days(rows: DataFrame, column: str) -> list:
-    """The values of a partition column that names a day."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def distinct_days(rows: DataFrame, column: str) -> list[str | None]:
+    """The values, as text, of a partition column that names a day."""
+    return [day for (day,) in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
-def _affected_days(stored: DataFrame, changes: DataFrame, lookup_key: str | None) -> DataFrame:
-    days = distinct_days(changes, "day")
+def _affected_days(changes: DataFrame, base: str, table: Table, lookup_key: str | None) -> DataFrame:
+    spark, days = changes.sparkSession, distinct_days(changes, "day")
     if lookup_key:
-        days += distinct_days(stored.join(changes, lookup_key, "left_semi"), "day")
-    return stored.where(in_partitions("day", days))
+        days += distinct_days(read_table(spark, base, table).join(changes, lookup_key, "left_semi"), "day")
+    return read_days(spark, base, table, days)
 
 
 def _save(merged: DataFrame, folder: str) -> None:

@@ -49,7 +49,8 @@ SCHEMAS = {
 
 _BAD_QUANTITIES = (None, "", "0x", "12", "0X1", " 0x1", "0x1\n", "0x8000000000000000", "0x1" + "0" * 16)
 _BAD_TIMES = (None, "", "soon", "2025-02-30T00:00:00Z", "2025-12-31 23:00:00+00:00", "2025-12-31T23:00:00")
-_JSON_FIGURES = (0, 5, -3, 3.9, -3.9, 5.0, 1e3, 2**63, True, False, None, "12", "+12", "3.9", "true", "0x10", "", [1], {})
+_JSON_NUMBERS = (0, 5, -3, 3.9, -3.9, 5.0, 1e3, 2**63)
+_JSON_FIGURES = (*_JSON_NUMBERS, True, False, None, "12", "+12", "3.9", "true", "0x10", "", [1], {})
 _NON_OBJECTS = (None, 7, True, "", "lost", "{}", '{"a": {"1": {"hash": "0xbad"}}}', [], [{"hash": "0xbad"}])
 
 
@@ -150,16 +151,19 @@ class _Maker(random.Random):
     def raw_transaction(self):
         columns = self.transaction()
         body = {member: columns[column] for member, column in TRANSACTION_MEMBERS.items() if column in columns}
-        elements = [fields and dict(zip(AUTHORIZATION_MEMBERS, fields.values())) for fields in body["authorizationList"] or []]
+        listed = body["authorizationList"] or []
+        elements = [fields and dict(zip(AUTHORIZATION_MEMBERS, fields.values())) for fields in listed]
         body["authorizationList"] = self.mostly(elements, (None, "none", {}, [7, {"address": "0xd"}]), 0.05)
         body["accessList"] = self.mostly([{"address": "0x1", "storageKeys": []}, None], (None, 3), 0.05)
         body["Note"] = self.mostly("x", ('{"a":"{b"}', "\\", "\u0000", "é ", {"deep": [":", "{"]}), 0.05)
         return self.mostly(self.some_of(body), ({}, *_NON_OBJECTS), 0.08)
 
     def pool(self):
+        def nonces():
+            return {str(nonce): self.raw_transaction() for nonce in range(self.randrange(3))}
+
         def senders():
-            by_nonce = ({str(n): self.raw_transaction() for n in range(self.randrange(3))} for _ in range(self.randrange(3)))
-            return {f"0x{index}": self.mostly(nonces, _NON_OBJECTS) for index, nonces in enumerate(by_nonce)}
+            return {f"0x{index}": self.mostly(nonces(), _NON_OBJECTS) for index in range(self.randrange(3))}
 
         names = self.mostly(("pending", "queued"), (("queued", "Pending", "pending"), ()))
         return {name: self.mostly(senders(), _NON_OBJECTS) for name in names}
@@ -169,9 +173,8 @@ class _Maker(random.Random):
         payload = self.mostly(self.choice((pool, pool, self.damaged(json.dumps(pool)))), (*_NON_OBJECTS, "7", "[]"))
         record = {"timestamp": self.poll_text(), "pending_count": self.figure(3), "queued_count": self.figure(1)}
         record = self.some_of({**record, "snapshot": payload}) | self.mostly({}, ({"error": ""}, {"error": None}))
-        name = self.choice(
-            ("2025-12-31.log", "2026-1-1.log.1.gz", "2026-01-01.a.b.c", "2025-02-30.log", "a b.log", "a_b.log", "ü=%:.gz")
-        )
+        dated = ("2025-12-31.log", "2026-1-1.log.1.gz", "2026-01-01.a.b.c", "2025-02-30.log")
+        name = self.choice((*dated, "a b.log", "a_b.log", "ü=%:.gz"))
         text = self.damaged(json.dumps(record, ensure_ascii=self.random() < 0.5))
         return {"node_id": self.choice(NODES), "file_path": f"/dumps/{name}", "line_no": number, "line_text": text}
 
@@ -192,17 +195,19 @@ class _Maker(random.Random):
         phrases = [*EVENT_PHRASES.values(), "Imported block"]
         phrase = self.mostly(phrases[0], (*phrases, "; ".join(self.sample(phrases, 2))), 0.4)
         needles = " or ".join(rule.needle for rule in self.sample(DEFAULT_RULES, self.randint(1, 2)))
-        reason = self.mostly(' err="nonce too low"', (f' err="{needles}"', ' err=" Über 0x1F\t 12 "', ' err="cut', ""), 0.4)
+        other_reasons = (f' err="{needles}"', ' err=" Über 0x1F\t 12 "', ' err="cut', "")
+        reason = self.mostly(' err="nonce too low"', other_reasons, 0.4)
         text = self.mostly(
             f"TRACE{stamp} {phrase}{reason}",
             (f"{phrase} {stamp}", f"😀{stamp}\t \x85{phrase}{reason} [01-01|00:00:00.000] \t", stamp, ""),
         )
-        path = self.choice((f"/l/geth-{moment:%Y-%m-%d}.log", f"/{moment:%Y-%m-%d}/geth.{moment.year}.gz", "/l/geth.log"))
+        path = self.choice((f"/l/geth-{moment.date()}.log", f"/{moment.date()}/geth.{moment.year}.gz", "/l/geth.log"))
         path = self.mostly(path, ("/geth/relay.log",), 0.03)
         return {"node_id": self.choice(NODES), "file_path": path, "line_no": number, "line_text": text}
 
     def memory_figures(self):
-        usual = {"Alloc": self.randrange(5) * 10**9, "HeapAlloc": 1, "Sys": self.randrange(99), "NumGC": self.randrange(3)}
+        alloc = self.randrange(5) * 10**9
+        usual = {"Alloc": alloc, "HeapAlloc": 1, "Sys": self.randrange(99), "NumGC": self.randrange(3)}
         return self.some_of({name: self.figure(value) for name, value in usual.items()})
 
     def memory_response(self):
@@ -212,7 +217,10 @@ class _Maker(random.Random):
 
     def memory_log(self):
         def record():
-            stamp = self.mostly(self.spelled(self.moment()), ("2025-13-01T00:00:00+00:00", "2026-01-01T00:00:00Z"), 0.05)
-            return stamp + " " + self.damaged(json.dumps(self.memory_figures(), indent=2)) + self.choice(("\n", "\r\n", ""))
+            odd_stamps = ("2025-13-01T00:00:00+00:00", "2026-01-01T00:00:00Z")
+            stamp = self.mostly(self.spelled(self.moment()), odd_stamps, 0.05)
+            body = self.damaged(json.dumps(self.memory_figures(), indent=2))
+            return f"{stamp} {body}" + self.choice(("\n", "\r\n", ""))
 
-        return self.choice(("", "rest of a record}\n")) + "".join(record() for _ in range(self.choice((0, 150, 150, 150))))
+        start = self.choice(("", "rest of a record}\n"))
+        return start + "".join(record() for _ in range(self.choice((0, 150, 150, 150))))

@@ -2,6 +2,7 @@
 
 import io
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
@@ -37,20 +38,25 @@ def plan_of(frame, mode="formatted"):
     return printed.getvalue()
 
 
-def assert_matches_statement(query, spark, data_dir):
-    """The query returns the columns and rows that its SQL statement does."""
-    expected = run_duckdb(statement_for(query), data_dir)
-    actual = query(spark, data_dir)
-    assert actual.columns == expected.column_names
-    assert_same_rows(rows_of(actual), _sorted_rows(expected))
+def assert_matches_statement(query, spark, *data_dirs):
+    """On each folder, the query returns the columns and rows that its SQL statement does."""
 
+    def check(data_dir):
+        expected = run_duckdb(statement_for(query), data_dir)
+        actual = query(spark.newSession(), data_dir)
+        assert actual.columns == expected.column_names
+        assert_same_rows(rows_of(actual), _sorted_rows(expected), f"{data_dir}: ")
 
-def assert_same_rows(actual, expected):
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, data_dirs))
+
+
+def assert_same_rows(actual, expected, context=""):
     """Both hold the same rows equally often. Floats may differ in their last digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(map(_is_close, found, wanted)), f"{found} != {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows, but {len(expected)} expected"
+        assert len(found) == len(wanted) and all(map(_is_close, found, wanted)), f"{context}{found} != {wanted}"
+    assert len(actual) == len(expected), f"{context}{len(actual)} rows, but {len(expected)} expected"
 
 
 def _sorted_rows(table):
@@ -65,8 +71,10 @@ def _plain(value):
 
 
 def _sort_key(row):
-    ordered = sorted(row, key=lambda value: isinstance(value, float))
-    return [(value is None, type(value).__name__, repr(value) if isinstance(value, list | dict) else value) for value in ordered]
+    """Floats come last, so that their last digits do not decide the order."""
+    values = (repr(value) if isinstance(value, list | dict) else value for value in row)
+    floats_last = sorted(values, key=lambda value: isinstance(value, float))
+    return [(value is None, type(value).__name__, value) for value in floats_last]
 
 
 def _is_close(found, wanted):

@@ -43,7 +43,14 @@ def test_shred_and_convert(run, dumps, tmp_path):
     assert "|8|4|" in run("sql", tmp_path, "SELECT node_id n, count(*) c FROM snapshots GROUP BY 1").replace(" ", "")
 
 
-@pytest.mark.parametrize("job, table, rows", [("mempool", SNAPSHOTS, 4), ("traces", GETH_METRICS, 6), ("memory", MEMSTATS, 3)])
+def test_sql_on_a_missing_folder_is_an_error(run, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("sql", tmp_path / "typo", "SELECT * FROM snapshots")
+
+
+@pytest.mark.parametrize(
+    "job, table, rows", [("mempool", SNAPSHOTS, 4), ("traces", GETH_METRICS, 6), ("memory", MEMSTATS, 3)]
+)
 def test_each_feed_as_a_batch_and_as_a_stream(spark, run, dumps, logs, tmp_path, job, table, rows):
     source = dumps if job == "mempool" else logs
     run(job, source, tmp_path / "batch")

@@ -26,9 +26,12 @@ EXAMPLES = {
     "hex_to_long": (
         quantities.hex_to_long,
         {"0x0": 0, "0x5208": 21000, "0xFF": 255, "0x7fffffffffffffff": 2**63 - 1, "0x" + "0" * 90 + "1": 1}
-        | dict.fromkeys([None, "", "0x", "12", "0X1f", "0x1g", "0x-1", "0x1\n", " 0x1", "0x8" + "0" * 15, "0x1" + "0" * 16]),
+        | dict.fromkeys([None, "", "0x", "12", "0X1f", "0x1g", "0x-1", "0x1\n", " 0x1", hex(2**63), hex(2**64)]),
+    ),
+    "hex_to_int": (
+        quantities.hex_to_int,
+        {"0x4": 4, "0x04": 4, "0xa": 10, "0x7fffffff": 2**31 - 1, "0x80000000": None, "0x100000004": None, "0x:": None},
     ),
-    "hex_to_int": (quantities.hex_to_int, {"0x04": 4, "0x7fffffff": 2**31 - 1, "0x80000000": None, "0x100000004": None}),
     "calldata_size": (
         quantities.calldata_size,
         {None: 0, "": 0, "0x": 0, "0xa": 0, "0xabc": 1, "abcd": 1, "0xdeadbeef": 4, "ääää": 1},
@@ -100,7 +103,8 @@ def test_wide_sums_are_exact(spark, numbers):
     frame = spark.createDataFrame([(hex(number),) for number in numbers], "value string")
     limbs = wide_integers.limbs(wide_integers.uint256_digits(F.col("value")))
     sums = frame.agg(*(F.sum(limb).alias(f"limb_{place}") for place, limb in enumerate(limbs)))
-    assert sums.select(wide_integers.decimal_text([sums[name] for name in sums.columns])).first()[0] == str(sum(numbers))
+    total = wide_integers.decimal_text([sums[name] for name in sums.columns])
+    assert sums.select(total).first()[0] == str(sum(numbers))
 
 
 def test_wide_sums_have_room_for_trillions_of_rows(spark):
@@ -110,7 +114,8 @@ def test_wide_sums_have_room_for_trillions_of_rows(spark):
 
 
 def test_only_invalid_bytes_are_dropped(spark):
-    pieces = [b"a", b"b", b"\x1a", b"\xff", b"\xc3", b"\xe2\x82", b"\x80", b"\xed\xa0\x80", *map(str.encode, "ü\ufffd😀")]
+    pieces = [b"a", b"b", b"\x1a", b"\xff", b"\xc3", b"\xe2\x82", b"\x80", b"\xed\xa0\x80"]
+    pieces += map(str.encode, "ü\ufffd😀")
     chance = random.Random(0)
     samples = [b"".join(chance.choices(pieces, k=8)) for _ in range(500)]
     cleaned = evaluate(spark, lambda value: text.drop_invalid_utf8(value.cast("string")), samples, "binary")

@@ -1,8 +1,6 @@
 import random
 from collections import Counter
 
-import pytest
-
 from nodelens.analytics.queries import address_rank, delegation_clusters
 from nodelens.operators.graphs import connected_components, page_rank
 from tests.compare import assert_same_rows, rows_of, select_from

@@ -72,7 +72,8 @@ def test_stored_samples_beat_later_ones(spark, tmp_path):
 def test_the_memory_log_grows_and_can_be_loaded(spark, tmp_path):
     for second, body in enumerate(('{"result": {"Alloc": 1, "Sys": 2, "NumGC": 0}}', "<html>")):
         reply = (5, datetime(2025, 5, 4, 10, 0, second, 999_999, tzinfo=timezone.utc), body)
-        append_memory_responses(spark.createDataFrame([reply], ["node_id", "captured_at", "body_text"]), f"{tmp_path}/log")
+        responses = spark.createDataFrame([reply], ["node_id", "captured_at", "body_text"])
+        append_memory_responses(responses, f"{tmp_path}/log")
     report = load_memory_folders(spark, f"{tmp_path}/log/node_id=*", str(tmp_path))
     assert report.counts == {"memory_files": 2, "memstats": 1}
     samples = read_table(spark, str(tmp_path), MEMSTATS).drop("source_file")

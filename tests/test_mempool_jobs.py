@@ -39,7 +39,8 @@ def test_a_dump_file_becomes_three_tables(spark, tmp_path, job):
         ("0x03", "queued", 4, True, None, 9, 1, 0, date(2025, 5, 4)),
         ("0x04", "pending", None, None, None, None, 0, 0, date(2025, 5, 5)),
     ]
-    assert rows_of(transactions.where("tx_hash = '0x01'"), "raw_authorization_list.chainId", "original_source_file") == [
+    first = transactions.where("tx_hash = '0x01'")
+    assert rows_of(first, "raw_authorization_list.chainId", "original_source_file") == [
         (["0x1", "0x0"], f"{tmp_path}/dumps/2025-05-04.log.gz")
     ]
     assert rows_of(read_table(spark, base, AUTHORIZATIONS).drop("node_id", "snapshot_timestamp", "snapshot_date")) == [
@@ -52,7 +53,9 @@ def test_a_dump_file_becomes_three_tables(spark, tmp_path, job):
         (datetime(2025, 5, 4, 10, 0, 30), 12, 0, 0),
         (datetime(2025, 5, 5, 0, 0, 1), 3, 0, 0),
     ]
-    assert report.counts == dict(dump_files=1, issues=4, snapshots=4, transactions=4, type4_transactions=2, authorizations=2)
+    assert report.counts == dict(
+        dump_files=1, issues=4, snapshots=4, transactions=4, type4_transactions=2, authorizations=2
+    )
     assert rows_of(spark.read.parquet(report.issues_path), "reason", "line_start") == [
         ("bad_payload", DUMP_LINES[4]),
         ("collector_error", DUMP_LINES[2]),
@@ -87,7 +90,8 @@ def test_shredding_again_replaces_only_the_given_files(spark, tmp_path):
 
 def test_a_run_replaces_its_dates_and_keeps_the_others(spark, tmp_path):
     def run(*polls):
-        load_dump_lines(lines_frame(spark, [dump_line(time, *[SET_CODE] * size) for time, size in polls]), str(tmp_path))
+        lines = [dump_line(time, *[SET_CODE] * size) for time, size in polls]
+        load_dump_lines(lines_frame(spark, lines), str(tmp_path))
 
     run(("2025-05-01T00:00:00Z", 1), ("2025-05-02T00:00:00Z", 5), ("no time", 4))
     run(("2025-05-02T09:00:00Z", 2))
@@ -142,7 +146,8 @@ def test_the_pool_log_grows_and_can_be_shredded(spark, tmp_path):
     schema = "node_id bigint, captured_at timestamp, status_json string, content_json string, error_text string"
     late_evening, status = datetime(2025, 5, 4, 23, 59, 59, tzinfo=timezone.utc), '{"pending": "0x10", "queued": "1"}'
     for content, error in ((json.dumps(FIRST_POOL, indent=2), None), (None, "no\nreply")):
-        append_pool_captures(spark.createDataFrame([(5, late_evening, status, content, error)], schema), f"{tmp_path}/log")
+        captures = spark.createDataFrame([(5, late_evening, status, content, error)], schema)
+        append_pool_captures(captures, f"{tmp_path}/log")
     report = shred_dumps(spark, f"{tmp_path}/log", f"{tmp_path}/txs", f"{tmp_path}/summaries")
 
     assert report.counts["transactions"] == 3

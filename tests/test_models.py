@@ -20,7 +20,8 @@ NEW_YEAR = "2026-01-01T00:00:00Z"
 
 def test_memory_cost_equals_least_squares(spark, data_dir):
     statement = f"SELECT 1, {', '.join(TERMS)}, {TARGET} FROM node_minute_timeline"
-    table = np.array([row for row in select_from("node_minute_timeline", statement, data_dir) if None not in row], float)
+    minutes = select_from("node_minute_timeline", statement, data_dir)
+    table = np.array([row for row in minutes if None not in row], float)
     coefficients, (residual,), *_ = np.linalg.lstsq(table[:, :-1], table[:, -1])
     fit = queries.memory_load_model(spark, data_dir).collect()
     assert [row.term for row in fit] == ["intercept", *TERMS]
@@ -40,7 +41,8 @@ def test_memory_cost_without_a_unique_fit(spark, rows, third_term, target):
 
 
 def test_lingering_scores_every_later_transaction(spark, feed_dir):
-    statement = "SELECT node_id, tx_hash, observed_seconds > 60 FROM transaction_lifetimes WHERE year(first_seen) >= 2026"
+    statement = """SELECT node_id, tx_hash, observed_seconds > 60
+                   FROM transaction_lifetimes WHERE year(first_seen) >= 2026"""
     scored = rows_of(queries.lingering_transaction_model(spark, feed_dir))
     assert_same_rows([row[:3] for row in scored], select_from("transaction_lifetimes", statement, feed_dir))
     assert all(0 <= probability <= 1 for *_, probability in scored)
@@ -58,8 +60,8 @@ def test_lingering_is_repeatable_and_blind_to_later_sightings(spark, data_dir):
     first = transactions.groupBy("node_id", "tx_hash").agg(F.min("snapshot_timestamp").alias("first_seen"))
     is_known_then = (F.col("first_seen") < F.lit(NEW_YEAR)) | (F.col("first_seen") == F.col("snapshot_timestamp"))
     without_future = transactions.join(first, ["node_id", "tx_hash"]).where(is_known_then).repartition(5)
-    full, blind = (rows_of(predict_lingering(rows, NEW_YEAR).drop("lingered")) for rows in (transactions, without_future))
-    assert full == blind
+    full, blind = (predict_lingering(rows, NEW_YEAR).drop("lingered") for rows in (transactions, without_future))
+    assert rows_of(full) == rows_of(blind)
 
 
 def test_lingering_without_training_rows_is_undecided(spark, awkward_dir):
@@ -68,7 +70,8 @@ def test_lingering_without_training_rows_is_undecided(spark, awkward_dir):
 
 
 def test_sender_profiles(spark, feed_dir):
-    statement = """SELECT from_address, count(*), count(*) FILTER (tx_type = 4) / count(*), avg(coalesce(gas, 0)), avg(calldata)
+    statement = """SELECT from_address, count(*), count(*) FILTER (tx_type = 4) / count(*),
+                          avg(coalesce(gas, 0)), avg(calldata)
                    FROM distinct_transactions WHERE from_address IS NOT NULL GROUP BY ALL"""
     found = rows_of(queries.sender_segments(spark, feed_dir))
     assert_same_rows([row[:-1] for row in found], select_from("distinct_transactions", statement, feed_dir))
@@ -139,9 +142,11 @@ def test_incidents_are_found_where_they_were_planted(spark):
             collections = minute - 120 if node == 1 and minute >= 120 else minute
             snapshots += [(node, time, pending, 0, 5) for time in times]
             samples += [(node, time, 10**9 + chance.randrange(10**7), collections) for time in times]
-            events += [(node, times[0], "usual")] * chance.randint(3, 6) + [(node, times[0], "spam")] * 80 * (planted == 90)
+            events += [(node, times[0], "usual")] * chance.randint(3, 6)
+            events += [(node, times[0], "spam")] * 80 * (planted == 90)
+    counts = ["pending_count", "queued_count", "type4_tx_count"]
     found = detect_incidents(
-        spark.createDataFrame(snapshots, ["node_id", "snapshot_timestamp", "pending_count", "queued_count", "type4_tx_count"]),
+        spark.createDataFrame(snapshots, ["node_id", "snapshot_timestamp", *counts]),
         spark.createDataFrame(events, ["node_id", "event_time", "metric_name"]),
         spark.createDataFrame(samples, ["node_id", "sampled_at", "alloc_bytes", "num_gc"]),
     )

@@ -76,5 +76,5 @@ def test_percentiles_are_exact_over_the_whole_range(spark):
 
 
 def test_first_per_key_keeps_the_whole_first_row(spark):
-    rows = spark.createDataFrame([(9, "a", 1), (1, "a", 2), (None, "b", 1), (5, "b", 2)], "value int, key string, at int")
+    rows = spark.createDataFrame([(9, "a", 1), (1, "a", 2), (None, "b", 1), (5, "b", 2)], ["value", "key", "at"])
     assert_same_rows(rows_of(first_per_key(rows, ["key"], ["at"])), [(9, "a", 1), (None, "b", 1)])

@@ -1,10 +1,13 @@
 """Properties of the physical plans that matter at scale, and that no result would reveal."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from nodelens.cli import named_queries
+from nodelens.operators.keyed import join_per_key
 from nodelens.plans.convert import write_transactions
 from nodelens.schemas import TRANSACTIONS
 from nodelens.session import setting
@@ -24,15 +27,37 @@ def executed_plan(frame):
     return plan_of(frame, "simple").split("== Initial Plan ==")[0]
 
 
+@pytest.fixture(scope="module")
+def plans(spark, data_dir):
+    """The future executed plan of every report."""
+
+    def plan(query):
+        return executed_plan(query(spark, data_dir))
+
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(plan, query) for name, query in REPORTS.items()}
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_each_table_is_read_once_and_all_work_stays_in_the_jvm(spark, data_dir, name):
-    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
-        plan = executed_plan(REPORTS[name](spark, data_dir))
+def test_each_table_is_read_once_and_all_work_stays_in_the_jvm(plans, name):
+    plan = plans[name].result()
     scans = re.findall(r"FileScan parquet .*?(\w+)\.parquet\]", plan, re.DOTALL)
     assert len(scans) == len(set(scans)) + (name in SCANNED_TWICE)
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_the_rows_of_a_hot_key_are_split_when_joined_with_their_aggregate(spark):
+    rows = spark.range(90_000, numPartitions=8).select(F.expr("if(id % 3 = 0, 0, id % 500) AS key"), F.xxhash64("id"))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.shuffle.partitions", "32"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k"),
+    ):
+        assert "skew=true" not in executed_plan(rows.join(rows.groupBy("key").count(), "key"))
+        assert "skew=true" in executed_plan(join_per_key(rows, rows.groupBy("key").count(), "key"))
+
+
 def test_only_the_needed_columns_and_rows_are_read(spark, data_dir):
     plan = plan_of(REPORTS["set_code_tip_rank"](spark, data_dir))
     (schema,) = set(re.findall("ReadSchema: struct<(.*)>", plan))

@@ -15,8 +15,8 @@ STATED = {name: query for name, query in named_queries().items() if statement_fo
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, feed_dir, name):
-    assert_matches_statement(STATED[name], spark, feed_dir)
+def test_query_matches_its_statement(spark, data_dir, awkward_dir, empty_dir, name):
+    assert_matches_statement(STATED[name], spark, data_dir, awkward_dir, empty_dir)
 
 
 def test_top_reasons_come_largest_first(spark, data_dir):

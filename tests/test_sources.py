@@ -27,10 +27,9 @@ SPOOL = {
 def test_lines_of_the_files_directly_in_a_folder(spark, tmp_path):
     logs = LogFolders(spark, write_files(tmp_path / "my logs", SPOOL), "geth", node_id=9)
     assert logs.file_count == 3
-    assert_same_rows(
-        rows_of(logs.lines(), "node_id", "file_name", "line_text"),
-        [*((9, "geth ü+%20[1].log", line) for line in ("one", "", "two", "three\u2028 ")), (9, "geth.log.gz", "packed\ufffd")],
-    )
+    plain = [(9, "geth ü+%20[1].log", line) for line in ("one", "", "two", "three\u2028 ")]
+    lines = rows_of(logs.lines(), "node_id", "file_name", "line_text")
+    assert_same_rows(lines, [*plain, (9, "geth.log.gz", "packed\ufffd")])
 
 
 def test_whole_files_keep_their_line_ends(spark, tmp_path):
@@ -92,7 +91,8 @@ def test_shredded_transactions_under_the_fixed_schema(spark, tmp_path):
         '{"hash": "0x3", "gas',
     ]
     rows = read_shredded_transactions(spark, write_files(tmp_path, {"snapshot_date=2025-5-4/part.jsonl.gz": lines}))
-    assert rows_of(rows, "folder_date", "tx_hash", "gas", "access_list", "authorization_list.chain_id", "pool_status") == [
+    shown = ["folder_date", "tx_hash", "gas", "access_list", "authorization_list.chain_id", "pool_status"]
+    assert rows_of(rows, *shown) == [
         ("2025-5-4", "0x1", None, ['{"a":1}'], ["0x5"], None),
         ("2025-5-4", "0x2", None, None, None, "queued"),
         ("2025-5-4", None, None, None, None, None),

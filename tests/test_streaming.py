@@ -183,7 +183,8 @@ def test_readings_are_matched_once_whichever_side_comes_first(spark, site, laten
     for number, (polls, records) in enumerate(waves):
         summaries = site.land_rows([(0, time) for time in polls], "node_id bigint, snapshot_timestamp timestamp")
         site.land({f"memstats.{number}": records})
-        site.run(memory.start_matching, summaries, watch_whole_files(spark, site.landing, "memstats"), lateness=lateness)
+        files = watch_whole_files(spark, site.landing, "memstats")
+        site.run(memory.start_matching, summaries, files, lateness=lateness)
     assert rows_of(spark.read.parquet(site.target)) == [
         (0, datetime(2025, 5, 4, 9, 59, 55), datetime(2025, 5, 4, 10, 0, 5), 2),
         (0, datetime(2025, 5, 5, 10, 0, 10), datetime(2025, 5, 5, 10), 1),
