@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
@@ -11,6 +12,8 @@ import duckdb
 
 from nodelens.sql_statements import complete, statement_for
 
+_STDOUT = threading.Lock()
+
 
 def rows_of(frame, *columns):
     """The rows of a DataFrame as sorted tuples, with times as naive UTC."""
@@ -33,7 +36,7 @@ def select_from(used, statement, data_dir):
 
 def plan_of(frame, mode="formatted"):
     """The physical plan as text; once the frame was collected, the plan that ran."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT, redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)
     return printed.getvalue()
 
