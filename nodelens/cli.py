@@ -14,7 +14,7 @@ from nodelens.audits import queries as audit_queries
 from nodelens.functions.paths import DEFAULT_YEAR
 from nodelens.models import queries as model_queries
 from nodelens.operators.memory import MEMORY_FILE_PREFIX
-from nodelens.operators.traces import pool_events
+from nodelens.operators.traces import TRACE_FILE_PREFIX, pool_events
 from nodelens.plans import queries as job_queries
 from nodelens.plans.capture_logs import append_memory_responses, append_pool_captures
 from nodelens.plans.convert import convert_shredded
@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     command(
         "watch-mempool dumps base checkpoint --node --every",
         "keep the three mempool tables current as dump files land",
-        lambda spark, a: start_mempool_tables(watch_lines(spark, a.dumps, a.node), a.base, a.checkpoint, a.every),
+        _watch_mempool,
     )
     command(
         "watch-traces logs base checkpoint --node --rules --year --every",
@@ -165,8 +165,12 @@ def _rules(spark: SparkSession, path: str | None) -> Sequence[Rule]:
     return rules_from_table(spark.read.parquet(path)) if path else DEFAULT_RULES
 
 
+def _watch_mempool(spark: SparkSession, a: argparse.Namespace) -> StreamingQuery:
+    return start_mempool_tables(watch_lines(spark, a.dumps, node_id=a.node), a.base, a.checkpoint, a.every)
+
+
 def _watch_traces(spark: SparkSession, a: argparse.Namespace) -> StreamingQuery:
-    events = pool_events(watch_lines(spark, a.logs, a.node), _rules(spark, a.rules), a.year)
+    events = pool_events(watch_lines(spark, a.logs, TRACE_FILE_PREFIX, a.node), _rules(spark, a.rules), a.year)
     return start_trace_metrics(events, a.base, a.checkpoint, a.every)
 
 

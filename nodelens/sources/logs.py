@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from nodelens.functions.paths import base_name, folder_value, uri_to_path
 from nodelens.functions.text import drop_invalid_utf8
+from nodelens.operators.columns import with_computed
 from nodelens.operators.ordered import with_running_total
 from nodelens.session import full_parallelism
 from nodelens.storage import matching_folders
@@ -39,7 +40,7 @@ def read_lines(
     spark: SparkSession, paths: Paths, node_id: int = DEFAULT_NODE, large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
     """The lines of files, or of all files at any depth of folders; see :func:`as_lines` for the columns."""
-    return _evenly_spread_lines(_scan(spark, paths), node_id, large_file_bytes)
+    return as_lines(_scan(spark, paths), node_id, large_file_bytes)
 
 
 class LogFolders:
@@ -67,7 +68,7 @@ class LogFolders:
 
     def lines(self) -> DataFrame:
         """One row per line; see :func:`as_lines` for the columns."""
-        return _evenly_spread_lines(self._scan(wholetext=False), self._node_id, self._large_file_bytes)
+        return as_lines(self._scan(wholetext=False), self._node_id, self._large_file_bytes)
 
     def whole_files(self) -> DataFrame:
         """One row of ``node_id, file_name, file_text`` per file that holds any text."""
@@ -94,54 +95,57 @@ class LogFolders:
         return scan.where(uri_to_path(parent).isin(sorted(self._found)))
 
 
-def as_lines(scan: DataFrame, node_id: int, *more: Column) -> DataFrame:
+def as_lines(scan: DataFrame, node_id: int, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """A text scan as ``node_id, file_uri, file_path, file_name, line_no, line_text``.
 
     ``line_no`` is null, because one split of a file does not know how many lines precede it.
+
+    A gzip file cannot be split, so the task that unpacks a large one does nothing else but deal its
+    lines out, in as many pieces as its size calls for. Files are sorted into the two cases when the
+    scan is planned: each is read once, and the lines of all other files are not shuffled.
     """
-    uri = F.col("_metadata.file_path")
-    node = folder_value(uri, "node_id").try_cast("bigint")
-    lines = scan.select(
-        F.coalesce(node, F.lit(node_id)).alias("node_id"),
-        uri.alias("file_uri"),
-        uri_to_path(F.when(node.isNull(), uri).otherwise(_below_node_folder(uri))).alias("file_path"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        drop_invalid_utf8(F.col("value")).alias("line_text"),
-        *more,
-    )
-    return lines.withColumn("file_name", base_name("file_path"))
+    size = F.col("_metadata.file_size")
+    large = _is_archive() & (size > large_file_bytes)
+    piece = F.pmod(F.xxhash64("value"), F.ceil(size * _PACKING_RATIO / large_file_bytes))
+    dealt_out = _with_uri(scan.where(large), piece.alias("piece"))
+    dealt_out = dealt_out.repartition(full_parallelism(scan.sparkSession), "file_uri", "piece").drop("piece")
+    lines = _with_origin(_with_uri(scan.where(~large)).union(dealt_out), node_id)
+    return lines.withColumn("line_no", F.lit(None).cast("bigint")).withColumnRenamed("value", "line_text")
 
 
 def as_whole_files(scan: DataFrame, node_id: int) -> DataFrame:
     """A whole-file text scan as ``node_id, file_name, file_text``, without empty texts."""
-    files = as_lines(scan, node_id).where(F.col("line_text") != "")
-    return files.select("node_id", "file_name", F.col("line_text").alias("file_text"))
+    files = _with_origin(_with_uri(scan), node_id).where(F.col("value") != "")
+    return files.select("node_id", "file_name", F.col("value").alias("file_text"))
 
 
-def _evenly_spread_lines(scan: DataFrame, node_id: int, large_file_bytes: int) -> DataFrame:
-    """A gzip file cannot be split, so one task unpacks a large one and deals its lines out to all.
+def _with_uri(scan: DataFrame, *more: Column) -> DataFrame:
+    return scan.select(F.col("_metadata.file_path").alias("file_uri"), "value", *more)
 
-    Files are sorted into the two cases when the scan is planned: each is read once, and the lines of
-    all other files are not shuffled.
-    """
-    large = _is_archive() & (F.col("_metadata.file_size") > large_file_bytes)
-    dealt_out = as_lines(scan.where(large), node_id).repartition(full_parallelism(scan.sparkSession))
-    return as_lines(scan.where(~large), node_id).unionByName(dealt_out)
+
+def _with_origin(rows: DataFrame, node_id: int) -> DataFrame:
+    """Clean ``value``, and add the node and the file's path and name as that node knows them."""
+    uri = F.col("file_uri")
+    node = folder_value(uri, "node_id").try_cast("bigint")
+    path = uri_to_path(F.when(F.col("node_id").isNull(), uri).otherwise(_below_node_folder(uri)))
+    rows = with_computed(with_computed(rows, "node_id", node), "file_path", path)
+    rows = with_computed(rows, "value", drop_invalid_utf8(F.col("value")))
+    return rows.withColumns({"node_id": F.coalesce("node_id", F.lit(node_id)), "file_name": base_name("file_path")})
 
 
 def _in_parts(scan: DataFrame, node_id: int, record_start: str) -> DataFrame:
     """Count the records along each file, across its splits, and join their lines up again in batches."""
     file, order = ["node_id", "file_uri", "file_name"], ["split_start", "row_in_task"]
     row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    lines = as_lines(scan, node_id, F.col("_metadata.file_block_start").alias(order[0]), row_in_task.alias(order[1]))
-    lines = lines.withColumn("records", F.col("line_text").rlike(rf"\A{record_start}").cast("int"))
+    lines = _with_uri(scan, F.col("_metadata.file_block_start").alias("split_start"), row_in_task.alias("row_in_task"))
+    lines = _with_origin(lines, node_id).withColumn("records", F.col("value").rlike(rf"\A{record_start}").cast("int"))
     # A split is cut further into stretches of 2^20 lines, of which a task has at most 2^13.
     stretch = F.shiftleft("split_start", 13) + F.shiftright("row_in_task", 20)
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "line_text")))
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "value")))
     return (
         with_running_total(lines, file, order, stretch, "records")
         .groupBy(*file, F.floor(F.col("running_total") / _RECORDS_PER_PART).alias("part_no"))
-        .agg(F.array_join(in_order["line_text"], "\n").alias("file_text"))
+        .agg(F.array_join(in_order["value"], "\n").alias("file_text"))
         .drop("file_uri")
     )
 

@@ -10,10 +10,14 @@ FILES_PER_BATCH = 1000
 
 
 def watch_lines(
-    spark: SparkSession, folder: str, node_id: int = DEFAULT_NODE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    prefix: str = "",
+    node_id: int = DEFAULT_NODE,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The lines of the plain or gzip files that land in a folder, or in the folders of a glob."""
-    return as_lines(_reader(spark, files_per_batch).text(folder), node_id)
+    """The lines of the files whose name starts with ``prefix`` and that land in a folder, or those of a glob."""
+    return as_lines(_reader(spark, files_per_batch).text(folder, pathGlobFilter=f"{prefix}*"), node_id)
 
 
 def watch_whole_files(
