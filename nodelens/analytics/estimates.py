@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nodelens.functions.times import HOUR, period_start
-from nodelens.operators.columns import with_computed
+from nodelens.operators.columns import where_known
 from nodelens.operators.sightings import fee_cap
 
 # 2^14 HyperLogLog registers: a standard error of 0.8 percent.
@@ -64,8 +64,7 @@ def fee_quantiles_per_hour(transactions: DataFrame, percents: Sequence[int] = (1
     """
     pending = transactions.where((F.col("pool_status") == "pending") & F.col("snapshot_timestamp").isNotNull())
     hourly = (
-        with_computed(pending, "fee_cap", fee_cap())
-        .where(F.col("fee_cap").isNotNull())
+        where_known(pending.withColumn("fee_cap", fee_cap()), "fee_cap")
         .groupBy(
             period_start("snapshot_timestamp", HOUR).alias("hour_start"),
             F.coalesce("is_eip7702", F.lit(False)).alias("is_set_code"),

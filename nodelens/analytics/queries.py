@@ -1,7 +1,6 @@
 """The reports, run on a folder of feed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nodelens.analytics import addresses, estimates, memory, pool, rejections, senders, set_code, timeline
 from nodelens.sources.feeds import Feeds
@@ -9,7 +8,7 @@ from nodelens.sources.feeds import Feeds
 
 def top_invalidation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons for which transactions were discarded as invalid, the most frequent first."""
-    return rejections.category_ranking(Feeds(spark, data_dir).events.withColumn("total_count", F.lit(1)))
+    return rejections.category_ranking(Feeds(spark, data_dir).metric_counts)
 
 
 def metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:

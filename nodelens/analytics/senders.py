@@ -1,11 +1,11 @@
 """What senders do in the pool. Every function takes the ``transactions`` table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodelens.functions.times import HOUR, period_number
 from nodelens.functions.wide_integers import decimal_text, limbs, uint256_digits
-from nodelens.operators.columns import with_computed
+from nodelens.operators.columns import where_known
 from nodelens.operators.ordered import with_previous
 from nodelens.operators.sightings import distinct_transactions, fee_cap, sightings
 from nodelens.operators.transactions import SNAPSHOT_KEY
@@ -43,8 +43,8 @@ def missing_nonces(transactions: DataFrame) -> DataFrame:
     ascending = Window.partitionBy("from_address", *SNAPSHOT_KEY).orderBy("block")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = (
-        with_computed(transactions, "nonce", F.col("nonce"))
-        .dropna(subset=[*key, "nonce"])
+        where_known(transactions, "nonce")
+        .dropna(subset=key)
         .groupBy(
             F.lower("from_address").alias("from_address"),
             *SNAPSHOT_KEY,
@@ -92,7 +92,7 @@ def concentration(transactions: DataFrame) -> DataFrame:
 def value_totals(transactions: DataFrame) -> DataFrame:
     """The exact sum and the greatest of the 256-bit values that each sender offered, as decimal text."""
     value = F.col("value")
-    sums: dict[str, Column] = {f"limb_{place}": F.sum(limb) for place, limb in enumerate(limbs(value))}
+    sums = {f"limb_{place}": F.sum(limb) for place, limb in enumerate(limbs(value))}
     senders = (
         _with_sender(transactions)
         .groupBy("tx_hash", "from_address")

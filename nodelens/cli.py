@@ -19,10 +19,10 @@ from nodelens.plans import queries as job_queries
 from nodelens.plans.capture_logs import append_memory_responses, append_pool_captures
 from nodelens.plans.convert import convert_shredded
 from nodelens.plans.inspection import run_sql
-from nodelens.plans.jobs import Report
 from nodelens.plans.memory_load import load_memory_folders
 from nodelens.plans.mempool_load import load_dumps
 from nodelens.plans.refresh import refresh_from_files
+from nodelens.plans.reports import Report
 from nodelens.plans.shred import shred_dumps
 from nodelens.plans.trace_load import load_trace_folders
 from nodelens.rules import DEFAULT_RULES, Rule, rules_from_table
@@ -54,7 +54,7 @@ _ARGUMENTS = {
     "checkpoint": {"help": "folder in which the stream records its progress"},
     "statement": {"help": "a Spark SQL query over the six tables"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(named_queries()), "metavar": "name"},
-    "feeds": {"help": "folder of feed tables"},
+    "feeds": {"help": "folder of feed tables or, for most reports, of result tables"},
     "--node": {"help": "node of the files that lie below no node_id=<n> folder", "type": int, "default": DEFAULT_NODE},
     "--rules": {"help": "Parquet table of rule_no, needle, metric_name to use in place of the built-in rules"},
     "--year": {"help": "year of the trace files whose path holds no date", "type": int, "default": DEFAULT_YEAR},
@@ -155,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(
         "query name feeds --output --rows",
-        "run a named job, audit, report or model on feed tables",
+        "run a named job, audit, report or model",
         lambda spark, a: named_queries()[a.name](spark, a.feeds),
     )
     return parser

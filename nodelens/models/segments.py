@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nodelens.operators.sightings import distinct_transactions
-from nodelens.plans.jobs import side_by_side
 from nodelens.schemas import SET_CODE_TYPE
+from nodelens.session import side_by_side
 from nodelens.storage import checkpointed, persisted
 
 

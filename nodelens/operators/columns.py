@@ -11,3 +11,8 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     again for every condition. It does not do so for the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def where_known(rows: DataFrame, name: str) -> DataFrame:
+    """The rows in which a costly column is not null, without computing it again for the filter."""
+    return with_computed(rows, name, F.col(name)).where(F.col(name).isNotNull())

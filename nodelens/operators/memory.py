@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nodelens.functions.json_values import parse_strict, struct_of, to_integer
 from nodelens.functions.text import strip
 from nodelens.functions.times import parse_instant
-from nodelens.operators.columns import with_computed
+from nodelens.operators.columns import where_known, with_computed
 from nodelens.operators.keyed import first_per_key
 from nodelens.schemas import MEMSTATS
 
@@ -83,7 +83,7 @@ def memory_samples(files: DataFrame) -> DataFrame:
 
 def with_sample_time(rows: DataFrame) -> DataFrame:
     """The records or samples whose stamp names a possible time, with that time as ``sampled_at``."""
-    return with_computed(rows, "sampled_at", parse_instant(F.col("timestamp"))).where(F.col("sampled_at").isNotNull())
+    return where_known(rows.withColumn("sampled_at", parse_instant(F.col("timestamp"))), "sampled_at")
 
 
 def memory_series(samples: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nodelens.functions.paths import DEFAULT_YEAR, base_name, year_from_path
 from nodelens.functions.text import ASCII_WHITESPACE, first_contained
 from nodelens.functions.times import parse_instant
-from nodelens.operators.columns import with_computed
+from nodelens.operators.columns import where_known, with_computed
 from nodelens.rules import DEFAULT_RULES, EVENT_PHRASES, REPLACED_METRIC, UNDERPRICED_METRIC, UNLISTED_METRIC, Rule
 from nodelens.schemas import GETH_METRICS, GETH_METRICS_SUMMARY
 
@@ -91,7 +91,7 @@ def pool_events(
 
 def timed_events(events: DataFrame) -> DataFrame:
     """The events whose stamp names a possible time."""
-    return with_computed(events, "event_time", F.col("event_time")).where(F.col("event_time").isNotNull())
+    return where_known(events, "event_time")
 
 
 def count_per_minute(events: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nodelens.operators.captures import memory_log_lines, pool_log_lines
 from nodelens.operators.memory import MEMORY_FILE_PREFIX
-from nodelens.plans.jobs import Report, report
+from nodelens.plans.reports import Report, report
 from nodelens.sinks.lines import append_lines
 from nodelens.sources.logs import LogFolders
 from nodelens.storage import matching_folders

@@ -15,8 +15,9 @@ from nodelens.operators.transactions import (
     set_code_counts,
     with_set_code_counts,
 )
-from nodelens.plans.jobs import Report, report, side_by_side
+from nodelens.plans.reports import Report, report
 from nodelens.schemas import AUTHORIZATIONS, SNAPSHOTS, TRANSACTIONS
+from nodelens.session import side_by_side
 from nodelens.sinks.tables import replace_partitions
 from nodelens.sources.logs import DEFAULT_NODE, Paths
 from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions

@@ -7,8 +7,9 @@ from nodelens.operators.dump_lines import DEFAULT_LIMITS, SizeLimits
 from nodelens.operators.dumps import shred_with_headers, snapshot_summaries
 from nodelens.operators.transactions import decode_summaries, decode_transactions
 from nodelens.plans.convert import write_mempool_tables
-from nodelens.plans.jobs import Report, report, side_by_side
+from nodelens.plans.reports import Report, report
 from nodelens.plans.shred import count_lines, save_issues
+from nodelens.session import side_by_side
 from nodelens.sources.logs import DEFAULT_NODE, Paths, read_lines
 from nodelens.storage import persisted
 

@@ -10,13 +10,13 @@ from nodelens.operators.captures import logged_memory_polls, logged_polls
 from nodelens.operators.literals import literal_rows
 from nodelens.plans import capture_logs, inspection
 from nodelens.plans.convert import convert, convert_shredded, write_authorizations, write_snapshots, write_transactions
-from nodelens.plans.jobs import side_by_side
 from nodelens.plans.memory_load import rebuild_samples
 from nodelens.plans.mempool_load import load_dump_lines
 from nodelens.plans.refresh import refresh
 from nodelens.plans.shred import shred_lines
 from nodelens.plans.trace_load import rebuild_metrics, rebuild_summary
 from nodelens.schemas import AUTHORIZATIONS, GETH_METRICS, GETH_METRICS_SUMMARY, MEMSTATS, SNAPSHOTS, TRANSACTIONS
+from nodelens.session import side_by_side
 from nodelens.sources.feeds import Feeds
 from nodelens.sources.logs import read_lines
 from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from nodelens.functions.paths import DEFAULT_YEAR, base_name
 from nodelens.operators.memory import MEMORY_FILE_PREFIX
 from nodelens.operators.traces import TRACE_FILE_PREFIX, pool_events
-from nodelens.plans.jobs import Report, report, side_by_side
 from nodelens.plans.memory_load import load_memory_folders, rebuild_samples
 from nodelens.plans.mempool_load import load_dump_lines, load_dumps
+from nodelens.plans.reports import Report, report
 from nodelens.plans.trace_load import load_trace_folders, rebuild_metrics, rebuild_summary
 from nodelens.rules import DEFAULT_RULES, Rule
+from nodelens.session import side_by_side
 from nodelens.sources.logs import DEFAULT_NODE, Paths
 
 

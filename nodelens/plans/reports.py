@@ -1,13 +1,8 @@
-"""What all batch jobs share: their report, and running independent steps side by side."""
+"""What a batch job says about its run."""
 
 import logging
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
-
 logger = logging.getLogger("nodelens")
 
 
@@ -29,13 +24,3 @@ def report(issues_path: str | None = None, **counts: int) -> Report:
     if issues_path:
         logger.warning("Lines with issues are listed in %s", issues_path)
     return Report(counts, issues_path)
-
-
-def side_by_side(spark: SparkSession, *steps: Callable) -> list:
-    """Run steps at the same time, so that small ones use the cores that large ones leave idle.
-
-    Returns their results in order. A failure is raised once all steps have ended.
-    """
-    with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in futures]

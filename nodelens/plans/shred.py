@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from nodelens.functions.json_values import to_json_with_nulls
 from nodelens.operators import dumps
 from nodelens.operators.dump_lines import DEFAULT_LIMITS, DumpLine, SizeLimits
-from nodelens.plans.jobs import Report, report, side_by_side
+from nodelens.plans.reports import Report, report
 from nodelens.schemas import SUMMARY_MEMBERS
+from nodelens.session import side_by_side
 from nodelens.sinks.lines import SOURCE_FOLDERS, replace_lines_by_source, with_source_folders
 from nodelens.sources.logs import DEFAULT_NODE, Paths, read_lines
 from nodelens.storage import persisted

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nodelens.functions.paths import DEFAULT_YEAR
 from nodelens.operators.traces import METRIC_KEY, TRACE_FILE_PREFIX, count_per_minute, pool_events, summarize_metrics
-from nodelens.plans.jobs import Report, report
+from nodelens.plans.reports import Report, report
 from nodelens.rules import DEFAULT_RULES, Rule
 from nodelens.schemas import GETH_METRICS, GETH_METRICS_SUMMARY
 from nodelens.sinks.tables import insert_absent, rebuild

@@ -1,13 +1,13 @@
-"""A Spark session with the settings that suit these jobs.
+"""Setting up a Spark session, and making good use of it."""
 
-The jobs give the same rows in any session; these settings only affect speed and presentation.
-"""
-
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The jobs give the same rows in any session; these settings only affect speed and presentation.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -46,3 +46,13 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 def full_parallelism(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy, also while it has not yet been given all its executors."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run steps at the same time, so that small ones use the cores that large ones leave idle.
+
+    Returns their results in order. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

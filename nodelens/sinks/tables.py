@@ -12,7 +12,7 @@ from nodelens.storage import persisted
 
 
 def replace_partitions(rows: DataFrame, base: str, table: Table, **measures: Column) -> dict:
-    """Replace the partitions that ``rows`` has rows for, and keep all others.
+    """Replace the partitions that ``rows`` has rows for, and keep all others. An empty input replaces none.
 
     Returns the number of ``rows`` written and any further aggregates, taken during the write. The
     rebalancing splits a large partition over many tasks and gives a small one a single file.

@@ -12,9 +12,9 @@ from nodelens.operators.dump_lines import DEFAULT_LIMITS, SizeLimits
 from nodelens.operators.dumps import line_issues
 from nodelens.operators.sightings import sightings
 from nodelens.operators.transactions import SNAPSHOT_KEY, decode_authorizations, set_code_counts, with_set_code_counts
-from nodelens.plans.jobs import side_by_side
 from nodelens.plans.mempool_load import DecodedDumps, decode_dumps
 from nodelens.schemas import AUTHORIZATIONS, SNAPSHOTS, TRANSACTIONS, Table
+from nodelens.session import side_by_side
 from nodelens.sinks.tables import replace_partitions
 from nodelens.sources.tables import read_days
 from nodelens.storage import persisted

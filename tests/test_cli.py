@@ -61,3 +61,10 @@ def test_each_feed_as_a_batch_and_as_a_stream(spark, run, dumps, logs, tmp_path,
 def test_a_named_query_is_written(spark, run, data_dir, tmp_path):
     run("query", "reason_rule_coverage", data_dir, "--output", tmp_path / "coverage")
     assert spark.read.parquet(str(tmp_path / "coverage")).count() == 20
+
+
+@pytest.mark.parametrize("command, feed", [("log-pool", "pool_captures"), ("log-memory", "memstats_responses")])
+def test_every_capture_is_logged(spark, run, data_dir, tmp_path, command, feed):
+    captures = f"{data_dir}/{feed}.parquet"
+    (logged,) = json.loads(run(command, captures, tmp_path / "log"))["counts"].values()
+    assert logged == spark.read.parquet(captures).count() == spark.read.text(str(tmp_path / "log")).count()

@@ -7,7 +7,11 @@ import pytest
 
 from nodelens.analytics.queries import sender_value_totals, top_invalidation_reasons
 from nodelens.cli import named_queries
+from nodelens.plans.convert import convert
+from nodelens.plans.memory_load import rebuild_samples
 from nodelens.plans.queries import sample_set_code_transactions
+from nodelens.plans.trace_load import rebuild_metrics, rebuild_summary
+from nodelens.sources.feeds import Feeds
 from nodelens.sql_statements import statement_for
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of, select_from
 
@@ -19,6 +23,25 @@ def test_query_matches_its_statement(spark, data_dir, awkward_dir, empty_dir, na
     assert_matches_statement(STATED[name], spark, data_dir, awkward_dir, empty_dir)
 
 
+@pytest.fixture(scope="module")
+def stored_dir(spark, awkward_dir, tmp_path_factory):
+    """The six tables, built from the awkward feeds."""
+    feeds, base = Feeds(spark, awkward_dir), str(tmp_path_factory.mktemp("stored"))
+    convert(feeds.raw("shredded_txs"), feeds.raw("shredded_snapshots"), base)
+    rebuild_metrics(feeds.events, base)
+    rebuild_summary(spark, base)
+    rebuild_samples(feeds.memory_files, base)
+    return base
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["set_code_violations", "pool_size_hourly", "snapshot_memory_asof", "metric_totals", "top_invalidation_reasons"],
+)
+def test_reports_give_the_same_on_stored_tables(spark, awkward_dir, stored_dir, name):
+    assert_same_rows(rows_of(STATED[name](spark, stored_dir)), rows_of(STATED[name](spark, awkward_dir)))
+
+
 def test_top_reasons_come_largest_first(spark, data_dir):
     totals = [row.total for row in top_invalidation_reasons(spark, data_dir).collect()]
     assert len(totals) > 1 and totals == sorted(totals, reverse=True)
