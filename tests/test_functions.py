@@ -114,6 +114,7 @@ def test_wide_sums_have_room_for_trillions_of_rows(spark):
 
 
 def test_only_invalid_bytes_are_dropped(spark):
+    # Made-up byte strings, most of them invalid on purpose.
     pieces = [b"a", b"b", b"\x1a", b"\xff", b"\xc3", b"\xe2\x82", b"\x80", b"\xed\xa0\x80"]
     pieces += map(str.encode, "ü\ufffd😀")
     chance = random.Random(0)

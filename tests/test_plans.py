@@ -29,7 +29,7 @@ def executed_plan(frame):
 
 @pytest.fixture(scope="module")
 def plans(spark, data_dir):
-    """The future executed plan of every report."""
+    """Every report, run once: a finished future of its plan."""
 
     def plan(query):
         return executed_plan(query(spark, data_dir))

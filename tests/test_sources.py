@@ -54,6 +54,7 @@ def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
 
 @pytest.mark.parametrize("read", [LogFolders.lines, LogFolders.whole_files])
 def test_a_damaged_archive_fails(spark, tmp_path, read):
+    # A made-up archive, cut short on purpose.
     (tmp_path / "geth.log.gz").write_bytes(gzip.compress(bytes(range(256)) * 9)[:-40])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read(LogFolders(spark, str(tmp_path), "geth")).collect()
@@ -71,6 +72,7 @@ def test_large_archives_are_dealt_out_without_loss(spark, tmp_path):
 @pytest.mark.parametrize("name", ["memstats.log", "memstats.log.gz"])
 def test_a_long_log_read_in_parts_gives_the_same_samples(spark, tmp_path, name):
     def record(number):
+        """A made-up record; some are glued to the next or followed by junk on purpose."""
         minute, second = divmod(number % 1500, 60)
         ending = {0: "\r\n", 1: "", 2: "\nstray line\n"}.get(number % 7, "\n")
         return f'2025-05-04T10:{minute:02}:{second:02}+00:00 {{\n"Alloc": {-number},\n"Sys": 1, "NumGC": 2\n}}{ending}'
@@ -84,6 +86,7 @@ def test_a_long_log_read_in_parts_gives_the_same_samples(spark, tmp_path, name):
 
 
 def test_shredded_transactions_under_the_fixed_schema(spark, tmp_path):
+    # Made-up lines; the last is cut short on purpose.
     lines = [
         '{"hash": "0x1", "new": 1, "accessList": [{"a": 1}], "authorizationList": [{"chainId": "0x5"}]}',
         '{"hash": "0x2", "Gas": "0x1", "accessList": "none", "_pool_status": "queued"}',
