@@ -82,6 +82,13 @@ def nested_objects(text: Column) -> Column:
     )
 
 
+def member_values(members: Column) -> Column:
+    """The values of a parsed object. The parser keeps every value of a repeated name; here the first counts."""
+    names = F.array_distinct(F.map_keys(members))
+    is_plain = (F.size(members) < 2) | (F.size(names) == F.size(members))
+    return F.when(is_plain, F.map_values(members)).otherwise(F.transform(names, lambda name: members[name]))
+
+
 def is_string(value: Column) -> Column:
     """Whether a variant holds a JSON string."""
     return F.schema_of_variant(value) == "STRING"

@@ -22,6 +22,7 @@ from nodelens.functions.json_values import (
     ANY_OBJECT,
     is_json,
     is_string,
+    member_values,
     nested_objects,
     parse_partial,
     parse_strict,
@@ -149,11 +150,11 @@ class DumpLine:
 
     def senders(self, status: str) -> Column:
         """One element per sender of a pool: its transactions by nonce, or null if it is no object."""
-        return F.coalesce(F.map_values(self.pools[status]), F.array())
+        return F.coalesce(member_values(self.pools[status]), F.array())
 
     def entries(self, status: str) -> Column:
         """One element per sender and nonce of a pool: the transaction, or null if it is no object."""
-        return F.flatten(F.transform(F.array_compact(self.senders(status)), lambda nonces: F.map_values(nonces)))
+        return F.flatten(F.transform(F.array_compact(self.senders(status)), member_values))
 
     def _member(self, name: str) -> Column:
         return F.coalesce(self._regular[name], self._irregular[name])

@@ -1,8 +1,8 @@
 """Converting shredded rows into the ``transactions``, ``authorizations`` and ``snapshots`` tables.
 
-The tables are partitioned by the UTC date of the snapshot. In each table a run replaces the dates
-that it has rows for and keeps all others, so a run must be given all input, of all nodes, for its
-dates. Repeating a run, also one that was stopped, gives the same tables.
+The tables are partitioned by the UTC date of the snapshot. A run replaces the dates that it holds
+and keeps all others, so it must be given all input, of all nodes, for its dates.
+Repeating a run, also one that was stopped, gives the same tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,13 @@ from nodelens.operators.transactions import (
 from nodelens.plans.reports import Report, report
 from nodelens.schemas import AUTHORIZATIONS, SNAPSHOTS, TRANSACTIONS
 from nodelens.session import side_by_side
-from nodelens.sinks.tables import replace_partitions
+from nodelens.sinks.tables import replace_days_by_nothing, replace_partitions
 from nodelens.sources.logs import DEFAULT_NODE, Paths
 from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions
 from nodelens.sources.tables import read_days
 
+Days = set[str | None]
+
 
 def convert_shredded(
     spark: SparkSession, transaction_paths: Paths, summary_paths: Paths, base: str, node_id: int = DEFAULT_NODE
@@ -37,36 +39,41 @@ def convert(shredded: DataFrame, summaries: DataFrame, base: str) -> Report:
     return write_mempool_tables(decode_transactions(shredded), decode_summaries(summaries), base)
 
 
-def write_mempool_tables(transactions: DataFrame, summaries: DataFrame, base: str) -> Report:
+def write_mempool_tables(
+    transactions: DataFrame, summaries: DataFrame, base: str, from_same_lines: bool = False
+) -> Report:
     """Write the three tables from decoded rows.
 
     ``transactions`` is computed once. The other two tables are derived from the files just written,
-    of which they need only a few columns of the set-code rows.
+    of which they need only a few columns of the set-code rows. No authorization outlives the
+    transactions of its date. If both inputs are ``from_same_lines``, a date that has only summaries
+    is known to have no transactions, and loses any that an earlier run stored.
     """
-    written, stored = write_transactions(transactions, base)
-    authorizations, snapshots = side_by_side(
-        transactions.sparkSession,
-        lambda: write_authorizations(stored, base),
-        lambda: write_snapshots(summaries, stored, base),
+    spark = transactions.sparkSession
+    transaction_report, days = write_transactions(transactions, base)
+    stored = read_days(spark, base, TRANSACTIONS, days)
+    (authorization_report, authorization_days), (snapshot_report, snapshot_days) = side_by_side(
+        spark, lambda: write_authorizations(stored, base), lambda: write_snapshots(summaries, stored, base)
     )
-    return written | authorizations | snapshots
+    run_days = days | snapshot_days if from_same_lines else days
+    replace_days_by_nothing(spark, base, TRANSACTIONS, run_days - days)
+    replace_days_by_nothing(spark, base, AUTHORIZATIONS, run_days - authorization_days)
+    return transaction_report | authorization_report | snapshot_report
 
 
-def write_transactions(transactions: DataFrame, base: str) -> tuple[Report, DataFrame]:
-    """Write the ``transactions`` table. Returns the report and this run's rows as they are stored."""
-    # The struct keeps the null date, which collect_set would skip.
-    dates = F.collect_set(F.struct(F.col("snapshot_date").cast("string")))
-    written = replace_partitions(transactions, base, TRANSACTIONS, set_code=F.count_if("is_eip7702"), dates=dates)
-    stored = read_days(transactions.sparkSession, base, TRANSACTIONS, (day for (day,) in written["dates"]))
-    return report(transactions=written["rows"], type4_transactions=written["set_code"]), stored
+def write_transactions(transactions: DataFrame, base: str) -> tuple[Report, Days]:
+    """Write the ``transactions`` table, and tell which days that replaced."""
+    written = replace_partitions(transactions, base, TRANSACTIONS, type4_transactions=F.count_if("is_eip7702"))
+    return report(transactions=written.rows, **written.measures), written.partitions
 
 
-def write_authorizations(transactions: DataFrame, base: str) -> Report:
-    """Write the ``authorizations`` table from decoded transactions."""
-    return report(authorizations=replace_partitions(decode_authorizations(transactions), base, AUTHORIZATIONS)["rows"])
+def write_authorizations(transactions: DataFrame, base: str) -> tuple[Report, Days]:
+    """Write the ``authorizations`` table from decoded transactions, and tell which days that replaced."""
+    written = replace_partitions(decode_authorizations(transactions), base, AUTHORIZATIONS)
+    return report(authorizations=written.rows), written.partitions
 
 
-def write_snapshots(summaries: DataFrame, transactions: DataFrame, base: str) -> Report:
-    """Write the ``snapshots`` table from decoded summaries and transactions."""
-    snapshots = with_set_code_counts(summaries, set_code_counts(transactions))
-    return report(snapshots=replace_partitions(snapshots, base, SNAPSHOTS)["rows"])
+def write_snapshots(summaries: DataFrame, transactions: DataFrame, base: str) -> tuple[Report, Days]:
+    """Write the ``snapshots`` table from decoded summaries and transactions, and tell which days that replaced."""
+    written = replace_partitions(with_set_code_counts(summaries, set_code_counts(transactions)), base, SNAPSHOTS)
+    return report(snapshots=written.rows), written.partitions

@@ -45,7 +45,7 @@ def load_dump_lines(lines: DataFrame, base: str, limits: SizeLimits = DEFAULT_LI
         counts = count_lines(decoded.headers)
         written, issues_path = side_by_side(
             lines.sparkSession,
-            lambda: write_mempool_tables(decoded.transactions, decoded.summaries, base),
+            lambda: write_mempool_tables(decoded.transactions, decoded.summaries, base, from_same_lines=True),
             lambda: save_issues(decoded.headers, base) if counts["issues"] else None,
         )
     return report(issues_path, **counts) | written

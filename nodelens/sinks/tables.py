@@ -1,27 +1,47 @@
 """Three ways to write a Parquet table: by partition, from nothing, and by adding new keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nodelens.operators.keyed import absent_from
 from nodelens.schemas import Table
-from nodelens.sources.tables import read_table
+from nodelens.sources.tables import day_folders, read_days, read_table
 from nodelens.storage import persisted
 
 
-def replace_partitions(rows: DataFrame, base: str, table: Table, **measures: Column) -> dict:
+class Written(NamedTuple):
+    """What a write stored: its rows, the values of its first partition column as text, and further aggregates."""
+
+    rows: int
+    partitions: set[str | None]
+    measures: dict
+
+
+def replace_partitions(rows: DataFrame, base: str, table: Table, **measures: Column) -> Written:
     """Replace the partitions that ``rows`` has rows for, and keep all others. An empty input replaces none.
 
-    Returns the number of ``rows`` written and any further aggregates, taken during the write. The
-    rebalancing splits a large partition over many tasks and gives a small one a single file.
+    The rebalancing splits a large partition over many tasks and gives a small one a single file.
+    What is returned is measured during the write.
     """
+    # The struct keeps a null value, which collect_set would skip.
+    partitions = F.collect_set(F.struct(F.col(table.partition_by[0]).cast("string")))
+    aggregates = {"rows": F.count("*"), "partitions": partitions, **measures}
     observation = Observation()
     balanced = rows.select(*table.columns).hint("rebalance", *table.partition_by)
-    named = (measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items())
-    _write(balanced.observe(observation, *named), base, table, "overwrite", partitionOverwriteMode="dynamic")
-    return observation.get
+    observed = balanced.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    _write(observed, base, table, "overwrite", partitionOverwriteMode="dynamic")
+    found = observation.get
+    return Written(found.pop("rows"), {value for (value,) in found.pop("partitions")}, found)
+
+
+def replace_days_by_nothing(spark: SparkSession, base: str, table: Table, days: Iterable[str | None]) -> None:
+    """Replace stored days for which a rerun has no rows left, and which :func:`replace_partitions` thus kept."""
+    for folder in day_folders(spark, base, table, days):
+        nothing = read_days(spark, base, table, []).drop(*table.partition_by)
+        nothing.write.mode("overwrite").parquet(folder, compression="snappy")
 
 
 def rebuild(rows: DataFrame, base: str, table: Table) -> int:

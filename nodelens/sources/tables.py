@@ -13,22 +13,30 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def read_table(spark: SparkSession, base: str, table: Table) -> DataFrame:
     """A stored table below ``base``. Filters on its partition columns skip whole folders."""
-    return _read(spark, table, [table.path(base)])
+    return _read(spark, table, _existing(spark, [table.path(base)]))
 
 
 def read_days(spark: SparkSession, base: str, table: Table, days: Iterable[str | None]) -> DataFrame:
-    """Some days, as ``YYYY-MM-DD`` or None, of a table partitioned by day. Other folders are not even listed."""
-    root = table.path(base)
-    folders = {f"{root}/{table.partition_by[0]}={day or _NULL_PARTITION}" for day in days}
-    return _read(spark, table, sorted(folders), basePath=root)
+    """Some days of a table that is partitioned by day. Its other folders are not even listed."""
+    return _read(spark, table, day_folders(spark, base, table, days), basePath=table.path(base))
 
 
 def read_table_files(spark: SparkSession, base: str, table: Table) -> DataFrame:
     """All of a table's files, however its folders are named and nested; partition columns are absent."""
-    return _read(spark, table, [table.path(base)], recursiveFileLookup="true").drop(*table.partition_by)
+    files = _read(spark, table, _existing(spark, [table.path(base)]), recursiveFileLookup="true")
+    return files.drop(*table.partition_by)
+
+
+def day_folders(spark: SparkSession, base: str, table: Table, days: Iterable[str | None]) -> list[str]:
+    """The folders that the table has for these days, given as ``YYYY-MM-DD`` or None."""
+    prefix = f"{table.path(base)}/{table.partition_by[0]}="
+    return _existing(spark, sorted({prefix + (day or _NULL_PARTITION) for day in days}))
+
+
+def _existing(spark: SparkSession, folders: list[str]) -> list[str]:
+    return [folder for folder in folders if exists(spark, folder)]
 
 
 def _read(spark: SparkSession, table: Table, folders: list[str], **options: str) -> DataFrame:
-    found = [folder for folder in folders if exists(spark, folder)]
-    reader = spark.read.options(**options) if found else spark.read
-    return reader.schema(table.schema).parquet(*found).select(*table.columns)
+    reader = spark.read.options(**options) if folders else spark.read
+    return reader.schema(table.schema).parquet(*folders).select(*table.columns)

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from nodelens.operators.dump_lines import SizeLimits
-from nodelens.operators.dumps import header_of, line_issues, parse_lines
+from nodelens.operators.dumps import header_of, line_issues, parse_lines, transaction_texts
 from nodelens.plans.capture_logs import append_pool_captures
 from nodelens.plans.convert import convert_shredded
 from nodelens.plans.inspection import partition_sizes
@@ -107,6 +107,24 @@ def test_a_run_replaces_its_dates_and_keeps_the_others(spark, tmp_path):
     ]
 
 
+def test_a_rerun_that_finds_less_leaves_no_stale_rows(spark, tmp_path):
+    times = ("2025-05-01T00:00:00Z", "2025-05-02T00:00:00Z", "no time")
+    load_dump_lines(lines_frame(spark, [dump_line(time, SET_CODE) for time in times]), str(tmp_path))
+    load_dump_lines(lines_frame(spark, [dump_line(times[1], {"type": "0x2"}), dump_line(times[2])]), str(tmp_path))
+    sizes = partition_sizes(spark, str(tmp_path)).where("table_name != 'snapshots'")
+    assert rows_of(sizes, "table_name", "day_text") == [
+        ("authorizations", "2025-05-01"),
+        ("transactions", "2025-05-01"),
+        ("transactions", "2025-05-02"),
+    ]
+
+
+def test_a_repeated_sender_or_nonce_counts_once(spark):
+    pool = '{"0xa": {"1": {"hash": "first"}, "1": {"hash": "second"}}, "0xa": {"2": {}}, "0xb": {"1": {}}}'
+    lines = lines_frame(spark, ['{"snapshot": {"pending": ' + pool + "}}"])
+    assert rows_of(transaction_texts(lines), "body") == [('{"hash":"first"}',), ("{}",)]
+
+
 def test_a_failed_write_fails_the_job(spark, tmp_path):
     (tmp_path / "snapshots").write_text("a file where the table's folder should be")
     with pytest.raises(Py4JJavaError):
