@@ -79,6 +79,7 @@ def heavy_addresses(transactions: DataFrame, one_in: int = 200) -> DataFrame:
     """The senders and recipients that hold at least one in ``one_in`` rows of their role.
 
     The sketch never undercounts, so none of them is missed; one just below that share may appear too.
+    That holds for shares down to one in a thousand.
     """
     roles = transactions.select(F.lower("from_address").alias("sender"), F.lower("to_address").alias("recipient"))
     size = F.lit(_TRACKED_ADDRESSES)

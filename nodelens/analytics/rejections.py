@@ -6,7 +6,7 @@ those with an impossible time are left out. A window without keys holds one row
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nodelens.functions.times import HOUR, MINUTE, period_number, period_start, seconds_between
@@ -112,7 +112,7 @@ def spikes(
     """
     count, active_minutes = F.col("event_count"), F.col("baseline_minutes")
 
-    def preceding(*keys: str):
+    def preceding(*keys: str) -> WindowSpec:
         return Window.partitionBy("node_id", "hour", *keys).orderBy("minute").rangeBetween(-lookback_minutes, -1)
 
     return (

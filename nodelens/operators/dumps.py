@@ -78,10 +78,11 @@ def json_with_lineage(body: Column) -> Column:
 def shred_with_headers(lines: DataFrame, limits: SizeLimits = DEFAULT_LIMITS) -> DataFrame:
     """Shredded transactions and line headers in one result, for jobs that parse once and need both.
 
-    The first row of each line carries the line's key and header in ``header``. A line without
+    The first row of each line carries the line's place and header in ``header``. A line without
     transactions still gets that row, with a null ``pool_status``.
     """
     records = parse_lines(lines, lambda line: header_of(line) | {"transactions": line.transactions}, MEMBERS, limits)
+    place = (name for name in (*LINE_KEY, "line_position") if name in lines.columns)
     is_first_row = F.coalesce("entry_no", F.lit(0)) == 0
     return records.select("*", F.posexplode_outer("transactions").alias("entry_no", "entry")).select(
         "node_id",
@@ -89,5 +90,5 @@ def shred_with_headers(lines: DataFrame, limits: SizeLimits = DEFAULT_LIMITS) ->
         "snapshot_timestamp",
         F.col("file_path").alias("original_source_file"),
         "entry.pool_status",
-        F.when(is_first_row, F.struct(*LINE_KEY, *_HEADER_FIELDS)).alias("header"),
+        F.when(is_first_row, F.struct(*place, *_HEADER_FIELDS)).alias("header"),
     )

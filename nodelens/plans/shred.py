@@ -16,7 +16,7 @@ from nodelens.plans.reports import Report, report
 from nodelens.schemas import SUMMARY_MEMBERS
 from nodelens.session import side_by_side
 from nodelens.sinks.lines import SOURCE_FOLDERS, replace_lines_by_source, with_source_folders
-from nodelens.sources.logs import DEFAULT_NODE, Paths, read_lines
+from nodelens.sources.logs import DEFAULT_NODE, Paths, read_lines, with_line_numbers
 from nodelens.storage import persisted
 
 
@@ -74,7 +74,7 @@ def count_lines(headers: DataFrame, *amounts: str) -> dict[str, int]:
 def save_issues(headers: DataFrame, folder: str) -> str:
     """List this run's issues below ``<folder>/_issues``, which readers of the folder skip, and say where."""
     path = f"{folder.rstrip('/')}/_issues/run-{uuid.uuid4().hex}"
-    dumps.line_issues(headers).hint("rebalance").write.parquet(path)
+    dumps.line_issues(with_line_numbers(headers)).hint("rebalance").write.parquet(path)
     return path
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from nodelens.functions.paths import base_name, folder_value, uri_to_path
 from nodelens.functions.text import drop_invalid_utf8
 from nodelens.operators.columns import with_computed
-from nodelens.operators.ordered import with_running_total
+from nodelens.operators.ordered import with_previous, with_running_total
 from nodelens.session import full_parallelism
 from nodelens.storage import matching_folders
 
@@ -98,7 +98,8 @@ class LogFolders:
 def as_lines(scan: DataFrame, node_id: int, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """A text scan as ``node_id, file_uri, file_path, file_name, line_no, line_text``.
 
-    ``line_no`` is null, because one split of a file does not know how many lines precede it.
+    ``line_no`` is null, because one split of a file does not know how many lines precede it. A batch
+    has a ``line_position`` instead, from which :func:`with_line_numbers` works it out.
 
     A gzip file cannot be split, so the task that unpacks a large one does nothing else but deal its
     lines out, in as many pieces as its size calls for. Files are sorted into the two cases when the
@@ -107,12 +108,21 @@ def as_lines(scan: DataFrame, node_id: int, large_file_bytes: int = LARGE_FILE_B
     size = F.col("_metadata.file_size")
     large = _is_archive() & (size > large_file_bytes)
     piece = F.pmod(F.xxhash64("value"), F.ceil(size * _PACKING_RATIO / large_file_bytes))
-    dealt_out = _with_uri(scan.where(large), piece.alias("piece"))
-    dealt_out = dealt_out.repartition(full_parallelism(scan.sparkSession), "file_uri", "piece").drop("piece")
+    tasks = full_parallelism(scan.sparkSession)
+    task = F.pmod(F.hash("_metadata.file_path") + piece, F.lit(tasks)).cast("int")
+    dealt_out = _with_uri(scan.where(large), task.alias("task")).repartitionById(tasks, "task").drop("task")
     lines = _with_origin(_with_uri(scan.where(~large)).union(dealt_out), node_id)
     return lines.withColumn("line_no", F.lit(None).cast("bigint")).withColumnRenamed("value", "line_text")
 
 
+def with_line_numbers(rows: DataFrame) -> DataFrame:
+    """Fill in ``line_no`` where rows stem from files. Needs a row for every line, best without its text."""
+    if "line_position" not in rows.columns:
+        return rows
+    counted = with_previous(rows, ["node_id", "file_path"], ["line_position"], F.col("line_position.stretch"))
+    return counted.withColumn("line_no", F.col("position")).select(*rows.columns)
+
+
 def as_whole_files(scan: DataFrame, node_id: int) -> DataFrame:
     """A whole-file text scan as ``node_id, file_name, file_text``, without empty texts."""
     files = _with_origin(_with_uri(scan), node_id).where(F.col("value") != "")
@@ -120,7 +130,15 @@ def as_whole_files(scan: DataFrame, node_id: int) -> DataFrame:
 
 
 def _with_uri(scan: DataFrame, *more: Column) -> DataFrame:
-    return scan.select(F.col("_metadata.file_path").alias("file_uri"), "value", *more)
+    position = [] if scan.isStreaming else [_line_position()]
+    return scan.select(F.col("_metadata.file_path").alias("file_uri"), "value", *position, *more)
+
+
+def _line_position() -> Column:
+    """Sorts like a file's lines. A ``stretch`` has at most 2^20 lines of one split; a task has at most 2^13."""
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    stretch = F.shiftleft("_metadata.file_block_start", 13) + F.shiftright(row_in_task, 20)
+    return F.struct(stretch.alias("stretch"), row_in_task.alias("row")).alias("line_position")
 
 
 def _with_origin(rows: DataFrame, node_id: int) -> DataFrame:
@@ -135,15 +153,11 @@ def _with_origin(rows: DataFrame, node_id: int) -> DataFrame:
 
 def _in_parts(scan: DataFrame, node_id: int, record_start: str) -> DataFrame:
     """Count the records along each file, across its splits, and join their lines up again in batches."""
-    file, order = ["node_id", "file_uri", "file_name"], ["split_start", "row_in_task"]
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    lines = _with_uri(scan, F.col("_metadata.file_block_start").alias("split_start"), row_in_task.alias("row_in_task"))
-    lines = _with_origin(lines, node_id).withColumn("records", F.col("value").rlike(rf"\A{record_start}").cast("int"))
-    # A split is cut further into stretches of 2^20 lines, of which a task has at most 2^13.
-    stretch = F.shiftleft("split_start", 13) + F.shiftright("row_in_task", 20)
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "value")))
+    file, starts_record = ["node_id", "file_uri", "file_name"], F.col("value").rlike(rf"\A{record_start}")
+    lines = _with_origin(_with_uri(scan), node_id).withColumn("records", starts_record.cast("int"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_position", "value")))
     return (
-        with_running_total(lines, file, order, stretch, "records")
+        with_running_total(lines, file, ["line_position"], F.col("line_position.stretch"), "records")
         .groupBy(*file, F.floor(F.col("running_total") / _RECORDS_PER_PART).alias("part_no"))
         .agg(F.array_join(in_order["value"], "\n").alias("file_text"))
         .drop("file_uri")

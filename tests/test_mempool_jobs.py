@@ -56,11 +56,11 @@ def test_a_dump_file_becomes_three_tables(spark, tmp_path, job):
     assert report.counts == dict(
         dump_files=1, issues=4, snapshots=4, transactions=4, type4_transactions=2, authorizations=2
     )
-    assert rows_of(spark.read.parquet(report.issues_path), "reason", "line_start") == [
-        ("bad_payload", DUMP_LINES[4]),
-        ("collector_error", DUMP_LINES[2]),
-        ("malformed", DUMP_LINES[3]),
-        ("malformed", DUMP_LINES[5]),
+    assert rows_of(spark.read.parquet(report.issues_path), "line_no", "reason", "line_start") == [
+        (3, "collector_error", DUMP_LINES[2]),
+        (4, "malformed", DUMP_LINES[3]),
+        (5, "bad_payload", DUMP_LINES[4]),
+        (6, "malformed", DUMP_LINES[5]),
     ]
     assert list(tmp_path.glob("tables/transactions/snapshot_date=2025-05-05/*.snappy.parquet"))
 

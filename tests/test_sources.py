@@ -7,7 +7,7 @@ from nodelens.rules import DEFAULT_RULES, MAX_RULES, rules_from_table
 from nodelens.schemas import TRANSACTIONS
 from nodelens.session import full_parallelism, setting
 from nodelens.sources.feeds import Feeds
-from nodelens.sources.logs import LogFolders, read_lines
+from nodelens.sources.logs import LogFolders, read_lines, with_line_numbers
 from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions
 from nodelens.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
@@ -69,6 +69,13 @@ def test_large_archives_are_dealt_out_without_loss(spark, tmp_path):
     assert tasks.where("file_name = 'large.gz'").count() == full_parallelism(spark)
 
 
+def test_lines_are_numbered_across_splits_and_pieces(spark, tmp_path):
+    files = dict.fromkeys(("plain", "packed.gz"), [str(number) for number in range(1, 3001)])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        lines = with_line_numbers(read_lines(spark, write_files(tmp_path, files), large_file_bytes=1000))
+        assert_same_rows(rows_of(lines, "line_no", "line_text"), [(int(text), text) for text in files["plain"]] * 2)
+
+
 @pytest.mark.parametrize("name", ["memstats.log", "memstats.log.gz"])
 def test_a_long_log_read_in_parts_gives_the_same_samples(spark, tmp_path, name):
     def record(number):

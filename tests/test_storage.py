@@ -19,3 +19,10 @@ def test_work_folders_are_new_and_lie_in_the_configured_folder():
 def test_a_cluster_never_gets_a_machine_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         new_work_folder(session_on("yarn", {}), "tables")
+
+
+def test_a_single_machine_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    spark = session_on("local[2]", {})
+    assert new_work_folder(spark, "tables").startswith(str(tmp_path))
+    spark.sparkContext.setCheckpointDir.assert_called_once()

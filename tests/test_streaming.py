@@ -118,6 +118,22 @@ def test_counts_add_up_over_batches_and_other_days_are_not_rewritten(site):
     assert untouched and untouched == sorted(site.folder.glob("out/geth_metrics/day=2025-02-30/*"))
 
 
+def test_a_running_stream_picks_up_files_as_they_land(site):
+    site.land({"a/geth.log": ["no event in this file"]})
+    query = traces.start_trace_metrics(site.events(), site.target, site.checkpoint, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert site.stored(GETH_METRICS) == []
+        write_files(site.folder / "b", {"geth.log": [discard("05-04|10:00:00.000")]})
+        os.link(site.folder / "b/geth.log", site.folder / "in/a/geth.log.1")
+        # The first wait may be ended by a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert site.stored(GETH_METRICS, "count") == [(1,)]
+    finally:
+        query.stop()
+
+
 def test_a_merge_that_dies_while_replacing_a_day_is_repaired(site, monkeypatch):
     def lose_the_day_and_die(*_):
         for file in site.folder.glob("out/geth_metrics/day=2025-05-04/*"):
