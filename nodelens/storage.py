@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +12,20 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for checkpoints and intermediate tables, as named by ``spark.checkpoint.dir``.
+    """The folder for checkpoints and intermediate tables, as named by ``spark.checkpoint.dir``, with its scheme.
 
     Only a single-machine session may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="nodelens-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    file_system, location = _locate(spark, folder)
+    return file_system.makeQualified(location).toString()
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
@@ -38,6 +39,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder and read them back.
+
+    Unlike a checkpoint, the table is compressed and can be read by column. Spark also knows its true
+    size, so it broadcasts the table in a join if, and only if, that is below the session's threshold.
+    """
+    path = new_work_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` within a block. They keep their lineage, so a lost partition is computed again."""
@@ -60,6 +72,26 @@ def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toUri().getPath() for match in matches if match.isDirectory()]
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. An existing one is an error."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give another suffix to the files that a job has just written to a new folder."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        path = status.getPath().toString()
+        if path.endswith(old) and not file_system.rename(status.getPath(), _path(spark, path.removesuffix(old) + new)):
+            raise OSError(f"Could not rename {path}")
+
+
+def _path(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
