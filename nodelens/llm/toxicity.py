@@ -21,8 +21,6 @@ CLEAN, JUNK, TOXIC = 0, 1, 2
 REJECT_PROBABILITY = 0.2
 
 STEM_LENGTH = 5
-# A term is a feature if its documents' mean grade lies this many standard errors above that of all.
-MIN_ASSOCIATION = 3.0
 
 _WORD = re.compile(r"\w+")
 
@@ -161,12 +159,16 @@ def _labelled_terms(docs: DataFrame, labels: DataFrame, limit: int, id_column: s
 
 
 def _telling_terms(occurrences: DataFrame, grades: np.ndarray, max_terms: int, max_entries: int) -> DataFrame:
-    """The terms that go with high grades, each with a ``feature`` number from 0."""
+    """The terms that go with high grades, each with a ``feature`` number from 0.
+
+    Their association is how many standard errors their documents' mean grade lies above that of all. The
+    more documents, the more terms reach a given value by chance, so the least one accepted rises with them.
+    """
     counts = occurrences.groupBy("term").agg(F.count("*").alias("documents"), F.sum("grade").alias("total"))
     excess = F.col("total") - float(grades.mean()) * F.col("documents")
     scored = counts.withColumn("association", excess / F.sqrt(float(grades.var()) * F.col("documents")))
     order = (F.desc("association"), "term")
-    best = scored.where((F.col("documents") > 1) & (F.col("association") >= MIN_ASSOCIATION))
+    best = scored.where((F.col("documents") > 1) & (F.col("association") >= math.sqrt(2 * math.log(len(grades)))))
     in_order = Window.orderBy(*order)
     numbered = best.orderBy(*order).limit(max_terms).withColumns(
         {"feature": F.row_number().over(in_order) - 1, "entries": F.sum("documents").over(in_order)}
