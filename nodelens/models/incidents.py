@@ -2,19 +2,19 @@
 
 Each feed yields signals per node and minute. A node's normal level and spread of a signal are its
 median and interquartile range, which the incidents themselves hardly move. Minutes far from normal,
-failed polls and restarts are symptoms, and symptoms close in time form one episode.
+failed polls, restarts and silent feeds are symptoms, and symptoms close in time form one episode.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodelens.analytics.memory import changes
 from nodelens.analytics.rejections import events_per_minute
 from nodelens.functions.times import HOUR, MINUTE, period_number, period_start, seconds_between
 from nodelens.operators.keyed import join_per_key
-from nodelens.operators.ordered import with_run_number
+from nodelens.operators.ordered import with_lookback, with_run_number
 from nodelens.operators.transactions import reports_a_pool
 from nodelens.storage import checkpointed
 
@@ -35,7 +35,17 @@ SIGNALS = {
 }
 
 # Signals that are symptoms whenever they occur, each with its cause. They outrank all others.
-FAULTS = {"restarts": "restart", "failed_polls": "poll_failure"}
+FAULTS = {
+    "restarts": "restart",
+    "failed_polls": "poll_failure",
+    "pool_silence": "pool_feed_silent",
+    "memory_silence": "memory_feed_silent",
+}
+
+# The feeds that are polled, by the fault of their silence, each with the signal that shows it to be live.
+POLLED_FEEDS = {"pool_silence": "polls", "memory_silence": "alloc_bytes"}
+# After so long without a row, a feed is taken to be switched off.
+MAX_SILENCE_MINUTES = 60
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -57,7 +67,7 @@ def detect_incidents(
     frequent discard reason in the episode's worst minute of discards, if those were unusual.
     """
     readings = checkpointed(_readings(snapshots, events, memory_series))
-    symptoms = _symptoms(readings, min_score)
+    symptoms = _symptoms(readings.unionByName(_silences(readings), allowMissingColumns=True), min_score)
     leading = F.struct("is_fault", "score", "likely_cause", "observed", "normal")
     minutes = symptoms.groupBy(*_MINUTE_KEY).agg(
         F.max(leading).alias("leading"),
@@ -98,6 +108,7 @@ def _readings(snapshots: DataFrame, events: DataFrame, memory_series: DataFrame)
     pool = per_minute(
         snapshots,
         "snapshot_timestamp",
+        polls=F.count("*"),
         pending=mean_reported("pending_count"),
         queued=mean_reported("queued_count"),
         set_code=mean_reported("type4_tx_count"),
@@ -122,6 +133,24 @@ def _readings(snapshots: DataFrame, events: DataFrame, memory_series: DataFrame)
     return pool.unionByName(memory).unionByName(discards, allowMissingColumns=True)
 
 
+def _silences(readings: DataFrame) -> DataFrame:
+    """The minutes in which a node is heard, but not a feed that was live before; ``observed`` is for how long."""
+    minute = period_number("minute_start", MINUTE)
+    so_far = Window.partitionBy("node_id", "hour").orderBy("minute_start")
+    live = readings.groupBy(*_MINUTE_KEY).agg(F.collect_set("signal").alias("signals"))
+    silent_for = {
+        fault: (minute - F.max(F.when(F.array_contains("signals", signal), minute)).over(so_far)).cast("double")
+        for fault, signal in POLLED_FEEDS.items()
+    }
+    return (
+        with_lookback(live, "minute_start", MAX_SILENCE_MINUTES * MINUTE)
+        .withColumns(silent_for)
+        .where(~F.col("is_copy"))
+        .unpivot(_MINUTE_KEY, list(POLLED_FEEDS), "signal", "observed")
+        .where(F.col("observed").between(1, MAX_SILENCE_MINUTES))
+    )
+
+
 def _symptoms(readings: DataFrame, min_score: float) -> DataFrame:
     signal, observed, normal = F.col("signal"), F.col("observed"), F.col("normal")
     quartiles = F.percentile_approx(observed, [0.25, 0.5, 0.75])

@@ -14,11 +14,14 @@ from nodelens.storage import checkpointed
 
 WILDCARD = "<*>"
 
+# What precedes the number of a standard, such as EIP-7702 or ERC-20. That number is no parameter.
+_STANDARD = "[A-Z]{3}-"
+
 # Every line gets only this cheap mask. The thorough one below runs once per distinct outcome.
-_NUMBER = r"\d[0-9a-zA-Z.]*"
+_NUMBER = rf"\d(?<!\d\d|{_STANDARD}\d)[0-9a-zA-Z.]*"
 
 # A hash, number, duration or the like; or a long run of hex letters that happens to have no digit.
-_PARAMETER = r"(?<![\p{L}\d.])(?:[\p{L}.]*+\d[\p{L}\d.]*|[a-f]{12,}\b)"
+_PARAMETER = rf"(?<!{_STANDARD})" + r"(?<![\p{L}\d.])(?:[\p{L}.]*+\d[\p{L}\d.]*|[a-f]{12,}\b)"
 
 # Messages are cut after each space and equals sign, so that their tokens join up again as they were.
 _TOKEN_BOUNDARY = r"(?<=[ =])(?=.)"

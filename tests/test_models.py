@@ -115,12 +115,12 @@ def test_templates_recover_the_messages_that_made_the_lines(spark):
     messages = [f"Peer {word()} left reason={word()} after {n}.5ms" for n in range(60)]
     messages += [f'Discarding invalid transaction hash=0x{n:x} err="nonce too low"' for n in range(30)]
     messages += [f'Discarding invalid transaction   hash=0x{n:x} err="nonce too high"' for n in range(2)]
-    texts = [*(f"TRACE[05-04|10:00:00.000] {message}" for message in messages), "panic: lost 3 blocks", " "]
+    texts = [*(f"TRACE[05-04|10:00:00.000] {message}" for message in messages), "panic: lost 3 EIP-7702 blocks", " "]
     assert rows_of(mine_templates(lines_frame(spark, texts)), "template", "lines", "pool_events") == [
         ('Discarding invalid transaction hash=<*> err="nonce too high"', 2, 2),
         ('Discarding invalid transaction hash=<*> err="nonce too low"', 30, 30),
         ("Peer <*> left reason=<*> after <*>", 60, 0),
-        ("panic: lost <*> blocks", 1, 0),
+        ("panic: lost <*> EIP-7702 blocks", 1, 0),
     ]
 
 
@@ -140,8 +140,9 @@ def test_incidents_are_found_where_they_were_planted(spark):
             planted = minute if node == 1 else None
             pending = {59: 900, 60: 900, 61: 900, 150: 0}.get(planted, usual_size + chance.randrange(10))
             collections = minute - 120 if node == 1 and minute >= 120 else minute
-            snapshots += [(node, time, pending, 0, 5) for time in times]
-            samples += [(node, time, 10**9 + chance.randrange(10**7), collections) for time in times]
+            snapshots += [(node, time, pending, 0, 5) for time in times if planted not in range(20, 25)]
+            if planted not in range(173, 180):
+                samples += [(node, time, 10**9 + chance.randrange(10**7), collections) for time in times]
             events += [(node, times[0], "usual")] * chance.randint(3, 6)
             events += [(node, times[0], "spam")] * 80 * (planted == 90)
     counts = ["pending_count", "queued_count", "type4_tx_count"]
@@ -151,13 +152,16 @@ def test_incidents_are_found_where_they_were_planted(spark):
         spark.createDataFrame(samples, ["node_id", "sampled_at", "alloc_bytes", "num_gc"]),
     )
     assert rows_of(found, "node_id", "first_minute", "unusual_minutes", "likely_cause", "top_metric") == [
+        (1, datetime(2025, 5, 4, 0, 20), 5, "pool_feed_silent", None),
         (1, datetime(2025, 5, 4, 0, 59), 3, "pool_surge", None),
         (1, datetime(2025, 5, 4, 1, 30), 1, "discard_burst", "spam"),
         (1, datetime(2025, 5, 4, 2, 0), 1, "restart", None),
         (1, datetime(2025, 5, 4, 2, 30), 1, "poll_failure", None),
+        (1, datetime(2025, 5, 4, 2, 53), 7, "memory_feed_silent", None),
     ]
 
 
-def test_incidents_of_a_node_do_not_overlap(spark, feed_dir):
+def test_incidents_of_a_node_do_not_overlap(spark, feed_dir, empty_dir):
     episodes = rows_of(queries.node_incident_detection(spark, feed_dir), "node_id", "first_minute", "last_minute")
+    assert bool(episodes) == (feed_dir != empty_dir)
     assert all(a[0] != b[0] or a[2] < b[1] for a, b in zip(episodes, episodes[1:]))
