@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodelens.functions.times import HOUR, MICROS_PER_SECOND, period_number, period_start, seconds_between
-from nodelens.operators.ordered import with_lookback, with_previous
+from nodelens.operators.keyed import join_per_key
+from nodelens.operators.ordered import with_lookback
 from nodelens.operators.percentiles import percentile, with_cumulative_frequency
 from nodelens.operators.sightings import UNKNOWN_TYPE, sightings
 from nodelens.operators.transactions import SNAPSHOT_KEY, reports_a_pool
@@ -148,17 +149,21 @@ def churn(transactions: DataFrame, max_pause_seconds: int = 60) -> DataFrame:
 def stays(transactions: DataFrame) -> DataFrame:
     """One row per unbroken run of a node's snapshots that hold a hash, which shows evictions and returns.
 
-    Each sighting learns when the node's next snapshot was, and a run ends where the hash's own next
-    sighting is another. Runs are found within hours; the window that links them has a row per hour.
+    Sightings are folded into one set per hour, which then meets the node's snapshots of that hour. A run
+    ends where the hash's next sighting is not the next snapshot. The window that links runs has a row per hour.
     """
-    seen = sightings(transactions).select(*SNAPSHOT_KEY, "tx_hash")
-    sighting = F.struct(F.col("snapshot_timestamp").alias("at"), "next")
+    # Declared non-null, the hour adds no filter to one branch, so both read the same shuffle.
+    hour = F.coalesce(period_number("snapshot_timestamp", HOUR), F.lit(0)).alias("hour")
+    hourly = sightings(transactions).groupBy(*_POOLED_KEY, hour).agg(F.collect_set("snapshot_timestamp").alias("seen"))
+
+    def with_next(instant: Column) -> Column:
+        return F.struct(instant.alias("at"), F.get("polls", F.array_position("polls", instant).cast("int")).alias("next"))
+
     runs, by_hour = F.col("runs"), Window.partitionBy(*_POOLED_KEY).orderBy("hour")
     continues = F.lag(F.element_at(runs, -1)["gone_at"]).over(by_hour).eqNullSafe(runs[0]["first_seen"])
     return (
-        seen.join(_with_next_snapshot(seen), SNAPSHOT_KEY)
-        .groupBy(*_POOLED_KEY, period_number("snapshot_timestamp", HOUR).alias("hour"))
-        .agg(F.sort_array(F.collect_set(sighting)).alias("seen"))
+        join_per_key(hourly, _hourly_polls(hourly), ["node_id", "hour"])
+        .select(*_POOLED_KEY, "hour", F.transform(F.sort_array("seen"), with_next).alias("seen"))
         .transform(_with_runs)
         .withColumn("new_stays", F.size(runs) - continues.cast("int"))
         .withColumn("first_stay_no", F.sum("new_stays").over(by_hour) - F.size(runs) + 1)
@@ -242,11 +247,12 @@ def _hourly_sightings(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _with_next_snapshot(seen: DataFrame) -> DataFrame:
-    """Each node's distinct instants with the ``next`` one: the previous one in reverse order."""
-    snapshots = seen.select(*SNAPSHOT_KEY).distinct().withColumn("reversed", -F.unix_micros("snapshot_timestamp"))
-    linked = with_previous(snapshots, ["node_id"], ["reversed"], -period_number("snapshot_timestamp", HOUR))
-    return linked.select(*SNAPSHOT_KEY, F.col("previous.snapshot_timestamp").alias("next"))
+def _hourly_polls(hourly: DataFrame) -> DataFrame:
+    """Per node and hour, as ``polls``: the instants at which any hash was ``seen`` in order, and the one after them."""
+    instants = hourly.select("node_id", "hour", F.explode_outer("seen").alias("instant"))
+    polls = instants.groupBy("node_id", "hour").agg(F.sort_array(F.collect_set("instant")).alias("polls"))
+    following = F.lead(F.col("polls")[0]).over(Window.partitionBy("node_id").orderBy("hour"))
+    return polls.withColumn("polls", F.array_append("polls", following))
 
 
 def _with_runs(hours: DataFrame) -> DataFrame:

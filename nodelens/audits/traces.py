@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from nodelens.operators.literals import literal_rows
 from nodelens.rules import Rule
+from nodelens.session import full_parallelism
 
 # What varies between two rejections of the same wording, and what stands in for it.
 _TEMPLATE_MASKS = ((r"0x[0-9a-fA-F]+", "<hex>"), (r"\d+", "<n>"), (r"\s+", " "))
 
 
-def rotation_overlap(events: DataFrame) -> DataFrame:
+def rotation_overlap(events: DataFrame, block_files: int = 64) -> DataFrame:
     """The number of distinct event lines that two files of a node share, which the summary counts twice.
 
     Lines are not joined with each other. They are counted per set of files that holds them, and
-    only the distinct sets are spelled out as the file pairs of the result.
+    only the distinct sets are spelled out as the file pairs of the result. A large set is cut into blocks
+    for that, and each two blocks are a task's work of their own.
     """
-    files = F.col("files")
+    files, tasks = F.col("files"), full_parallelism(events.sparkSession)
     shared = (
         events.groupBy(F.unhex(F.sha2("line_text", 256)), "node_id")
         .agg(F.sort_array(F.collect_set("file_path")).alias("files"))
@@ -26,10 +28,20 @@ def rotation_overlap(events: DataFrame) -> DataFrame:
         .groupBy("node_id", files)
         .count()
     )
+    starts = F.sequence(F.lit(1), F.size(files), F.lit(block_files))
+
+    def block(start: str) -> Column:
+        return F.slice(files, F.col(start), block_files)
+
     return (
-        shared.select("*", F.posexplode(files).alias("index", "file_a"))
-        .repartition("node_id", "file_a")
-        .withColumn("file_b", F.explode(F.slice(files, F.col("index") + 2, F.size(files))))
+        shared.withColumn("start_a", F.explode(starts))
+        .repartition(tasks, files, "start_a")
+        .withColumn("start_b", F.explode(F.filter(starts, lambda start: start >= F.col("start_a"))))
+        .select("node_id", "count", block("start_a").alias("block_a"), block("start_b").alias("block_b"))
+        .repartition(tasks, "block_a", "block_b")
+        .withColumn("file_a", F.explode("block_a"))
+        .withColumn("file_b", F.explode("block_b"))
+        .where(F.col("file_a") < F.col("file_b"))
         .groupBy("node_id", "file_a", "file_b")
         .agg(F.sum("count").alias("shared_lines"))
     )

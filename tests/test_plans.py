@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from nodelens.audits.traces import rotation_overlap
 from nodelens.cli import named_queries
 from nodelens.operators.keyed import join_per_key
 from nodelens.plans.convert import write_transactions
@@ -17,8 +18,8 @@ from tests.compare import plan_of
 
 REPORTS = {name: query for name, query in named_queries().items() if ".plans." not in query.__module__}
 
-# These read a table twice on purpose, for different columns or rows.
-SCANNED_TWICE = {"hex_decode_audit", "pool_stays"}
+# This reads a table twice on purpose, for different columns and rows.
+SCANNED_TWICE = {"hex_decode_audit"}
 
 
 def executed_plan(frame):
@@ -69,3 +70,17 @@ def test_a_date_filter_prunes_the_stored_table(spark, data_dir, tmp_path):
     write_transactions(Feeds(spark, data_dir).transactions, str(tmp_path))
     day = read_table(spark, str(tmp_path), TRANSACTIONS).where("snapshot_date = '2025-12-22'")
     assert re.search(r"PartitionFilters: \[.*snapshot_date#\d+ = 2025-12-22", plan_of(day))
+
+
+def test_stays_shuffle_only_folded_sightings(spark, data_dir):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = executed_plan(REPORTS["pool_stays"](spark, data_dir))
+    (above_scan,) = plan.split("FileScan")[:-1]
+    assert "partial_collect_set" in above_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_the_pairs_of_a_line_in_many_files_are_made_in_blocks(spark):
+    events = spark.range(300).selectExpr("0 AS node_id", "string(id) AS file_path", "'shared' AS line_text")
+    pairs = rotation_overlap(events, block_files=16)
+    assert "hashpartitioning(block_a" in plan_of(pairs)
+    assert pairs.where("file_a < file_b").groupBy("shared_lines").count().collect() == [(1, 300 * 299 // 2)]
