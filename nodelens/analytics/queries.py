@@ -1,184 +1,189 @@
-"""The reports, run on a folder of feed tables."""
+"""The reports, run on a folder of feed tables or on the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nodelens.analytics import addresses, estimates, memory, pool, rejections, senders, set_code, timeline
-from nodelens.sources.feeds import Feeds
+from nodelens.sources.inputs import Input, open_input
 
 
-def top_invalidation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_invalidation_reasons(spark: SparkSession, data: Input) -> DataFrame:
     """The reasons for which transactions were discarded as invalid, the most frequent first."""
-    return rejections.category_ranking(Feeds(spark, data_dir).metric_counts)
+    return rejections.category_ranking(open_input(spark, data).metric_counts)
 
 
-def metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_totals(spark: SparkSession, data: Input) -> DataFrame:
     """Every discard metric's total, share of its category and peak."""
-    return rejections.totals_per_metric(Feeds(spark, data_dir).metrics_summary)
+    return rejections.totals_per_metric(open_input(spark, data).metrics_summary)
 
 
-def set_code_rejection_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def set_code_rejection_share(spark: SparkSession, data: Input) -> DataFrame:
     """The hourly share of invalid transactions that were rejected for a set-code reason."""
-    feeds = Feeds(spark, data_dir)
-    return rejections.set_code_share_per_hour(feeds.events, feeds.rules)
+    source = open_input(spark, data)
+    return rejections.set_code_share_per_hour(source.events, source.rules)
 
 
-def rejection_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_minute_grid(spark: SparkSession, data: Input) -> DataFrame:
     """Discards as a gap-free minute series for charts."""
-    return rejections.minute_grid(Feeds(spark, data_dir).events_by_kind)
+    return rejections.minute_grid(open_input(spark, data).events_by_kind)
 
 
-def rejection_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_spikes(spark: SparkSession, data: Input) -> DataFrame:
     """The minutes in which one discard reason jumps far above its recent level."""
-    return rejections.spikes(Feeds(spark, data_dir).events)
+    return rejections.spikes(open_input(spark, data).events)
 
 
-def set_code_adoption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def set_code_adoption_daily(spark: SparkSession, data: Input) -> DataFrame:
     """Set-code's share of each day's new transactions, and its senders."""
-    return set_code.adoption_per_day(Feeds(spark, data_dir).transactions)
+    return set_code.adoption_per_day(open_input(spark, data).transactions)
 
 
-def tx_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def tx_type_profile(spark: SparkSession, data: Input) -> DataFrame:
     """The transaction types compared by gas, fees and calldata size."""
-    return set_code.type_profile(Feeds(spark, data_dir).transactions)
+    return set_code.type_profile(open_input(spark, data).transactions)
 
 
-def top_delegates(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_delegates(spark: SparkSession, data: Input) -> DataFrame:
     """The hundred contracts that authorizations most often delegate to."""
-    return set_code.most_used_delegates(Feeds(spark, data_dir).transactions)
+    return set_code.most_used_delegates(open_input(spark, data).transactions)
 
 
-def authorization_list_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def authorization_list_sizes(spark: SparkSession, data: Input) -> DataFrame:
     """How many authorizations set-code transactions bundle."""
-    return set_code.list_size_distribution(Feeds(spark, data_dir).transactions)
+    return set_code.list_size_distribution(open_input(spark, data).transactions)
 
 
-def authorization_chain_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def authorization_chain_scope(spark: SparkSession, data: Input) -> DataFrame:
     """Each day's authorizations by the chains they are valid on."""
-    return set_code.chain_scopes(Feeds(spark, data_dir).transactions)
+    return set_code.chain_scopes(open_input(spark, data).transactions)
 
 
-def authorization_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+def authorization_reuse(spark: SparkSession, data: Input) -> DataFrame:
     """The signed authorizations that are replayed in several transactions."""
-    return set_code.reused_authorizations(Feeds(spark, data_dir).transactions)
+    return set_code.reused_authorizations(open_input(spark, data).transactions)
 
 
-def set_code_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def delegation_revocations(spark: SparkSession, data: Input) -> DataFrame:
+    """Each day's authorizations that clear a delegation, beside those that set one."""
+    return set_code.revocations_per_day(open_input(spark, data).delegation_transactions)
+
+
+def set_code_violations(spark: SparkSession, data: Input) -> DataFrame:
     """The validity rules that pooled set-code transactions break."""
-    return set_code.violations(Feeds(spark, data_dir).transactions)
+    return set_code.violations(open_input(spark, data).transactions)
 
 
-def set_code_tip_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def set_code_tip_rank(spark: SparkSession, data: Input) -> DataFrame:
     """Each pending set-code tip among the tips it competed with."""
-    return set_code.tip_ranks(Feeds(spark, data_dir).transactions)
+    return set_code.tip_ranks(open_input(spark, data).transactions)
 
 
-def transaction_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_lifetimes(spark: SparkSession, data: Input) -> DataFrame:
     """How long each node saw each transaction."""
-    return pool.lifetimes(Feeds(spark, data_dir).transactions)
+    return pool.lifetimes(open_input(spark, data).transactions)
 
 
-def residence_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def residence_by_type(spark: SparkSession, data: Input) -> DataFrame:
     """Whether some transaction types linger in the pool longer than others."""
-    return pool.residence_times(Feeds(spark, data_dir).transactions)
+    return pool.residence_times(open_input(spark, data).transactions)
 
 
-def queued_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+def queued_promotions(spark: SparkSession, data: Input) -> DataFrame:
     """How long queued transactions wait until they are pending."""
-    return pool.promotions(Feeds(spark, data_dir).transactions)
+    return pool.promotions(open_input(spark, data).transactions)
 
 
-def pool_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def pool_churn(spark: SparkSession, data: Input) -> DataFrame:
     """How many transactions entered, stayed and left from one snapshot to the next."""
-    return pool.churn(Feeds(spark, data_dir).transactions)
+    return pool.churn(open_input(spark, data).transactions)
 
 
-def pool_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def pool_stays(spark: SparkSession, data: Input) -> DataFrame:
     """Each transaction's unbroken stays in a node's pool."""
-    return pool.stays(Feeds(spark, data_dir).transactions)
+    return pool.stays(open_input(spark, data).transactions)
 
 
-def propagation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def propagation_lag(spark: SparkSession, data: Input) -> DataFrame:
     """How late each node sees the transactions that other nodes see too, for set-code and other types."""
-    return pool.propagation(Feeds(spark, data_dir).transactions)
+    return pool.propagation(open_input(spark, data).transactions)
 
 
-def pool_size_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def pool_size_hourly(spark: SparkSession, data: Input) -> DataFrame:
     """Each node's reported pool size and set-code load by the hour."""
-    return pool.hourly_sizes(Feeds(spark, data_dir).snapshots)
+    return pool.hourly_sizes(open_input(spark, data).snapshots)
 
 
-def fee_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_replacements(spark: SparkSession, data: Input) -> DataFrame:
     """The transactions that replaced another, and the fee increase they paid."""
-    return senders.replacements(Feeds(spark, data_dir).transactions)
+    return senders.replacements(open_input(spark, data).transactions)
 
 
-def nonce_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def nonce_gaps(spark: SparkSession, data: Input) -> DataFrame:
     """The missing nonces that hold up a sender's later transactions."""
-    return senders.missing_nonces(Feeds(spark, data_dir).transactions)
+    return senders.missing_nonces(open_input(spark, data).transactions)
 
 
-def sender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_concentration(spark: SparkSession, data: Input) -> DataFrame:
     """How far single senders dominate each snapshot."""
-    return senders.concentration(Feeds(spark, data_dir).transactions)
+    return senders.concentration(open_input(spark, data).transactions)
 
 
-def sender_value_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_value_totals(spark: SparkSession, data: Input) -> DataFrame:
     """The exact total of the values that each sender offered to move."""
-    return senders.value_totals(Feeds(spark, data_dir).transactions)
+    return senders.value_totals(open_input(spark, data).transactions)
 
 
-def delegation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def delegation_clusters(spark: SparkSession, data: Input) -> DataFrame:
     """Set-code senders and delegates, grouped by shared use."""
-    return addresses.clusters_by_delegation(Feeds(spark, data_dir).transactions)
+    return addresses.clusters_by_delegation(open_input(spark, data).transactions)
 
 
-def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_rank(spark: SparkSession, data: Input) -> DataFrame:
     """Addresses by their importance in the graph of who sends to whom."""
-    return addresses.importance(Feeds(spark, data_dir).transactions)
+    return addresses.importance(open_input(spark, data).transactions)
 
 
-def approx_distinct_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_daily(spark: SparkSession, data: Input) -> DataFrame:
     """Estimated distinct transactions and senders per day and week."""
-    return estimates.distinct_per_day(Feeds(spark, data_dir).transactions)
+    return estimates.distinct_per_day(open_input(spark, data).transactions)
 
 
-def approx_fee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fee_quantiles(spark: SparkSession, data: Input) -> DataFrame:
     """Estimated hourly quantiles of the pending fee caps, for set-code and other transactions."""
-    return estimates.fee_quantiles_per_hour(Feeds(spark, data_dir).transactions)
+    return estimates.fee_quantiles_per_hour(open_input(spark, data).transactions)
 
 
-def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_addresses(spark: SparkSession, data: Input) -> DataFrame:
     """The senders and recipients that hold at least half a percent of all pool entries."""
-    return estimates.heavy_addresses(Feeds(spark, data_dir).raw("shredded_txs"))
+    return estimates.heavy_addresses(open_input(spark, data).transactions)
 
 
-def memory_gc_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def memory_gc_rates(spark: SparkSession, data: Input) -> DataFrame:
     """Allocation changes, garbage collections and restarts from sample to sample."""
-    return memory.changes(Feeds(spark, data_dir).memory_series).drop("alloc_bytes")
+    return memory.changes(open_input(spark, data).memory_series).drop("alloc_bytes")
 
 
-def memory_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def memory_hourly_profile(spark: SparkSession, data: Input) -> DataFrame:
     """Each node's typical and peak memory use by the hour."""
-    return memory.hourly_profile(Feeds(spark, data_dir).memory_series)
+    return memory.hourly_profile(open_input(spark, data).memory_series)
 
 
-def memory_growth_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def memory_growth_per_run(spark: SparkSession, data: Input) -> DataFrame:
     """Memory growth between a node's restarts."""
-    return memory.growth_per_run(Feeds(spark, data_dir).memory_series)
+    return memory.growth_per_run(open_input(spark, data).memory_series)
 
 
-def snapshot_memory_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_memory_asof(spark: SparkSession, data: Input) -> DataFrame:
     """Each pool snapshot with the node's latest memory sample."""
-    feeds = Feeds(spark, data_dir)
-    return memory.memory_at_snapshots(feeds.summaries, feeds.memory_series)
+    source = open_input(spark, data)
+    return memory.memory_at_snapshots(source.summaries, source.memory_series)
 
 
-def node_minute_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_minute_timeline(spark: SparkSession, data: Input) -> DataFrame:
     """Pool size, set-code load, discards and memory per node and minute."""
-    feeds = Feeds(spark, data_dir)
-    return timeline.minute_timeline(feeds.snapshots, feeds.events_by_kind, feeds.memory_series)
+    source = open_input(spark, data)
+    return timeline.minute_timeline(source.snapshots, source.events_by_kind, source.memory_series)
 
 
-def load_memory_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_memory_correlation(spark: SparkSession, data: Input) -> DataFrame:
     """How closely, and with what delay, a node's memory follows its load."""
-    return timeline.memory_correlations(node_minute_timeline(spark, data_dir))
+    return timeline.memory_correlations(node_minute_timeline(spark, data))

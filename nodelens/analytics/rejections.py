@@ -1,7 +1,7 @@
 """Why and when nodes discard transactions.
 
-Totals come from the ``geth_metrics_summary`` table. The time series come from pool events, of which
-those with an impossible time are left out. A window without keys holds one row per metric.
+Totals come from the ``geth_metrics_summary`` table. The time series come from pool events, as lines or
+as ``counted_events``; those with an impossible time are left out. A window without keys holds one row per metric.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nodelens.functions.times import HOUR, MINUTE, period_number, period_start, seconds_between
 from nodelens.operators.ordered import with_lookback, with_run_number
-from nodelens.operators.traces import timed_events
+from nodelens.operators.traces import timed_events, total_events
 from nodelens.rules import DEFAULT_RULES, EVENT_PHRASES, Rule
 
 # A rule is about set-code transactions if its needle holds one of these.
@@ -59,7 +59,7 @@ def set_code_share_per_hour(events: DataFrame, rules: Sequence[Rule] = DEFAULT_R
     return (
         timed_events(events.where(F.col("event_kind") == "invalid"))
         .groupBy(period_start("event_time", HOUR).alias("hour_start"), set_code_metric.alias("metric"))
-        .count()
+        .agg(total_events(events).alias("count"))
         .groupBy("hour_start")
         .agg(
             F.sum(count).alias("invalid_events"),
@@ -73,15 +73,14 @@ def set_code_share_per_hour(events: DataFrame, rules: Sequence[Rule] = DEFAULT_R
 def events_per_minute(events: DataFrame, *keys: str) -> DataFrame:
     """The ``event_count`` per node, ``minute_start`` and any further keys."""
     minutes = timed_events(events).groupBy("node_id", *keys, period_start("event_time", MINUTE).alias("minute_start"))
-    return minutes.agg(F.count("*").alias("event_count"))
+    return minutes.agg(total_events(events).alias("event_count"))
 
 
 def minute_grid(events: DataFrame) -> DataFrame:
     """All sixty minutes of each hour in which a node has events, with a moving five-minute total."""
     minute, first_minute, trailing_minutes = F.col("minute"), F.col("hour") * 60, 4
-    counts = F.struct(
-        F.count("*").alias("all"), *(F.count_if(F.col("event_kind") == kind).alias(kind) for kind in EVENT_PHRASES)
-    )
+    by_kind = (total_events(events, F.col("event_kind") == kind).alias(kind) for kind in EVENT_PHRASES)
+    counts = F.struct(total_events(events).alias("all"), *by_kind)
     minutes = timed_events(events).groupBy("node_id", period_start("event_time", MINUTE).alias("minute_start"))
     by_minute = F.map_from_entries(F.collect_list(F.struct(period_number("minute_start", MINUTE), "counts")))
     hours = (

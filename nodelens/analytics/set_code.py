@@ -22,6 +22,9 @@ from nodelens.operators.transactions import SNAPSHOT_KEY
 from nodelens.schemas import AUTHORIZATION_MEMBERS, SET_CODE_TYPE
 from nodelens.storage import checkpointed
 
+# Delegating to this address clears a delegation.
+ZERO_ADDRESS = "0x" + "0" * 40
+
 # An authorization signed for this chain id is valid on every chain.
 ANY_CHAIN = 0
 
@@ -95,6 +98,30 @@ def most_used_delegates(transactions: DataFrame, count: int = 100) -> DataFrame:
     )
 
 
+def revocations_per_day(transactions: DataFrame) -> DataFrame:
+    """The authorizations that clear a delegation beside those that set one, by the day they were first seen.
+
+    An authorization is a hash and a list position, however often it was seen. One whose address is not
+    forty hex digits is unreadable.
+    """
+    delegate = F.col("delegate")
+    clears, is_address = delegate == ZERO_ADDRESS, delegate.rlike(r"\A0x[0-9a-f]{40}\z")
+    return (
+        authorization_sightings(transactions)
+        .groupBy("tx_hash", "auth_index")
+        .agg(*(F.min(name).alias(name) for name in ("delegate", "from_address", "snapshot_timestamp")))
+        .groupBy(utc_date("snapshot_timestamp").alias("first_date"))
+        .agg(
+            F.count_if(clears).alias("clearing_auths"),
+            F.count_if(is_address & ~clears).alias("setting_auths"),
+            (F.count("*") - F.count_if(is_address)).alias("unreadable_auths"),
+            F.try_divide(F.count_if(clears), F.count_if(is_address)).alias("clearing_share"),
+            F.count_distinct(F.when(clears, F.col("tx_hash"))).alias("clearing_txs"),
+            F.count_distinct(F.when(clears, F.col("from_address"))).alias("clearing_senders"),
+        )
+    )
+
+
 def reused_authorizations(transactions: DataFrame) -> DataFrame:
     """The signed authorizations that occur in at least two different transactions."""
     fields = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nodelens.functions.statistics import correlation
 from nodelens.functions.times import MINUTE, period_number, period_start
 from nodelens.operators.ordered import with_lookback
-from nodelens.operators.traces import timed_events
+from nodelens.operators.traces import counted_events, timed_events, total_events
 from nodelens.operators.transactions import reports_a_pool
 
 # The columns of the timeline that memory may follow.
@@ -26,10 +26,11 @@ def minute_timeline(snapshots: DataFrame, events: DataFrame, memory_series: Data
     def rows_of(feed: str) -> Column:
         return F.count_if(F.col("feed") == feed)
 
+    counted = [name for name in events.columns if name == "event_count"]
     polled = snapshots.where(F.col("snapshot_timestamp").isNotNull() & reports_a_pool())
     return (
         stacked(polled, "pool", "snapshot_timestamp", "pending_count", "queued_count", "type4_tx_count")
-        .unionByName(stacked(timed_events(events), "trace", "event_time"), allowMissingColumns=True)
+        .unionByName(stacked(timed_events(events), "trace", "event_time", *counted), allowMissingColumns=True)
         .unionByName(stacked(memory_series, "memory", "sampled_at", "alloc_bytes"), allowMissingColumns=True)
         .groupBy("node_id", "minute_start")
         .agg(
@@ -37,13 +38,53 @@ def minute_timeline(snapshots: DataFrame, events: DataFrame, memory_series: Data
             F.avg("pending_count").alias("mean_pending"),
             F.avg("queued_count").alias("mean_queued"),
             F.avg("type4_tx_count").alias("mean_type4"),
-            rows_of("trace").alias("pool_events"),
+            total_events(events, F.col("feed") == "trace").alias("pool_events"),
             rows_of("memory").alias("samples"),
             F.avg("alloc_bytes").alias("mean_alloc_bytes"),
         )
     )
 
 
+def discards_by_load(snapshots: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each discard reason's rate at each band of set-code load, and its ratio to the rate at any load.
+
+    Takes the stored ``snapshots`` and ``geth_metrics_summary``. A node's minute counts if both cover it. Its
+    load is its greatest set-code count, and its band the greatest power of two up to that, or 0. The
+    windows hold one row per band and metric.
+    """
+    load, events, band_minutes = F.max("type4_tx_count"), F.col("events"), F.col("band_minutes")
+    band = F.conv(F.rpad(F.left(F.bin(load), F.lit(1)), F.length(F.bin(load)), F.lit("0")), 2, 10).cast("bigint")
+    loads = (
+        snapshots.where(reports_a_pool())
+        .groupBy("node_id", period_start("snapshot_timestamp", MINUTE).alias("event_time"))
+        .agg(band.alias("load_band"))
+    )
+    # Each minute also counts once under a null metric, which gives the bands' sizes in the same pass.
+    itself = F.struct(F.lit(None).cast("string").alias("metric_name"), F.lit(1).cast("bigint").alias("event_count"))
+    counts = F.array_append(F.collect_list(F.struct("metric_name", "event_count")), itself)
+    minutes = F.sum(F.when(F.col("metric_name").isNull(), events))
+    usual_rate = F.sum(events).over(Window.partitionBy("metric_name")) / minutes.over(Window.partitionBy())
+    return (
+        counted_events(summary, rules=())
+        .groupBy("node_id", "event_time")
+        .agg(counts.alias("counts"))
+        .join(loads, ["node_id", "event_time"])
+        .select("load_band", F.inline("counts"))
+        .groupBy("load_band", "metric_name")
+        .agg(F.sum("event_count").alias("events"))
+        .withColumns({"band_minutes": minutes.over(Window.partitionBy("load_band")), "usual_rate": usual_rate})
+        .where(F.col("metric_name").isNotNull())
+        .select(
+            "load_band",
+            "metric_name",
+            band_minutes,
+            events,
+            (events / band_minutes).alias("events_per_minute"),
+            (events / band_minutes / F.col("usual_rate")).alias("rate_ratio"),
+        )
+    )
+
+
 def memory_correlations(timeline: DataFrame, max_lag_minutes: int = 5) -> DataFrame:
     """Per node, load measure and lag: the correlation of the load with the memory that much later.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from nodelens.functions.json_values import parse_partial
 from nodelens.functions.paths import base_name, folder_date, source_key
 from nodelens.functions.times import parse_instant, utc_date
-from nodelens.operators.dump_lines import DEFAULT_LIMITS, DumpLine, SizeLimits
-from nodelens.operators.dumps import LINE_KEY, line_issues, parse_lines, transaction_texts
+from nodelens.operators.dump_lines import DEFAULT_LIMITS, EXCERPT_CHARS, DumpLine, SizeLimits
+from nodelens.operators.dumps import LINE_KEY, parse_lines, transaction_texts
 from nodelens.operators.transactions import is_set_code
 from nodelens.schemas import POOL_STATUSES, TRANSACTION_MEMBERS
 from nodelens.storage import checkpointed
@@ -17,8 +17,12 @@ from nodelens.storage import checkpointed
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no JSON object or that record a failed poll, with the start of each."""
-    issues = line_issues(parse_lines(lines, lambda line: {"issues": line.issues}))
-    return issues.where(F.col("reason").isin("malformed", "not_object", "collector_error"))
+
+    def columns_of(line: DumpLine) -> dict[str, Column]:
+        reason = F.coalesce(line.rejection, F.when(line.error.isNotNull(), "collector_error"))
+        return {"reason": reason, "line_chars": line.line_chars, "line_start": F.substring(line.text, 1, EXCERPT_CHARS)}
+
+    return parse_lines(lines.select(*LINE_KEY, "line_text"), columns_of).where(F.col("reason").isNotNull())
 
 
 def size_flags(lines: DataFrame, divisors: Sequence[int] = (1,), limits: SizeLimits = DEFAULT_LIMITS) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nodelens.audits import dumps, polls, shredded, traces
 from nodelens.operators.traces import classify, stamped_lines
 from nodelens.sources.feeds import Feeds
+from nodelens.sources.inputs import Input, open_input
 
 
 def dump_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +38,10 @@ def hex_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return shredded.decoding_losses(Feeds(spark, data_dir).raw("shredded_txs"))
 
 
-def snapshot_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_count_reconciliation(spark: SparkSession, data: Input) -> DataFrame:
     """Reported pool sizes beside the transactions that were shredded."""
-    feeds = Feeds(spark, data_dir)
-    return shredded.count_reconciliation(feeds.summaries, feeds.transactions)
+    source = open_input(spark, data)
+    return shredded.count_reconciliation(source.summaries, source.transactions)
 
 
 def classify_trace_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def memstats_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.memory_record_verdicts(Feeds(spark, data_dir).memory_files)
 
 
-def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_gaps(spark: SparkSession, data: Input) -> DataFrame:
     """The pauses of over 30 seconds in each node's pool and memory feeds."""
-    feeds = Feeds(spark, data_dir)
-    return polls.outages(feeds.summaries, feeds.memory_series)
+    source = open_input(spark, data)
+    return polls.outages(source.summaries, source.memory_series)

@@ -27,6 +27,7 @@ from nodelens.plans.shred import shred_dumps
 from nodelens.plans.trace_load import load_trace_folders
 from nodelens.rules import DEFAULT_RULES, Rule, rules_from_table
 from nodelens.session import build_session
+from nodelens.sources.inputs import Input, StoredTables
 from nodelens.sources.logs import DEFAULT_NODE
 from nodelens.streaming.memory import start_memory_samples
 from nodelens.streaming.mempool import start_mempool_tables
@@ -44,6 +45,11 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def named_reports() -> dict[str, Callable[[SparkSession, Input], DataFrame]]:
+    """Those of the named queries that also run on the stored tables."""
+    return {name: query for name, query in named_queries().items() if Input in inspect.get_annotations(query).values()}
+
+
 _ARGUMENTS = {
     "captures": {"help": "Parquet table of captured replies"},
     "logs": {"help": "folder of logs, or a glob of folders"},
@@ -54,7 +60,8 @@ _ARGUMENTS = {
     "checkpoint": {"help": "folder in which the stream records its progress"},
     "statement": {"help": "a Spark SQL query over the six tables"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(named_queries()), "metavar": "name"},
-    "feeds": {"help": "folder of feed tables or, for most reports, of result tables"},
+    "report": {"help": "one of: %(choices)s", "choices": sorted(named_reports()), "metavar": "report"},
+    "feeds": {"help": "folder of feed tables"},
     "--node": {"help": "node of the files that lie below no node_id=<n> folder", "type": int, "default": DEFAULT_NODE},
     "--rules": {"help": "Parquet table of rule_no, needle, metric_name to use in place of the built-in rules"},
     "--year": {"help": "year of the trace files whose path holds no date", "type": int, "default": DEFAULT_YEAR},
@@ -140,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(
         "watch-traces logs base checkpoint --node --rules --year --every",
-        "keep the discard counts current as trace logs land",
+        "keep the discard counts and their summary current as trace logs land",
         _watch_traces,
     )
     command(
@@ -155,9 +162,14 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(
         "query name feeds --output --rows",
-        "run a named job, audit, report or model",
+        "run a named job, audit, report or model on feed tables",
         lambda spark, a: named_queries()[a.name](spark, a.feeds),
     )
+    command(
+        "report report base --rules --output --rows",
+        "run a named report or model on the stored tables",
+        lambda spark, a: named_reports()[a.report](spark, StoredTables(spark, a.base, _rules(spark, a.rules))),
+    )
     return parser
 
 

@@ -1,7 +1,7 @@
 """Strict JSON on top of Spark's lenient parser.
 
 Left alone, ``from_json`` accepts single quotes, ``NaN`` and trailing text, returns what it could
-read of a damaged value, and gives up on strings of more than 20 million characters. A cut or glued
+read of a damaged value, and gives up on long strings and deep nesting. A cut or glued
 log line would then pass for a record, and a large encoded pool would be lost.
 """
 
@@ -21,6 +21,7 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "_damaged",
 }
 
@@ -94,6 +95,25 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
+def member_type(container: Column, name: str, text: Column) -> Column:
+    """The JSON type of an object's member that was read as ``text``; null if that is null.
+
+    The text does not show whether it was quoted. So the object is asked for the member as the type that
+    the text looks like, and only a string does not fit that.
+    """
+
+    def if_it_fits(kind: str, type_name: str) -> Column:
+        fits = parse_partial(container, struct_of({name: kind}))[name].isNotNull()
+        return F.when(fits, type_name).otherwise("string")
+
+    return (
+        F.when(text.startswith("{"), if_it_fits(ANY_OBJECT, "object"))
+        .when(text.startswith("["), if_it_fits("array<string>", "array"))
+        .when(text.isin("true", "false"), if_it_fits("boolean", "boolean"))
+        .when(text.isNotNull(), if_it_fits("double", "number"))
+    )
+
+
 def to_integer(value: Column) -> Column:
     """A variant as a bigint, or null.
 

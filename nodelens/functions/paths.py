@@ -31,6 +31,11 @@ def source_key(name: Column) -> Column:
     return F.regexp_replace(name, r"[^\p{L}\p{N}_-]", "_")
 
 
+def path_hash(path: Column | str) -> Column:
+    """A short text that stands for a whole path, also for a null one."""
+    return F.hex(F.xxhash64(path))
+
+
 def year_from_path(path: Column | str, default_year: int = DEFAULT_YEAR) -> Column:
     """The year, as text, of the first date anywhere in the path."""
     return F.regexp_extract(F.concat(path, F.lit(f"/{default_year:04d}-01-01")), _DATE_IN_PATH, 1)

@@ -1,4 +1,4 @@
-"""The models, learned from a folder of feed tables."""
+"""The models, learned from a folder of feed tables or, but for the templates, from the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,23 +9,24 @@ from nodelens.models.memory_cost import fit_memory_cost
 from nodelens.models.segments import assign_segments, sender_profiles
 from nodelens.models.templates import mine_templates
 from nodelens.sources.feeds import Feeds
+from nodelens.sources.inputs import Input, open_input
 
 
-def memory_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def memory_load_model(spark: SparkSession, data: Input) -> DataFrame:
     """How much memory a pending, queued or set-code transaction and a discard cost a node."""
-    return fit_memory_cost(node_minute_timeline(spark, data_dir))
+    return fit_memory_cost(node_minute_timeline(spark, data))
 
 
 def lingering_transaction_model(
-    spark: SparkSession, data_dir: str, train_before: str = "2026-01-01T00:00:00Z"
+    spark: SparkSession, data: Input, train_before: str = "2026-01-01T00:00:00Z"
 ) -> DataFrame:
     """The probability that a transaction stays for over a minute, learned from those seen earlier."""
-    return predict_lingering(Feeds(spark, data_dir).transactions, train_before)
+    return predict_lingering(open_input(spark, data).transactions, train_before)
 
 
-def sender_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_segments(spark: SparkSession, data: Input) -> DataFrame:
     """Each sender's profile and the one of five behavioural segments that it falls into."""
-    return assign_segments(sender_profiles(Feeds(spark, data_dir).transactions))
+    return assign_segments(sender_profiles(open_input(spark, data).transactions))
 
 
 def trace_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def trace_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_templates(Feeds(spark, data_dir).raw("trace_lines"))
 
 
-def node_incident_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_incident_detection(spark: SparkSession, data: Input) -> DataFrame:
     """The episodes in which a node behaved unusually, with their likely cause."""
-    feeds = Feeds(spark, data_dir)
-    return detect_incidents(feeds.snapshots, feeds.events, feeds.memory_series)
+    source = open_input(spark, data)
+    return detect_incidents(source.snapshots, source.events, source.memory_series)

@@ -18,10 +18,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nodelens.functions.binding import bind
+from nodelens.functions.json_syntax import hide_depth, hide_fractions, restore_depth, restore_fractions, syntax_error
 from nodelens.functions.json_values import (
     ANY_OBJECT,
     is_json,
-    is_string,
+    is_json_object,
+    member_type,
     member_values,
     nested_objects,
     parse_partial,
@@ -36,7 +38,8 @@ from nodelens.schemas import POOL_STATUSES
 # How much of a line is quoted when it is reported.
 EXCERPT_CHARS = 200
 
-_SCALAR_MEMBERS = {"timestamp": "string", "pending_count": "variant", "queued_count": "variant", "error": "string"}
+_TEXT_MEMBERS = {"timestamp": "string", "error": "string"}
+_COUNT_MEMBERS = {"pending_count": "variant", "queued_count": "variant"}
 
 
 @dataclass(frozen=True)
@@ -133,20 +136,49 @@ class DumpLine:
 
         return F.concat(*map(tagged, POOL_STATUSES))
 
+    @property
+    def rejection(self) -> Column:
+        """Why a line that is not blank is no record: ``malformed`` or ``not_object``; else null."""
+        reason = F.when(is_json(self.text), "not_object").otherwise("malformed")
+        return F.when((self.text != "") & ~self.is_record, reason)
+
     @property
     def issues(self) -> Column:
-        """What there is to report about the line, each as ``reason, line_chars, line_start``."""
-        problem = (
-            F.when(self.text == "", None)
-            .when(~self.is_record, F.when(is_json(self.text), "not_object").otherwise("malformed"))
-            .when(self.error.isNotNull(), "collector_error")
-            .when(self._payload.is_too_large, "payload_too_large")
-            .when(self.pools.isNull(), "bad_payload")
-        )
-        warning = F.when(_longer_than(self.text, self._limits.line_warning), "large_line")
-        excerpt = self.line_chars.alias("line_chars"), F.substring(self.text, 1, EXCERPT_CHARS).alias("line_start")
-        reasons = F.array_compact(F.array(problem, warning))
-        return F.transform(reasons, lambda reason: F.struct(reason.alias("reason"), *excerpt))
+        """What there is to report: why the line or its payload is skipped, and whether it is a ``large_line``.
+
+        Each issue has a ``problem``, the ``payload_type``, an ``excerpt`` from the start of the payload if that
+        is a bad string and else of the line, a ``parser_error``, and ``line_chars``.
+        """
+        payload = self._payload
+
+        def issue(problem: Column, payload_type: Column, text: Column) -> Column:
+            return F.struct(
+                problem.alias("problem"),
+                payload_type.alias("payload_type"),
+                F.substring(text, 1, EXCERPT_CHARS).alias("excerpt"),
+                F.when(problem.endswith("malformed"), syntax_error(text)).alias("parser_error"),
+                self.line_chars.alias("line_chars"),
+            )
+
+        def listed(payload_type: Column) -> Column:
+            skipped = (
+                F.when(~self.is_record, self.rejection)
+                .when(self.pools.isNotNull(), None)
+                .when(payload_type.isNull(), "no_payload")
+                .when(payload_type != "string", "wrong_type")
+                .when(_longer_than(payload.text, self._limits.encoded_payload), "payload_too_large")
+                .when(is_json(payload.text), "payload_not_object")
+                .otherwise("payload_malformed")
+            )
+            warning = F.when(_longer_than(self.text, self._limits.line_warning), "large_line")
+            return F.transform(
+                F.array_compact(F.array(skipped, warning)),
+                lambda problem: issue(
+                    problem, payload_type, F.when(problem.startswith("payload_"), payload.text).otherwise(self.text)
+                ),
+            )
+
+        return bind(F.when(self.pools.isNull(), payload.json_type), listed)
 
     def senders(self, status: str) -> Column:
         """One element per sender of a pool: its transactions by nonce, or null if it is no object."""
@@ -172,40 +204,57 @@ def parse_line(raw_text: Column, use: Callable[[DumpLine], Column], detail: Deta
         return bind(regular, lambda parsed: second_attempt(text, parsed))
 
     def second_attempt(text: Column, regular: Column) -> Column:
-        irregular = F.when(regular.isNull(), parse_strict(text, _record_type("string")))
-        return bind(irregular, lambda parsed: settle_payload(text, regular, parsed))
+        return bind(F.when(regular.isNull(), _parse_irregular(text)), lambda parsed: settle(text, regular, parsed))
 
-    def settle_payload(text: Column, regular: Column, irregular: Column) -> Column:
-        payload = _irregular_payload(text, irregular["snapshot"], limits)
+    def settle(text: Column, regular: Column, irregular: Column) -> Column:
+        payload = _IrregularPayload(irregular["snapshot"], member_type(text, "snapshot", irregular["snapshot"]))
+        is_too_large = _longer_than(payload.text, limits.encoded_payload) & payload.is_string
         reparsed = F.coalesce(_parse_regular(payload.text, pools_type, detail), _parse_by_level(payload.text, detail))
-        pools = F.coalesce(regular["snapshot"], F.when(~payload.is_too_large, reparsed))
+        pools = F.coalesce(regular["snapshot"], F.when(~is_too_large, reparsed))
         if detail is JSON_TEXT:
-            pools = _map_transactions(pools, lambda level: level, lambda body: F.when(body.startswith("{"), body))
+            pools = bind(pools, lambda parsed: _as_written(text, parsed))
         return bind(pools, lambda parsed: use(DumpLine(text, parsed, regular, irregular, payload, limits)))
 
     return bind(raw_text, lambda raw: bind(strip(raw), first_attempt))
 
 
 class _IrregularPayload(NamedTuple):
-    """The payload of a line that needed the second attempt. For any other line its text is null."""
+    """The payload of a line that needed the second attempt. For any other line both fields are null."""
 
     text: Column
-    is_string: Column
-    is_too_large: Column
+    json_type: Column
 
-
-def _irregular_payload(line: Column, text: Column, limits: SizeLimits) -> _IrregularPayload:
-    """Parsed as text, a payload no longer shows whether it was quoted, so the line is asked again."""
-    as_object = parse_partial(line, struct_of({"snapshot": ANY_OBJECT}))["snapshot"]
-    as_variant = parse_partial(line, struct_of({"snapshot": "variant"}))["snapshot"]
-    # A variant holds 128 MiB at most. Whatever is larger and no object is taken for a string.
-    quoted = F.when(text.startswith("{"), as_object.isNull()).otherwise(F.coalesce(is_string(as_variant), F.lit(True)))
-    quoted = text.isNotNull() & quoted
-    return _IrregularPayload(text, quoted, _longer_than(text, limits.encoded_payload) & quoted)
+    @property
+    def is_string(self) -> Column:
+        return self.json_type == "string"
 
 
 def _record_type(payload_type: str) -> str:
-    return struct_of({**_SCALAR_MEMBERS, "snapshot": payload_type})
+    return struct_of({**_TEXT_MEMBERS, "snapshot": payload_type, **_COUNT_MEMBERS})
+
+
+def _parse_irregular(text: Column) -> Column:
+    """Any JSON object, with its payload as text. A count that no variant can hold costs only that count."""
+    shallow = F.when(is_json_object(text), hide_depth(text))
+    record = parse_partial(shallow, struct_of({**_TEXT_MEMBERS, "snapshot": "string"}))
+    for name, kind in _COUNT_MEMBERS.items():
+        record = bind(record, lambda r: r.withField(name, parse_partial(text, struct_of({name: kind}))[name]))
+    return F.coalesce(parse_strict(text, _record_type("string")), record)
+
+
+def _as_written(line: Column, pools: Column) -> Column:
+    """The texts of the transactions that are objects, with every number as the line spells it.
+
+    The parser rounds a fraction to a double. The rare line in which it may have done so is parsed again
+    with its fractions hidden, first in the line and then in the payload, which may have been a string.
+    """
+    texts = F.map_values(pools)
+    for _ in range(2):
+        texts = F.flatten(F.transform(F.array_compact(texts), F.map_values))
+    may_be_rounded = F.exists(texts, lambda text: text.contains(".") | text.contains("Infinity"))
+    payload = hide_fractions(parse_partial(hide_fractions(line), struct_of({"snapshot": "string"}))["snapshot"])
+    objects = _map_transactions(pools, lambda level: level, lambda tx: F.when(tx.startswith("{"), restore_depth(tx)))
+    return F.coalesce(F.when(may_be_rounded, _map_transactions(payload, nested_objects, restore_fractions)), objects)
 
 
 def _parse_regular(text: Column, kind: str, detail: Detail) -> Column:

@@ -48,13 +48,18 @@ def header_of(line: DumpLine) -> dict[str, Column]:
     return {name: getattr(line, name) for name in _HEADER_FIELDS}
 
 
+def header_columns(lines: DataFrame) -> list[str]:
+    """The columns that say where one of these lines is, and those of :func:`header_of`."""
+    return [*(name for name in (*LINE_KEY, "line_position") if name in lines.columns), *_HEADER_FIELDS]
+
+
 def snapshot_summaries(headers: DataFrame) -> DataFrame:
     """One summary per record, whatever its payload holds. A failed poll has the counts 0 and 0."""
     return headers.where("is_record").withColumnRenamed("file_path", "original_source_file")
 
 
 def line_issues(headers: DataFrame) -> DataFrame:
-    """One row per line and reason to report it, with the line's length and start."""
+    """One row per line and problem to report; see ``DumpLine.issues``."""
     return headers.select(*LINE_KEY, F.inline("issues"))
 
 
@@ -82,7 +87,6 @@ def shred_with_headers(lines: DataFrame, limits: SizeLimits = DEFAULT_LIMITS) ->
     transactions still gets that row, with a null ``pool_status``.
     """
     records = parse_lines(lines, lambda line: header_of(line) | {"transactions": line.transactions}, MEMBERS, limits)
-    place = (name for name in (*LINE_KEY, "line_position") if name in lines.columns)
     is_first_row = F.coalesce("entry_no", F.lit(0)) == 0
     return records.select("*", F.posexplode_outer("transactions").alias("entry_no", "entry")).select(
         "node_id",
@@ -90,5 +94,5 @@ def shred_with_headers(lines: DataFrame, limits: SizeLimits = DEFAULT_LIMITS) ->
         "snapshot_timestamp",
         F.col("file_path").alias("original_source_file"),
         "entry.pool_status",
-        F.when(is_first_row, F.struct(*place, *_HEADER_FIELDS)).alias("header"),
+        F.when(is_first_row, F.struct(*header_columns(lines))).alias("header"),
     )

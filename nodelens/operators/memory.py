@@ -28,6 +28,9 @@ RECORD_ORDER = ["source_file", "part_no", "record_no"]
 _REQUIRED_FIGURES = {"Alloc": "alloc_bytes", "Sys": "sys_bytes", "NumGC": "num_gc"}
 
 RECORD_STAMP = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}"
+# A stamp whose year cannot be the end of another one, and a character that every stamp holds.
+RECORD_START = rf"(?={RECORD_STAMP})(?<![+-]\d\d:\d?)"
+STAMP_LANDMARK = "T"
 
 
 def split_records(files: DataFrame) -> DataFrame:

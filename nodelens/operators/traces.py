@@ -94,6 +94,29 @@ def timed_events(events: DataFrame) -> DataFrame:
     return where_known(events, "event_time")
 
 
+def counted_events(summary: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``geth_metrics_summary`` as pool events at the start of their minute, each with an ``event_count``.
+
+    The per-minute reports take these in place of the lines. A metric is ascribed to its first rule.
+    """
+    metric = F.col("metric_name")
+    kind = F.when(metric == UNDERPRICED_METRIC, "underpriced").when(metric == REPLACED_METRIC, "replaced")
+    rule_numbers = (F.when(metric == rule.metric_name, rule.rule_no) for rule in sorted(rules))
+    return summary.withColumnRenamed("total_count", "event_count").withColumns(
+        {
+            "event_time": parse_instant(F.concat(F.translate("timestamp", " ", "T"), F.lit(":00Z"))),
+            "event_kind": kind.otherwise("invalid"),
+            "rule_no": F.coalesce(*rule_numbers, F.lit(None)).cast("bigint"),
+        }
+    )
+
+
+def total_events(events: DataFrame, condition: Column | None = None) -> Column:
+    """The aggregate number of events, or of those that meet a condition, in lines or in :func:`counted_events`."""
+    weight = F.col("event_count") if "event_count" in events.columns else F.lit(1)
+    return F.sum(weight if condition is None else F.when(condition, weight).otherwise(0))
+
+
 def count_per_minute(events: DataFrame) -> DataFrame:
     """The ``geth_metrics`` table: events per node, minute, metric and file. Empty minutes have no row."""
     counts = events.groupBy(*METRIC_KEY).count()

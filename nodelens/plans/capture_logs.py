@@ -7,7 +7,7 @@ from nodelens.operators.memory import MEMORY_FILE_PREFIX
 from nodelens.plans.reports import Report, report
 from nodelens.sinks.lines import append_lines
 from nodelens.sources.logs import LogFolders
-from nodelens.storage import matching_folders
+from nodelens.storage import has_folder
 
 # A memory log is cheapest to read in one piece, so it is rotated after a day's worth of polls.
 RECORDS_PER_MEMORY_LOG = 8640
@@ -30,4 +30,4 @@ def append_memory_responses(responses: DataFrame, folder: str) -> Report:
 def read_memory_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The files that :func:`append_memory_responses` has written, ready for the memory load."""
     nodes = f"{folder}/node_id=*"
-    return LogFolders(spark, nodes if matching_folders(spark, nodes) else folder, MEMORY_FILE_PREFIX).whole_files()
+    return LogFolders(spark, nodes if has_folder(spark, nodes) else folder, MEMORY_FILE_PREFIX).whole_files()

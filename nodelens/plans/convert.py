@@ -1,8 +1,8 @@
 """Converting shredded rows into the ``transactions``, ``authorizations`` and ``snapshots`` tables.
 
-The tables are partitioned by the UTC date of the snapshot. A run replaces the dates that it holds
-and keeps all others, so it must be given all input, of all nodes, for its dates.
-Repeating a run, also one that was stopped, gives the same tables.
+The tables are partitioned by the UTC date of the snapshot. A run on files replaces the rows of its own
+source files. A run on DataFrames replaces the dates that it holds, so it must be given all input, of all
+nodes, for them. Repeating a run, also one that was stopped, gives the same tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +15,30 @@ from nodelens.operators.transactions import (
     set_code_counts,
     with_set_code_counts,
 )
+from nodelens.plans.partial_load import replace_sources
 from nodelens.plans.reports import Report, report
 from nodelens.schemas import AUTHORIZATIONS, SNAPSHOTS, TRANSACTIONS
 from nodelens.session import side_by_side
 from nodelens.sinks.tables import replace_days_by_nothing, replace_partitions
 from nodelens.sources.logs import DEFAULT_NODE, Paths
-from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions
-from nodelens.sources.tables import read_days
-
-Days = set[str | None]
+from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions, shredded_sources
+from nodelens.sources.tables import Days, read_days
+from nodelens.storage import persisted
 
 
 def convert_shredded(
     spark: SparkSession, transaction_paths: Paths, summary_paths: Paths, base: str, node_id: int = DEFAULT_NODE
 ) -> Report:
-    """Convert shredded JSON lines: whole datasets, or some of their date folders."""
-    shredded = read_shredded_transactions(spark, transaction_paths, node_id)
-    return convert(shredded, read_shredded_summaries(spark, summary_paths, node_id), base)
+    """Convert whole shredded datasets, or any of their folders; see :mod:`nodelens.plans.partial_load`."""
+    with (
+        persisted(decode_transactions(read_shredded_transactions(spark, transaction_paths, node_id))) as transactions,
+        persisted(decode_summaries(read_shredded_summaries(spark, summary_paths, node_id))) as summaries,
+    ):
+        return replace_sources(transactions, summaries, shredded_sources(spark, summary_paths, node_id), base)
 
 
 def convert(shredded: DataFrame, summaries: DataFrame, base: str) -> Report:
-    """Write the three tables below ``base``."""
+    """Write the three tables below ``base``, replacing whole dates."""
     return write_mempool_tables(decode_transactions(shredded), decode_summaries(summaries), base)
 
 

@@ -110,33 +110,30 @@ def partition_sizes(spark: SparkSession, base: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 
 
-def daily_mempool_totals(spark: SparkSession, base: str) -> DataFrame:
-    """What the three mempool tables hold for each node and day that has a snapshot."""
+def daily_mempool_totals(spark: SparkSession, base: str, *figures: str) -> DataFrame:
+    """What the three mempool tables hold for each node and day that has a snapshot: the named figures, or all."""
     snapshots, transactions, authorizations = (
         read_table(spark, base, table).groupBy("node_id", _day_text())
         for table in (SNAPSHOTS, TRANSACTIONS, AUTHORIZATIONS)
     )
     key = ["node_id", "day_text"]
+    snapshot_totals = snapshots.agg(
+        F.count("*").alias("snapshot_rows"),
+        F.count_distinct("original_source_file").alias("source_files"),
+        F.try_sum("pending_count").alias("pending_total"),
+        F.sum("type4_tx_count").alias("type4_total"),
+    )
     transaction_totals = transactions.agg(
         F.count("*").alias("transaction_rows"),
         F.count_if("is_eip7702").alias("type4_rows"),
         F.sum("input_data_size_bytes").alias("calldata_bytes"),
     )
-    return (
-        snapshots.agg(F.count("*").alias("snapshot_rows"), F.try_sum("pending_count").alias("pending_total"))
-        .join(transaction_totals, key, "left")
+    totals = (
+        snapshot_totals.join(transaction_totals, key, "left")
         .join(authorizations.agg(F.count("*").alias("authorization_rows")), key, "left")
         .fillna(0, ["transaction_rows", "type4_rows", "authorization_rows", "calldata_bytes"])
-        .select(
-            *key,
-            "snapshot_rows",
-            "transaction_rows",
-            "type4_rows",
-            "authorization_rows",
-            "pending_total",
-            "calldata_bytes",
-        )
     )
+    return totals.select(*key, *figures) if figures else totals
 
 
 def shredded_counts(files: DataFrame, summaries: DataFrame, transactions: DataFrame) -> DataFrame:

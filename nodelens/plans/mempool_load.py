@@ -1,16 +1,21 @@
 """The whole mempool job: from raw dumps to the three tables, parsing each line once."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nodelens.functions.paths import path_hash
 from nodelens.operators.dump_lines import DEFAULT_LIMITS, SizeLimits
 from nodelens.operators.dumps import shred_with_headers, snapshot_summaries
 from nodelens.operators.transactions import decode_summaries, decode_transactions
 from nodelens.plans.convert import write_mempool_tables
+from nodelens.plans.partial_load import replace_sources
 from nodelens.plans.reports import Report, report
 from nodelens.plans.shred import count_lines, save_issues
 from nodelens.session import side_by_side
-from nodelens.sources.logs import DEFAULT_NODE, Paths, read_lines
+from nodelens.sources.logs import DEFAULT_NODE, Paths, all_files, as_lines, as_listing
 from nodelens.storage import persisted
 
 
@@ -34,18 +39,24 @@ class DecodedDumps:
 def load_dumps(
     spark: SparkSession, paths: Paths, base: str, node_id: int = DEFAULT_NODE, limits: SizeLimits = DEFAULT_LIMITS
 ) -> Report:
-    """Load plain or gzip dump files, or all files in folders; see :func:`load_dump_lines`."""
-    return load_dump_lines(read_lines(spark, paths, node_id), base, limits)
+    """Load plain or gzip dump files, or all files in folders; see :mod:`nodelens.plans.partial_load`."""
+    files = all_files(spark, paths)
+    listed = as_listing(files, node_id).withColumn("path_hash", path_hash("file_path"))
+    return _load(as_lines(files, node_id), base, limits, partial(replace_sources, listed=listed))
 
 
 def load_dump_lines(lines: DataFrame, base: str, limits: SizeLimits = DEFAULT_LIMITS) -> Report:
-    """Write the three tables below ``base``, replacing dates as :mod:`nodelens.plans.convert` does."""
+    """Write the three tables below ``base``, replacing the whole dates that the lines hold."""
+    return _load(lines, base, limits, partial(write_mempool_tables, from_same_lines=True))
+
+
+def _load(lines: DataFrame, base: str, limits: SizeLimits, write: Callable[..., Report]) -> Report:
     with persisted(decode_dumps(lines, limits)) as rows:
         decoded = DecodedDumps(rows)
         counts = count_lines(decoded.headers)
         written, issues_path = side_by_side(
             lines.sparkSession,
-            lambda: write_mempool_tables(decoded.transactions, decoded.summaries, base, from_same_lines=True),
+            lambda: write(decoded.transactions, decoded.summaries, base=base),
             lambda: save_issues(decoded.headers, base) if counts["issues"] else None,
         )
     return report(issues_path, **counts) | written

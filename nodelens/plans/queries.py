@@ -6,6 +6,7 @@ Each function runs a job into a new folder below ``spark.checkpoint.dir`` and re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nodelens.analytics.timeline import discards_by_load
 from nodelens.operators.captures import logged_memory_polls, logged_polls
 from nodelens.operators.literals import literal_rows
 from nodelens.plans import capture_logs, inspection
@@ -13,11 +14,12 @@ from nodelens.plans.convert import convert, convert_shredded, write_authorizatio
 from nodelens.plans.memory_load import rebuild_samples
 from nodelens.plans.mempool_load import load_dump_lines
 from nodelens.plans.refresh import refresh
-from nodelens.plans.shred import shred_lines
+from nodelens.plans.shred import read_issues, shred_lines
 from nodelens.plans.trace_load import rebuild_metrics, rebuild_summary
 from nodelens.schemas import AUTHORIZATIONS, GETH_METRICS, GETH_METRICS_SUMMARY, MEMSTATS, SNAPSHOTS, TRANSACTIONS
 from nodelens.session import side_by_side
 from nodelens.sources.feeds import Feeds
+from nodelens.sources.inputs import Input, StoredTables
 from nodelens.sources.logs import read_lines
 from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions
 from nodelens.sources.tables import read_table
@@ -74,6 +76,12 @@ def shred_dump_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_shredded_summaries(spark, summaries)
 
 
+def shred_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shred the dumps; the stored report of each skipped line or payload: where it is, what is wrong, how it starts."""
+    outcome = shred_lines(Feeds(spark, data_dir).dump_lines, *_shredded_folders(spark))
+    return read_issues(spark, outcome).where(F.col("problem") != "large_line").drop("line_chars")
+
+
 def scan_shredded_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shred the dumps; each written transaction as the converter reads it, still undecoded."""
     transactions, _ = _shred(Feeds(spark, data_dir))
@@ -178,6 +186,18 @@ def memstats_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, base, MEMSTATS)
 
 
+def discards_by_set_code_load(spark: SparkSession, data: Input) -> DataFrame:
+    """Which discard reasons rise with a pool's set-code load. From feeds, the two tables it reads are stored first."""
+    if not isinstance(data, StoredTables):
+        feeds, data = Feeds(spark, data), StoredTables(spark, new_work_folder(spark, "tables"))
+        side_by_side(
+            spark,
+            lambda: write_snapshots(feeds.summaries, feeds.transactions, data.base),
+            lambda: _write_trace_tables(feeds, data.base),
+        )
+    return discards_by_load(data.snapshots, data.metrics_summary)
+
+
 def full_refresh_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all six tables from the three raw feeds; the number of files or rows at each stage."""
     feeds, base = Feeds(spark, data_dir), new_work_folder(spark, "tables")
@@ -197,9 +217,13 @@ def sql_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.run_sql(spark, base, inspection.DAILY_OVERVIEW)
 
 
+def _shredded_folders(spark: SparkSession) -> tuple[str, str]:
+    folder = new_work_folder(spark, "shredded")
+    return f"{folder}/transactions", f"{folder}/snapshots"
+
+
 def _shred(feeds: Feeds) -> tuple[str, str]:
-    folder = new_work_folder(feeds.spark, "shredded")
-    folders = f"{folder}/transactions", f"{folder}/snapshots"
+    folders = _shredded_folders(feeds.spark)
     shred_lines(feeds.dump_lines, *folders)
     return folders
 

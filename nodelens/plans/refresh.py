@@ -28,7 +28,7 @@ def refresh_from_files(
 ) -> Report:
     """Load dump files, and the trace and memory logs in ``log_folders``, into the tables below ``base``.
 
-    The mempool tables are replaced date by date, the three log tables as a whole.
+    The mempool tables are replaced file by file, the three log tables as a whole.
     """
     mempool, traces, memory = side_by_side(
         spark,

@@ -9,15 +9,17 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodelens.functions.json_values import to_json_with_nulls
+from nodelens.functions.json_values import parse_partial, to_json_with_nulls
 from nodelens.operators import dumps
-from nodelens.operators.dump_lines import DEFAULT_LIMITS, DumpLine, SizeLimits
+from nodelens.operators.dump_lines import DEFAULT_LIMITS, JSON_TEXT, DumpLine, SizeLimits
 from nodelens.plans.reports import Report, report
-from nodelens.schemas import SUMMARY_MEMBERS
+from nodelens.schemas import LINE_ISSUES, SUMMARY_MEMBERS
 from nodelens.session import side_by_side
-from nodelens.sinks.lines import SOURCE_FOLDERS, replace_lines_by_source, with_source_folders
-from nodelens.sources.logs import DEFAULT_NODE, Paths, read_lines, with_line_numbers
-from nodelens.storage import persisted
+from nodelens.sinks.lines import SCRATCH_DATE, replace_lines_by_source, with_source_folders
+from nodelens.sources.logs import DEFAULT_NODE, Paths, all_files, as_lines, as_listing, with_line_numbers
+from nodelens.storage import exists, persisted, scratch_folder
+
+_FILE_KEY = ["node_id", "file_path"]
 
 
 def shred_dumps(
@@ -29,33 +31,37 @@ def shred_dumps(
     limits: SizeLimits = DEFAULT_LIMITS,
 ) -> Report:
     """Shred plain or gzip dump files, or all files in folders; see :func:`shred_lines`."""
-    return shred_lines(read_lines(spark, paths, node_id), transactions_folder, summaries_folder, limits)
+    files = all_files(spark, paths)
+    return shred_lines(as_lines(files, node_id), transactions_folder, summaries_folder, limits, as_listing(files, node_id))
 
 
 def shred_lines(
-    lines: DataFrame, transactions_folder: str, summaries_folder: str, limits: SizeLimits = DEFAULT_LIMITS
+    lines: DataFrame,
+    transactions_folder: str,
+    summaries_folder: str,
+    limits: SizeLimits = DEFAULT_LIMITS,
+    listing: DataFrame | None = None,
 ) -> Report:
-    """Write both datasets. A rerun replaces the output of the files it is given, and no other.
+    """Write both datasets. A rerun replaces the output of the files that have lines or are in ``listing``.
 
-    The transactions are as large as the input, so they are never cached: a light first pass keeps
-    one small row per line, and a second one streams the transactions to their files.
+    The input is read and parsed once. That pass streams the transactions to their files, and leaves one
+    small header per line in a scratch folder beside them. Summaries and issues follow from the headers.
     """
-
-    def header_with_yields(line: DumpLine) -> dict[str, Column]:
-        yields = {"snapshots": line.is_record.cast("int"), "transactions": F.size(line.transactions)}
-        return dumps.header_of(line) | yields
-
-    lines = with_source_folders(lines)
-    with persisted(dumps.parse_lines(lines, header_with_yields, limits=limits)) as headers:
+    spark, scratch_prefix = lines.sparkSession, f"{transactions_folder.rstrip('/')}/snapshot_date={SCRATCH_DATE}"
+    with (
+        scratch_folder(spark, scratch_prefix) as scratch,
+        persisted(_write_transactions(lines, transactions_folder, scratch, limits)) as headers,
+    ):
         counts = count_lines(headers, "snapshots", "transactions")
-        transactions = dumps.transaction_texts(lines, limits)
-        transactions = transactions.withColumn("line_text", dumps.json_with_lineage(F.col("body")))
+        yields = headers.select(*_FILE_KEY, "snapshots", "transactions")
+        if listing is not None:
+            yields = yields.union(listing.select(*_FILE_KEY, F.lit(0), F.lit(0)))
         summary_json = to_json_with_nulls({name: F.col(name) for name in SUMMARY_MEMBERS})
-        summaries = dumps.snapshot_summaries(headers).withColumn("line_text", summary_json)
+        summaries = dumps.snapshot_summaries(headers).select("node_id", "original_source_file", summary_json)
         *_, issues_path = side_by_side(
-            lines.sparkSession,
-            lambda: _write(transactions, _files_without(headers, "transactions"), transactions_folder),
-            lambda: _write(summaries, _files_without(headers, "snapshots"), summaries_folder),
+            spark,
+            lambda: _write(_blank_lines(yields, "transactions"), transactions_folder),
+            lambda: _write(_blank_lines(yields, "snapshots").union(summaries), summaries_folder),
             lambda: save_issues(headers, summaries_folder) if counts["issues"] else None,
         )
     return report(issues_path, **counts)
@@ -64,7 +70,7 @@ def shred_lines(
 def count_lines(headers: DataFrame, *amounts: str) -> dict[str, int]:
     """The numbers of ``dump_files`` and ``issues`` among parsed lines, and the sums of further columns."""
     totals = headers.agg(
-        F.count_distinct("node_id", "file_path").alias("dump_files"),
+        F.count_distinct(*_FILE_KEY).alias("dump_files"),
         *(F.sum(name).alias(name) for name in amounts),
         F.sum(F.size("issues")).alias("issues"),
     )
@@ -78,11 +84,41 @@ def save_issues(headers: DataFrame, folder: str) -> str:
     return path
 
 
-def _files_without(headers: DataFrame, amount: str) -> DataFrame:
-    return headers.groupBy(*SOURCE_FOLDERS).agg(F.sum(amount).alias(amount)).where(F.col(amount) == 0).drop(amount)
+def read_issues(spark: SparkSession, outcome: Report) -> DataFrame:
+    """The issues that a run stored; no rows if it had none."""
+    return spark.read.schema(LINE_ISSUES.schema).parquet(*filter(None, [outcome.issues_path]))
+
 
+def _write_transactions(lines: DataFrame, folder: str, scratch: str, limits: SizeLimits) -> DataFrame:
+    """Write the transactions, and the headers as one more date folder, ``scratch``. Returns the headers."""
 
-def _write(lines: DataFrame, barren_files: DataFrame, folder: str) -> None:
+    def columns_of(line: DumpLine) -> dict[str, Column]:
+        return dumps.header_of(line) | {"snapshots": line.is_record.cast("int"), "entries": line.transactions}
+
+    parsed = dumps.parse_lines(with_source_folders(lines), columns_of, JSON_TEXT, limits)
+    header = F.struct(*dumps.header_columns(lines), "snapshots", F.size("entries").alias("transactions"))
+    parsed = parsed.withColumn("header", header).withColumnRenamed("file_path", "original_source_file")
+    header_entry = F.struct(F.lit(None).cast("string").alias("pool_status"), F.to_json("header").alias("body"))
+    is_header = F.col("pool_status").isNull()
+    routed = {
+        "snapshot_date": F.when(is_header, scratch.rpartition("=")[2]).otherwise(F.col("snapshot_date")),
+        "node_id": F.when(~is_header, F.col("node_id")),
+        "source_key": F.when(~is_header, F.col("source_key")),
+        "line_text": F.when(is_header, F.col("body")).otherwise(dumps.json_with_lineage(F.col("body"))),
+    }
+    entries = parsed.select("*", F.inline(F.concat(F.array(header_entry), "entries")))
+    replace_lines_by_source(entries.withColumns(routed), folder)
+
+    spark = lines.sparkSession
+    notes = spark.read.text([scratch] if exists(spark, scratch) else [], recursiveFileLookup=True)
+    return notes.select(F.inline(F.array(parse_partial(F.col("value"), dict(parsed.dtypes)["header"]))))
+
+
+def _blank_lines(yields: DataFrame, amount: str) -> DataFrame:
     """A file that yields nothing gets one blank line, or it would keep the output of an earlier run."""
-    blanks = barren_files.withColumn("line_text", F.lit(""))
-    replace_lines_by_source(lines.select(*blanks.columns).unionByName(blanks), folder)
+    totals = yields.groupBy(*_FILE_KEY).agg(F.sum(amount).alias(amount))
+    return totals.where(F.col(amount) == 0).select(*_FILE_KEY, F.lit("").alias("line_text"))
+
+
+def _write(lines: DataFrame, folder: str) -> None:
+    replace_lines_by_source(with_source_folders(lines.hint("rebalance", *_FILE_KEY)), folder)

@@ -52,15 +52,7 @@ DEFAULT_RULES = (
     Rule(20, "authority already reserved", "invalidation_authority_reserved"),
 )
 
-MAX_RULES = 1000
-
 
 def rules_from_table(table: DataFrame) -> tuple[Rule, ...]:
-    """Load rules that are maintained as a table of ``rule_no, needle, metric_name``.
-
-    Rules are parameters that become part of the query plan, so an oversized table is refused.
-    """
-    rows = table.select(*Rule._fields).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"A rule table may hold at most {MAX_RULES} rules.")
-    return tuple(sorted(Rule(*row) for row in rows))
+    """Load rules that are maintained as a table of ``rule_no, needle, metric_name``. They become part of the plan."""
+    return tuple(sorted(Rule(*row) for row in table.select(*Rule._fields).collect()))

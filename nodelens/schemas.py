@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass, replace
 
+from nodelens.operators.merges import Merge, adding_up, keeping_all, keeping_first, sharing_total
+
 # The known members of a pooled transaction as a node spells them, each with its column name.
 TRANSACTION_MEMBERS = {
     "blockHash": "block_hash",
@@ -68,12 +70,16 @@ AUTHORIZATION_LIST = _list_of_strings_named(AUTHORIZATION_MEMBERS.values())
 
 @dataclass(frozen=True)
 class Table:
-    """A stored Parquet table: its folder name, its column types and how its files are laid out."""
+    """A stored Parquet table: its folder name, its column types and how its files are laid out.
+
+    ``merge`` combines the rows of several batches, if a stream keeps the table.
+    """
 
     name: str
     columns: dict[str, str]
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    merge: Merge = keeping_all
 
     @property
     def schema(self) -> str:
@@ -88,10 +94,6 @@ class Table:
         """The same table with one more column. Readers of the original do not see it."""
         return replace(self, columns={**self.columns, name: kind})
 
-    def with_partition(self, name: str, kind: str) -> "Table":
-        """The same table with one more level of folders. Readers of the original do not see it."""
-        return replace(self.with_column(name, kind), partition_by=(*self.partition_by, name))
-
 
 TRANSACTIONS = Table(
     "transactions",
@@ -148,6 +150,7 @@ SNAPSHOTS = Table(
         "snapshot_date": "date",
     },
     partition_by=("snapshot_date",),
+    merge=sharing_total(["node_id", "snapshot_timestamp", "snapshot_date"], "type4_tx_count"),
 )
 
 GETH_METRICS = Table(
@@ -161,6 +164,7 @@ GETH_METRICS = Table(
         "source_file": "string",
     },
     sort_by=("timestamp", "node_id", "metric_name", "source_file"),
+    merge=adding_up("count"),
 )
 
 GETH_METRICS_SUMMARY = Table(
@@ -174,6 +178,7 @@ GETH_METRICS_SUMMARY = Table(
     },
     partition_by=("metric_name",),
     sort_by=("timestamp", "node_id"),
+    merge=adding_up("total_count"),
 )
 
 MEMSTATS = Table(
@@ -187,6 +192,22 @@ MEMSTATS = Table(
         "source_file": "string",
     },
     sort_by=("timestamp", "node_id"),
+    merge=keeping_first(["node_id", "timestamp"], ["source_file"]),
+)
+
+# The dump lines and payloads that were skipped, and the lines that are very large.
+LINE_ISSUES = Table(
+    "line_issues",
+    {
+        "node_id": "bigint",
+        "file_path": "string",
+        "line_no": "bigint",
+        "problem": "string",
+        "payload_type": "string",
+        "excerpt": "string",
+        "parser_error": "string",
+        "line_chars": "bigint",
+    },
 )
 
 MEMPOOL_TABLES = (TRANSACTIONS, AUTHORIZATIONS, SNAPSHOTS)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from nodelens.functions.paths import base_name, folder_date, folder_value, source_key
+from nodelens.functions.paths import base_name, folder_date, folder_value, path_hash, source_key
 
 SOURCE_FOLDERS = ("snapshot_date", "node_id", "source_key")
+# A running job keeps its notes in a folder whose date starts like this. Readers skip it.
+SCRATCH_DATE = "_scratch-"
 
 # File systems allow names of 255 bytes, and a letter may take four.
 _MAX_KEY_CHARS = 50
@@ -34,7 +36,7 @@ def with_source_folders(lines: DataFrame) -> DataFrame:
     path = F.col("file_path")
     name = base_name(path)
     day = folder_date(F.coalesce(folder_value(path, "log_date"), name))
-    key = F.concat_ws("-", F.substring(source_key(name), 1, _MAX_KEY_CHARS), F.hex(F.xxhash64(path)))
+    key = F.concat_ws("-", F.substring(source_key(name), 1, _MAX_KEY_CHARS), path_hash(path))
     return lines.withColumns({"snapshot_date": day, "source_key": key})
 
 

@@ -1,4 +1,4 @@
-"""Three ways to write a Parquet table: by partition, from nothing, and by adding new keys."""
+"""The ways in which batch jobs write a Parquet table: by partition, from nothing, and by adding new keys."""
 
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -37,6 +37,11 @@ def replace_partitions(rows: DataFrame, base: str, table: Table, **measures: Col
     return Written(found.pop("rows"), {value for (value,) in found.pop("partitions")}, found)
 
 
+def add_to_partitions(rows: DataFrame, base: str, table: Table) -> None:
+    """Append rows as new files, laid out as by :func:`replace_partitions`."""
+    _write(rows.select(*table.columns).hint("rebalance", *table.partition_by), base, table, "append")
+
+
 def replace_days_by_nothing(spark: SparkSession, base: str, table: Table, days: Iterable[str | None]) -> None:
     """Replace stored days for which a rerun has no rows left, and which :func:`replace_partitions` thus kept."""
     for folder in day_folders(spark, base, table, days):

@@ -1,6 +1,5 @@
 """The raw feeds of a fleet, kept as Parquet tables in one data folder."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,21 +10,17 @@ from nodelens.functions.times import HOUR, period_number
 from nodelens.operators import memory, traces
 from nodelens.operators.transactions import decode_summaries, decode_transactions, set_code_counts, with_set_code_counts
 from nodelens.rules import Rule, rules_from_table
-from nodelens.schemas import GETH_METRICS_SUMMARY, MEMSTATS, SNAPSHOTS, TRANSACTIONS, Table
-from nodelens.sources.tables import read_table
-from nodelens.storage import exists
 
 
 @dataclass(frozen=True)
 class Feeds:
     """The tables ``<folder>/<name>.parquet``, and the typed rows that follow from them, computed on demand.
 
-    If the folder holds a result table that a job has stored there, that is read instead of being derived.
-
     ======================  ==========================================================
     ``pool_captures``       node_id, captured_at, status_json, content_json, error_text
     ``pool_dump_lines``     node_id, file_path, line_no, line_text
     ``shredded_txs``        node_id, the known transaction members, lineage
+    ``delegation_txs``      the same, from a poller that sees much set-code traffic
     ``shredded_snapshots``  node_id, the members of a summary
     ``trace_lines``         node_id, file_path, line_no, line_text
     ``reason_rules``        rule_no, needle, metric_name
@@ -64,19 +59,22 @@ class Feeds:
     @cached_property
     def transactions(self) -> DataFrame:
         """The rows of the ``transactions`` table."""
-        return self._stored_or(TRANSACTIONS, lambda: decode_transactions(self.raw("shredded_txs")))
+        return decode_transactions(self.raw("shredded_txs"))
+
+    @cached_property
+    def delegation_transactions(self) -> DataFrame:
+        """Such rows from the poller that sees much set-code traffic."""
+        return decode_transactions(self.raw("delegation_txs"))
 
     @cached_property
     def summaries(self) -> DataFrame:
         """The rows of the ``snapshots`` table, for uses that do not need the set-code count."""
-        return self._stored_or(SNAPSHOTS, lambda: decode_summaries(self.raw("shredded_snapshots")))
+        return decode_summaries(self.raw("shredded_snapshots"))
 
     @cached_property
     def snapshots(self) -> DataFrame:
         """The rows of the ``snapshots`` table."""
-        return self._stored_or(
-            SNAPSHOTS, lambda: with_set_code_counts(self.summaries, set_code_counts(self.transactions))
-        )
+        return with_set_code_counts(self.summaries, set_code_counts(self.transactions))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -91,23 +89,17 @@ class Feeds:
     @cached_property
     def metrics_summary(self) -> DataFrame:
         """The rows of the ``geth_metrics_summary`` table."""
-        return self._stored_or(
-            GETH_METRICS_SUMMARY, lambda: traces.summarize_metrics(self.events.withColumn("count", F.lit(1)))
-        )
+        return traces.summarize_metrics(self.events.withColumn("count", F.lit(1)))
 
     @cached_property
     def metric_counts(self) -> DataFrame:
         """Rows whose ``total_count`` adds up like the summary's, for uses that do not need its minutes."""
-        return self._stored_or(GETH_METRICS_SUMMARY, lambda: self.events.withColumn("total_count", F.lit(1)))
+        return self.events.withColumn("total_count", F.lit(1))
 
     @cached_property
     def memory_series(self) -> DataFrame:
         """One memory sample per node and instant."""
-        return memory.memory_series(self._stored_or(MEMSTATS, lambda: memory.valid_records(self.memory_files)))
-
-    def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
-        is_stored = exists(self.spark, table.path(self.folder))
-        return read_table(self.spark, self.folder, table) if is_stored else derive()
+        return memory.memory_series(memory.valid_records(self.memory_files))
 
 
 def _spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -8,39 +8,40 @@ depend on where the mirror is.
 Bytes that are not UTF-8 are dropped. A damaged archive fails the job.
 """
 
-import posixpath
-from collections.abc import Sequence
-from functools import cache, partial
-from urllib.parse import unquote, urlparse
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodelens.functions.paths import base_name, folder_value, uri_to_path
 from nodelens.functions.text import drop_invalid_utf8
 from nodelens.operators.columns import with_computed
-from nodelens.operators.ordered import with_previous, with_running_total
+from nodelens.operators.ordered import with_previous
 from nodelens.session import full_parallelism
-from nodelens.storage import matching_folders
-
-Paths = str | Sequence[str]
+from nodelens.sources.files import FileSelection, Paths, as_list
+from nodelens.storage import has_folder
 
 DEFAULT_NODE = 0
 
-# The most that is left to one task as a gzip file to parse, or as a single text.
+# The most that is left to one task as a gzip file to parse.
 LARGE_FILE_BYTES = 32 * 2**20
 
 # Log text is assumed to shrink this many times when packed.
 _PACKING_RATIO = 8
 
-_RECORDS_PER_PART = 1024
+_FRAGMENTS_PER_BLOCK = 1024
+
+
+def all_files(spark: SparkSession, paths: Paths) -> FileSelection:
+    """The named files, and all files at any depth of the named folders."""
+    return FileSelection(spark, lambda: spark.read, paths)
 
 
 def read_lines(
     spark: SparkSession, paths: Paths, node_id: int = DEFAULT_NODE, large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
-    """The lines of files, or of all files at any depth of folders; see :func:`as_lines` for the columns."""
-    return as_lines(_scan(spark, paths), node_id, large_file_bytes)
+    """The lines of :func:`all_files`; see :func:`as_lines` for the columns."""
+    return as_lines(all_files(spark, paths), node_id, large_file_bytes)
 
 
 class LogFolders:
@@ -49,54 +50,39 @@ class LogFolders:
     A missing folder raises ``FileNotFoundError``; a folder without such files gives no rows.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folders: Paths,
-        prefix: str,
-        node_id: int = DEFAULT_NODE,
-        large_file_bytes: int = LARGE_FILE_BYTES,
-    ):
+    def __init__(self, spark: SparkSession, folders: Paths, prefix: str, node_id: int = DEFAULT_NODE):
+        for folder in as_list(folders):
+            if not has_folder(spark, folder):
+                raise FileNotFoundError(f"No such log folder: {folder}")
+        self._files = FileSelection(spark, lambda: spark.read, folders, prefix)
         self._node_id = node_id
-        self._large_file_bytes = large_file_bytes
-        self._found = {path for folder in _as_list(folders) for path in _existing_folders(spark, folder)}
-        self._scan_all = cache(partial(_scan, spark, folders, pathGlobFilter=f"{prefix}*"))
-        uris = self._scan_all(wholetext=False).inputFiles()
-        parents = [posixpath.dirname(unquote(urlparse(uri).path)) for uri in uris]
-        self._has_nested_files = not self._found.issuperset(parents)
-        self.file_count = sum(parent in self._found for parent in parents)
+
+    @cached_property
+    def file_count(self) -> int:
+        """The number of files, empty ones included."""
+        return self._files.listing().count()
 
     def lines(self) -> DataFrame:
         """One row per line; see :func:`as_lines` for the columns."""
-        return as_lines(self._scan(wholetext=False), self._node_id, self._large_file_bytes)
+        return as_lines(self._files, self._node_id)
 
     def whole_files(self) -> DataFrame:
         """One row of ``node_id, file_name, file_text`` per file that holds any text."""
-        return as_whole_files(self._scan(wholetext=True), self._node_id)
+        return as_whole_files(self._files, self._node_id)
 
-    def parts(self, record_start: str) -> DataFrame:
-        """Like :meth:`whole_files`, but a large file, such as one that is never rotated, gives several rows.
+    def parts(self, record_start: str, landmark: str) -> DataFrame:
+        """Like :meth:`whole_files`, but a file comes in parts of about a thousand records, ordered by ``part_no``.
 
-        It is cut only before lines that start with the pattern, and ``part_no`` orders the pieces.
+        Files are cut before matches of ``record_start``, wherever in a line those are. Every match must hold
+        the character ``landmark``. Reading up to that, rather than up to line ends, lets a file of any
+        size and shape be split over many tasks.
         """
-        unpacked_size = F.col("_metadata.file_size") * F.when(_is_archive(), _PACKING_RATIO).otherwise(1)
-        large = unpacked_size > self._large_file_bytes
-        small_files = as_whole_files(self._scan(wholetext=True).where(~large), self._node_id)
-        large_files = self._scan(wholetext=False).where(large)
-        if large_files.isEmpty():
-            return small_files
-        return _in_parts(large_files, self._node_id, record_start).unionByName(small_files, allowMissingColumns=True)
-
-    def _scan(self, wholetext: bool) -> DataFrame:
-        scan = self._scan_all(wholetext=wholetext)
-        if not self._has_nested_files:
-            return scan
-        parent = F.regexp_extract("_metadata.file_path", r"\A[^:]*:(?://[^/]*)?(.*)/", 1)
-        return scan.where(uri_to_path(parent).isin(sorted(self._found)))
+        fragments = _with_origin(self._files.read(_with_uri, separator=landmark), self._node_id)
+        return _rejoined(fragments, record_start, landmark)
 
 
-def as_lines(scan: DataFrame, node_id: int, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """A text scan as ``node_id, file_uri, file_path, file_name, line_no, line_text``.
+def as_lines(files: FileSelection, node_id: int, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The files' lines as ``node_id, file_uri, file_path, file_name, line_no, line_text``.
 
     ``line_no`` is null, because one split of a file does not know how many lines precede it. A batch
     has a ``line_position`` instead, from which :func:`with_line_numbers` works it out.
@@ -108,10 +94,14 @@ def as_lines(scan: DataFrame, node_id: int, large_file_bytes: int = LARGE_FILE_B
     size = F.col("_metadata.file_size")
     large = _is_archive() & (size > large_file_bytes)
     piece = F.pmod(F.xxhash64("value"), F.ceil(size * _PACKING_RATIO / large_file_bytes))
-    tasks = full_parallelism(scan.sparkSession)
+    tasks = full_parallelism(files.spark)
     task = F.pmod(F.hash("_metadata.file_path") + piece, F.lit(tasks)).cast("int")
-    dealt_out = _with_uri(scan.where(large), task.alias("task")).repartitionById(tasks, "task").drop("task")
-    lines = _with_origin(_with_uri(scan.where(~large)).union(dealt_out), node_id)
+
+    def spread(scan: DataFrame) -> DataFrame:
+        dealt_out = _with_uri(scan.where(large), task.alias("task")).repartitionById(tasks, "task").drop("task")
+        return _with_uri(scan.where(~large)).union(dealt_out)
+
+    lines = _with_origin(files.read(spread), node_id)
     return lines.withColumn("line_no", F.lit(None).cast("bigint")).withColumnRenamed("value", "line_text")
 
 
@@ -123,10 +113,15 @@ def with_line_numbers(rows: DataFrame) -> DataFrame:
     return counted.withColumn("line_no", F.col("position")).select(*rows.columns)
 
 
-def as_whole_files(scan: DataFrame, node_id: int) -> DataFrame:
-    """A whole-file text scan as ``node_id, file_name, file_text``, without empty texts."""
-    files = _with_origin(_with_uri(scan), node_id).where(F.col("value") != "")
-    return files.select("node_id", "file_name", F.col("value").alias("file_text"))
+def as_whole_files(files: FileSelection, node_id: int) -> DataFrame:
+    """The files as ``node_id, file_name, file_text``, without empty texts."""
+    texts = _with_origin(files.read(_with_uri, whole=True), node_id).where(F.col("value") != "")
+    return texts.select("node_id", "file_name", F.col("value").alias("file_text"))
+
+
+def as_listing(files: FileSelection, node_id: int) -> DataFrame:
+    """One row of ``file_uri, node_id, file_path, file_name`` per file, also for an empty one."""
+    return _with_node_and_path(files.listing(), node_id)
 
 
 def _with_uri(scan: DataFrame, *more: Column) -> DataFrame:
@@ -142,25 +137,43 @@ def _line_position() -> Column:
 
 
 def _with_origin(rows: DataFrame, node_id: int) -> DataFrame:
-    """Clean ``value``, and add the node and the file's path and name as that node knows them."""
+    return with_computed(_with_node_and_path(rows, node_id), "value", drop_invalid_utf8(F.col("value")))
+
+
+def _with_node_and_path(rows: DataFrame, node_id: int) -> DataFrame:
+    """Add the node, and the file's path and name as that node knows them."""
     uri = F.col("file_uri")
     node = folder_value(uri, "node_id").try_cast("bigint")
     path = uri_to_path(F.when(F.col("node_id").isNull(), uri).otherwise(_below_node_folder(uri)))
     rows = with_computed(with_computed(rows, "node_id", node), "file_path", path)
-    rows = with_computed(rows, "value", drop_invalid_utf8(F.col("value")))
     return rows.withColumns({"node_id": F.coalesce("node_id", F.lit(node_id)), "file_name": base_name("file_path")})
 
 
-def _in_parts(scan: DataFrame, node_id: int, record_start: str) -> DataFrame:
-    """Count the records along each file, across its splits, and join their lines up again in batches."""
-    file, starts_record = ["node_id", "file_uri", "file_name"], F.col("value").rlike(rf"\A{record_start}")
-    lines = _with_origin(_with_uri(scan), node_id).withColumn("records", starts_record.cast("int"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_position", "value")))
+def _rejoined(fragments: DataFrame, record_start: str, landmark: str) -> DataFrame:
+    """Join the fragments between landmarks into blocks, and mend the records that a block's edges cut.
+
+    A block has a head before its first record, a body of whole records, and a tail from its last record on.
+    Only heads and tails, one record per block, are brought into the order of their file.
+    """
+    file, position, text = ["node_id", "file_uri", "file_name"], F.col("line_position"), F.col("text")
+    block = F.struct(position["stretch"], F.floor(position["row"] / _FRAGMENTS_PER_BLOCK)).alias("block")
+    in_order = F.sort_array(F.collect_list(F.struct(position["row"], "value")))["value"]
+    blocks = fragments.groupBy(*file, block).agg(F.concat_ws(landmark, F.lit(""), in_order).alias("text"))
+    blocks = with_computed(blocks, "head", F.regexp_extract(text, rf"(?s)\A(.*?)(?:{record_start}|\z)", 1))
+    blocks = with_computed(blocks, "tail", F.regexp_extract(text, rf"(?s)\A.*({record_start}.*)", 1))
+    body = F.substring(text, F.length("head") + 1, F.length(text) - F.length("head") - F.length("tail"))
+    pieces = blocks.select(*file, "block", F.posexplode(F.array("head", body, "tail")).alias("piece", "text"))
+
+    place = F.struct("block", "piece")
+    along_the_edges = Window.partitionBy(*file, "body_of").orderBy("block", "piece")
     return (
-        with_running_total(lines, file, ["line_position"], F.col("line_position.stretch"), "records")
-        .groupBy(*file, F.floor(F.col("running_total") / _RECORDS_PER_PART).alias("part_no"))
-        .agg(F.array_join(in_order["value"], "\n").alias("file_text"))
-        .drop("file_uri")
+        pieces.where(text != "")
+        .withColumn("body_of", F.when(F.col("piece") == 1, F.col("block")))
+        .withColumn("part_no", F.max(F.when(F.col("piece") > 0, place)).over(along_the_edges))
+        .where(F.col("part_no").isNotNull())
+        .groupBy(*file, "body_of", "part_no")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(place, text)))["text"], "").alias("file_text"))
+        .drop("file_uri", "body_of")
     )
 
 
@@ -171,19 +184,3 @@ def _is_archive() -> Column:
 def _below_node_folder(uri: Column) -> Column:
     from_node_on = F.substring_index(uri, "/node_id=", -1)
     return F.substr(from_node_on, F.instr(from_node_on, "/"))
-
-
-def _as_list(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
-
-
-def _existing_folders(spark: SparkSession, pattern: str) -> list[str]:
-    found = matching_folders(spark, pattern)
-    if not found:
-        raise FileNotFoundError(f"No such log folder: {pattern}")
-    return found
-
-
-def _scan(spark: SparkSession, paths: Paths, **options) -> DataFrame:
-    """Always recursive: otherwise Spark takes a subfolder named like a=b for a partition and reads only that."""
-    return spark.read.option("ignoreCorruptFiles", False).text(_as_list(paths), recursiveFileLookup=True, **options)

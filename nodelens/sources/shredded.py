@@ -13,7 +13,8 @@ from nodelens.functions.text import strip
 from nodelens.operators.columns import with_computed
 from nodelens.operators.transactions import member_columns, parse_members
 from nodelens.schemas import LINEAGE_MEMBERS, SUMMARY_MEMBERS, TRANSACTION_MEMBERS
-from nodelens.sources.logs import DEFAULT_NODE, Paths, read_lines
+from nodelens.sinks.lines import SCRATCH_DATE
+from nodelens.sources.logs import DEFAULT_NODE, Paths, all_files, as_listing, read_lines
 
 
 def read_shredded_transactions(spark: SparkSession, paths: Paths, node_id: int = DEFAULT_NODE) -> DataFrame:
@@ -33,7 +34,15 @@ def read_shredded_summaries(spark: SparkSession, paths: Paths, node_id: int = DE
     )
 
 
+def shredded_sources(spark: SparkSession, paths: Paths, node_id: int = DEFAULT_NODE) -> DataFrame:
+    """The ``node_id`` and ``path_hash`` of the dump files that have a folder here, even one without any line."""
+    key = folder_value(F.col("file_uri"), "source_key")
+    files = as_listing(all_files(spark, paths), node_id).where(key.isNotNull())
+    return files.select("node_id", F.substring_index(key, "-", -1).alias("path_hash"))
+
+
 def _json_lines(spark: SparkSession, paths: Paths, node_id: int) -> DataFrame:
     lines = with_computed(read_lines(spark, paths, node_id), "line_text", strip(F.col("line_text")))
     folder_date = folder_value(F.col("file_uri"), "snapshot_date")
-    return lines.where(F.col("line_text") != "").select("node_id", folder_date.alias("folder_date"), "line_text")
+    is_data = (F.col("line_text") != "") & ~F.col("file_uri").contains(f"/snapshot_date={SCRATCH_DATE}")
+    return lines.where(is_data).select("node_id", folder_date.alias("folder_date"), "line_text")

@@ -5,15 +5,29 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from nodelens.schemas import Table
+from nodelens.sources.runs import live_runs, stored_batches
 from nodelens.storage import exists
 
+# Values of a date column as ``YYYY-MM-DD``, or None.
+Days = set[str | None]
+
 # What Spark writes in a folder's name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_table(spark: SparkSession, base: str, table: Table) -> DataFrame:
-    """A stored table below ``base``. Filters on its partition columns skip whole folders."""
-    return _read(spark, table, _existing(spark, [table.path(base)]))
+    """A table that a batch job or a stream has stored below ``base``. Filters on its partitions skip folders."""
+    runs = live_runs(stored_batches(spark, table.path(base)))
+    if not runs:
+        return _read(spark, table, _existing(spark, [table.path(base)]))
+    rows = read_runs(spark, base, table, runs)
+    return (table.merge(rows) if len(runs) > 1 else rows).select(*table.columns)
+
+
+def read_runs(spark: SparkSession, base: str, table: Table, runs: Iterable[str]) -> DataFrame:
+    """Some runs of a table that a stream keeps, unmerged, with the name of each as ``run``."""
+    folders = [f"{table.path(base)}/{run}" for run in runs]
+    return _read(spark, table.with_column("run", "string"), folders, basePath=table.path(base))
 
 
 def read_days(spark: SparkSession, base: str, table: Table, days: Iterable[str | None]) -> DataFrame:

@@ -4,9 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import urlparse
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,9 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="nodelens-")
+        folder = "file:" + tempfile.mkdtemp(prefix="nodelens-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
+    if urlparse(folder).scheme:
+        return folder.rstrip("/")
     file_system, location = _locate(spark, folder)
     return file_system.makeQualified(location).toString()
 
@@ -65,11 +69,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The absolute paths, without scheme and host, of the folders that a path or glob names."""
+def has_folder(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob names any folder."""
     file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    return [match.getPath().toUri().getPath() for match in matches if match.isDirectory()]
+    return any(match.isDirectory() for match in file_system.globStatus(location) or [])
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path or glob from the root of its file system on, without scheme and host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute paths, without scheme and host, of the files that a glob names."""
+    file_system, location = _locate(spark, pattern)
+    return [match.getPath().toUri().getPath() for match in file_system.globStatus(location) or [] if match.isFile()]
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``file_uri`` of each file that Spark has listed for a scan. The names never pass through Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.org.apache.spark.sql.functions.lit(scan._jdf.inputFiles())
+    return spark.range(1, numPartitions=1).select(F.explode(Column(names)).alias("file_uri"))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """An unused path that starts with ``prefix``. What the block writes there is removed when it ends."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:

@@ -3,5 +3,6 @@
 Every job takes a streaming DataFrame, a target and a checkpoint folder. With ``every=None`` it works
 off what has landed and stops; with an interval such as ``"1 minute"`` it runs until it is stopped.
 It resumes from its checkpoint without losing or doubling anything. A target belongs to one stream
-and its checkpoint, and must not be shared with the batch jobs.
+and its checkpoint, and must not be shared with the batch jobs. Read its tables with ``read_table`` or
+``run_sql``, which merge the parts that the batches have stored.
 """

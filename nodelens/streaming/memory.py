@@ -1,20 +1,34 @@
 """Streams of the memory feed: the stored series, and its join with pool summaries."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nodelens.functions.times import MINUTE, period_number
 from nodelens.operators.keyed import first_per_key
 from nodelens.operators.memory import RECORD_ORDER, SAMPLE_KEY, valid_records, with_sample_time
-from nodelens.schemas import MEMSTATS
-from nodelens.session import setting
-from nodelens.streaming.sinks import start, start_merging
+from nodelens.schemas import MEMSTATS, Table
+from nodelens.sources.tables import read_table
+from nodelens.storage import persisted
+from nodelens.streaming.sinks import start, start_storing, store_batch
+
+WITHIN_SECONDS = 10
 
-_SAMPLES_BY_DAY = MEMSTATS.with_partition("day", "string")
+MATCHED_READINGS = Table(
+    "matched_readings",
+    {"node_id": "bigint", "snapshot_timestamp": "timestamp", "sampled_at": "timestamp", "alloc_bytes": "bigint"},
+    sort_by=("snapshot_timestamp",),
+    merge=lambda pairs: pairs.drop("run").distinct(),
+)
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Both sides of the join. A poll of the pool has no alloc_bytes.
+_OBSERVATIONS = Table(
+    "observations",
+    {"node_id": "bigint", "minute": "bigint", "observed_at": "timestamp", "alloc_bytes": "bigint"},
+    sort_by=("minute",),
+)
 
 
 def start_memory_samples(files: DataFrame, base: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -23,15 +37,8 @@ def start_memory_samples(files: DataFrame, base: str, checkpoint: str, every: st
     The first record by file name and position counts, so the table equals the batch load's in
     whatever order the files come.
     """
-
-    def changes_of(batch: DataFrame) -> DataFrame:
-        return first_per_key(batch, SAMPLE_KEY, RECORD_ORDER).withColumn("day", F.substring("timestamp", 1, 10))
-
-    def combine(samples: DataFrame) -> DataFrame:
-        return first_per_key(samples, SAMPLE_KEY, ["source_file"])
-
-    records = valid_records(files)
-    return start_merging(records, base, _SAMPLES_BY_DAY, checkpoint, every, changes_of=changes_of, combine=combine)
+    samples_of = partial(first_per_key, keys=SAMPLE_KEY, order=RECORD_ORDER)
+    return start_storing(valid_records(files), samples_of, base, MEMSTATS, checkpoint, every)
 
 
 def deduplicated_samples(files: DataFrame, lateness: str) -> DataFrame:
@@ -45,43 +52,66 @@ def deduplicated_samples(files: DataFrame, lateness: str) -> DataFrame:
 
 
 def match_readings(
-    summaries: DataFrame, files: DataFrame, within_seconds: int = 10, lateness: str | None = None
+    summaries: DataFrame, files: DataFrame, lateness: str, within_seconds: int = WITHIN_SECONDS
 ) -> DataFrame:
-    """The distinct pairs of a decoded pool summary and a memory record of its node that are close in time.
+    """The rows of ``matched_readings`` as a stream, for sinks that take appends.
 
-    The inputs are both streams or both batches. Besides the node, the join is keyed by the minute, so
-    a row meets only its neighbours in time and a busy node is spread over all tasks. Streams keep
-    both sides as state, a few numbers per poll: for good, or for ``lateness`` if later rows may be lost.
+    Both sides are stream state for ``lateness``, and later rows may be lost. :func:`start_matching` loses none.
     """
-    polled_at, sampled_at = F.col("snapshot_timestamp"), F.col("sampled_at")
-    polls = summaries.where(polled_at.isNotNull()).select("node_id", polled_at)
-    readings = with_sample_time(valid_records(files)).select("node_id", sampled_at, "alloc_bytes")
-    if lateness:
-        polls = polls.withWatermark("snapshot_timestamp", lateness)
-        readings = readings.withWatermark("sampled_at", lateness)
-    reach = F.expr(f"INTERVAL {int(within_seconds)} SECONDS")
-    minutes = F.sequence(period_number(polled_at - reach, MINUTE), period_number(polled_at + reach, MINUTE))
-    return (
-        polls.distinct()
-        .withColumn("minute", F.explode(minutes))
-        .join(readings.distinct().withColumn("minute", period_number(sampled_at, MINUTE)), ["node_id", "minute"])
-        .where(sampled_at.between(polled_at - reach, polled_at + reach))
-        .select("node_id", polled_at, sampled_at, "alloc_bytes")
-    )
+    polls, readings = (side.withWatermark("observed_at", lateness) for side in _sides(summaries, files))
+    return _pairs(polls.distinct(), readings.distinct(), within_seconds)
 
 
 def start_matching(
     summaries: DataFrame,
     files: DataFrame,
-    folder: str,
+    base: str,
     checkpoint: str,
     every: str | None = None,
-    lateness: str | None = None,
+    within_seconds: int = WITHIN_SECONDS,
 ) -> StreamingQuery:
-    """Append the pairs of :func:`match_readings` to a Parquet folder, whichever side arrives first.
+    """Keep in ``matched_readings`` the distinct pairs of a pool summary and a memory record close in time.
 
-    Unless the session names a state store, the state is kept on disk rather than on the heap.
+    Either may arrive first, however much earlier. The stream has no state: both sides are stored in the order
+    of their minutes, and a batch is joined with only those minutes that it touches.
     """
-    spark, matches = summaries.sparkSession, match_readings(summaries, files, lateness=lateness)
-    with setting(spark, _STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, None) or _STATE_STORE_ON_DISK):
-        return start(matches.writeStream.format("parquet").option("path", folder), checkpoint, every)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch.distinct().withColumn("minute", period_number("observed_at", MINUTE))) as new:
+            store_batch(new, base, _OBSERVATIONS, batch_id)
+            touched = new.select(F.explode(_minutes_around("observed_at", within_seconds)).alias("minute")).distinct()
+            # The range lets the scan skip files and row groups.
+            in_range = F.col("minute").between(*touched.agg(F.min("minute"), F.max("minute")).first())
+            near = read_table(batch.sparkSession, base, _OBSERVATIONS).where(in_range).join(touched, "minute", "semi")
+            is_poll = F.col("alloc_bytes").isNull()
+            pairs = _pairs(new.where(is_poll), near.where(~is_poll), within_seconds).union(
+                _pairs(near.where(is_poll), new.where(~is_poll), within_seconds)
+            )
+            store_batch(pairs.distinct(), base, MATCHED_READINGS, batch_id)
+
+    polls, readings = _sides(summaries, files)
+    return start(polls.unionByName(readings, allowMissingColumns=True).writeStream.foreachBatch(store), checkpoint, every)
+
+
+def _sides(summaries: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    polls = summaries.select("node_id", F.col("snapshot_timestamp").alias("observed_at"))
+    readings = with_sample_time(valid_records(files)).withColumnRenamed("sampled_at", "observed_at")
+    return polls.where(F.col("observed_at").isNotNull()), readings.select("node_id", "observed_at", "alloc_bytes")
+
+
+def _pairs(polls: DataFrame, readings: DataFrame, within_seconds: int) -> DataFrame:
+    """The join is keyed by node and minute, so a row meets only its neighbours in time and a busy node is spread."""
+    polled_at, reach = F.col("snapshot_timestamp"), F.expr(f"INTERVAL {int(within_seconds)} SECONDS")
+    minutes = F.explode(_minutes_around("observed_at", within_seconds)).alias("minute")
+    own_minute = period_number("observed_at", MINUTE).alias("minute")
+    readings = readings.select("node_id", own_minute, F.col("observed_at").alias("sampled_at"), "alloc_bytes")
+    return (
+        polls.select("node_id", minutes, F.col("observed_at").alias("snapshot_timestamp"))
+        .join(readings, ["node_id", "minute"])
+        .where(F.col("sampled_at").between(polled_at - reach, polled_at + reach))
+        .select(*MATCHED_READINGS.columns)
+    )
+
+
+def _minutes_around(time: str, seconds: int) -> Column:
+    return F.sequence(*(F.floor((F.unix_seconds(time) + shift) / MINUTE) for shift in (-seconds, seconds)))

@@ -2,37 +2,34 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nodelens.functions.times import utc_date
 from nodelens.operators.captures import pool_log_lines
 from nodelens.operators.dump_lines import DEFAULT_LIMITS, SizeLimits
 from nodelens.operators.dumps import line_issues
 from nodelens.operators.sightings import sightings
-from nodelens.operators.transactions import SNAPSHOT_KEY, decode_authorizations, set_code_counts, with_set_code_counts
+from nodelens.operators.transactions import decode_authorizations, set_code_counts, with_set_code_counts
 from nodelens.plans.mempool_load import DecodedDumps, decode_dumps
-from nodelens.schemas import AUTHORIZATIONS, SNAPSHOTS, TRANSACTIONS, Table
+from nodelens.schemas import AUTHORIZATIONS, LINE_ISSUES, SNAPSHOTS, TRANSACTIONS, Table
 from nodelens.session import side_by_side
-from nodelens.sinks.tables import replace_partitions
-from nodelens.sources.tables import read_days
 from nodelens.storage import persisted
-from nodelens.streaming.sinks import distinct_days, start, start_merging
+from nodelens.streaming.sinks import start, start_storing, store_batch
 
-# Each batch writes folders of its own, which a replay of that batch replaces.
-_TRANSACTIONS_BY_BATCH = TRANSACTIONS.with_partition("batch_id", "bigint")
-_AUTHORIZATIONS_BY_BATCH = AUTHORIZATIONS.with_partition("batch_id", "bigint")
-_SNAPSHOTS_BY_BATCH = Table("snapshots_by_batch", SNAPSHOTS.columns, SNAPSHOTS.partition_by).with_partition(
-    "batch_id", "bigint"
-)
 
-LINE_ISSUES = Table(
-    "line_issues",
-    {"node_id": "bigint", "file_path": "string", "reason": "string", "line_chars": "bigint", "line_start": "string"},
-).with_partition("batch_id", "bigint")
+def _one_entry_per_hash(entries: DataFrame) -> DataFrame:
+    status = F.col("last_status")
+    latest_then_least = F.struct(-F.unix_micros("last_seen"), status.isNull(), status)
+    return entries.groupBy("tx_hash").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("sighting_rows").alias("sighting_rows"),
+        F.min(latest_then_least)["last_status"].alias("last_status"),
+        F.bool_or("is_set_code").alias("is_set_code"),
+    )
+
 
-# A hash stays in the folder of the day under which it was first stored.
 REGISTRY = Table(
     "transaction_registry",
     {
@@ -44,8 +41,8 @@ REGISTRY = Table(
         "is_set_code": "boolean",
     },
     sort_by=("tx_hash",),
+    merge=_one_entry_per_hash,
 )
-_REGISTRY_BY_DAY = REGISTRY.with_partition("day", "date")
 
 
 def start_pool_log(captures: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -60,45 +57,29 @@ def start_pool_log(captures: DataFrame, folder: str, checkpoint: str, every: str
 def start_mempool_tables(
     lines: DataFrame, base: str, checkpoint: str, every: str | None = None, limits: SizeLimits = DEFAULT_LIMITS
 ) -> StreamingQuery:
-    """Keep the three mempool tables current as dump lines arrive, and list bad lines in ``line_issues``.
-
-    Transactions and authorizations are only added to. The much smaller ``snapshots`` table is renewed
-    for the dates of each batch, because its set-code count covers all lines of a node and instant.
-    """
+    """Keep the three mempool tables current as dump lines arrive, and list bad lines in ``line_issues``."""
     store = partial(_store_dumps, base)
     return start(decode_dumps(lines, limits).writeStream.foreachBatch(store), checkpoint, every)
 
 
 def _store_dumps(base: str, batch: DataFrame, batch_id: int) -> None:
-    spark, decoded = batch.sparkSession, DecodedDumps(batch)
-
-    def add(rows: DataFrame, table: Table) -> None:
-        replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), base, table)
-
+    decoded = DecodedDumps(batch)
+    changes = (
+        (decoded.transactions, TRANSACTIONS),
+        (decode_authorizations(decoded.transactions), AUTHORIZATIONS),
+        (with_set_code_counts(decoded.summaries, set_code_counts(decoded.transactions)), SNAPSHOTS),
+        (line_issues(decoded.headers), LINE_ISSUES),
+    )
     with persisted(batch):
-        days = distinct_days(decoded.summaries, "snapshot_date")
-        snapshots = with_set_code_counts(decoded.summaries, set_code_counts(decoded.transactions))
-        side_by_side(
-            spark,
-            partial(add, decoded.transactions, _TRANSACTIONS_BY_BATCH),
-            partial(add, decode_authorizations(decoded.transactions), _AUTHORIZATIONS_BY_BATCH),
-            partial(add, snapshots, _SNAPSHOTS_BY_BATCH),
-            partial(add, line_issues(decoded.headers), LINE_ISSUES),
-        )
-    replace_partitions(_across_batches(read_days(spark, base, _SNAPSHOTS_BY_BATCH, days)), base, SNAPSHOTS)
-
-
-def _across_batches(snapshots: DataFrame) -> DataFrame:
-    """Replace each batch's own set-code counts by their sums per node and instant."""
-    per_batch = snapshots.select(*SNAPSHOT_KEY, "batch_id", "type4_tx_count").distinct()
-    counts = per_batch.groupBy(*SNAPSHOT_KEY).agg(F.sum("type4_tx_count").alias("type4_tx_count"))
-    return with_set_code_counts(snapshots.drop("type4_tx_count"), counts)
+        # Fills the cache, or each of the writers would parse the lines.
+        batch.count()
+        side_by_side(batch.sparkSession, *(partial(store_batch, rows, base, table, batch_id) for rows, table in changes))
 
 
 def start_registry(transactions: DataFrame, base: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per hash in ``transaction_registry`` as decoded transactions arrive, in any order.
 
-    Known hashes are looked up in the key column alone; days that hold none of a batch's stay untouched.
+    All its columns can be merged, so a batch looks nothing up.
     """
     entries = sightings(transactions).select(
         "tx_hash",
@@ -108,26 +89,4 @@ def start_registry(transactions: DataFrame, base: str, checkpoint: str, every: s
         F.col("pool_status").alias("last_status"),
         F.coalesce("is_eip7702", F.lit(False)).alias("is_set_code"),
     )
-
-    def changes_of(batch: DataFrame) -> DataFrame:
-        return _combine_entries(batch, day=utc_date(F.min("first_seen")))
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return _combine_entries(rows, day=F.max_by("day", "is_stored"))
-
-    return start_merging(
-        entries, base, _REGISTRY_BY_DAY, checkpoint, every, changes_of=changes_of, combine=combine, lookup_key="tx_hash"
-    )
-
-
-def _combine_entries(entries: DataFrame, day: Column) -> DataFrame:
-    status = F.col("last_status")
-    latest_then_least = F.struct(-F.unix_micros("last_seen"), status.isNull(), status)
-    return entries.groupBy("tx_hash").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("sighting_rows").alias("sighting_rows"),
-        F.min(latest_then_least)["last_status"].alias("last_status"),
-        F.bool_or("is_set_code").alias("is_set_code"),
-        day.alias("day"),
-    )
+    return start_storing(entries, _one_entry_per_hash, base, REGISTRY, checkpoint, every)

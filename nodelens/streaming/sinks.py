@@ -1,4 +1,4 @@
-"""Starting streams, and merging their batches into Parquet tables."""
+"""Starting streams, and storing their batches in Parquet tables."""
 
 from collections.abc import Callable
 
@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nodelens.schemas import Table
-from nodelens.sinks.tables import replace_partitions
-from nodelens.sources.tables import read_days, read_table
-from nodelens.storage import exists, persisted
-
-Transform = Callable[[DataFrame], DataFrame]
+from nodelens.sources.runs import MARKER, live_runs, stored_batches
+from nodelens.sources.tables import read_runs
+from nodelens.storage import create_file
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -20,60 +18,48 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def start_merging(
+def start_storing(
     stream: DataFrame,
+    changes_of: Callable[[DataFrame], DataFrame],
     base: str,
     table: Table,
     checkpoint: str,
     every: str | None,
-    *,
-    changes_of: Transform,
-    combine: Transform,
-    lookup_key: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table that is partitioned by ``day`` current, with no state in the stream and no watermark.
-
-    ``changes_of`` turns a batch into rows of the table. ``combine`` reduces stored and new rows, told
-    apart by ``is_stored``, to one per key. Only the days that a batch touches are read and rewritten,
-    however late its rows are. If a key does not imply its day, name it as ``lookup_key``.
-
-    The merged days are first saved beside the checkpoint and then copied into the table. A batch that
-    is replayed after a failure finds its saved result and only repeats the copy, so it neither counts
-    twice nor builds on a table that was half replaced.
-    """
-    saved = f"{checkpoint.rstrip('/')}/merged"
+    """Store what ``changes_of`` makes of each batch. The stream has no state and no watermark."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark, result = batch.sparkSession, f"{saved}/batch_id={batch_id}"
-        if not (exists(spark, result) and exists(spark, f"{saved}/_SUCCESS")):
-            with persisted(changes_of(batch).select(*table.columns)) as changes:
-                stored = _affected_days(changes, base, table, lookup_key)
-                rows = stored.withColumn("is_stored", F.lit(True)).union(changes.withColumn("is_stored", F.lit(False)))
-                _save(combine(rows).withColumn("batch_id", F.lit(batch_id)), saved)
-        if exists(spark, result):
-            replace_partitions(spark.read.schema(table.schema).parquet(result), base, table)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_batch(changes_of(batch), base, table, batch_id)
 
-    return start(stream.writeStream.foreachBatch(merge), checkpoint, every)
+    return start(stream.writeStream.foreachBatch(store), checkpoint, every)
 
 
-def distinct_days(rows: DataFrame, column: str) -> list[str | None]:
-    """The values, as text, of a partition column that names a day."""
-    return [day for (day,) in rows.select(F.col(column).cast("string")).distinct().collect()]
+def store_batch(changes: DataFrame, base: str, table: Table, batch_id: int) -> None:
+    """Add a batch's rows to a table, as :mod:`nodelens.sources.runs` describes. Doing it again changes nothing.
 
-
-def _affected_days(changes: DataFrame, base: str, table: Table, lookup_key: str | None) -> DataFrame:
-    spark, days = changes.sparkSession, distinct_days(changes, "day")
-    if lookup_key:
-        days += distinct_days(read_table(spark, base, table).join(changes, lookup_key, "left_semi"), "day")
-    return read_days(spark, base, table, days)
-
-
-def _save(merged: DataFrame, folder: str) -> None:
-    """Replace the saved result of the batch before. The success marker is written last."""
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .partitionBy("batch_id")
-        .parquet(folder)
-    )
+    ``changes`` must be merged within itself. Stored rows are read only when a level is full.
+    """
+    spark, folder = changes.sparkSession, table.path(base)
+    stored = stored_batches(spark, folder)
+    if stored not in (batch_id, batch_id + 1):
+        raise RuntimeError(f"{folder} holds {stored} batches, so it does not belong to a stream at batch {batch_id}.")
+    *kept, new_run = live_runs(batch_id + 1)
+    absorbed = live_runs(batch_id)[len(kept) :]
+    if stored == batch_id:
+        rows = changes.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
+        if absorbed:
+            rows = table.merge(read_runs(spark, base, table, absorbed).union(rows.withColumn("run", F.lit(""))))
+        _replace_run(rows, f"{folder}/{new_run}", table)
+        create_file(spark, f"{folder}/{new_run}/{MARKER}{batch_id + 1}", b"")
+    for run in absorbed:
+        _replace_run(read_runs(spark, base, table, []), f"{folder}/{run}", table)
+
+
+def _replace_run(rows: DataFrame, folder: str, table: Table) -> None:
+    """Of the table's partition columns only a date gets folders, since a batch has few dates but all of the rest."""
+    dates = [name for name in table.partition_by if table.columns[name] == "date"]
+    rows = rows.select(*table.columns).hint("rebalance", *dates)
+    if table.sort_by:
+        rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*dates).parquet(folder, compression="snappy")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from nodelens.sources.files import FileSelection
 from nodelens.sources.logs import DEFAULT_NODE, as_lines, as_whole_files
 
 FILES_PER_BATCH = 1000
@@ -12,20 +13,19 @@ FILES_PER_BATCH = 1000
 def watch_lines(
     spark: SparkSession,
     folder: str,
-    prefix: str = "",
+    prefix: str | None = None,
     node_id: int = DEFAULT_NODE,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The lines of the files whose name starts with ``prefix`` and that land in a folder, or those of a glob."""
-    return as_lines(_reader(spark, files_per_batch).text(folder, pathGlobFilter=f"{prefix}*"), node_id)
+    """The lines of all files that land below a folder or glob; with a ``prefix``, of those so named directly in it."""
+    return as_lines(FileSelection(spark, lambda: _reader(spark, files_per_batch), folder, prefix), node_id)
 
 
 def watch_whole_files(
     spark: SparkSession, folder: str, prefix: str, node_id: int = DEFAULT_NODE, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The whole text of each landing file whose name starts with ``prefix``."""
-    scan = _reader(spark, files_per_batch).text(folder, wholetext=True, pathGlobFilter=f"{prefix}*")
-    return as_whole_files(scan, node_id)
+    """The whole text of each file that lands directly in a folder, or those of a glob, and is named ``prefix*``."""
+    return as_whole_files(FileSelection(spark, lambda: _reader(spark, files_per_batch), folder, prefix), node_id)
 
 
 def watch_feed(

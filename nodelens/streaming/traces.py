@@ -1,17 +1,18 @@
 """Streams of the trace feed: per-minute counts and bursts. Both take a stream of pool events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nodelens.analytics.rejections import BURST_CELL_KEY, burst_cells, bursts, merge_spans
-from nodelens.functions.times import utc_date
-from nodelens.operators.traces import METRIC_KEY, count_per_minute, timed_events
-from nodelens.schemas import GETH_METRICS, Table
+from nodelens.operators.traces import METRIC_KEY, count_per_minute, summarize_metrics, timed_events
+from nodelens.schemas import GETH_METRICS, GETH_METRICS_SUMMARY, Table
+from nodelens.session import side_by_side
 from nodelens.sources.tables import read_table
-from nodelens.streaming.sinks import start_merging
-
-_METRICS_BY_DAY = GETH_METRICS.with_partition("day", "string")
+from nodelens.storage import persisted
+from nodelens.streaming.sinks import start, start_storing, store_batch
 
 _BURST_CELLS = Table(
     "burst_cells",
@@ -23,20 +24,22 @@ _BURST_CELLS = Table(
         "burst_end": "timestamp",
         "event_count": "bigint",
     },
-).with_partition("day", "date")
+    merge=lambda cells: merge_spans(cells, *BURST_CELL_KEY),
+)
 
 
 def start_trace_metrics(events: DataFrame, base: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``geth_metrics`` current. No line is too late, and the latest minutes are not held back."""
-
-    def changes_of(batch: DataFrame) -> DataFrame:
-        return count_per_minute(batch).withColumn("day", F.substring("timestamp", 1, 10))
+    """Keep ``geth_metrics`` and its summary current. No line is too late, and no minute is held back."""
 
-    def combine(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*METRIC_KEY, "metric_category", "day").agg(F.sum("count").alias("count"))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with persisted(count_per_minute(batch)) as counts:
+            side_by_side(
+                batch.sparkSession,
+                partial(store_batch, counts, base, GETH_METRICS, batch_id),
+                partial(store_batch, summarize_metrics(counts), base, GETH_METRICS_SUMMARY, batch_id),
+            )
 
-    keys = events.select(*METRIC_KEY)
-    return start_merging(keys, base, _METRICS_BY_DAY, checkpoint, every, changes_of=changes_of, combine=combine)
+    return start(events.select(*METRIC_KEY).writeStream.foreachBatch(store), checkpoint, every)
 
 
 def windowed_counts(events: DataFrame, lateness: str) -> DataFrame:
@@ -55,15 +58,8 @@ def start_burst_tracking(events: DataFrame, base: str, checkpoint: str, every: s
 
     Runs that are still short are kept too, since a late line may lengthen one or join two.
     """
-
-    def changes_of(batch: DataFrame) -> DataFrame:
-        return burst_cells(batch).withColumn("day", utc_date("burst_start"))
-
-    def combine(cells: DataFrame) -> DataFrame:
-        return merge_spans(cells, *BURST_CELL_KEY, "day")
-
     times = events.select("node_id", "metric_name", "event_time")
-    return start_merging(times, base, _BURST_CELLS, checkpoint, every, changes_of=changes_of, combine=combine)
+    return start_storing(times, burst_cells, base, _BURST_CELLS, checkpoint, every)
 
 
 def current_bursts(spark: SparkSession, base: str, min_events: int = 10) -> DataFrame:

@@ -23,6 +23,10 @@ _LISTS = {
     "authorization_list": pa.list_(pa.struct(dict.fromkeys(AUTHORIZATION_MEMBERS.values(), _TEXT))),
 }
 _LINES = {"node_id": _NUMBER, "file_path": _TEXT, "line_no": _NUMBER, "line_text": _TEXT}
+_SHREDDED = {
+    "node_id": _NUMBER,
+    **{name: _LISTS.get(name, _TEXT) for name in (*TRANSACTION_MEMBERS.values(), *LINEAGE_MEMBERS.values())},
+}
 SCHEMAS = {
     "pool_captures": {
         "node_id": _NUMBER,
@@ -30,10 +34,8 @@ SCHEMAS = {
         **dict.fromkeys(("status_json", "content_json", "error_text"), _TEXT),
     },
     "pool_dump_lines": _LINES,
-    "shredded_txs": {
-        "node_id": _NUMBER,
-        **{name: _LISTS.get(name, _TEXT) for name in (*TRANSACTION_MEMBERS.values(), *LINEAGE_MEMBERS.values())},
-    },
+    "shredded_txs": _SHREDDED,
+    "delegation_txs": _SHREDDED,
     "shredded_snapshots": {
         "node_id": _NUMBER,
         "snapshot_timestamp": _TEXT,
@@ -78,10 +80,17 @@ def awkward_tables(seed=0):
             for node in sorted(set(NODES))
             for name in ("memstats.log", "memstats.log.2.gz", "memstats.log.10", "memstats ü.gz", "Memstats.log")
         ],
+        "delegation_txs": [maker.revoking_transaction() for _ in range(600)],
     }
 
 
 class _Maker(random.Random):
+    def revoking_transaction(self):
+        row, zeros = self.shredded_transaction(), "0" * 40
+        for element in filter(None, row.get("authorization_list") or []):
+            element["address"] = self.choice([f"0x{zeros}", f"0X{zeros}", f"0x{zeros}\n", "0x1", None, "0x" + "aB" * 20])
+        return row
+
     def mostly(self, usual, odd, rate=0.1):
         return self.choice(odd) if self.random() < rate else usual
 

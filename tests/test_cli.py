@@ -3,8 +3,9 @@ import json
 import pytest
 
 from nodelens import cli
-from nodelens.schemas import GETH_METRICS, MEMSTATS, SNAPSHOTS
+from nodelens.schemas import GETH_METRICS, GETH_METRICS_SUMMARY, MEMPOOL_TABLES, MEMSTATS
 from nodelens.sources.tables import read_table
+from tests.compare import rows_of
 from tests.samples import DUMP_LINES, MEMORY_LOGS, TRACE_LOGS, write_files
 
 
@@ -49,13 +50,28 @@ def test_sql_on_a_missing_folder_is_an_error(run, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, table, rows", [("mempool", SNAPSHOTS, 4), ("traces", GETH_METRICS, 6), ("memory", MEMSTATS, 3)]
+    "job, files, tables, rows",
+    [
+        ("mempool", {"dump": DUMP_LINES}, MEMPOOL_TABLES, [20, 10, 20]),
+        ("traces", TRACE_LOGS, (GETH_METRICS, GETH_METRICS_SUMMARY), [18, 5]),
+        ("memory", MEMORY_LOGS, (MEMSTATS,), [3]),
+    ],
 )
-def test_each_feed_as_a_batch_and_as_a_stream(spark, run, dumps, logs, tmp_path, job, table, rows):
-    source = dumps if job == "mempool" else logs
+def test_a_stream_reads_the_same_files_as_its_batch_job(spark, run, tmp_path, job, files, tables, rows):
+    for place in ("{}", "{}:1", "{}.bz2", "old/{}", "copy=1/{}"):
+        source = write_files(tmp_path / "in", {place.format(name): lines for name, lines in files.items()})
     run(job, source, tmp_path / "batch")
     run(f"watch-{job}", source, tmp_path / "stream", tmp_path / "checkpoint")
-    assert [read_table(spark, f"{tmp_path}/{base}", table).count() for base in ("batch", "stream")] == [rows, rows]
+    batch, stream = ([rows_of(read_table(spark, f"{tmp_path}/{b}", t)) for t in tables] for b in ("batch", "stream"))
+    assert batch == stream and list(map(len, stream)) == rows
+    assert f"|{rows[-1]}|" in run("sql", tmp_path / "stream", f"SELECT count(*) n FROM {tables[-1].name}").replace(" ", "")
+
+
+def test_a_report_runs_on_the_tables_that_it_needs(run, logs, tmp_path):
+    run("traces", logs, tmp_path / "tables")
+    assert "invalidation_nonce_low" in run("report", "top_invalidation_reasons", tmp_path / "tables")
+    with pytest.raises(FileNotFoundError, match="transactions"):
+        run("report", "pool_churn", tmp_path / "tables")
 
 
 def test_a_named_query_is_written(spark, run, data_dir, tmp_path):

@@ -4,15 +4,18 @@ from datetime import date, datetime, timezone
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
+from nodelens.audits.dumps import payload_yields, rejected_lines, size_flags
 from nodelens.operators.dump_lines import SizeLimits
 from nodelens.operators.dumps import header_of, line_issues, parse_lines, transaction_texts
 from nodelens.plans.capture_logs import append_pool_captures
 from nodelens.plans.convert import convert_shredded
 from nodelens.plans.inspection import partition_sizes
 from nodelens.plans.mempool_load import load_dump_lines, load_dumps
-from nodelens.plans.shred import shred_dumps
-from nodelens.schemas import AUTHORIZATIONS, SNAPSHOTS, TRANSACTIONS
+from nodelens.plans.shred import read_issues, shred_dumps, shred_lines
+from nodelens.schemas import AUTHORIZATIONS, MEMPOOL_TABLES, SNAPSHOTS, TRANSACTIONS
+from nodelens.sources.logs import read_lines
 from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions
 from nodelens.sources.tables import read_table
 from tests.compare import rows_of
@@ -56,11 +59,11 @@ def test_a_dump_file_becomes_three_tables(spark, tmp_path, job):
     assert report.counts == dict(
         dump_files=1, issues=4, snapshots=4, transactions=4, type4_transactions=2, authorizations=2
     )
-    assert rows_of(spark.read.parquet(report.issues_path), "line_no", "reason", "line_start") == [
-        (3, "collector_error", DUMP_LINES[2]),
-        (4, "malformed", DUMP_LINES[3]),
-        (5, "bad_payload", DUMP_LINES[4]),
-        (6, "malformed", DUMP_LINES[5]),
+    assert rows_of(read_issues(spark, report), "line_no", "problem", "payload_type", "excerpt", "parser_error") == [
+        (3, "no_payload", None, DUMP_LINES[2], None),
+        (4, "malformed", None, DUMP_LINES[3], "incomplete or misnested value at character 54"),
+        (5, "payload_malformed", "string", "{broken", "unexpected `b` at character 2"),
+        (6, "malformed", None, DUMP_LINES[5], "unexpected `t` at character 43"),
     ]
     assert list(tmp_path.glob("tables/transactions/snapshot_date=2025-05-05/*.snappy.parquet"))
 
@@ -76,10 +79,10 @@ def test_shredded_lines_are_plain_json_with_every_member(spark, tmp_path):
 
 def test_shredding_again_replaces_only_the_given_files(spark, tmp_path):
     targets = f"{tmp_path}/txs", f"{tmp_path}/summaries"
-    names = ("grows.log", "emptied.log", "twin/grows.log", "grows_log")
+    names = ("grows.log", "emptied.log", "zero.log", "twin/grows.log", "grows_log")
     dumps = write_files(tmp_path / "dumps", {name: [dump_line("old", {"hash": name})] for name in names})
     shred_dumps(spark, dumps, *targets)
-    again = {"grows.log": [dump_line("new", {"hash": "a"}, {"hash": "b"})], "emptied.log": ["junk"]}
+    again = {"grows.log": [dump_line("new", {"hash": "a"}, {"hash": "b"})], "emptied.log": ["junk"], "zero.log": []}
     write_files(tmp_path / "dumps", again)
     shred_dumps(spark, [f"{dumps}/{name}" for name in again], *targets)
 
@@ -119,6 +122,58 @@ def test_a_rerun_that_finds_less_leaves_no_stale_rows(spark, tmp_path):
     ]
 
 
+def test_days_and_nodes_loaded_apart_equal_a_single_run(spark, tmp_path):
+    fourth, fifth, dumps = "2025-05-04T10:00:00Z", "2025-05-05T10:00:00Z", tmp_path / "dumps"
+    runs = (
+        {"node_id=1/4.log": [dump_line(fourth, SET_CODE, {})], "node_id=1/6.log": [dump_line("no time", SET_CODE)]},
+        {"node_id=1/5.log": [dump_line(fifth, SET_CODE), dump_line(fourth, SET_CODE)]},
+        {"node_id=2/4.log": [dump_line(fourth, SET_CODE)]},
+        {"node_id=1/4.log": [dump_line(fourth, SET_CODE, SET_CODE), dump_line(fifth)], "node_id=1/6.log": []},
+    )
+    for files in runs:
+        write_files(dumps, files)
+        load_dumps(spark, [f"{dumps}/{name}" for name in files], f"{tmp_path}/apart")
+    load_dump_lines(read_lines(spark, str(dumps)), f"{tmp_path}/once")
+    for table in MEMPOOL_TABLES:
+        apart, once = (rows_of(read_table(spark, f"{tmp_path}/{base}", table)) for base in ("apart", "once"))
+        assert apart == once and len(once) == 5
+
+
+def test_shredding_reads_each_line_once_and_leaves_no_notes(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text)("line_text")
+    shred_lines(lines_frame(spark, DUMP_LINES).withColumn("line_text", counted), f"{tmp_path}/txs", f"{tmp_path}/summaries")
+    assert reads.value == len(DUMP_LINES)
+    assert [folder.name for folder in tmp_path.glob("txs/*=*")] == ["snapshot_date=unknown_date"]
+
+
+def test_valid_json_is_a_record_however_odd(spark):
+    deep, pool = "[" * 1100 + "]" * 1100, '{"pending":{"0xa":{"1":{}}}}'
+    lines = [
+        '{"snapshot":[{"a":1,"a":2}]}',
+        '{"pending_count":{"a":1,"a":2},"queued_count":3,"snapshot":' + pool + "}",
+        '{"deep":' + deep + ',"snapshot":' + pool + "}",
+        '{"snapshot":' + pool.replace("{}", '{"deep":' + deep + "}") + "}",
+        '{"snapshot":"[1]"}',
+    ]
+    frame = lines_frame(spark, lines)
+    assert rejected_lines(frame).isEmpty()
+    assert rows_of(payload_yields(frame).join(size_flags(frame), "line_no"), "line_no", "payload_form", "payload_chars") == [
+        (1, "other", None),
+        *((number, "object", None) for number in (2, 3, 4)),
+        (5, "bad_string", 3),
+    ]
+    assert rows_of(transaction_texts(frame), "line_no") == [(2,), (3,), (4,)]
+    assert rows_of(parse_lines(frame.where("line_no = 2"), header_of), "pending_count", "queued_count") == [(0, 3)]
+
+
+def test_numbers_are_shredded_as_they_were_written(spark):
+    body = '{"a":0.12345678901234567890123,"b":[1e400,-1.50,7],"c":"x\\":1.5,"}'
+    pool = '{"pending":{"0xa":{"1":' + body + ',"2":2.5}}}'
+    lines = lines_frame(spark, ['{"snapshot":' + payload + "}" for payload in (pool, json.dumps(pool))])
+    assert rows_of(transaction_texts(lines), "body") == [(body,)] * 2
+
+
 def test_a_repeated_sender_or_nonce_counts_once(spark):
     pool = '{"0xa": {"1": {"hash": "first"}, "1": {"hash": "second"}}, "0xa": {"2": {}}, "0xb": {"1": {}}}'
     lines = lines_frame(spark, ['{"snapshot": {"pending": ' + pool + "}}"])
@@ -138,7 +193,7 @@ def test_size_limits_skip_only_encoded_payloads(spark):
 
     def outcome(limits):
         parsed = parse_lines(lines, lambda line: header_of(line) | {"txs": line.transactions}, limits=limits)
-        return rows_of(parsed.selectExpr("line_no", "pending_count", "size(txs)", "issues.reason"))
+        return rows_of(parsed.selectExpr("line_no", "pending_count", "size(txs)", "issues.problem"))
 
     assert outcome(SizeLimits(100, len(encoded["snapshot"]) - 1)) == [
         (1, 1, 1, ["large_line"]),
@@ -149,7 +204,7 @@ def test_size_limits_skip_only_encoded_payloads(spark):
 
 def test_an_issue_quotes_the_start_of_its_line(spark):
     issues = line_issues(parse_lines(lines_frame(spark, [" " + "ü" * 300]), header_of))
-    assert rows_of(issues, "reason", "line_chars", "line_start") == [("malformed", 300, "ü" * 200)]
+    assert rows_of(issues, "problem", "line_chars", "excerpt") == [("malformed", 300, "ü" * 200)]
 
 
 def test_an_encoded_payload_beyond_the_parsers_default_limit(spark, tmp_path):

@@ -2,16 +2,18 @@
 
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
 from nodelens.analytics.queries import sender_value_totals, top_invalidation_reasons
-from nodelens.cli import named_queries
+from nodelens.cli import named_queries, named_reports
 from nodelens.plans.convert import convert
 from nodelens.plans.memory_load import rebuild_samples
-from nodelens.plans.queries import sample_set_code_transactions
+from nodelens.plans.queries import sample_set_code_transactions, shred_reject_report
 from nodelens.plans.trace_load import rebuild_metrics, rebuild_summary
 from nodelens.sources.feeds import Feeds
+from nodelens.sources.inputs import StoredTables
 from nodelens.sql_statements import statement_for
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of, select_from
 
@@ -23,23 +25,58 @@ def test_query_matches_its_statement(spark, data_dir, awkward_dir, empty_dir, na
     assert_matches_statement(STATED[name], spark, data_dir, awkward_dir, empty_dir)
 
 
+def test_the_reject_report_matches_its_statement(spark, feed_dir):
+    issues = shred_reject_report(spark, feed_dir)
+    found = rows_of(issues, *issues.columns[:-1], issues.parser_error.isNotNull())
+    assert_same_rows(found, select_from("skipped_lines", "SELECT * FROM skipped_lines", feed_dir))
+
+
 @pytest.fixture(scope="module")
-def stored_dir(spark, awkward_dir, tmp_path_factory):
-    """The six tables, built from the awkward feeds."""
-    feeds, base = Feeds(spark, awkward_dir), str(tmp_path_factory.mktemp("stored"))
-    convert(feeds.raw("shredded_txs"), feeds.raw("shredded_snapshots"), base)
-    rebuild_metrics(feeds.events, base)
-    rebuild_summary(spark, base)
-    rebuild_samples(feeds.memory_files, base)
-    return base
+def store(spark, tmp_path_factory):
+    """Gives the six tables that are built from a folder of feeds."""
+
+    @cache
+    def tables_of(folder):
+        feeds, base = Feeds(spark, folder), str(tmp_path_factory.mktemp("stored"))
+        convert(feeds.raw("shredded_txs"), feeds.raw("shredded_snapshots"), base)
+        rebuild_metrics(feeds.events, base)
+        rebuild_summary(spark, base)
+        rebuild_samples(feeds.memory_files, base)
+        return StoredTables(spark, base)
+
+    return tables_of
 
 
 @pytest.mark.parametrize(
     "name",
     ["set_code_violations", "pool_size_hourly", "snapshot_memory_asof", "metric_totals", "top_invalidation_reasons"],
 )
-def test_reports_give_the_same_on_stored_tables(spark, awkward_dir, stored_dir, name):
-    assert_same_rows(rows_of(STATED[name](spark, stored_dir)), rows_of(STATED[name](spark, awkward_dir)))
+def test_reports_give_the_same_on_stored_tables(spark, awkward_dir, store, name):
+    assert_same_rows(rows_of(STATED[name](spark, store(awkward_dir))), rows_of(STATED[name](spark, awkward_dir)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_heavy_addresses",
+        "rejection_spikes",
+        "rejection_minute_grid",
+        "set_code_rejection_share",
+        "node_minute_timeline",
+        "load_memory_correlation",
+        "memory_load_model",
+        "node_incident_detection",
+    ],
+)
+def test_reports_need_no_raw_lines(spark, data_dir, store, name):
+    report = named_reports()[name]
+    assert_same_rows(rows_of(report(spark, store(data_dir))), rows_of(report(spark, data_dir)))
+
+
+def test_a_stray_table_beside_the_feeds_changes_nothing(spark, data_dir, tmp_path):
+    (tmp_path / "shredded_txs.parquet").symlink_to(f"{data_dir}/shredded_txs.parquet")
+    (tmp_path / "transactions").mkdir()
+    assert not STATED["tx_type_profile"](spark, str(tmp_path)).isEmpty()
 
 
 def test_top_reasons_come_largest_first(spark, data_dir):

@@ -1,9 +1,11 @@
 import gzip
+import re
 
 import pytest
 
-from nodelens.operators.memory import RECORD_STAMP, memory_samples
-from nodelens.rules import DEFAULT_RULES, MAX_RULES, rules_from_table
+from nodelens.operators.memory import RECORD_START, STAMP_LANDMARK, memory_samples
+from nodelens.operators.traces import pool_events
+from nodelens.rules import DEFAULT_RULES, rules_from_table
 from nodelens.schemas import TRANSACTIONS
 from nodelens.session import full_parallelism, setting
 from nodelens.sources.feeds import Feeds
@@ -11,7 +13,7 @@ from nodelens.sources.logs import LogFolders, read_lines, with_line_numbers
 from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions
 from nodelens.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import write_files
+from tests.samples import lines_frame, write_files
 
 # Made-up files; the stray bytes are there on purpose.
 SPOOL = {
@@ -32,6 +34,20 @@ def test_lines_of_the_files_directly_in_a_folder(spark, tmp_path):
     assert_same_rows(lines, [*plain, (9, "geth.log.gz", "packed\ufffd")])
 
 
+def test_any_name_is_read_and_only_gz_is_unpacked(spark, tmp_path):
+    names = ["geth-2025-05-04T10:00:00.log", "geth:1.gz", *(f"geth.{end}" for end in ("bz2", "zst", "GZIP", "GZ", "lz4"))]
+    logs = LogFolders(spark, write_files(tmp_path, dict.fromkeys(names, b"\xc3\xbc\xff\r\n\nend\r")), "geth")
+    expected = [(name, line) for name in names for line in ("ü", "", "end")]
+    assert_same_rows(rows_of(logs.lines(), "file_name", "line_text"), expected)
+    assert_same_rows(rows_of(logs.whole_files()), [(0, name, "ü\r\n\nend\r") for name in names])
+
+
+def test_folders_of_different_depth_keep_their_own_files(spark, tmp_path):
+    write_files(tmp_path, dict.fromkeys(("a/geth.1", "a/old/geth.2", "b/logs/geth.3"), ["line"]))
+    logs = LogFolders(spark, [f"{tmp_path}/a/", f"file://{tmp_path}/b/*"], "geth")
+    assert (logs.file_count, rows_of(logs.lines(), "file_name")) == (2, [("geth.1",), ("geth.3",)])
+
+
 def test_whole_files_keep_their_line_ends(spark, tmp_path):
     assert rows_of(LogFolders(spark, write_files(tmp_path, SPOOL), "geth").whole_files()) == [
         (0, "geth ü+%20[1].log", "one\r\n\ntwo\rthree\u2028 "),
@@ -76,20 +92,23 @@ def test_lines_are_numbered_across_splits_and_pieces(spark, tmp_path):
         assert_same_rows(rows_of(lines, "line_no", "line_text"), [(int(text), text) for text in files["plain"]] * 2)
 
 
-@pytest.mark.parametrize("name", ["memstats.log", "memstats.log.gz"])
-def test_a_long_log_read_in_parts_gives_the_same_samples(spark, tmp_path, name):
+@pytest.mark.parametrize("name, line_end", [("memstats.log", "\n "), ("memstats.log", ""), ("memstats.log.gz", "\n")])
+def test_a_long_log_read_in_parts_gives_the_same_samples(spark, tmp_path, name, line_end):
     def record(number):
-        """A made-up record; some are glued to the next or followed by junk on purpose."""
-        minute, second = divmod(number % 1500, 60)
-        ending = {0: "\r\n", 1: "", 2: "\nstray line\n"}.get(number % 7, "\n")
-        return f'2025-05-04T10:{minute:02}:{second:02}+00:00 {{\n"Alloc": {-number},\n"Sys": 1, "NumGC": 2\n}}{ending}'
-
-    files = {name: "".join(["junk\n", *map(record, range(4000))]).encode(), "memstats.0": [record(4500)]}
-    logs = LogFolders(spark, write_files(tmp_path, files), "memstats", large_file_bytes=1000)
+        """A made-up record. On purpose, some are glued to the next, followed by junk, or hold a stray byte or much text."""
+        minute, second = divmod(number % 3500, 60)
+        ending = {0: "\r\n", 1: "", 2: "\nstray line\n", 3: "2025-05-04T11:00:00+00:"}.get(number % 9, "\n")
+        note = "T" * 3000 if number == 1003 else ""
+        text = f'2025-05-04T10:{minute:02}:{second:02}+00:00 {{\n"Alloc": {-number},\n"Sys": 1, "NumGC": 2, "{note}": 0}}'
+        return re.sub("\r?\n", line_end, text + ending).encode().replace(b"T10:1", b"\xffT1\xc30:1")
+
+    files = {name: b"".join([b"junk T", *map(record, range(4000))]), "memstats.0": record(4500)}
+    logs = LogFolders(spark, write_files(tmp_path, files), "memstats")
     with setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
-        parts = logs.parts(RECORD_STAMP)
-        assert parts.count() == 5
-        assert rows_of(memory_samples(parts)) == rows_of(memory_samples(logs.whole_files()))
+        parts = logs.parts(RECORD_START, STAMP_LANDMARK)
+        assert max(len(text) for (text,) in rows_of(parts, "file_text")) <= len(files[name]) / 4
+        samples = rows_of(memory_samples(parts))
+    assert len(samples) > 2000 and samples == rows_of(memory_samples(logs.whole_files()))
 
 
 def test_shredded_transactions_under_the_fixed_schema(spark, tmp_path):
@@ -124,6 +143,7 @@ def test_the_built_in_rules_are_those_of_the_feed_tables(spark, data_dir):
     assert Feeds(spark, data_dir).rules == DEFAULT_RULES
 
 
-def test_an_oversized_rule_table_is_refused(spark):
-    with pytest.raises(ValueError):
-        rules_from_table(spark.range(MAX_RULES + 1).selectExpr("id rule_no", "'a' needle", "'b' metric_name"))
+def test_a_rule_table_may_have_any_length(spark):
+    table = spark.range(1001).selectExpr("id rule_no", "'<' || id || '>' needle", "'reason_' || id metric_name")
+    lines = lines_frame(spark, ["TRACE[05-04|10:00:00.000] Discarding invalid transaction <1000>"])
+    assert rows_of(pool_events(lines, rules_from_table(table)), "metric_name") == [("reason_1000",)]

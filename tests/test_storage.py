@@ -16,6 +16,10 @@ def test_work_folders_are_new_and_lie_in_the_configured_folder():
     assert first != second and first.startswith("hdfs:///shared/tables-")
 
 
+def test_a_folder_without_a_scheme_gets_that_of_the_default_file_system(spark):
+    assert new_work_folder(spark, "tables").startswith("file:/")
+
+
 def test_a_cluster_never_gets_a_machine_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         new_work_folder(session_on("yarn", {}), "tables")
@@ -24,5 +28,5 @@ def test_a_cluster_never_gets_a_machine_local_folder():
 def test_a_single_machine_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     spark = session_on("local[2]", {})
-    assert new_work_folder(spark, "tables").startswith(str(tmp_path))
+    assert new_work_folder(spark, "tables").startswith(f"file:{tmp_path}")
     spark.sparkContext.setCheckpointDir.assert_called_once()

@@ -1,15 +1,19 @@
 import os
 from datetime import datetime, timezone
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nodelens.operators.captures import daily_log_totals, logged_polls
 from nodelens.operators.traces import pool_events
 from nodelens.plans.mempool_load import load_dumps
-from nodelens.schemas import GETH_METRICS, MEMPOOL_TABLES, MEMSTATS
+from nodelens.schemas import GETH_METRICS, GETH_METRICS_SUMMARY, LINE_ISSUES, MEMPOOL_TABLES, MEMSTATS, SNAPSHOTS
+from nodelens.sources import runs
 from nodelens.sources.logs import read_lines
 from nodelens.sources.tables import read_table
+from nodelens.storage import create_file
 from nodelens.streaming import memory, mempool, sinks, traces
 from nodelens.streaming.sources import watch_feed, watch_lines, watch_whole_files
 from tests.compare import rows_of
@@ -75,7 +79,7 @@ def test_mempool_tables_equal_the_batch_job_across_a_replay(spark, site):
     report = load_dumps(spark, site.landing, f"{site.target}-batch")
     for table in MEMPOOL_TABLES:
         assert site.stored(table) == rows_of(read_table(spark, f"{site.target}-batch", table))
-    assert len(site.stored(mempool.LINE_ISSUES)) == report.counts["issues"] == 8
+    assert len(site.stored(LINE_ISSUES)) == report.counts["issues"] == 8
 
 
 def test_the_pool_log_takes_late_captures_and_no_replayed_ones(spark, site):
@@ -104,10 +108,10 @@ def test_a_late_sighting_lowers_first_seen_but_keeps_the_status(site):
     ]
 
 
-def test_counts_add_up_over_batches_and_other_days_are_not_rewritten(site):
+def test_counts_add_up_over_batches_and_earlier_ones_are_not_rewritten(site):
     site.land({"a/geth.log": [discard("05-04|10:00:00.000"), discard("02-30|10:00:00.000")]})
     site.run(traces.start_trace_metrics, site.events())
-    untouched = sorted(site.folder.glob("out/geth_metrics/day=2025-02-30/*"))
+    untouched = sorted(site.folder.glob("out/geth_metrics/run=L0-0/*"))
     site.land({"b/geth.log": [discard("05-04|10:00:59.000")]})
     os.utime(site.folder / "in/b/geth.log", (10**9, 10**9))
     site.run(traces.start_trace_metrics, site.events())
@@ -115,7 +119,7 @@ def test_counts_add_up_over_batches_and_other_days_are_not_rewritten(site):
     site.run(traces.start_trace_metrics, site.events())
 
     assert site.stored(GETH_METRICS, "timestamp", "count") == [("2025-02-30 10:00", 1), ("2025-05-04 10:00", 2)]
-    assert untouched and untouched == sorted(site.folder.glob("out/geth_metrics/day=2025-02-30/*"))
+    assert untouched and untouched == sorted(site.folder.glob("out/geth_metrics/run=L0-0/*"))
 
 
 def test_a_running_stream_picks_up_files_as_they_land(site):
@@ -134,20 +138,49 @@ def test_a_running_stream_picks_up_files_as_they_land(site):
         query.stop()
 
 
-def test_a_merge_that_dies_while_replacing_a_day_is_repaired(site, monkeypatch):
-    def lose_the_day_and_die(*_):
-        for file in site.folder.glob("out/geth_metrics/day=2025-05-04/*"):
-            file.unlink()
+@pytest.mark.parametrize("is_recorded", [False, True])
+def test_a_batch_that_dies_while_compacting_is_repaired(site, monkeypatch, is_recorded):
+    def die(*arguments):
+        if is_recorded:
+            create_file(*arguments)
         raise OSError("made-up failure")
 
+    monkeypatch.setattr(runs, "FAN_IN", 2)
     site.land({"a/geth.log": [discard("05-04|10:00:00.000")]})
     site.run(traces.start_trace_metrics, site.events())
     site.land({"b/geth.log": [discard("05-04|10:00:01.000")]})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(sinks, "replace_partitions", lose_the_day_and_die)
+        patch.setattr(sinks, "create_file", die)
         site.run(traces.start_trace_metrics, site.events())
+    assert site.stored(GETH_METRICS, "count") == [(1 + is_recorded,)]
     site.run(traces.start_trace_metrics, site.events())
-    assert site.stored(GETH_METRICS, "count") == [(2,)]
+    assert site.stored(GETH_METRICS, "count") == site.stored(GETH_METRICS_SUMMARY, "total_count") == [(2,)]
+    assert rows_of(site.spark.read.parquet(GETH_METRICS.path(site.target)), "count") == [(2,)]
+
+
+def test_a_batch_costs_what_it_holds_and_files_stay_few(spark, site, monkeypatch):
+    def rows_by_file():
+        return {file: pq.read_metadata(file).num_rows for file in site.folder.glob("out/**/*.parquet")}
+
+    read_runs = Mock(wraps=sinks.read_runs)
+    monkeypatch.setattr(sinks, "read_runs", read_runs)
+    batch = spark.sql("VALUES (1, timestamp_seconds(0), 5, 0, 2, 'f', date '1970-01-01')").toDF(*SNAPSHOTS.columns)
+    for number in range(1, 31):
+        before = rows_by_file()
+        read_runs.reset_mock()
+        sinks.store_batch(batch, site.target, SNAPSHOTS, number - 1)
+        after, compacts = rows_by_file(), number % runs.FAN_IN == 0
+        assert sum(after[file] for file in after.keys() - before.keys()) == (runs.FAN_IN if compacts else 1)
+        assert read_runs.called == compacts and len(after) <= 9
+    assert site.stored(SNAPSHOTS, "type4_tx_count") == [(60,)] * 30
+    with pytest.raises(RuntimeError, match="holds 30 batches"):
+        sinks.store_batch(batch, site.target, SNAPSHOTS, 0)
+
+
+def test_a_batch_adds_one_run_in_place_of_the_newest_ones():
+    for batches in range(5000):
+        before, (*kept, new) = runs.live_runs(batches), runs.live_runs(batches + 1)
+        assert kept == before[: len(kept)] and new not in before and len(before) <= 21 + batches // 512
 
 
 def test_a_late_line_joins_two_short_runs_into_a_burst(spark, site):
@@ -196,12 +229,17 @@ def test_readings_are_matched_once_whichever_side_comes_first(spark, site, laten
         ([at(4, 9, 59, 55)], [record(at(5, 10), 1)]),
         ([at(4, 9, 59, 55), at(5, 10, 0, 10), at(5, 10, 0, 11)], [record(at(4, 10, 0, 5), 2), record(at(5, 10), 1)]),
     )
+    pairs = []
     for number, (polls, records) in enumerate(waves):
         summaries = site.land_rows([(0, time) for time in polls], "node_id bigint, snapshot_timestamp timestamp")
         site.land({f"memstats.{number}": records})
         files = watch_whole_files(spark, site.landing, "memstats")
-        site.run(memory.start_matching, summaries, files, lateness=lateness)
-    assert rows_of(spark.read.parquet(site.target)) == [
+        if lateness:
+            pairs += site.emitted(memory.match_readings(summaries, files, lateness), "append")
+        else:
+            site.run(memory.start_matching, summaries, files)
+            pairs = site.stored(memory.MATCHED_READINGS)
+    assert pairs == [
         (0, datetime(2025, 5, 4, 9, 59, 55), datetime(2025, 5, 4, 10, 0, 5), 2),
         (0, datetime(2025, 5, 5, 10, 0, 10), datetime(2025, 5, 5, 10), 1),
     ]
