@@ -3,16 +3,29 @@
 Each stage takes the session, the documents that the one before kept, and the data folder. All but the
 last return the columns of ``documents``. Their results are written to the shared folder, so a lost
 executor never costs more than a part of the current stage.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodelens.llm.mixing import mix_sources
-from nodelens.llm.packing import place_pieces
-from nodelens.llm.queries import MIXTURE, PIECE_COLUMNS, SECRET_SCAN, read_corpus_table, severity_model, training_pieces
+from nodelens.llm.packing import assemble_sequences, place_pieces
+from nodelens.llm.queries import (
+    END_ID,
+    MIXTURE,
+    PIECE_COLUMNS,
+    SECRET_SCAN,
+    read_corpus_table,
+    severity_model,
+    training_pieces,
+)
 from nodelens.llm.simhash_dedup import drop_near_duplicates
 from nodelens.llm.toxicity import drop_toxic
+from nodelens.session import build_session
 from nodelens.storage import stored
 
 
@@ -57,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of a corpus, padded with the end id."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new Parquet folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.data_dir), END_ID).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -108,7 +108,8 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
 
     def step(state: Column, count: Column) -> Column:
         log_mass = state.log_mass + F.log(mean / count)
-        return _state(log_mass, state.total + F.exp(log_mass), state.quantile + (state.total < probability).cast("long"))
+        falls_short = (state.total < probability).cast("long")
+        return _state(log_mass, state.total + F.exp(log_mass), state.quantile + falls_short)
 
     counts = F.sequence(F.lit(1), F.ceil(mean + 10 * F.sqrt(mean) + 5))
     quantile = F.aggregate(counts, _state(-mean, F.exp(-mean), F.lit(0).cast("long")), step, lambda last: last.quantile)

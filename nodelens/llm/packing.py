@@ -72,14 +72,15 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     Only the histogram of lengths is collected, and the plan that is broadcast has a size that depends on
     ``window`` alone. The n-th piece of a length takes the n-th place that the plan has for that length.
     """
-    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(4 * full_parallelism(pieces.sparkSession)))
-    salted = stored(pieces.select(F.struct("*").alias("piece"), "length", salt.alias("salt")), "pieces")
+    # Stored with the pieces, their serial numbers stay the same if a later task has to be repeated.
+    serial = F.monotonically_increasing_id().alias("serial")
+    numbered = stored(pieces.select(F.struct("*").alias("piece"), "length", serial), "pieces")
     fitting = F.when(F.col("length").between(1, window), F.col("length"))
-    histogram = dict(salted.groupBy(fitting).count().collect())
+    histogram = dict(numbered.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {window}.")
 
-    ranked, slots = _ranked_by_length(salted), pieces.sparkSession.createDataFrame(_slots(histogram, window))
+    ranked, slots = _ranked_by_length(numbered), pieces.sparkSession.createDataFrame(_slots(histogram, window))
     is_slot = (ranked["length"] == slots["length"]) & F.col("rank").between(F.col("first_rank"), F.col("end_rank") - 1)
     placed = (
         F.col("piece")
@@ -120,11 +121,12 @@ def _pieces(docs: pa.RecordBatch, encoder: CachingEncoder, end_id: int, window:
     )
 
 
-def _ranked_by_length(salted: DataFrame) -> DataFrame:
+def _ranked_by_length(numbered: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0. Salts are numbered apart, so a common length is spread out."""
+    salted = numbered.withColumn("salt", F.pmod(F.xxhash64("serial"), 4 * full_parallelism(numbered.sparkSession)))
     sizes = salted.groupBy("length", "salt").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy(F.xxhash64("piece"))) - 1
+    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("serial")) - 1
     offset = salted.join(sizes.select("length", "salt", before.alias("before")), ["length", "salt"])
     return offset.select("piece", "length", (F.col("before") + within).alias("rank"))
 

@@ -88,6 +88,7 @@ def _occurrences(texts: pa.Array) -> pa.Table:
 
 
 def _merge(one: pa.Table, other: pa.Table, entries: int) -> pa.Table:
-    totals = pa.concat_tables([one, other]).group_by("pre_token", use_threads=False).aggregate([("count", "sum")])
-    most_frequent = np.argsort(-totals["count_sum"].to_numpy())[:entries]
-    return totals.rename_columns({"count_sum": "count"}).take(most_frequent)
+    both = pa.concat_tables([one, other])
+    coded = both["pre_token"].combine_chunks().dictionary_encode()
+    totals = np.bincount(coded.indices.to_numpy(), both["count"].to_numpy()).astype(np.int64)
+    return pa.table([coded.dictionary, totals], schema=both.schema).take(np.argsort(-totals)[:entries])

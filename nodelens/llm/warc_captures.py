@@ -54,7 +54,7 @@ def companions_by_capture(records: DataFrame) -> DataFrame:
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
-    """Add or replace ``original``: for a revisit, the capture that holds its payload; else, or if that is absent, null."""
+    """Add or replace ``original``: the capture that holds a revisit's payload, if it is there; else null."""
     captures = stored(captures.drop("original"), "warc-captures")
     is_revisit = F.col("response.record_type").eqNullSafe("revisit")
     originals = captures.select(F.struct("*").alias("original"))

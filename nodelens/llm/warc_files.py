@@ -88,7 +88,8 @@ def _revisits(rows: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("fetch_id").isNull().alias("is_last"), "fetch_id", "key", "url", "date"))
     originals = captures.groupBy("payload_key").agg(first.alias("original"), F.count("*").alias("copies"))
     repeated = join_per_key(captures.select("payload_key", "key"), originals.where("copies > 1"), "payload_key")
-    return stored(repeated.where(F.col("key") != F.col("original.key")).select("key", "original").distinct(), "revisits")
+    revisits = repeated.where(F.col("key") != F.col("original.key"))
+    return stored(revisits.select("key", "original").distinct(), "revisits")
 
 
 def _compressed_captures(batches: Batches) -> Batches:

@@ -35,7 +35,8 @@ def test_links_and_components_match_brute_force(spark):
     singles = units(chance.standard_normal((100, 48)))
     crowd = turned(np.repeat(singles[:1], 90, axis=0), 0.997, chance)
     chain = np.array([math.cos(step / 5) * singles[1] + math.sin(step / 5) * singles[2] for step in range(1, 6)])
-    vectors = np.concatenate([singles, crowd, crowd[:3], 7 * singles[3:5], chain, turned(singles[10:60], 0.949, chance)])
+    just_too_far = turned(singles[10:60], 0.949, chance)
+    vectors = np.concatenate([singles, crowd, crowd[:3], 7 * singles[3:5], chain, just_too_far])
     rows = with_clashing_columns(frame(spark, enumerate(vectors.tolist()), EMBEDDING))
     assert rows_of(near_duplicate_vectors(rows, block_rows=16)) == plain_result(vectors)
 
@@ -44,7 +45,8 @@ def test_recall_just_above_the_threshold(spark):
     chance = np.random.default_rng(1)
     originals = units(chance.standard_normal((1000, 64)))
     vectors = np.concatenate([originals, turned(originals, 0.9501, chance)])
-    links = [n for (n,) in rows_of(near_duplicate_vectors(frame(spark, enumerate(vectors.tolist()), EMBEDDING)), "n_links")]
+    found = near_duplicate_vectors(frame(spark, enumerate(vectors.tolist()), EMBEDDING))
+    links = [n for (n,) in rows_of(found, "n_links")]
     assert max(links) == 1 and sum(links) >= 0.97 * len(vectors)
 
 
@@ -52,7 +54,8 @@ def test_recall_just_above_the_threshold(spark):
 def test_signatures_keep_their_recall_at_any_size(pivots, dimension):
     chance, index = np.random.default_rng(2), PivotIndex(pivots)
     originals = units(chance.standard_normal((600, dimension)))
-    left, right = (index.signatures(pa.array(list(m))).to_pylist() for m in (originals, turned(originals, 0.95, chance)))
+    partners = turned(originals, 0.95, chance)
+    left, right = (index.signatures(pa.array(list(matrix))).to_pylist() for matrix in (originals, partners))
     found = [
         len({*a[: index.leading]} & {*b[: index.leading]}) >= 2 and len({*a} & {*b}) >= index.min_shared
         for a, b in zip(left, right)
@@ -66,7 +69,8 @@ def test_odd_vectors_and_ids(spark):
     usable += [(25, [2.0, 0.01, 0.0]), (26, [-1.0, 0.0])]
     expected = [(20, 3, 20, True), (20, 3, 20, True), (None, 3, 20, False), (23, 3, 20, False), (24, 1, 24, True)]
     expected += [(25, 1, 24, False), (26, 0, 26, True), *((row, 0, row, True) for row in range(len(unusable)))]
-    assert_same_rows(rows_of(near_duplicate_vectors(frame(spark, [*enumerate(unusable), *usable], EMBEDDING))), expected)
+    found = near_duplicate_vectors(frame(spark, [*enumerate(unusable), *usable], EMBEDDING))
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_no_vectors_give_no_rows(spark):

@@ -77,7 +77,8 @@ def test_larger_corpora_get_longer_prefixes():
 
 def test_neighbour_counts_include_copies(spark):
     prints = clustered_fingerprints(120)
-    counted = with_neighbour_counts(frame(spark, zip([None, None, *prints]), FINGERPRINT).selectExpr("*", "'old' n_near"))
+    rows = frame(spark, zip([None, None, *prints]), FINGERPRINT)
+    counted = with_neighbour_counts(rows.selectExpr("*", "'old' n_near"))
     expected = [(a, sum(distance(a, b) <= 3 for b in prints) - 1) for a in prints]
     assert_same_rows(rows_of(counted), [(None, 0), (None, 0), *expected])
 

@@ -49,7 +49,8 @@ def test_sources_get_their_shares_in_random_order(lopsided):
 def test_rows_depend_on_the_seed_and_not_on_partitions(lopsided):
     mixture = Mixture({"small": 1}, epochs=0.1)
     first, again, other = (
-        rows_of(mix_sources(docs, mixture, seed)) for docs, seed in ((lopsided, 1), (lopsided.repartition(5), 1), (lopsided, 2))
+        rows_of(mix_sources(docs, mixture, seed))
+        for docs, seed in ((lopsided, 1), (lopsided.repartition(5), 1), (lopsided, 2))
     )
     assert first == again != other and {row[1] for row in first} == {"small"}
 

@@ -66,7 +66,8 @@ def test_masking_keeps_every_row_and_all_that_is_no_secret(spark):
         (f"{long_text} {HEX_KEY}", f"{long_text} <SECRET>"),
     ]
     texts, masked = zip(*cases)
-    docs = documents(spark, texts, [*range(len(texts) - 3), None, None, 0], [f"owner{n % 4}" for n in range(len(texts))])
+    owners = [f"owner{n % 4}" for n in range(len(texts))]
+    docs = documents(spark, texts, [*range(len(texts) - 3), None, None, 0], owners)
     docs = with_clashing_columns(docs.union(docs))
     cleaned = SCAN.masked(docs)
     assert cleaned.columns == docs.columns

@@ -77,7 +77,8 @@ def test_records_are_joined_whichever_names_the_other(spark, tmp_path):
     (tmp_path / "one.warc.gz").write_bytes(b"".join(map(gzip.compress, packed)))
     (tmp_path / "two.warc").write_bytes(b"".join([*plain, b"junk"]))
     captures = assemble_captures(with_clashing_columns(read_records(spark, str(tmp_path))))
-    assert rows_of(captures, "capture_id", "response.record_id", "request.record_id", "metadata.record_id", "n_records") == [
+    parts = [f"{role}.record_id" for role in ("response", "request", "metadata")]
+    assert rows_of(captures, "capture_id", *parts, "n_records") == [
         ("<a>", "<a>", "<a-request>", "<a-note0>", 32),
         ("<b>", "<b>", "<b-request>", "<b-note>", 3),
         ("<c>", "<c>", None, None, 1),
