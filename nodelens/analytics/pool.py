@@ -157,7 +157,8 @@ def stays(transactions: DataFrame) -> DataFrame:
     hourly = sightings(transactions).groupBy(*_POOLED_KEY, hour).agg(F.collect_set("snapshot_timestamp").alias("seen"))
 
     def with_next(instant: Column) -> Column:
-        return F.struct(instant.alias("at"), F.get("polls", F.array_position("polls", instant).cast("int")).alias("next"))
+        following = F.get("polls", F.array_position("polls", instant).cast("int"))
+        return F.struct(instant.alias("at"), following.alias("next"))
 
     runs, by_hour = F.col("runs"), Window.partitionBy(*_POOLED_KEY).orderBy("hour")
     continues = F.lag(F.element_at(runs, -1)["gone_at"]).over(by_hour).eqNullSafe(runs[0]["first_seen"])

@@ -20,7 +20,8 @@ _STEP = "|".join(
         rf"{_VALUE_END}{_BLANK}(?=[,}}\]])",
     ]
 )
-_SOUND_START = rf"\A{_BLANK}(?:(?![,:}}\]])(?:{_STEP})*+(?:(?:[{{\[,:]|{_STRING}|{_VALUE_END}){_BLANK}|{_OPEN_STRING})?+)?+"
+_LAST_TOKEN = rf"(?:[{{\[,:]|{_STRING}|{_VALUE_END}){_BLANK}|{_OPEN_STRING}"
+_SOUND_START = rf"\A{_BLANK}(?:(?![,:}}\]])(?:{_STEP})*+(?:{_LAST_TOKEN})?+)?+"
 
 _NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)(-?\d++[.eE][\d.eE+-]++)'
 # Noncharacters, which are reserved for such private use.
@@ -39,7 +40,8 @@ def syntax_error(text: Column) -> Column:
 
     def described(place: Column) -> Column:
         found = F.substr(text, place, F.lit(1))
-        problem = F.when(found == "", "incomplete or misnested value").otherwise(F.format_string("unexpected `%s`", found))
+        unexpected = F.format_string("unexpected `%s`", found)
+        problem = F.when(found == "", "incomplete or misnested value").otherwise(unexpected)
         return F.format_string("%s at character %d", problem, place)
 
     return bind(F.length(F.regexp_extract(text, _SOUND_START, 0)) + 1, described)
@@ -67,7 +69,8 @@ def hide_depth(json_text: Column) -> Column:
     def spliced(state: Column) -> Column:
         def part(start: Column, number: Column) -> Column:
             text = F.substring(json_text, start + 1, F.coalesce(F.get(state.cuts, number + 1), state.end) - start)
-            return F.when(number % 2 == 0, text).otherwise(F.format_string(f'"{_DEPTH_MARK}%s{_DEPTH_MARK}"', F.hex(text)))
+            hidden = F.format_string(f'"{_DEPTH_MARK}%s{_DEPTH_MARK}"', F.hex(text))
+            return F.when(number % 2 == 0, text).otherwise(hidden)
 
         return F.array_join(F.transform(state.cuts, part), "")
 

@@ -37,7 +37,8 @@ def replace_sources(transactions: DataFrame, summaries: DataFrame, listed: DataF
 
     # Snapshots are written last, so they tell of every finished run, and transactions of any stopped one.
     own_days = _days(held)
-    redone = stored_days(read_table(spark, base, SNAPSHOTS)) | stored_days(read_days(spark, base, TRANSACTIONS, own_days))
+    redone = stored_days(read_table(spark, base, SNAPSHOTS))
+    redone |= stored_days(read_days(spark, base, TRANSACTIONS, own_days))
     if redone:
         rows = of_others(read_days(spark, base, TRANSACTIONS, redone)).unionByName(transactions.where(_is_on(redone)))
         written = replace_partitions(rows, base, TRANSACTIONS)
@@ -51,7 +52,8 @@ def replace_sources(transactions: DataFrame, summaries: DataFrame, listed: DataF
         add_to_partitions(decode_authorizations(new), base, AUTHORIZATIONS)
 
     days, uncounted = own_days | redone, [name for name in SNAPSHOTS.columns if name != "type4_tx_count"]
-    snapshots = of_others(read_days(spark, base, SNAPSHOTS, days)).select(*uncounted).union(summaries.select(*uncounted))
+    others = of_others(read_days(spark, base, SNAPSHOTS, days))
+    snapshots = others.select(*uncounted).union(summaries.select(*uncounted))
     counts = set_code_counts(read_days(spark, base, TRANSACTIONS, days))
     written = replace_partitions(with_set_code_counts(snapshots, counts), base, SNAPSHOTS)
     replace_days_by_nothing(spark, base, SNAPSHOTS, days - written.partitions)

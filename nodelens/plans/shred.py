@@ -32,7 +32,8 @@ def shred_dumps(
 ) -> Report:
     """Shred plain or gzip dump files, or all files in folders; see :func:`shred_lines`."""
     files = all_files(spark, paths)
-    return shred_lines(as_lines(files, node_id), transactions_folder, summaries_folder, limits, as_listing(files, node_id))
+    lines, listing = as_lines(files, node_id), as_listing(files, node_id)
+    return shred_lines(lines, transactions_folder, summaries_folder, limits, listing)
 
 
 def shred_lines(

@@ -48,9 +48,12 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed and can be read by column. Spark also knows its true
     size, so it broadcasts the table in a join if, and only if, that is below the session's threshold.
+    The table is removed when the application ends.
     """
     path = new_work_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    file_system, location = _locate(rows.sparkSession, path)
+    file_system.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -90,7 +90,8 @@ def start_matching(
             store_batch(pairs.distinct(), base, MATCHED_READINGS, batch_id)
 
     polls, readings = _sides(summaries, files)
-    return start(polls.unionByName(readings, allowMissingColumns=True).writeStream.foreachBatch(store), checkpoint, every)
+    observations = polls.unionByName(readings, allowMissingColumns=True)
+    return start(observations.writeStream.foreachBatch(store), checkpoint, every)
 
 
 def _sides(summaries: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:

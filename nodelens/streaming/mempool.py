@@ -73,7 +73,8 @@ def _store_dumps(base: str, batch: DataFrame, batch_id: int) -> None:
     with persisted(batch):
         # Fills the cache, or each of the writers would parse the lines.
         batch.count()
-        side_by_side(batch.sparkSession, *(partial(store_batch, rows, base, table, batch_id) for rows, table in changes))
+        writers = (partial(store_batch, rows, base, table, batch_id) for rows, table in changes)
+        side_by_side(batch.sparkSession, *writers)
 
 
 def start_registry(transactions: DataFrame, base: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

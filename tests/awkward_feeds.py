@@ -88,7 +88,8 @@ class _Maker(random.Random):
     def revoking_transaction(self):
         row, zeros = self.shredded_transaction(), "0" * 40
         for element in filter(None, row.get("authorization_list") or []):
-            element["address"] = self.choice([f"0x{zeros}", f"0X{zeros}", f"0x{zeros}\n", "0x1", None, "0x" + "aB" * 20])
+            lookalikes = [f"0X{zeros}", f"0x{zeros}\n", "0x0", None]
+            element["address"] = self.choice([f"0x{zeros}", "0x" + "aB" * 20, *lookalikes])
         return row
 
     def mostly(self, usual, odd, rate=0.1):

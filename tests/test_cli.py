@@ -64,7 +64,8 @@ def test_a_stream_reads_the_same_files_as_its_batch_job(spark, run, tmp_path, jo
     run(f"watch-{job}", source, tmp_path / "stream", tmp_path / "checkpoint")
     batch, stream = ([rows_of(read_table(spark, f"{tmp_path}/{b}", t)) for t in tables] for b in ("batch", "stream"))
     assert batch == stream and list(map(len, stream)) == rows
-    assert f"|{rows[-1]}|" in run("sql", tmp_path / "stream", f"SELECT count(*) n FROM {tables[-1].name}").replace(" ", "")
+    shown = run("sql", tmp_path / "stream", f"SELECT count(*) n FROM {tables[-1].name}")
+    assert f"|{rows[-1]}|" in shown.replace(" ", "")
 
 
 def test_a_report_runs_on_the_tables_that_it_needs(run, logs, tmp_path):

@@ -142,7 +142,8 @@ def test_days_and_nodes_loaded_apart_equal_a_single_run(spark, tmp_path):
 def test_shredding_reads_each_line_once_and_leaves_no_notes(spark, tmp_path):
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda text: reads.add(1) or text)("line_text")
-    shred_lines(lines_frame(spark, DUMP_LINES).withColumn("line_text", counted), f"{tmp_path}/txs", f"{tmp_path}/summaries")
+    lines = lines_frame(spark, DUMP_LINES).withColumn("line_text", counted)
+    shred_lines(lines, f"{tmp_path}/txs", f"{tmp_path}/summaries")
     assert reads.value == len(DUMP_LINES)
     assert [folder.name for folder in tmp_path.glob("txs/*=*")] == ["snapshot_date=unknown_date"]
 
@@ -158,7 +159,8 @@ def test_valid_json_is_a_record_however_odd(spark):
     ]
     frame = lines_frame(spark, lines)
     assert rejected_lines(frame).isEmpty()
-    assert rows_of(payload_yields(frame).join(size_flags(frame), "line_no"), "line_no", "payload_form", "payload_chars") == [
+    audited = payload_yields(frame).join(size_flags(frame), "line_no")
+    assert rows_of(audited, "line_no", "payload_form", "payload_chars") == [
         (1, "other", None),
         *((number, "object", None) for number in (2, 3, 4)),
         (5, "bad_string", 3),

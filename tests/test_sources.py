@@ -35,7 +35,7 @@ def test_lines_of_the_files_directly_in_a_folder(spark, tmp_path):
 
 
 def test_any_name_is_read_and_only_gz_is_unpacked(spark, tmp_path):
-    names = ["geth-2025-05-04T10:00:00.log", "geth:1.gz", *(f"geth.{end}" for end in ("bz2", "zst", "GZIP", "GZ", "lz4"))]
+    names = ["geth-2025-05-04T10:00:00.log", "geth:1.gz", "geth.bz2", "geth.zst", "geth.GZIP", "geth.GZ", "geth.lz4"]
     logs = LogFolders(spark, write_files(tmp_path, dict.fromkeys(names, b"\xc3\xbc\xff\r\n\nend\r")), "geth")
     expected = [(name, line) for name in names for line in ("ü", "", "end")]
     assert_same_rows(rows_of(logs.lines(), "file_name", "line_text"), expected)
@@ -95,11 +95,12 @@ def test_lines_are_numbered_across_splits_and_pieces(spark, tmp_path):
 @pytest.mark.parametrize("name, line_end", [("memstats.log", "\n "), ("memstats.log", ""), ("memstats.log.gz", "\n")])
 def test_a_long_log_read_in_parts_gives_the_same_samples(spark, tmp_path, name, line_end):
     def record(number):
-        """A made-up record. On purpose, some are glued to the next, followed by junk, or hold a stray byte or much text."""
+        """A made-up record. On purpose, some are glued on, followed by junk, or hold stray bytes or much text."""
         minute, second = divmod(number % 3500, 60)
         ending = {0: "\r\n", 1: "", 2: "\nstray line\n", 3: "2025-05-04T11:00:00+00:"}.get(number % 9, "\n")
         note = "T" * 3000 if number == 1003 else ""
-        text = f'2025-05-04T10:{minute:02}:{second:02}+00:00 {{\n"Alloc": {-number},\n"Sys": 1, "NumGC": 2, "{note}": 0}}'
+        body = f'{{\n"Alloc": {-number},\n"Sys": 1, "NumGC": 2, "{note}": 0}}'
+        text = f"2025-05-04T10:{minute:02}:{second:02}+00:00 {body}"
         return re.sub("\r?\n", line_end, text + ending).encode().replace(b"T10:1", b"\xffT1\xc30:1")
 
     files = {name: b"".join([b"junk T", *map(record, range(4000))]), "memstats.0": record(4500)}
