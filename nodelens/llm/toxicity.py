@@ -161,12 +161,16 @@ def _labelled_terms(docs: DataFrame, labels: DataFrame, limit: int, id_column: s
 def _telling_terms(occurrences: DataFrame, grades: np.ndarray, max_terms: int, max_entries: int) -> DataFrame:
     """The terms that go with high grades, each with a ``feature`` number from 0.
 
-    Their association is how many standard errors their documents' mean grade lies above that of all. The
-    more documents, the more terms reach a given value by chance, so the least one accepted rises with them.
+    A term's association is by how many standard errors its documents reach some grade more often than all
+    do. The more documents, the more terms get a given value by chance, so the least one accepted rises.
     """
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("documents"), F.sum("grade").alias("total"))
-    excess = F.col("total") - float(grades.mean()) * F.col("documents")
-    scored = counts.withColumn("association", excess / F.sqrt(float(grades.var()) * F.col("documents")))
+
+    def excess_from(grade: int) -> Column:
+        share, documents = float(np.mean(grades >= grade)), F.count("*")
+        return (F.count_if(F.col("grade") >= grade) - share * documents) / F.sqrt(share * (1 - share) * documents)
+
+    association = F.array_max(F.array(*map(excess_from, np.unique(grades)[1:].tolist())))
+    scored = occurrences.groupBy("term").agg(F.count("*").alias("documents"), association.alias("association"))
     order = (F.desc("association"), "term")
     best = scored.where((F.col("documents") > 1) & (F.col("association") >= math.sqrt(2 * math.log(len(grades)))))
     in_order = Window.orderBy(*order)
