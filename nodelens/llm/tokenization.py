@@ -18,10 +18,12 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-CACHE_ENTRIES = 250_000
+from nodelens.llm.byte_ranks import is_plain_byte_bpe, ranked_encoder
+
+CACHE_ENTRIES = 600_000
 MAX_CACHED_BYTES = 64
 ID_BYTES = 4
-TEXTS_PER_CALL = 2048
+TEXTS_PER_CALL = 512
 
 # White space beyond ASCII, and the sign that SentencePiece writes for a space.
 _WIDE_BLANKS = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000)
@@ -35,22 +37,28 @@ _LEAD_IN = "a"
 class Vocabulary:
     """The content of a tokenizer file. It is sent to the executors, which so need no copy of the file."""
 
-    is_sentencepiece: bool
     content: bytes = field(repr=False)
+    is_sentencepiece: bool = False
+    is_plain_byte_bpe: bool = False
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
         """Read a ``.model`` file of sentencepiece or a ``.json`` file of tokenizers, by default in TOKENIZER_DIR."""
-        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        if path.suffix not in (".model", ".json"):
-            raise ValueError(f"{name} is neither a .model nor a .json file.")
-        vocabulary = cls(path.suffix == ".model", path.read_bytes())
-        if any(map(_SPANS_A_CUT.search, vocabulary._token_texts())):
+        content = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+        if name.endswith(".model"):
+            processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+            vocabulary, tokens = cls(content, is_sentencepiece=True), processor.id_to_piece(list(range(len(processor))))
+        else:
+            tokenizer = tokenizers.Tokenizer.from_buffer(content)
+            vocabulary = cls(content, is_plain_byte_bpe=is_plain_byte_bpe(tokenizer))
+            tokens = [tokenizer.decode([token_id]) for token_id in range(tokenizer.get_vocab_size())]
+            tokens += [token.content + " " * token.rstrip for token in tokenizer.get_added_tokens_decoder().values()]
+        if any(map(_SPANS_A_CUT.search, tokens)):
             raise ValueError(f"{name} has tokens that span several words.")
         return vocabulary
 
     def open(self) -> Callable[[list[str]], list[list[int]]]:
-        """The library's own encoder, without added special tokens, truncation or padding."""
+        """An encoder of texts that adds no special tokens, and neither truncates nor pads."""
         if self.is_sentencepiece:
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             return lambda texts: processor.encode(texts, num_threads=1)
@@ -59,48 +67,45 @@ class Vocabulary:
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self.is_plain_byte_bpe:
+            return ranked_encoder(tokenizer)
         return lambda texts: [result.ids for result in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _token_texts(self) -> list[str]:
-        if self.is_sentencepiece:
-            processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return processor.id_to_piece(list(range(len(processor))))
-        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
-        added = [token.content + " " * token.rstrip for token in tokenizer.get_added_tokens_decoder().values()]
-        return added + [tokenizer.decode([token_id]) for token_id in range(tokenizer.get_vocab_size())]
-
 
 class CachingEncoder:
-    """Gives the ids of pre-tokens as 32-bit integers in ``bytes``, and remembers the recently used ones."""
+    """Gives the ids of pre-tokens as 32-bit integers in ``bytes``, and remembers those of short ones.
+
+    A full cache forgets its newer half: frequent pre-tokens were met early, so that half is mostly rare ones.
+    """
 
     def __init__(self, vocabulary: Vocabulary, cache_entries: int = CACHE_ENTRIES):
         self._encode = vocabulary.open()
-        self._lead_in_ids = len(self._encode([_LEAD_IN])[0])
+        self._lead_in = "" if vocabulary.is_plain_byte_bpe else _LEAD_IN
         self._cache_entries = cache_entries
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._cache: dict[bytes, bytes] = {}
 
     def opening_ids(self, pre_tokens: Sequence[bytes]) -> list[bytes]:
         """The ids of pre-tokens that start a text."""
-        return self._ids(pre_tokens, "", 0)
+        return self._ids(pre_tokens, "")
 
     def inner_ids(self, pre_tokens: Sequence[bytes]) -> list[bytes]:
-        """The ids of pre-tokens that follow another. The cache keeps two generations and then drops the older."""
-        if len(self._recent) >= self._cache_entries:
-            self._older, self._recent = self._recent, {}
-        recent = self._recent
-        found = {token: self._older.get(token) for token in pre_tokens if token not in recent}
-        missed = [token for token, ids in found.items() if ids is None]
-        found.update(zip(missed, self._ids(missed, _LEAD_IN, self._lead_in_ids)))
-        recent.update(found)
-        result = [recent[token] for token in pre_tokens]
-        for token in missed:
-            if len(token) > MAX_CACHED_BYTES:
-                del recent[token]
-        return result
-
-    def _ids(self, pre_tokens: Sequence[bytes], lead_in: str, skipped: int) -> list[bytes]:
-        texts = [lead_in + token.decode(errors="replace") for token in pre_tokens]
+        """The ids of pre-tokens that follow another."""
+        cache = self._cache
+        if len(cache) >= self._cache_entries:
+            for _ in range(len(cache) - self._cache_entries // 2):
+                cache.popitem()
+        found = list(map(cache.get, pre_tokens))
+        gaps = [place for place, ids in enumerate(found) if ids is None]
+        missed = [pre_tokens[place] for place in gaps]
+        for place, token, ids in zip(gaps, missed, self._ids(missed, self._lead_in)):
+            found[place] = ids
+            if len(token) <= MAX_CACHED_BYTES:
+                cache[token] = ids
+        return found
+
+    def _ids(self, pre_tokens: Sequence[bytes], lead_in: str) -> list[bytes]:
+        skipped = len(self._encode([lead_in])[0])
+        texts = [lead_in + token.decode("utf-8", "replace") for token in pre_tokens]
         calls = (self._encode(texts[start : start + TEXTS_PER_CALL]) for start in range(0, len(texts), TEXTS_PER_CALL))
         return [array("I", ids[skipped:]).tobytes() for call in calls for ids in call]
 
