@@ -1,8 +1,9 @@
 """Loading trace logs into the ``geth_metrics`` and ``geth_metrics_summary`` tables."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodelens.functions.paths import DEFAULT_YEAR
@@ -10,12 +11,18 @@ from nodelens.operators.traces import METRIC_KEY, TRACE_FILE_PREFIX, count_per_m
 from nodelens.plans.reports import Report, report
 from nodelens.rules import DEFAULT_RULES, Rule
 from nodelens.schemas import GETH_METRICS, GETH_METRICS_SUMMARY
-from nodelens.sinks.tables import insert_absent, rebuild
+from nodelens.sinks.tables import insert_absent, rebuild, replace_partitions
 from nodelens.sources.logs import DEFAULT_NODE, LogFolders, Paths
 from nodelens.sources.tables import read_table
+from nodelens.storage import has_folder, persisted
 
 METRICS_BY_LOAD = GETH_METRICS.with_column("load_no", "int")
 
+# The summary's layout once files are being added: by day, so that a load replaces only its own.
+_SUMMARY_BY_DAY = replace(
+    GETH_METRICS_SUMMARY.with_column("day", "string"), partition_by=("day",), sort_by=("metric_name", "timestamp")
+)
+
 
 def load_trace_folders(
     spark: SparkSession,
@@ -33,8 +40,12 @@ def load_trace_folders(
     """
     logs = LogFolders(spark, folders, TRACE_FILE_PREFIX, node_id)
     events = pool_events(logs.lines(), rules, default_year)
-    stored = rebuild_metrics(events, base) if load_no is None else add_metrics(events, base, load_no)
-    return report(trace_files=logs.file_count) | stored | rebuild_summary(spark, base)
+    found = report(trace_files=logs.file_count)
+    if load_no is None:
+        return found | rebuild_metrics(events, base) | rebuild_summary(spark, base)
+    with persisted(count_per_minute(events)) as counts:
+        days = {day for (day,) in counts.select(_day()).distinct().collect()}
+        return found | _add_counts(counts, base, load_no) | renew_summary(spark, base, days)
 
 
 def rebuild_metrics(events: DataFrame, base: str) -> Report:
@@ -47,11 +58,31 @@ def add_metrics(events: DataFrame, base: str, load_no: int) -> Report:
 
     Stored counts never change, so loading a file again adds nothing. Load only files that are closed.
     """
-    metrics = count_per_minute(events).withColumn("load_no", F.lit(load_no))
-    return report(geth_metrics_added=insert_absent(metrics, base, METRICS_BY_LOAD, METRIC_KEY))
+    return _add_counts(count_per_minute(events), base, load_no)
 
 
 def rebuild_summary(spark: SparkSession, base: str) -> Report:
     """Replace ``geth_metrics_summary`` by the sums of the stored metrics."""
     summary = summarize_metrics(read_table(spark, base, GETH_METRICS))
     return report(geth_metrics_summary=rebuild(summary, base, GETH_METRICS_SUMMARY))
+
+
+def renew_summary(spark: SparkSession, base: str, days: set[str]) -> Report:
+    """Sum the stored metrics of some days anew. The first call does so for all days, to lay the summary out by day."""
+    metrics = read_table(spark, base, GETH_METRICS)
+    if not has_folder(spark, f"{_SUMMARY_BY_DAY.path(base)}/day=*"):
+        rows = rebuild(summarize_metrics(metrics).withColumn("day", _day()), base, _SUMMARY_BY_DAY)
+        return report(geth_metrics_summary_renewed=rows)
+    # The range lets the scan skip the files of other days.
+    in_range = F.col("timestamp").between(min(days, default=""), max(days, default="") + "~")
+    summary = summarize_metrics(metrics.where(in_range & _day().isin(*days))).withColumn("day", _day())
+    return report(geth_metrics_summary_renewed=replace_partitions(summary, base, _SUMMARY_BY_DAY).rows)
+
+
+def _add_counts(counts: DataFrame, base: str, load_no: int) -> Report:
+    tagged = counts.withColumn("load_no", F.lit(load_no))
+    return report(geth_metrics_added=insert_absent(tagged, base, METRICS_BY_LOAD, METRIC_KEY))
+
+
+def _day() -> Column:
+    return F.substring("timestamp", 1, len("YYYY-MM-DD"))

@@ -61,6 +61,17 @@ def test_added_trace_files_never_change_stored_counts(spark, tmp_path):
     assert rows_of(read_table(spark, base, GETH_METRICS_SUMMARY), "total_count") == [(3,)]
 
 
+def test_an_added_file_renews_only_its_own_days_of_the_summary(spark, tmp_path):
+    base, (event,) = str(tmp_path), TRACE_LOGS["geth.log"]
+    for load_no, day in ((None, "05-04"), (1, "05-05"), (2, "05-05")):
+        untouched = sorted(tmp_path.glob("geth_metrics_summary/day=2025-05-04/*"))
+        logs = write_files(tmp_path / f"logs-{load_no}", {f"geth.{load_no}": [event.replace("05-04", day)]})
+        load_trace_folders(spark, logs, base, load_no=load_no)
+    assert untouched and untouched == sorted(tmp_path.glob("geth_metrics_summary/day=2025-05-04/*"))
+    summary = rows_of(read_table(spark, base, GETH_METRICS_SUMMARY), "timestamp", "total_count")
+    assert summary == [("2025-05-04 10:00", 1), ("2025-05-05 10:00", 2)]
+
+
 def test_stored_samples_beat_later_ones(spark, tmp_path):
     archive = {"memstats.log.1.gz": MEMORY_LOGS["memstats.log.1.gz"]}
     for load_no, files in enumerate((archive, MEMORY_LOGS), start=1):
