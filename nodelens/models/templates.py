@@ -12,7 +12,10 @@ from nodelens.operators.keyed import join_per_key
 from nodelens.operators.traces import classify, trace_file_lines
 from nodelens.storage import checkpointed
 
-WILDCARD = "<*>"
+WILDCARD, ANY_ENDING = "<*>", "<...>"
+
+# Rare templates are told apart by so many tokens at most.
+_START_TOKENS = 32
 
 # What precedes the number of a standard, such as EIP-7702 or ERC-20. That number is no parameter.
 _STANDARD = "[A-Z]{3}-"
@@ -29,12 +32,15 @@ _TOKEN_BOUNDARY = r"(?<=[ =])(?=.)"
 _SLOT = ["length", "first_token", "position"]
 
 
-def mine_templates(lines: DataFrame, min_variants: int = 12, constant_share: float = 0.1) -> DataFrame:
+def mine_templates(
+    lines: DataFrame, min_variants: int = 12, constant_share: float = 0.1, min_lines: int = 10
+) -> DataFrame:
     """One row per template of the non-blank lines of trace files, stamped or not.
 
     A position with at least ``min_variants`` different words is masked, but for words that have
-    ``constant_share`` of its lines. ``pool_events`` counts the template's lines that the metrics
-    cover; a frequent template without any is a candidate for a new metric.
+    ``constant_share`` of its lines. Templates of fewer than ``min_lines`` lines are folded into the longest
+    start that so many such lines share, if any. ``pool_events`` counts the template's lines that the
+    metrics cover; a frequent template without any is a candidate for a new metric.
     """
     messages = classify(trace_file_lines(lines), rules=()).withColumn("message", F.coalesce("content", "line_text"))
     lines = messages.select(
@@ -56,9 +62,14 @@ def mine_templates(lines: DataFrame, min_variants: int = 12, constant_share: flo
         is_variable = F.array_contains("variable_positions", position)
         return F.when(is_variable, F.regexp_replace(token, r"\A[^ =]+", WILDCARD)).otherwise(token)
 
-    return (
+    templates = checkpointed(
         shapes.join(_variable_positions(shapes, min_variants, constant_share), "shape_id", "left")
-        .groupBy(F.array_join(F.transform(_tokens(), masked), "").alias("template"))
+        .groupBy(F.array_join(F.transform(_tokens(), masked), "").alias("shape"), "node_id")
+        .agg(*_totals())
+    )
+    return (
+        templates.join(_shared_starts(templates, min_lines), "shape", "left")
+        .groupBy(F.coalesce(F.concat("start", F.lit(ANY_ENDING)), "shape").alias("template"))
         .agg(*_totals(), F.count_distinct("node_id").alias("nodes"))
     )
 
@@ -95,3 +106,13 @@ def _variable_positions(shapes: DataFrame, min_variants: int, constant_share: fl
     rare_words = join_per_key(per_word, open_slots, _SLOT).where(is_rare)
     variable = words.join(rare_words, [*_SLOT, "token"], "left_semi")
     return variable.groupBy("shape_id").agg(F.collect_set("position").alias("variable_positions"))
+
+
+def _shared_starts(templates: DataFrame, min_lines: int) -> DataFrame:
+    """For each rare ``shape`` that has one, its longest ``start`` that at least ``min_lines`` rare lines share."""
+    rare = templates.groupBy("shape").agg(F.sum("lines").alias("lines")).where(F.col("lines") < min_lines)
+    tokens = F.col("tokens")
+    starts = F.transform(tokens, lambda _, last: F.array_join(F.slice(tokens, 1, last + 1), ""))
+    begun = rare.withColumn("tokens", F.slice(_tokens(), 1, _START_TOKENS)).withColumn("start", F.explode(starts))
+    shared = begun.groupBy("start").agg(F.sum("lines").alias("shared")).where(F.col("shared") >= min_lines)
+    return join_per_key(begun, shared, "start").groupBy("shape").agg(F.max("start").alias("start"))
