@@ -20,7 +20,8 @@ from nodelens.plans.reports import Report, report
 from nodelens.schemas import AUTHORIZATIONS, SNAPSHOTS, TRANSACTIONS
 from nodelens.session import side_by_side
 from nodelens.sinks.tables import replace_days_by_nothing, replace_partitions
-from nodelens.sources.logs import DEFAULT_NODE, Paths
+from nodelens.sources.files import Paths
+from nodelens.sources.logs import DEFAULT_NODE
 from nodelens.sources.shredded import read_shredded_summaries, read_shredded_transactions, shredded_sources
 from nodelens.sources.tables import Days, read_days
 from nodelens.storage import persisted

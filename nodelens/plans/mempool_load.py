@@ -15,7 +15,8 @@ from nodelens.plans.partial_load import replace_sources
 from nodelens.plans.reports import Report, report
 from nodelens.plans.shred import count_lines, save_issues
 from nodelens.session import side_by_side
-from nodelens.sources.logs import DEFAULT_NODE, Paths, all_files, as_lines, as_listing
+from nodelens.sources.files import Paths
+from nodelens.sources.logs import DEFAULT_NODE, all_files, as_lines, as_listing
 from nodelens.storage import persisted
 
 

@@ -14,7 +14,8 @@ from nodelens.plans.reports import Report, report
 from nodelens.plans.trace_load import load_trace_folders, rebuild_metrics, rebuild_summary
 from nodelens.rules import DEFAULT_RULES, Rule
 from nodelens.session import side_by_side
-from nodelens.sources.logs import DEFAULT_NODE, Paths
+from nodelens.sources.files import Paths
+from nodelens.sources.logs import DEFAULT_NODE
 
 
 def refresh_from_files(

@@ -16,7 +16,8 @@ from nodelens.plans.reports import Report, report
 from nodelens.schemas import LINE_ISSUES, SUMMARY_MEMBERS
 from nodelens.session import side_by_side
 from nodelens.sinks.lines import SCRATCH_DATE, replace_lines_by_source, with_source_folders
-from nodelens.sources.logs import DEFAULT_NODE, Paths, all_files, as_lines, as_listing, with_line_numbers
+from nodelens.sources.files import Paths
+from nodelens.sources.logs import DEFAULT_NODE, all_files, as_lines, as_listing, with_line_numbers
 from nodelens.storage import exists, persisted, scratch_folder
 
 _FILE_KEY = ["node_id", "file_path"]

@@ -12,7 +12,8 @@ from nodelens.plans.reports import Report, report
 from nodelens.rules import DEFAULT_RULES, Rule
 from nodelens.schemas import GETH_METRICS, GETH_METRICS_SUMMARY
 from nodelens.sinks.tables import insert_absent, rebuild, replace_partitions
-from nodelens.sources.logs import DEFAULT_NODE, LogFolders, Paths
+from nodelens.sources.files import Paths
+from nodelens.sources.logs import DEFAULT_NODE, LogFolders
 from nodelens.sources.tables import read_table
 from nodelens.storage import has_folder, persisted
 

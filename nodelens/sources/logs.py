@@ -84,8 +84,8 @@ class LogFolders:
 def as_lines(files: FileSelection, node_id: int, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The files' lines as ``node_id, file_uri, file_path, file_name, line_no, line_text``.
 
-    ``line_no`` is null, because one split of a file does not know how many lines precede it. A batch
-    has a ``line_position`` instead, from which :func:`with_line_numbers` works it out.
+    ``line_no`` is null, because one split of a file does not know how many lines precede it. There is
+    a ``line_position`` instead, from which :func:`with_line_numbers` works it out.
 
     A gzip file cannot be split, so the task that unpacks a large one does nothing else but deal its
     lines out, in as many pieces as its size calls for. Files are sorted into the two cases when the
@@ -99,6 +99,8 @@ def as_lines(files: FileSelection, node_id: int, large_file_bytes: int = LARGE_F
 
     def spread(scan: DataFrame) -> DataFrame:
         dealt_out = _with_uri(scan.where(large), task.alias("task")).repartitionById(tasks, "task").drop("task")
+        if scan.isStreaming:
+            dealt_out = dealt_out.withColumn("line_position", F.lit(None))
         return _with_uri(scan.where(~large)).union(dealt_out)
 
     lines = _with_origin(files.read(spread), node_id)
@@ -106,11 +108,18 @@ def as_lines(files: FileSelection, node_id: int, large_file_bytes: int = LARGE_F
 
 
 def with_line_numbers(rows: DataFrame) -> DataFrame:
-    """Fill in ``line_no`` where rows stem from files. Needs a row for every line, best without its text."""
+    """Fill in ``line_no`` where rows stem from files. Needs a row for every line, best without its text.
+
+    A stream cannot count rows, so the rows of its batch must still be in the order in which they were read.
+    Those of a large gzip file no longer are, and get no number.
+    """
     if "line_position" not in rows.columns:
         return rows
-    counted = with_previous(rows, ["node_id", "file_path"], ["line_position"], F.col("line_position.stretch"))
-    return counted.withColumn("line_no", F.col("position")).select(*rows.columns)
+    is_from_stream = dict(rows.dtypes)["line_position"] == "bigint"
+    placed = rows.withColumn("line_position", _line_position("line_position")) if is_from_stream else rows
+    stretch = F.col("line_position.stretch")
+    counted = with_previous(placed, ["node_id", "file_path"], ["line_position"], stretch)
+    return counted.withColumn("line_no", F.when(stretch.isNotNull(), F.col("position"))).select(*rows.columns)
 
 
 def as_whole_files(files: FileSelection, node_id: int) -> DataFrame:
@@ -125,15 +134,16 @@ def as_listing(files: FileSelection, node_id: int) -> DataFrame:
 
 
 def _with_uri(scan: DataFrame, *more: Column) -> DataFrame:
-    position = [] if scan.isStreaming else [_line_position()]
-    return scan.select(F.col("_metadata.file_path").alias("file_uri"), "value", *position, *more)
+    split_start = F.col("_metadata.file_block_start")
+    position = split_start if scan.isStreaming else _line_position(split_start)
+    return scan.select(F.col("_metadata.file_path").alias("file_uri"), "value", position.alias("line_position"), *more)
 
 
-def _line_position() -> Column:
+def _line_position(split_start: Column | str) -> Column:
     """Sorts like a file's lines. A ``stretch`` has at most 2^20 lines of one split; a task has at most 2^13."""
     row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    stretch = F.shiftleft("_metadata.file_block_start", 13) + F.shiftright(row_in_task, 20)
-    return F.struct(stretch.alias("stretch"), row_in_task.alias("row")).alias("line_position")
+    stretch = F.shiftleft(split_start, 13) + F.shiftright(row_in_task, 20)
+    return F.struct(stretch.alias("stretch"), row_in_task.alias("row"))
 
 
 def _with_origin(rows: DataFrame, node_id: int) -> DataFrame:

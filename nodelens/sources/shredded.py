@@ -14,7 +14,8 @@ from nodelens.operators.columns import with_computed
 from nodelens.operators.transactions import member_columns, parse_members
 from nodelens.schemas import LINEAGE_MEMBERS, SUMMARY_MEMBERS, TRANSACTION_MEMBERS
 from nodelens.sinks.lines import SCRATCH_DATE
-from nodelens.sources.logs import DEFAULT_NODE, Paths, all_files, as_listing, read_lines
+from nodelens.sources.files import Paths
+from nodelens.sources.logs import DEFAULT_NODE, all_files, as_listing, read_lines
 
 
 def read_shredded_transactions(spark: SparkSession, paths: Paths, node_id: int = DEFAULT_NODE) -> DataFrame:

@@ -14,6 +14,7 @@ from nodelens.operators.transactions import decode_authorizations, set_code_coun
 from nodelens.plans.mempool_load import DecodedDumps, decode_dumps
 from nodelens.schemas import AUTHORIZATIONS, LINE_ISSUES, SNAPSHOTS, TRANSACTIONS, Table
 from nodelens.session import side_by_side
+from nodelens.sources.logs import with_line_numbers
 from nodelens.storage import persisted
 from nodelens.streaming.sinks import start, start_storing, store_batch
 
@@ -68,7 +69,7 @@ def _store_dumps(base: str, batch: DataFrame, batch_id: int) -> None:
         (decoded.transactions, TRANSACTIONS),
         (decode_authorizations(decoded.transactions), AUTHORIZATIONS),
         (with_set_code_counts(decoded.summaries, set_code_counts(decoded.transactions)), SNAPSHOTS),
-        (line_issues(decoded.headers), LINE_ISSUES),
+        (line_issues(with_line_numbers(decoded.headers)), LINE_ISSUES),
     )
     with persisted(batch):
         # Fills the cache, or each of the writers would parse the lines.

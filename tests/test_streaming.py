@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from nodelens.operators.captures import daily_log_totals, logged_polls
 from nodelens.operators.traces import pool_events
 from nodelens.plans.mempool_load import load_dumps
+from nodelens.plans.shred import read_issues
 from nodelens.schemas import GETH_METRICS, GETH_METRICS_SUMMARY, LINE_ISSUES, MEMPOOL_TABLES, MEMSTATS, SNAPSHOTS
 from nodelens.sources import runs
 from nodelens.sources.logs import read_lines
@@ -79,7 +80,7 @@ def test_mempool_tables_equal_the_batch_job_across_a_replay(spark, site):
     report = load_dumps(spark, site.landing, f"{site.target}-batch")
     for table in MEMPOOL_TABLES:
         assert site.stored(table) == rows_of(read_table(spark, f"{site.target}-batch", table))
-    assert len(site.stored(LINE_ISSUES)) == report.counts["issues"] == 8
+    assert site.stored(LINE_ISSUES) == rows_of(read_issues(spark, report)) and report.counts["issues"] == 8
 
 
 def test_the_pool_log_takes_late_captures_and_no_replayed_ones(spark, site):
