@@ -4,6 +4,10 @@ Each stage takes the session, the documents that the one before kept, and the da
 last return the columns of ``documents``. Their results are written to the shared folder, so a lost
 executor never costs more than a part of the current stage.
 
+A null text counts as empty and a null source as one more source. Texts of any length are processed whole,
+further columns pass through under any name, and no documents give no pieces. Of repeated rows, the second
+stage keeps one; every other stage treats each row on its own.
+
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 

@@ -43,7 +43,8 @@ def near_duplicate_vectors(
     ``PivotIndex.for_size``, and no list or neighbourhood is capped.
 
     Vectors that are null, empty or zero, or hold a null, NaN or infinity, link with nothing; nor do
-    vectors of different lengths. A repeated or null id is a row like any other. Other columns are ignored.
+    vectors of different lengths. A repeated or null id is a row like any other. Other columns are ignored,
+    and no rows give no rows.
     """
     rows = embeddings.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     index = index or PivotIndex.for_size(rows.count())

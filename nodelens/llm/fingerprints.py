@@ -29,7 +29,8 @@ def fingerprint_texts(docs: DataFrame, *, id_column: str = "doc_id", text_column
     term votes for the bits set in its hash and against the others, and a bit is set if its votes are
     positive. A vote weighs the term's length in bytes, up to ``MAX_TERM_WEIGHT``: long terms are the rare
     ones. Null, empty and blank texts have the fingerprint 0. A null id is an id like any other, and
-    other columns are ignored. Votes are added up in the task that reads the text.
+    other columns are ignored; no rows give no rows. Votes are added up in the task that reads the text,
+    which may have up to a gigabyte.
     """
     text = F.coalesce(text_column, F.lit(""))
     documents = docs.select(

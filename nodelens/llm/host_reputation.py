@@ -48,7 +48,8 @@ def judge_urls(
     The longest fitting rule decides. Without one, a page is blocked if its host's rate of bad pages is
     above ``max_bad_rate`` with the given posterior ``confidence``. ``outcomes`` are labelled pages, with the
     URL column and a boolean ``bad``; each row counts, unless ``bad`` is null. Null and malformed URLs share
-    the empty host. Without any labels all hosts have a flat prior, and only rules block.
+    the empty host. Without any labels all hosts have a flat prior, and only rules block. Repeated pages
+    are each judged, other columns stay as they are, and no pages give no rows.
     """
     url = F.col(url_column)
     rows = pages.select(F.struct("*").alias("row"), host_of(url).alias("host"), path_of(url).alias("path"))

@@ -72,6 +72,7 @@ def mix_sources(
     seed, source, id and size, so the rows do not depend on partitioning or retries; rows equal in all of
     these, nulls included, draw alike. Each partition is a random part of the whole, sorted by
     ``shuffle_key``. The documents are shuffled once, unless there are too many sources to broadcast.
+    Texts, whether null, empty or long, and all other columns are copied unread. No rows give no rows.
     """
     rates = repetition_rates(docs, mixture, source_column=source_column, size_column=size_column)
     draw = F.xxhash64(F.lit(seed), source_column, id_column, *([size_column] if size_column else []))

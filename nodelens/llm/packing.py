@@ -49,7 +49,7 @@ def cut_pieces(
 
     A piece has the document's id, ``start`` (the ids before it), ``length``, ``doc_tokens`` and ``ids``.
     A null or empty text is the end id alone. Every row is a document of its own, also if its id is
-    repeated or null. Other columns are ignored.
+    repeated or null. Other columns are ignored, and no rows give no pieces.
     """
     texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)

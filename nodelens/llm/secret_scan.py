@@ -34,7 +34,9 @@ class SecretScan:
 
     A value is an example if it has at least ``example_owners`` owners and ``example_repositories``
     repositories. Null owners count as one owner, and an owner's null repositories as one repository.
-    Null texts are empty. Positions count code points from 0, and ends are exclusive.
+    Texts of any length are scanned whole, and null ones are empty. Positions count code points from 0, and
+    ends are exclusive. A null id is an id like any other, a repeated row adds no owner or repository, further
+    columns may have any names, and no rows give no rows.
     """
 
     owner_column: str

@@ -43,7 +43,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``radius`` bits, and ``component_id`` is the least id that
     links lead to. Null, empty and blank texts have the fingerprint 0 and link like any other. A row is
     placed by its text alone, also if its id is repeated or null; a group of null ids only has a null
-    ``component_id``. Other columns are ignored.
+    ``component_id``. Texts of any length count whole. Other columns are ignored, and no rows give no rows.
     """
     grouped = _grouped(docs, shingle_words, radius, block_rows, id_column, text_column)
     return grouped.select(F.col("id").alias(id_column), F.col("vertex").alias("fingerprint"), "component_id")

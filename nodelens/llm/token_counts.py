@@ -31,9 +31,11 @@ def with_token_counts(
     """Add or replace ``n_bytes`` and ``n_tokens``: the size of each whole text in UTF-8 and in tokens.
 
     No begin or end token is counted. Null and empty texts have 0 of both, invalid bytes are encoded as
-    U+FFFD, and every row is counted on its own. ``table`` affects only the speed. By default it is made from
-    ``docs``, which takes a pass over them; one that ``frequent_lengths`` made earlier for the same
-    vocabulary saves that.
+    U+FFFD, and every row is counted on its own, also a repeated one. Other columns stay as they are, and no
+    rows give no rows.
+
+    ``table`` affects only the speed. By default it is made from ``docs``, which takes a pass over them; one
+    that ``frequent_lengths`` made earlier for the same vocabulary saves that.
     """
     table = table or frequent_lengths(docs, vocabulary, text_column=text_column)
     shared = docs.sparkSession.sparkContext.broadcast((table, vocabulary))

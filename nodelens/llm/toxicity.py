@@ -121,7 +121,8 @@ def with_severity(
     """Add or replace ``expected_severity``, ``grade``, ``toxic_probability`` and ``toxic``, without a shuffle.
 
     A text is toxic if it reaches ``toxic_grade`` with at least ``reject_probability``. Every row is scored
-    on its own and on its whole text. A null text counts as empty, which has the least score there is.
+    on its own, also a repeated one, and on its whole text, however long. A null text counts as empty, which
+    has the least score there is. Other columns stay as they are, and no rows give no rows.
     """
     score = model.score(text_column)
     probability = model.probability_from(toxic_grade, score)

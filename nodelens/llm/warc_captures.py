@@ -22,7 +22,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     columns, so drop the payload first if it is not wanted; otherwise it is shuffled once. A part that
     the archives lack is null. Of several requests or metadata records, that with the least id is nested
     and all are counted, as are repeats of a record; ``companions_by_capture`` lists them. Records without
-    an id, and those of other types, such as warcinfo, are not part of a capture.
+    an id, and those of other types, such as warcinfo, are not part of a capture. No records give no rows.
     """
     records = stored(records.where(F.col("record_id").isNotNull()), "warc-records")
     nested = records.select("record_id", "record_type", F.struct("*").alias("record"))

@@ -43,7 +43,8 @@ def write_archives(
     or response head is empty; a null URL or time becomes ``UNKNOWN_URI`` or ``UNKNOWN_DATE``. Record ids
     follow from id, URL, time and payload, so rows equal in these are one capture, written repeatedly.
 
-    Payloads are read twice, and shuffled only if the revisits are too many to broadcast.
+    Payloads of any length are stored whole, and no fetches give an archive without records. Payloads are read
+    twice, and shuffled only if the revisits are too many to broadcast.
     """
     date = F.replace(format_instant("fetched_at"), F.lit("+00:00"), F.lit("Z"))
     rows = fetches.select(
