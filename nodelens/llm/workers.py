@@ -22,18 +22,19 @@ Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 4 * 2**20
 STRETCH_LENGTH = 2**18
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLANK = {str: re.compile(r"[ \t-\r]"), bytes: re.compile(rb"[ \t-\r]")}
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow``, on executors that need not have this library installed."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
 def batch_function(work: Callable[..., pa.Array], data_type: str) -> Callable[..., Column]:
     """A column function that applies ``work`` to Arrow arrays, on executors that need not have this library."""
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     return F.arrow_udf(work, data_type)
 
 
@@ -63,6 +64,13 @@ def stretches(text: AnyStr, length: int = STRETCH_LENGTH) -> Iterator[AnyStr]:
     yield text[start:]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """A task holds several copies of a batch outside the heap, so it is kept small unless the session sets a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+    _ship_library(spark.sparkContext)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     package, archive = Path(nodelens.__file__).parent, io.BytesIO()
