@@ -15,9 +15,10 @@ from nodelens.plans.reports import Report, report
 from nodelens.schemas import AUTHORIZATIONS, SNAPSHOTS, TRANSACTIONS
 from nodelens.sinks.tables import add_to_partitions, replace_days_by_nothing, replace_partitions
 from nodelens.sources.tables import Days, read_days, read_table
-from nodelens.storage import checkpointed
+from nodelens.storage import stored
 
 _SOURCE = ["node_id", "path_hash"]
+_PLACE = ["node_id", "original_source_file", "snapshot_date"]
 _COUNTS = ("transactions", "type4_transactions", "authorizations", "snapshots")
 
 
@@ -26,11 +27,11 @@ def replace_sources(transactions: DataFrame, summaries: DataFrame, listed: DataF
 
     Both inputs are read several times, so cache them. The report counts this run's own rows.
     """
-    spark, held = transactions.sparkSession, checkpointed(_holdings(transactions, summaries))
-    sources = held.select(*_SOURCE).union(listed.select(*_SOURCE))
+    spark, held = transactions.sparkSession, stored(_holdings(transactions, summaries), "holdings")
+    sources = stored(held.select(*_SOURCE).union(listed.select(*_SOURCE)), "sources")
 
     def stored_days(rows: DataFrame) -> Days:
-        return _days(_with_source(rows).join(sources, _SOURCE, "left_semi"))
+        return _days(_with_source(rows.select(*_PLACE).distinct()).join(sources, _SOURCE, "left_semi"))
 
     def of_others(rows: DataFrame) -> DataFrame:
         return _with_source(rows).join(sources, _SOURCE, "left_anti").drop("path_hash")
@@ -62,11 +63,10 @@ def replace_sources(transactions: DataFrame, summaries: DataFrame, listed: DataF
 
 def _holdings(transactions: DataFrame, summaries: DataFrame) -> DataFrame:
     """How many rows of each kind a run has per source and date."""
-    place = ["node_id", "original_source_file", "snapshot_date"]
     one, none = F.lit(1), F.lit(0)
-    rows = transactions.select(*place, one, F.col("is_eip7702").cast("int"), "authorization_count", none)
-    rows = rows.union(summaries.select(*place, none, none, none, one)).toDF(*place, *_COUNTS)
-    return _with_source(rows.groupBy(*place).agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+    rows = transactions.select(*_PLACE, one, F.col("is_eip7702").cast("int"), "authorization_count", none)
+    rows = rows.union(summaries.select(*_PLACE, none, none, none, one)).toDF(*_PLACE, *_COUNTS)
+    return _with_source(rows.groupBy(*_PLACE).agg(*(F.sum(name).alias(name) for name in _COUNTS)))
 
 
 def _with_source(rows: DataFrame) -> DataFrame:
