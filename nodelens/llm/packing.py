@@ -18,15 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodelens.llm.min_slack import plan_fillings
-from nodelens.llm.tokenization import (
-    ID_BYTES,
-    CachingEncoder,
-    PreTokens,
-    Vocabulary,
-    binary_array,
-    flat_bytes,
-    worker_encoder,
-)
+from nodelens.llm.tokenization import ID_BYTES, CachingEncoder, PreTokens, Vocabulary, binary_array, flat_bytes
 from nodelens.llm.workers import Batches, map_batches, slices, utf8
 from nodelens.session import full_parallelism
 from nodelens.storage import stored
@@ -55,7 +47,7 @@ def cut_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Batches) -> Batches:
-        encoder = worker_encoder(shared.value)
+        encoder = shared.value.encoder
         return (_pieces(batch[part], encoder, end_id, window) for batch in batches for part in slices(batch["text"]))
 
     schema = f"id {texts.dtypes[0][1]}, start long, length long, doc_tokens long, ids binary"

@@ -86,7 +86,8 @@ class SecretScan:
         original = F.col("row")[self.text_column]
         masked = batch_function(_masked_texts, "string")(utf8(original), "spans")
         text = F.when(F.size("spans") > 0, masked).otherwise(original)
-        suspects = self._joined_with_spans(docs.where(is_suspect), docs)
+        # The shuffle keeps filtering and masking apart, or each task would need two Python workers.
+        suspects = self._joined_with_spans(docs.where(is_suspect).hint("rebalance"), docs)
         cleaned = suspects.select(F.col("row").withField(self.text_column, text).alias("row")).select("row.*")
         return docs.where(~is_suspect).union(cleaned)
 

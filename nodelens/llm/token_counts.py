@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nodelens.llm.length_table import ABSENT, MAX_KEY_BYTES, LengthTable
-from nodelens.llm.tokenization import ID_BYTES, CachingEncoder, PreTokens, Vocabulary, worker_encoder
+from nodelens.llm.tokenization import ID_BYTES, CachingEncoder, PreTokens, Vocabulary
 from nodelens.llm.workers import Batches, batch_function, map_batches, slices, utf8
 
 TABLE_ENTRIES = 2**16
@@ -41,7 +41,7 @@ def with_token_counts(
     shared = docs.sparkSession.sparkContext.broadcast((table, vocabulary))
 
     def token_counts(texts: pa.Array) -> pa.Array:
-        first_tier, second_tier = shared.value[0], worker_encoder(shared.value[1])
+        first_tier, second_tier = shared.value[0], shared.value[1].encoder
         return pa.array(np.concatenate([_count(texts[part], first_tier, second_tier) for part in slices(texts)]))
 
     text = utf8(text_column)

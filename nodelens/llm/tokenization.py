@@ -10,7 +10,7 @@ import re
 from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -57,6 +57,11 @@ class Vocabulary:
             raise ValueError(f"{name} has tokens that span several words.")
         return vocabulary
 
+    @cached_property
+    def encoder(self) -> "CachingEncoder":
+        """If the vocabulary is broadcast, a worker keeps this cache from task to task until it gets other work."""
+        return CachingEncoder(self)
+
     def open(self) -> Callable[[list[str]], list[list[int]]]:
         """An encoder of texts that adds no special tokens, and neither truncates nor pads."""
         if self.is_sentencepiece:
@@ -110,12 +115,6 @@ class CachingEncoder:
         return [array("I", ids[skipped:]).tobytes() for call in calls for ids in call]
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(vocabulary: Vocabulary) -> CachingEncoder:
-    """The encoder of this Python worker. It outlives a task, and so does its cache."""
-    return CachingEncoder(vocabulary)
-
-
 @dataclass(frozen=True)
 class PreTokens:
     """The pre-tokens of a batch of texts, as positions in ``inner`` followed by ``opening``.
