@@ -17,16 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodelens.llm.mixing import mix_sources
-from nodelens.llm.packing import assemble_sequences, place_pieces
-from nodelens.llm.queries import (
-    END_ID,
-    MIXTURE,
-    PIECE_COLUMNS,
-    SECRET_SCAN,
-    read_corpus_table,
-    severity_model,
-    training_pieces,
-)
+from nodelens.llm.packing import assemble_sequences
+from nodelens.llm.queries import END_ID, MIXTURE, SECRET_SCAN, packed_pieces, read_corpus_table, severity_model
 from nodelens.llm.simhash_dedup import drop_near_duplicates
 from nodelens.llm.toxicity import drop_toxic
 from nodelens.session import build_session
@@ -56,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row, copies included, its place in a sequence. ``ids`` holds its token ids."""
-    return place_pieces(training_pieces(docs)).select(*PIECE_COLUMNS, "ids")
+    return packed_pieces(docs, with_ids=True)
 
 
 STAGES = [

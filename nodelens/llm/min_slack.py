@@ -4,8 +4,42 @@ The work depends on the capacity only, not on how many items there are: a fillin
 the items allow, which at least halves what is left of one of its lengths.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
+
+
+class Cuts(NamedTuple):
+    """Every item with one of the ``lengths`` is cut into parts of the length ``part``, and a rest."""
+
+    lengths: frozenset[int]
+    part: int
+
+    def applied_to(self, histogram: Mapping[int, int]) -> Counter:
+        """The histogram after cutting."""
+        result = Counter()
+        for length, count in histogram.items():
+            parts, rest = divmod(length, self.part) if length in self.lengths else (0, length)
+            result[self.part] += parts * count
+            result[rest] += count if rest else 0
+        return +result
+
+
+def plan_cuts(histogram: Mapping[int, int], capacity: int, max_waste: float) -> Cuts:
+    """How to cut items so that they need at most the share ``max_waste`` more bins than their sum does, rounded up.
+
+    Nothing is cut if whole items achieve that. Otherwise only the lengths in bins with more slack than that
+    share are: into halves of the capacity, else into quarters, and so on.
+    """
+    allowed = math.ceil(-(-_size(histogram) // capacity) * (1 + max_waste))
+    plan, cuts = list(plan_fillings(histogram, capacity)), Cuts(frozenset(), capacity)
+    loose = {length for filling, _ in plan if _size(filling) * (1 + max_waste) < capacity for length in filling}
+    while cuts.part > 1 and sum(bins for _, bins in plan) > allowed:
+        part = cuts.part // 2
+        cuts = Cuts(frozenset(length for length in loose if length > part), part)
+        plan = plan_fillings(cuts.applied_to(histogram), capacity)
+    return cuts
 
 
 def plan_fillings(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
@@ -45,3 +79,7 @@ def fullest_subset(available: Mapping[int, int], room: int) -> Counter:
             chosen[length] += 1
             rest -= length
     return chosen
+
+
+def _size(counts: Mapping[int, int]) -> int:
+    return sum(length * count for length, count in counts.items())

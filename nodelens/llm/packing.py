@@ -1,29 +1,31 @@
 """Packing tokenized documents into training sequences with little padding.
 
-A document is cut only if it is longer than a sequence: into full sequences and one remainder. The pieces
-are then combined by minimum bin slack, planned on the histogram of all their lengths.
+A document that is longer than a sequence is cut into full sequences and one remainder. The pieces are
+then combined by minimum bin slack, planned on the histogram of all their lengths. They are cut further
+only where no combination fills the sequences, as when most are just over half a sequence long.
 
     pieces = cut_pieces(docs, vocabulary, end_id)
-    sequences = assemble_sequences(place_pieces(pieces), pad_id)
+    sequences = assemble_sequences(pack_pieces(pieces), pad_id)
 
 Token ids are kept as binary values of little-endian unsigned 32-bit integers.
 """
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nodelens.llm.min_slack import plan_fillings
+from nodelens.llm.min_slack import Cuts, plan_cuts, plan_fillings
 from nodelens.llm.tokenization import ID_BYTES, CachingEncoder, PreTokens, Vocabulary, binary_array, flat_bytes
 from nodelens.llm.workers import Batches, map_batches, slices, utf8
 from nodelens.session import full_parallelism
 from nodelens.storage import stored
 
 WINDOW = 2048
+MAX_WASTE = 0.01
 
 _SLOT = pa.schema((name, pa.int64()) for name in ("length", "first_rank", "end_rank", "sequence", "count", "offset"))
 
@@ -54,8 +56,28 @@ def cut_pieces(
     return map_batches(texts, cut, schema).withColumnRenamed("id", id_column)
 
 
+def pack_pieces(
+    pieces: DataFrame,
+    window: int = WINDOW,
+    max_waste: float = MAX_WASTE,
+    *,
+    carried: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """``place_pieces`` for the result of ``cut_pieces``, after cutting further those that do not pack well.
+
+    That happens only if whole pieces would need the share ``max_waste`` more sequences than their tokens
+    do; ``pieces`` is then computed a second time. ``carried`` turns the final pieces into the rows to store
+    and shuffle, for instance with a checksum in place of their ids.
+    """
+    numbered, histogram = _numbered(carried(pieces), window)
+    cuts = plan_cuts(histogram, window, max_waste)
+    if cuts.lengths:
+        numbered, histogram = _numbered(carried(_cut_further(pieces, cuts)), window)
+    return _placed(numbered, histogram, window)
+
+
 def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add or replace ``sequence_id`` and ``offset``, both gapless from 0, for rows with a ``length``.
+    """Add or replace ``sequence_id`` and ``offset``, both gapless from 0, for rows with a ``length``. None is cut.
 
     All other columns are carried along, so drop the ids first if only the layout is wanted. Repeated rows
     are placed separately, and which of two equally long pieces gets which place is arbitrary. A length
@@ -64,22 +86,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     Only the histogram of lengths is collected, and the plan that is broadcast has a size that depends on
     ``window`` alone. The n-th piece of a length takes the n-th place that the plan has for that length.
     """
-    # Stored with the pieces, their serial numbers stay the same if a later task has to be repeated.
-    serial = F.monotonically_increasing_id().alias("serial")
-    numbered = stored(pieces.select(F.struct("*").alias("piece"), "length", serial), "pieces")
-    fitting = F.when(F.col("length").between(1, window), F.col("length"))
-    histogram = dict(numbered.groupBy(fitting).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length between 1 and {window}.")
-
-    ranked, slots = _ranked_by_length(numbered), pieces.sparkSession.createDataFrame(_slots(histogram, window))
-    is_slot = (ranked["length"] == slots["length"]) & F.col("rank").between(F.col("first_rank"), F.col("end_rank") - 1)
-    placed = (
-        F.col("piece")
-        .withField("sequence_id", F.expr("sequence + (rank - first_rank) div count"))
-        .withField("offset", F.expr("offset + (rank - first_rank) % count * piece.length"))
-    )
-    return ranked.join(F.broadcast(slots), is_slot).select(placed.alias("placed")).select("placed.*")
+    return _placed(*_numbered(pieces, window), window)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -113,6 +120,43 @@ def _pieces(docs: pa.RecordBatch, encoder: CachingEncoder, end_id: int, window:
     )
 
 
+def _cut_further(pieces: DataFrame, cuts: Cuts) -> DataFrame:
+    piece, skipped = F.col("piece"), F.col("skipped")
+    step = F.when(piece["length"].isin(*cuts.lengths), cuts.part).otherwise(piece["length"])
+    length = F.least(step, piece["length"] - skipped)
+    part = (
+        piece.withField("start", piece["start"] + skipped)
+        .withField("length", length)
+        .withField("ids", F.substring(piece["ids"], skipped * ID_BYTES + 1, length * ID_BYTES))
+    )
+    rows = pieces.select(F.struct("*").alias("piece"))
+    rows = rows.withColumn("skipped", F.explode(F.sequence(F.lit(0), piece["length"] - 1, step)))
+    return rows.select(part.alias("part")).select("part.*")
+
+
+def _numbered(pieces: DataFrame, window: int) -> tuple[DataFrame, dict[int, int]]:
+    """Each ``piece`` with its ``length`` and a ``serial`` number, and the histogram of the lengths."""
+    # Stored with the pieces, their serial numbers stay the same if a later task has to be repeated.
+    serial = F.monotonically_increasing_id().alias("serial")
+    numbered = stored(pieces.select(F.struct("*").alias("piece"), "length", serial), "pieces")
+    fitting = F.when(F.col("length").between(1, window), F.col("length"))
+    histogram = dict(numbered.groupBy(fitting).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length between 1 and {window}.")
+    return numbered, histogram
+
+
+def _placed(numbered: DataFrame, histogram: Mapping[int, int], window: int) -> DataFrame:
+    ranked, slots = _ranked_by_length(numbered), numbered.sparkSession.createDataFrame(_slots(histogram, window))
+    is_slot = (ranked["length"] == slots["length"]) & F.col("rank").between(F.col("first_rank"), F.col("end_rank") - 1)
+    placed = (
+        F.col("piece")
+        .withField("sequence_id", F.expr("sequence + (rank - first_rank) div count"))
+        .withField("offset", F.expr("offset + (rank - first_rank) % count * piece.length"))
+    )
+    return ranked.join(F.broadcast(slots), is_slot).select(placed.alias("placed")).select("placed.*")
+
+
 def _ranked_by_length(numbered: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0. Salts are numbered apart, so a common length is spread out."""
     salted = numbered.withColumn("salt", F.pmod(F.xxhash64("serial"), 4 * full_parallelism(numbered.sparkSession)))

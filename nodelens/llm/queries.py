@@ -15,7 +15,7 @@ from nodelens.llm.embedding_dedup import near_duplicate_vectors
 from nodelens.llm.fingerprints import as_hex
 from nodelens.llm.host_reputation import judge_urls
 from nodelens.llm.mixing import Mixture, mix_sources
-from nodelens.llm.packing import cut_pieces, place_pieces
+from nodelens.llm.packing import cut_pieces, pack_pieces
 from nodelens.llm.secret_scan import BASE_KINDS, EXAMPLE, LIVE, SecretScan
 from nodelens.llm.simhash_dedup import near_duplicate_groups
 from nodelens.llm.token_counts import with_token_counts
@@ -51,9 +51,15 @@ def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
     return fit_severity(read_corpus_table(spark, data_dir, "documents"), graded)
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of the documents' token ids, each with their checksum, not yet placed."""
-    return cut_pieces(docs, Vocabulary.load(PACKING_TOKENIZER), END_ID).withColumn("ids_crc32", F.crc32("ids"))
+def packed_pieces(docs: DataFrame, *, with_ids: bool) -> DataFrame:
+    """The documents' pieces in their places, each with a checksum of its token ids and, if wanted, the ``ids``."""
+
+    def checksummed(pieces: DataFrame) -> DataFrame:
+        summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
+        return summed if with_ids else summed.drop("ids")
+
+    placed = pack_pieces(cut_pieces(docs, Vocabulary.load(PACKING_TOKENIZER), END_ID), carried=checksummed)
+    return placed.select(*PIECE_COLUMNS, *(["ids"] if with_ids else []))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +99,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = training_pieces(read_corpus_table(spark, data_dir, "documents"))
-    return place_pieces(pieces.drop("ids")).select(*PIECE_COLUMNS)
+    return packed_pieces(read_corpus_table(spark, data_dir, "documents"), with_ids=False)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

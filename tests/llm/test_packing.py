@@ -1,15 +1,16 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nodelens.llm.min_slack import fullest_subset, plan_fillings
-from nodelens.llm.packing import assemble_sequences, cut_pieces, place_pieces
-from nodelens.llm.queries import PACKING_TOKENIZER, packing_layout
+from nodelens.llm.min_slack import fullest_subset, plan_cuts, plan_fillings
+from nodelens.llm.packing import assemble_sequences, cut_pieces, pack_pieces, place_pieces
+from nodelens.llm.queries import PACKING_TOKENIZER, packed_pieces, packing_layout
 from nodelens.llm.tokenization import Vocabulary
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
@@ -57,6 +58,31 @@ def test_least_slack_beats_taking_the_longest_that_fits():
     assert sum(bins for _, bins in plan_fillings({5: 1, 4: 2, 3: 1, 2: 2}, 10)) == 2
 
 
+@settings(derandomize=True, deadline=None)
+@given(st.sampled_from([50, 64]), st.dictionaries(st.integers(1, 50), st.integers(0, 10**9), max_size=6))
+def test_cuts_keep_every_token_and_bound_the_waste(capacity, histogram):
+    after = plan_cuts(histogram, capacity, 0.01).applied_to(histogram)
+    least_bins = -(-total(histogram) // capacity)
+    assert total(after) == total(histogram)
+    assert sum(bins for _, bins in plan_fillings(after, capacity)) <= math.ceil(1.01 * least_bins)
+
+
+def test_only_lengths_that_pack_badly_are_cut():
+    assert not plan_cuts({1100: 500, 948: 500, 7: 1}, 2048, 0.01).lengths
+    assert plan_cuts({2048: 90, 1500: 40, 548: 40, 1100: 500}, 2048, 0.01) == ({1100}, 1024)
+
+
+def test_documents_of_just_over_half_a_sequence_are_cut_to_fill_it(spark):
+    texts = [f"{doc % 10}" + " a b" * 549 for doc in range(60)]
+    placed = packed_pieces(with_clashing_columns(documents(spark, texts)), with_ids=True)
+    rejoined = defaultdict(bytes)
+    for doc, start, length, ids, checksum in rows_of(placed, "doc_id", "start", "length", "ids", "ids_crc32"):
+        assert (4 * start, 4 * length, checksum) == (len(rejoined[doc]), len(ids), zlib.crc32(ids))
+        rejoined[doc] += ids
+    assert rejoined == {doc: plain_pieces(doc, text, 2048)[0][-1] for doc, text in enumerate(texts)}
+    assert len(sequence_lengths(placed, 2048)) == math.ceil(60 * 1100 / 2048)
+
+
 def test_sequences_hold_exactly_the_ids_of_odd_documents(spark):
     texts = [*ODD_TEXTS, *["twice"] * 40, prose(0, 20_000), *(prose(n, n) for n in range(40)), "a" + " a" * 62]
     ids = [*range(len(ODD_TEXTS)), *[7] * 40, None, *range(100, 141)]
@@ -76,7 +102,7 @@ def test_sequences_hold_exactly_the_ids_of_odd_documents(spark):
 def test_pieces_that_cannot_fit_are_an_error_and_none_are_not(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         place_pieces(spark.sql("SELECT explode(array(1, 0, null, 9)) AS length"), window=8)
-    assert rows_of(place_pieces(cut_pieces(documents(spark, []), Vocabulary.load(PACKING_TOKENIZER), 1))) == []
+    assert rows_of(pack_pieces(cut_pieces(documents(spark, []), Vocabulary.load(PACKING_TOKENIZER), 1))) == []
 
 
 def test_the_query_packs_all_documents_with_little_padding(spark, data_dir):
