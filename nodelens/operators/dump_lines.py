@@ -235,13 +235,17 @@ def _record_type(payload_type: str) -> str:
 
 def _parse_irregular(text: Column) -> Column:
     """Any JSON object, with its payload as text. A count that no variant can hold costs only that count."""
-    shallow = F.when(is_json_object(text), hide_depth(text))
-    record = parse_partial(shallow, struct_of({**_TEXT_MEMBERS, "snapshot": "string"}))
+    record = parse_partial(_shallow_object(text), struct_of({**_TEXT_MEMBERS, "snapshot": "string"}))
     for name, kind in _COUNT_MEMBERS.items():
         record = bind(record, lambda r: r.withField(name, parse_partial(text, struct_of({name: kind}))[name]))
     return F.coalesce(parse_strict(text, _record_type("string")), record)
 
 
+def _shallow_object(text: Column) -> Column:
+    """A JSON object whose members can all be read as text, however deep they were; null for any other text."""
+    return F.when(is_json_object(text), hide_depth(text))
+
+
 def _as_written(line: Column, pools: Column) -> Column:
     """The texts of the transactions that are objects, with every number as the line spells it.
 
@@ -267,7 +271,7 @@ def _parse_regular(text: Column, kind: str, detail: Detail) -> Column:
 
 
 def _parse_by_level(payload: Column, detail: Detail) -> Column:
-    return _map_transactions(payload, nested_objects, detail.from_text)
+    return _map_transactions(_shallow_object(payload), nested_objects, detail.from_text)
 
 
 def _map_transactions(

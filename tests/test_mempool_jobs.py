@@ -148,6 +148,15 @@ def test_shredding_reads_each_line_once_and_leaves_no_notes(spark, tmp_path):
     assert [folder.name for folder in tmp_path.glob("txs/*=*")] == ["snapshot_date=unknown_date"]
 
 
+def test_a_deep_transaction_is_shredded_whole_from_an_encoded_pool(spark):
+    bodies = ['{"deep":' + "[" * depth + "]" * depth + "}" for depth in (600, 1100)]
+    pools = ['{"pending":{"0xa":{"1":' + body + "}" + stray + "}}" for body in bodies for stray in ("", ',"0xb":7')]
+    lines = lines_frame(spark, [json.dumps({"snapshot": pool}) for pool in [*pools, pools[-1] + " junk"]])
+    assert rows_of(transaction_texts(lines), "line_no", "body") == [(n + 1, bodies[n // 2]) for n in range(4)]
+    forms = [form for _, form in rows_of(payload_yields(lines), "line_no", "payload_form")]
+    assert forms == [*["encoded"] * 4, "bad_string"]
+
+
 def test_valid_json_is_a_record_however_odd(spark):
     deep, pool = "[" * 1100 + "]" * 1100, '{"pending":{"0xa":{"1":{}}}}'
     lines = [
