@@ -14,13 +14,15 @@ from nodelens.operators import dumps
 from nodelens.operators.dump_lines import DEFAULT_LIMITS, JSON_TEXT, DumpLine, SizeLimits
 from nodelens.plans.reports import Report, report
 from nodelens.schemas import LINE_ISSUES, SUMMARY_MEMBERS
-from nodelens.session import side_by_side
+from nodelens.session import setting, side_by_side
 from nodelens.sinks.lines import SCRATCH_DATE, replace_lines_by_source, with_source_folders
 from nodelens.sources.files import Paths
 from nodelens.sources.logs import DEFAULT_NODE, all_files, as_lines, as_listing, with_line_numbers
 from nodelens.storage import exists, persisted, scratch_folder
 
 _FILE_KEY = ["node_id", "file_path"]
+# Summaries cost by the file rather than by the byte, so even a few of them are worth several tasks.
+_SMALL_TASKS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
 def shred_dumps(
@@ -53,20 +55,20 @@ def shred_lines(
     with (
         scratch_folder(spark, scratch_prefix) as scratch,
         persisted(_write_transactions(lines, transactions_folder, scratch, limits)) as headers,
+        setting(spark, *_SMALL_TASKS),
     ):
-        counts = count_lines(headers, "snapshots", "transactions")
         yields = headers.select(*_FILE_KEY, "snapshots", "transactions")
         if listing is not None:
             yields = yields.union(listing.select(*_FILE_KEY, F.lit(0), F.lit(0)))
         summary_json = to_json_with_nulls({name: F.col(name) for name in SUMMARY_MEMBERS})
         summaries = dumps.snapshot_summaries(headers).select("node_id", "original_source_file", summary_json)
-        *_, issues_path = side_by_side(
+        *_, outcome = side_by_side(
             spark,
             lambda: _write(_blank_lines(yields, "transactions"), transactions_folder),
             lambda: _write(_blank_lines(yields, "snapshots").union(summaries), summaries_folder),
-            lambda: save_issues(headers, summaries_folder) if counts["issues"] else None,
+            lambda: _report(headers, summaries_folder),
         )
-    return report(issues_path, **counts)
+    return outcome
 
 
 def count_lines(headers: DataFrame, *amounts: str) -> dict[str, int]:
@@ -116,6 +118,11 @@ def _write_transactions(lines: DataFrame, folder: str, scratch: str, limits: Siz
     return notes.select(F.inline(F.array(parse_partial(F.col("value"), dict(parsed.dtypes)["header"]))))
 
 
+def _report(headers: DataFrame, folder: str) -> Report:
+    counts = count_lines(headers, "snapshots", "transactions")
+    return report(save_issues(headers, folder) if counts["issues"] else None, **counts)
+
+
 def _blank_lines(yields: DataFrame, amount: str) -> DataFrame:
     """A file that yields nothing gets one blank line, or it would keep the output of an earlier run."""
     totals = yields.groupBy(*_FILE_KEY).agg(F.sum(amount).alias(amount))
