@@ -11,11 +11,11 @@ Token ids are kept as binary values of little-endian unsigned 32-bit integers.
 """
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodelens.llm.min_slack import Cuts, plan_cuts, plan_fillings
@@ -26,8 +26,9 @@ from nodelens.storage import stored
 
 WINDOW = 2048
 MAX_WASTE = 0.01
+GROUPS_PER_TASK = 16
 
-_SLOT = pa.schema((name, pa.int64()) for name in ("length", "first_rank", "end_rank", "sequence", "count", "offset"))
+_SLOT = ("length", "first_rank", "end_rank", "sequence", "count", "offset")
 
 
 def cut_pieces(
@@ -83,8 +84,8 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     are placed separately, and which of two equally long pieces gets which place is arbitrary. A length
     that is null, below 1 or above ``window`` is an error.
 
-    Only the histogram of lengths is collected, and the plan that is broadcast has a size that depends on
-    ``window`` alone. The n-th piece of a length takes the n-th place that the plan has for that length.
+    The n-th piece of a length takes the n-th place that the plan has for that length. Only that plan and
+    some counts are collected or broadcast; ``window`` and the number of tasks bound their size.
     """
     return _placed(*_numbered(pieces, window), window)
 
@@ -147,27 +148,45 @@ def _numbered(pieces: DataFrame, window: int) -> tuple[DataFrame, dict[int, int]
 
 
 def _placed(numbered: DataFrame, histogram: Mapping[int, int], window: int) -> DataFrame:
-    ranked, slots = _ranked_by_length(numbered), numbered.sparkSession.createDataFrame(_slots(histogram, window))
+    ranked = _ranked_by_length(numbered, histogram)
+    slots = _lookup_table(numbered.sparkSession, _slots(histogram, window), _SLOT)
     is_slot = (ranked["length"] == slots["length"]) & F.col("rank").between(F.col("first_rank"), F.col("end_rank") - 1)
     placed = (
         F.col("piece")
         .withField("sequence_id", F.expr("sequence + (rank - first_rank) div count"))
         .withField("offset", F.expr("offset + (rank - first_rank) % count * piece.length"))
     )
-    return ranked.join(F.broadcast(slots), is_slot).select(placed.alias("placed")).select("placed.*")
+    return ranked.join(slots, is_slot).select(placed.alias("placed")).select("placed.*")
 
 
-def _ranked_by_length(numbered: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. Salts are numbered apart, so a common length is spread out."""
-    salted = numbered.withColumn("salt", F.pmod(F.xxhash64("serial"), 4 * full_parallelism(numbered.sparkSession)))
-    sizes = salted.groupBy("length", "salt").count()
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
+def _ranked_by_length(numbered: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0, in salted groups that are numbered apart.
+
+    A length gets salts in proportion to its pieces, so a common one is spread out. However many pieces
+    there are, that makes at most one group per length and ``GROUPS_PER_TASK`` more per task.
+    """
+    spark = numbered.sparkSession
+    group_size = sum(histogram.values()) // (GROUPS_PER_TASK * full_parallelism(spark)) + 1
+    salts = [(length, count // group_size + 1) for length, count in histogram.items()]
+    salted = numbered.join(_lookup_table(spark, salts, ("length", "salts")), "length")
+    salted = salted.withColumn("salt", F.pmod(F.xxhash64("serial"), F.col("salts")))
+
+    groups, before = [], Counter()
+    for length, salt, count in sorted(salted.groupBy("length", "salt").count().collect()):
+        groups.append((length, salt, before[length]))
+        before[length] += count
+    offset = salted.join(_lookup_table(spark, groups, ("length", "salt", "before")), ["length", "salt"])
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("serial")) - 1
-    offset = salted.join(sizes.select("length", "salt", before.alias("before")), ["length", "salt"])
     return offset.select("piece", "length", (F.col("before") + within).alias("rank"))
 
 
-def _slots(histogram: Mapping[int, int], window: int) -> pa.Table:
+def _lookup_table(spark: SparkSession, rows: list[tuple[int, ...]], names: Sequence[str]) -> DataFrame:
+    """A bounded number of rows of integers, to be broadcast."""
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return F.broadcast(spark.createDataFrame(pa.table(dict(zip(names, columns)))))
+
+
+def _slots(histogram: Mapping[int, int], window: int) -> list[tuple[int, ...]]:
     """The plan: a run of ranks of one length fills ``count`` places per sequence, from ``sequence`` and ``offset``."""
     slots, used, sequence = [], Counter(), 0
     for filling, sequences in plan_fillings(histogram, window):
@@ -177,4 +196,4 @@ def _slots(histogram: Mapping[int, int], window: int) -> pa.Table:
             used[length] += count * sequences
             offset += count * length
         sequence += sequences
-    return pa.Table.from_pylist([dict(zip(_SLOT.names, slot)) for slot in slots], _SLOT)
+    return slots
