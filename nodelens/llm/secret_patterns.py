@@ -24,10 +24,15 @@ class Pattern:
     condition: str = ""
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """The start and end of the values in the leftmost matches that do not overlap."""
+        """The start and end of the leftmost matches that do not overlap."""
         for match in re.finditer(self.expression, text, re.ASCII):
             if re.match(self.condition, match[match.re.groups]):
-                yield match.span(match.re.groups)
+                yield match.span()
+
+    def value_span(self, text: str, match_start: int) -> tuple[int, int]:
+        """The start and end of the value in the match that begins at ``match_start``."""
+        match = re.compile(self.expression, re.ASCII).match(text, match_start)
+        return match.span(match.re.groups)
 
 
 # Reported wherever they occur.

@@ -20,7 +20,7 @@ KINDS = ("assign", "access", "hex")
 
 def plain_base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(m.start(2), 0, m.end(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
@@ -76,12 +76,28 @@ def test_masking_keeps_every_row_and_all_that_is_no_secret(spark):
 
 def test_every_row_gets_its_spans(spark):
     docs = documents(spark, [None, "", f"token={HEX_KEY}", f"token={HEX_KEY}", "other text"], [1, 2, None, None, None])
-    spans = [{"kind": kind, "start": 6, "end": 38, "verdict": "live"} for kind in ("assign", "hex", "live")]
+    starts = {"assign": 0, "hex": 6, "live": 6}
+    spans = [{"kind": kind, "start": start, "end": 38, "verdict": "live"} for kind, start in starts.items()]
     expected = [(1, []), (2, []), (None, spans), (None, spans), (None, [])]
     assert_same_rows(rows_of(SCAN.spans(with_clashing_columns(docs))), expected)
     assert rows_of(SCAN.spans(documents(spark, []))) == []
 
 
+def test_an_assignment_is_reported_from_its_name_but_only_its_value_is_masked(spark, tmp_path):
+    texts = [f"😀 Token = '{ACCESS_KEY}' passwd=short", f"{HEX_KEY}api_key: changeme"]
+    docs = documents(spark, texts, [1, 2])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = "assign:2:31,access:11:31", "hex:0:33,assign:32:49"
+    expected = [
+        (1, 1, 1, 0, hashlib.sha256(first.encode()).hexdigest(), f"{first},live:11:31"),
+        (2, 1, 0, 1, hashlib.sha256(second.encode()).hexdigest(), "hex:0:33,live:0:33,assign:32:49"),
+    ]
+    report = secret_report(spark, str(tmp_path))
+    assert_same_rows(rows_of(report, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"), expected)
+    masked = [("😀 Token = '<SECRET>' passwd=short",), ("<SECRET>pi_key: <SECRET>",)]
+    assert_same_rows(rows_of(SCAN.masked(docs), "text"), masked)
+
+
 def test_the_query_reports_all_base_spans(spark, data_dir):
     report = {row.doc_id: row for row in secret_report(spark, data_dir).collect()}
     for doc in table_rows(data_dir, "documents"):
