@@ -11,8 +11,7 @@ from nodelens.operators.keyed import first_per_key
 from nodelens.operators.memory import RECORD_ORDER, SAMPLE_KEY, valid_records, with_sample_time
 from nodelens.schemas import MEMSTATS, Table
 from nodelens.sources.tables import read_table
-from nodelens.storage import persisted
-from nodelens.streaming.sinks import start, start_storing, store_batch
+from nodelens.streaming.sinks import persisted_changes, start, start_storing, store_batch
 
 WITHIN_SECONDS = 10
 
@@ -77,7 +76,7 @@ def start_matching(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch.distinct().withColumn("minute", period_number("observed_at", MINUTE))) as new:
+        with persisted_changes(batch.distinct().withColumn("minute", period_number("observed_at", MINUTE))) as new:
             store_batch(new, base, _OBSERVATIONS, batch_id)
             touched = new.select(F.explode(_minutes_around("observed_at", within_seconds)).alias("minute")).distinct()
             # The range lets the scan skip files and row groups.

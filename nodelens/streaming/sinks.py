@@ -1,15 +1,17 @@
 """Starting streams, and storing their batches in Parquet tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nodelens.schemas import Table
+from nodelens.session import setting
 from nodelens.sources.runs import MARKER, live_runs, stored_batches
 from nodelens.sources.tables import read_runs
-from nodelens.storage import create_file
+from nodelens.storage import create_file, persisted
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -34,6 +36,17 @@ def start_storing(
     return start(stream.writeStream.foreachBatch(store), checkpoint, every)
 
 
+@contextmanager
+def persisted_changes(changes: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch's aggregate within a block, in as few partitions as its size calls for.
+
+    Otherwise every use of it would take a task per shuffle partition, however small the batch.
+    """
+    may_coalesce = setting(changes.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    with may_coalesce, persisted(changes) as cached:
+        yield cached
+
+
 def store_batch(changes: DataFrame, base: str, table: Table, batch_id: int) -> None:
     """Add a batch's rows to a table, as :mod:`nodelens.sources.runs` describes. Doing it again changes nothing.
 

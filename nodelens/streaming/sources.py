@@ -1,14 +1,23 @@
 """Streams of newly landed files. A file is read once, so land it only when it is complete."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from nodelens.session import set_default
 from nodelens.sources.files import FileSelection
 from nodelens.sources.logs import DEFAULT_NODE, as_lines, as_whole_files
+from nodelens.storage import scheme_of
 
 FILES_PER_BATCH = 1000
 
+# File systems on which looking up a path costs less than sending it to a task and its status back.
+_QUICK_SCHEMES = ("file", "hdfs")
+# For a cluster that has not yet been given all its executors.
+_MIN_LISTING_TASKS = 16
+
 
 def watch_lines(
     spark: SparkSession,
@@ -18,23 +27,39 @@ def watch_lines(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The lines of all files that land below a folder or glob; with a ``prefix``, of those so named directly in it."""
-    return as_lines(FileSelection(spark, lambda: _reader(spark, files_per_batch), folder, prefix), node_id)
+    return as_lines(_landing_files(spark, folder, prefix, files_per_batch), node_id)
 
 
 def watch_whole_files(
     spark: SparkSession, folder: str, prefix: str, node_id: int = DEFAULT_NODE, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The whole text of each file that lands directly in a folder, or those of a glob, and is named ``prefix*``."""
-    return as_whole_files(FileSelection(spark, lambda: _reader(spark, files_per_batch), folder, prefix), node_id)
+    return as_whole_files(_landing_files(spark, folder, prefix, files_per_batch), node_id)
 
 
 def watch_feed(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that land in the folder of a feed table."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
+    return _reader(spark, folder, files_per_batch).schema(schema).parquet(folder)
+
+
+def _landing_files(spark: SparkSession, folder: str, prefix: str | None, files_per_batch: int) -> FileSelection:
+    return FileSelection(spark, partial(_reader, spark, folder, files_per_batch), folder, prefix)
 
 
-def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def _reader(spark: SparkSession, folder: str, files_per_batch: int) -> DataStreamReader:
+    _limit_listing_tasks(spark, folder)
     # By default Spark ignores a file that is a week older than the newest, as one from an archive would be.
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", ignoreCorruptFiles=False)
+
+
+def _limit_listing_tasks(spark: SparkSession, folder: str) -> None:
+    """Left alone, Spark starts a task for each watched folder, and in every batch one more for each of its files.
+
+    A source reads these settings from the session that defined it for as long as it runs, so they are not restored.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+    if scheme_of(spark, folder) in _QUICK_SCHEMES:
+        set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", str(FILES_PER_BATCH))

@@ -11,8 +11,7 @@ from nodelens.operators.traces import METRIC_KEY, count_per_minute, summarize_me
 from nodelens.schemas import GETH_METRICS, GETH_METRICS_SUMMARY, Table
 from nodelens.session import side_by_side
 from nodelens.sources.tables import read_table
-from nodelens.storage import persisted
-from nodelens.streaming.sinks import start, start_storing, store_batch
+from nodelens.streaming.sinks import persisted_changes, start, start_storing, store_batch
 
 _BURST_CELLS = Table(
     "burst_cells",
@@ -32,7 +31,7 @@ def start_trace_metrics(events: DataFrame, base: str, checkpoint: str, every: st
     """Keep ``geth_metrics`` and its summary current. No line is too late, and no minute is held back."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with persisted(count_per_minute(batch)) as counts:
+        with persisted_changes(count_per_minute(batch)) as counts:
             side_by_side(
                 batch.sparkSession,
                 partial(store_batch, counts, base, GETH_METRICS, batch_id),

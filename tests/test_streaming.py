@@ -244,3 +244,41 @@ def test_readings_are_matched_once_whichever_side_comes_first(spark, site, laten
         (0, datetime(2025, 5, 4, 9, 59, 55), datetime(2025, 5, 4, 10, 0, 5), 2),
         (0, datetime(2025, 5, 5, 10, 0, 10), datetime(2025, 5, 5, 10), 1),
     ]
+
+
+def tasks_run_by(spark, query):
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(stage.numCompletedTasks for stage in stages if stage)
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"}])
+def test_a_batch_takes_no_task_per_file_folder_or_shuffle_partition(spark, tmp_path, settings):
+    session, files = spark.newSession(), 200
+    settings = {
+        **settings,
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "false",
+    }
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    site = Site(session, tmp_path)
+    site.land({f"{number}/geth.log": [discard("05-04|10:00:01.001")] for number in range(files)})
+    query = traces.start_trace_metrics(site.events(), site.target, site.checkpoint)
+    query.awaitTermination()
+    assert site.stored(GETH_METRICS_SUMMARY, "total_count") == [(files,)]
+    assert 0 < tasks_run_by(spark, query) < 60 + spark.sparkContext.defaultParallelism * 4
+    assert {key: session.conf.get(key) for key in settings} == settings
+
+
+def test_a_stream_tracks_ordinary_files_once_and_still_reads_misnamed_ones(spark, site):
+    lines = [discard("05-04|10:00:01.001")]
+    ordinary = ["geth.bz2.log", "geth.log", "geth.log.gz"]
+    misnamed = ["geth.bz2", "geth.1:2 ü.ZsTd", "geth.100%.lz4", "geth.Gz", "other.bz2"]
+    for names in (ordinary[:2], misnamed, ordinary[2:]):
+        site.land(dict.fromkeys(names, lines))
+        read = site.emitted(watch_lines(spark, site.landing, "geth.").select("file_name", "line_text"), "append")
+        assert sorted(read) == sorted((name, *lines) for name in names if name.startswith("geth."))
+    tracked = "".join(log.read_text("utf-8") for log in (site.folder / "checkpoint/sources").glob("*/[0-9]*"))
+    assert [tracked.count(f'/{name}"') for name in ordinary] == [1, 1, 1]
